@@ -25,7 +25,8 @@ REGION_CODES = range(1, 100)
 # Stands for "none" in `parentobjid`, `previd` and `nextid`, as null does.
 NO_LINK = 0
 
-# Ids recur across regions, so every key starts with the region.
-OBJECT_KEY = ["region", "objectid"]
-PARENT_KEY = ["region", "parentobjid"]
-VERSION_KEY = ["region", "id"]
+# Ids recur across regions, so every key includes the region. The id comes first because Spark
+# sorts much faster when the leading column tells most rows apart.
+OBJECT_KEY = ["objectid", "region"]
+PARENT_KEY = ["parentobjid", "region"]
+VERSION_KEY = ["id", "region"]

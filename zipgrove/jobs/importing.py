@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipgrove.operators.aggregates import count_rows
@@ -79,9 +79,7 @@ def parse_dump(dump: Dump) -> tuple[DataFrame, DataFrame]:
 
 
 def stage_records(tags: DataFrame, files: DataFrame, tables: Sequence[DumpTable]) -> DataFrame:
-    # Staged on their own, the cut-off files are few enough to be dropped without a shuffle.
-    whole = of_whole_files(tags, stage(files.where("cut_off")))
-    return stage(conform(whole, tables), partition_by="table_name")
+    return stage(conform(of_whole_files(tags, files), tables), partition_by="table_name")
 
 
 def store_records(
@@ -138,29 +136,17 @@ def account_for(files: DataFrame, records: DataFrame, warehouse: Warehouse, load
     counts = records.groupBy(F.col("file").alias("path")).agg(
         count_rows("rows_read"), F.count_if(F.col("fault").isNull()).alias("rows_loaded")
     )
-    totals = Observation()
-    per_file = (
-        files.join(counts, "path", "left")
-        .fillna(0, ["rows_read", "rows_loaded"])
-        .observe(
-            totals,
-            count_rows("files"),
-            F.count_if("cut_off").alias("cut_off"),
-            F.coalesce(F.sum("rows_read"), F.lit(0)).alias("read"),
-            F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("sound"),
-        )
-    )
+    per_file = files.join(counts, "path", "left").fillna(0, ["rows_read", "rows_loaded"])
+
+    def enter(table: Table, rows: DataFrame) -> None:
+        warehouse.replace(table, rows.withColumn("load_id", F.lit(load)), [load])
+
     concurrently(
         warehouse.spark,
-        *[
-            partial(warehouse.replace, table, rows.withColumn("load_id", F.lit(load)), [load])
-            for table, rows in ((LOADED_FILES, per_file), (QUARANTINE, rejected_rows(records)))
-        ],
-    )
-    figures = {**totals.get, "load": load, "rejected": totals.get["read"] - totals.get["sound"]}
-    log.info(
-        "Load %(load)s: %(files)d files, %(cut_off)d cut off; "
-        "%(read)d records, %(sound)d sound, %(rejected)d rejected",
-        figures,
+        partial(enter, LOADED_FILES, per_file),
+        partial(enter, QUARANTINE, rejected_rows(records)),
     )
-    return load_report(warehouse.read(LOADED_FILES, [load]))
+    entered = warehouse.read(LOADED_FILES, [load])
+    totals = entered.agg(count_rows(), F.count_if("cut_off"), F.sum("rows_read"), F.sum("rows_loaded"))
+    log.info("%s: %s files, %s cut off; %s records, %s sound", load, *totals.fillna(0).first())
+    return load_report(entered)

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zipgrove.codes import OBJECT_KEY
 from zipgrove.functions.dates import as_of_date
 from zipgrove.plans import holdout
 from zipgrove.plans.type_prediction import HouseTypeModel, type_examples
@@ -33,7 +32,8 @@ def propose_zips(registry: Registry, warehouse: Warehouse, day: date | None = No
     predictions = stage(predict_zips(stage(zip_examples(registry, as_of_date(day)))))
     _record_accuracy(predictions, warehouse, "zips")
     return predictions.select(
-        *OBJECT_KEY,
+        "region",
+        "objectid",
         "split",
         F.col("label").alias("actual_zip"),
         F.col("predicted").alias("predicted_zip"),
@@ -53,7 +53,8 @@ def propose_house_types(registry: Registry, warehouse: Warehouse) -> DataFrame:
     predictions = stage(HouseTypeModel.load(folder).predict(holdout.to_predict(examples)))
     _record_accuracy(predictions, warehouse, "house_types")
     return predictions.select(
-        *OBJECT_KEY,
+        "region",
+        "objectid",
         "split",
         F.col("label").alias("actual_type"),
         F.col("predicted").alias("predicted_type"),

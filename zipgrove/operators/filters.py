@@ -51,6 +51,11 @@ def lookup_object(
     return rows.where((F.col("region") == region) & F.col("objectid").between(objectid, last))
 
 
+def region_first(rows: DataFrame) -> DataFrame:
+    """Move the region to the front, where results have it, from behind the id of a key."""
+    return rows.select("region", *[column for column in rows.columns if column != "region"])
+
+
 def project_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns of a schema, by name. Missing ones become null."""
     given = set(rows.columns)

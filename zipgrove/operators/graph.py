@@ -34,7 +34,7 @@ def _look_ahead(
     """Give each row a struct `ahead` with the state of the node that its target names."""
     columns = [column for column in states.columns if column not in scope]
     ahead = states.select(*scope, F.col("node").alias("target"), F.struct(*columns).alias("ahead"))
-    return join_lookup(rows, ahead, [*scope, "target"], how)
+    return join_lookup(rows, ahead, ["target", *scope], how)
 
 
 def spread_min(values: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -44,7 +44,7 @@ def spread_min(values: DataFrame, edges: DataFrame, scope: Sequence[str]) -> Dat
     every hop keeps each step no larger than the graph. In a deep graph, shortcuts of doubling
     length bring the passes down to the logarithm of the depth. `edges` should be staged.
     """
-    key = [*scope, "node"]
+    key = ["node", *scope]
     columns = [column for column in values.columns if column not in key]
     step = Step.first(values.withColumn("improved", F.lit(True)))
     routes, jumps = edges, min_by_group(edges, key, "target")
@@ -63,11 +63,11 @@ def _spread_pass(
     state: DataFrame, edges: DataFrame, scope: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Move improved values a few hops on. Only what the last hop improves has to move again."""
-    key = [*scope, "node"]
+    key = ["node", *scope]
     frontier = state.where("improved")
     offers = [state.select(*key, *columns, F.lit(True).alias("moved"))]
     for hop in range(1, _HOPS_PER_PASS + 1):
-        arrived = join_lookup(edges, frontier, key).withColumn("node", F.col("target"))
+        arrived = frontier.join(edges, key).withColumn("node", F.col("target"))
         frontier = min_by_group(arrived.dropna(subset="node"), key, *columns)
         offers.append(frontier.withColumn("moved", F.lit(hop < _HOPS_PER_PASS)))
 
@@ -83,7 +83,7 @@ def reachable_pairs(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     Each iteration extends only the longest known paths, and doubles their length.
     """
-    pair = [*scope, "node", "target"]
+    pair = ["node", "target", *scope]
     is_pair = F.col("node") != F.col("target")
     direct = distinct_keys(edges.where(is_pair), pair)
     step = Step.first(direct.withColumn("distance", F.lit(1).cast("bigint")))
@@ -105,7 +105,7 @@ def walk_paths(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     A path is an array of structs, each a visited node with its other columns, the start first.
     It ends before a target that is not among the nodes or was already visited.
     """
-    key = [*scope, "node"]
+    key = ["node", *scope]
     details = [column for column in nodes.columns if column not in (*scope, "target")]
     goes_on = F.col("target").isNotNull()
     step = Step.first(nodes.select(*key, "target", F.array(F.struct(*details)).alias("path")), goes_on)
@@ -129,7 +129,7 @@ def chain_ends(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     visited, the chain's `length` in nodes, and whether it `loops` back to a visited node.
     `links` should be staged.
     """
-    key = [*scope, "node"]
+    key = ["node", *scope]
     sizes = links.groupBy(*scope).agg(count_rows())
     longest = sizes.agg(F.max("row_count")).first()[0] or 0
     walks = _jump(links, scope, longest)
@@ -142,7 +142,7 @@ def chain_ends(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     endless = walks.rows.where(stuck)
     stops = distinct_keys(endless.withColumn("node", F.col("target")), key)
     members = stage(endless.join(stops, key).select(*key, "smallest").join(links, key))
-    loop_key = [*scope, "smallest"]
+    loop_key = ["smallest", *scope]
     loop_sizes = members.groupBy(*loop_key).agg(count_rows("loop_size"))
     # Whoever enters a loop at one member leaves off at the member that points to it.
     exits = join_lookup(members, loop_sizes, loop_key).select(
@@ -150,7 +150,7 @@ def chain_ends(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
     tails = links.join(endless, key, "left_semi").join(members, key, "left_anti")
     cut = tails.unionByName(members.select(*key), allowMissingColumns=True)
-    looping = join_lookup(_jump(cut, scope, longest).rows, exits, [*scope, "last"]).select(
+    looping = join_lookup(_jump(cut, scope, longest).rows, exits, ["last", *scope]).select(
         *key,
         F.col("exit").alias("last"),
         (F.col("length") + F.col("loop_size") - 1).alias("length"),
@@ -161,7 +161,7 @@ def chain_ends(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _jump(links: DataFrame, scope: Sequence[str], longest: int) -> Step:
     """Double all walks until they end or cover `longest` nodes; then only loops have a target."""
-    key = [*scope, "node"]
+    key = ["node", *scope]
     goes_on = F.col("target").isNotNull()
     start = {"last": F.col("node"), "smallest": F.col("node"), "length": F.lit(1).cast("bigint")}
     step = Step.first(links.select(*key, "target").withColumns(start), goes_on)
@@ -186,7 +186,7 @@ def loop_members(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     the same node, it belongs to that node's component. An edge whose ends learned different
     things lies on no loop, so the rest falls apart and is labelled again.
     """
-    key = [*scope, "node"]
+    key = ["node", *scope]
     step = Step.first(_trimmed(edges.select(*key, "target").dropna(subset="target"), scope))
     for _ in range(_TRIMS - 1):
         step = step.then(_trimmed(step.rows, scope))
@@ -207,7 +207,7 @@ def loop_members(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _trimmed(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Drop the edges that nothing leads to, and then those that lead to a dead end."""
-    key = [*scope, "node"]
+    key = ["node", *scope]
     entered = distinct_keys(_reversed(edges, scope), key)
     inner = join_lookup(edges, entered, key, "left_semi").distinct()
     return _look_ahead(inner, distinct_keys(inner, key), scope, "left_semi")
@@ -219,14 +219,14 @@ def _reach_labels(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     both_ways = edges.withColumn("forward", F.lit(True)).unionByName(
         backward.withColumn("forward", F.lit(False))
     )
-    nodes = distinct_keys(both_ways, [*scope, "node"]).select(
+    nodes = distinct_keys(both_ways, ["node", *scope]).select(
         "*",
         F.col("node").alias("label"),
         F.explode(F.array(F.lit(True), F.lit(False))).alias("forward"),
     )
     return (
         spread_min(nodes, both_ways, [*scope, "forward"])
-        .groupBy(*scope, "node")
+        .groupBy("node", *scope)
         .agg(
             F.min(F.when(F.col("forward"), F.col("label"))).alias("below"),
             F.min(F.when(~F.col("forward"), F.col("label"))).alias("above"),
@@ -242,7 +242,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     included, by a constant share on average (randomised contraction; Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
-    key = [*scope, "node"]
+    key = ["node", *scope]
     is_edge = F.col("node") != F.col("target")
     step = Step.first(distinct_keys(edges.where(is_edge), [*key, "target"]))
     merges = []

@@ -26,8 +26,8 @@ def join_lookup(
     a shuffle. A lookup that was just grouped by the key would be joined in place instead. So one
     key is restated as an equal expression, which gives the lookup a shuffle of its own.
     """
-    key = F.col(keys[-1])
-    return rows.join(lookup.withColumn(keys[-1], F.when(key.isNotNull(), key)), list(keys), how)
+    key = F.col(keys[0])
+    return rows.join(lookup.withColumn(keys[0], F.when(key.isNotNull(), key)), list(keys), how)
 
 
 def join_objects(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

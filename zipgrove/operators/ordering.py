@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipgrove.operators.aggregates import count_rows
-from zipgrove.staging import Step
+from zipgrove.staging import Step, shuffle_tasks, stage
 
 # A group is never cut into slices of fewer rows than this.
 MIN_SLICE_ROWS_SETTING = "spark.zipgrove.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
+# However large the data, it gets about this many cuts at most. That bounds what is broadcast.
+_MAX_CUTS = 8000
 
 
 def sort_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,14 +33,25 @@ def preview(rows: DataFrame, count: int) -> DataFrame:
     return first.select(F.row_number().over(order).cast("bigint").alias("row_no"), "*")
 
 
+def in_even_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each task an equal range of some keys, so that a hot value is shared by many tasks.
+
+    Ranges go on into the task that a row comes from, which parts even rows that are all alike.
+    """
+    ranges = map(F.asc_nulls_last, [*keys, "_source"])
+    rows = rows.withColumn("_source", F.spark_partition_id())
+    return rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *ranges).drop("_source")
+
+
 def nulls_last(*columns: str) -> list[Column]:
     """Sort keys for `GroupOrder` that put each column's nulls after its values."""
     return [key for name in columns for key in (F.col(name).isNull(), F.col(name))]
 
 
 def _positional_struct(columns: Sequence[Column | str]) -> Column:
-    columns = [F.col(column) if isinstance(column, str) else column for column in columns]
-    return F.struct(*[column.alias(f"c{index}") for index, column in enumerate(columns)])
+    """The columns as one value that sorts like them and treats their nulls as equal."""
+    fields = [F.col(column) if isinstance(column, str) else column for column in columns]
+    return F.struct(*[field.alias(f"c{index}") for index, field in enumerate(fields or [F.lit(0)])])
 
 
 @dataclass(frozen=True)
@@ -56,18 +69,17 @@ class GroupOrder:
     keys: Sequence[str]
     order: Sequence[Column | str]
     cuts: DataFrame | None = None
-    max_cuts: int = 0
 
     @classmethod
     def measure(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> GroupOrder:
         """Find the hot groups. `rows` is counted and sampled, so it should be cheap to scan."""
-        settings = rows.sparkSession.conf
-        max_cuts = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-        min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        spark = rows.sparkSession
+        slices = min(_SLICES_PER_TASK * shuffle_tasks(spark), _MAX_CUTS)
+        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         total = rows.count()
-        slice_rows = max(min_rows, total // max_cuts)
+        slice_rows = max(min_rows, total // slices + 1)
         if total <= slice_rows:
             return cls(keys, order)
 
@@ -82,7 +94,7 @@ class GroupOrder:
             .groupBy("_group")
             .agg(F.sort_array(F.collect_set("position")).alias("_cuts"))
         )
-        return cls(keys, order, hot.rows if hot.pending else None, max_cuts)
+        return cls(keys, order, hot.rows if hot.pending else None)
 
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1."""
@@ -126,15 +138,19 @@ class GroupOrder:
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add _group and _slice, the number of cuts up to each row; null outside hot groups."""
-        # There are about `max_cuts` cuts in all, however large the data, so they can be broadcast.
-        rows = rows.withColumn("_group", _positional_struct(self.keys))
-        rows = rows.join(F.broadcast(self.cuts), "_group", "left")
-        rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-        for bit in reversed(range(self.max_cuts.bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            passed = F.get("_cuts", further - 1) <= _positional_struct(self.order)
-            rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-        return rows.drop("_cuts")
+
+        def bisect(passed: Column, stride: Column) -> Column:
+            reached = F.get("_cuts", passed + stride - 1) <= _positional_struct(self.order)
+            return F.when(reached, passed + stride).otherwise(passed)
+
+        strides = F.lit([1 << bit for bit in reversed(range((2 * _MAX_CUTS).bit_length()))])
+        cuts_passed = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), bisect))
+        return (
+            rows.withColumn("_group", _positional_struct(self.keys))
+            .join(F.broadcast(self.cuts), "_group", "left")
+            .withColumn("_slice", cuts_passed)
+            .drop("_cuts")
+        )
 
     def _over_earlier_rows(
         self,
@@ -151,7 +167,7 @@ class GroupOrder:
         if self.cuts is None:
             return rows.withColumn(name, aggregate(value).over(earlier(self.keys, self.order)))
 
-        sliced = self._sliced(rows)
+        sliced = stage(self._sliced(rows))
         totals = (
             sliced.where(F.col("_slice").isNotNull())
             .groupBy("_group", "_slice")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zipgrove.staging import shuffle_tasks
+
 # Texts up to this length get deletion keys.
 _SHORT = 64
 
@@ -27,14 +29,17 @@ def close_pairs(
     """
     text = F.col("text")
 
-    def keyed(rows: DataFrame, name: str, pieces: Column) -> DataFrame:
+    def keyed(rows: DataFrame, name: str, slack: int) -> DataFrame:
         short = F.when(F.length(text) <= _SHORT, _deletion_keys(text, max_edits))
-        long = F.when(F.length(text) > _SHORT - max_edits, pieces)
+        long = F.when(F.length(text) > _SHORT - max_edits, _piece_keys(text, max_edits, slack))
         keys = F.array_distinct(F.flatten(F.array_compact(F.array(short, long))))
-        return rows.select(*scope, text.alias(name), F.explode_outer(keys).alias("key"))
+        spread = rows.repartition(shuffle_tasks(rows.sparkSession), "text", *scope)
+        return spread.select(*scope, text.alias(name), F.explode_outer(keys).alias("key"))
 
-    met = keyed(left, "left_text", _piece_keys(text, max_edits, 0)).join(
-        keyed(right, "right_text", _piece_keys(text, max_edits, max_edits)), [*scope, "key"]
+    # Spark sizes both sides as they were before the keys multiplied them. So the work is spread
+    # by hand, and a broadcast is ruled out.
+    met = keyed(left, "left_text", 0).join(
+        keyed(right, "right_text", max_edits).hint("merge"), ["key", *scope]
     )
     pairs = met.where(F.col("left_text") != F.col("right_text")).drop("key")
     measured = pairs.withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zipgrove.codes import OBJECT_KEY, OKTMO, PARENT_KEY, STREET
 from zipgrove.functions.text import fold_name, fold_number
 from zipgrove.operators.aggregates import count_rows, current_rows, distinct_keys, pivot_params
-from zipgrove.operators.filters import active_only, at_levels
+from zipgrove.operators.filters import active_only, at_levels, region_first
 from zipgrove.operators.hierarchy import parent_links
 from zipgrove.operators.joins import join_lookup, join_objects, of_objects
 from zipgrove.operators.similarity import close_pairs
@@ -40,7 +40,8 @@ def hierarchy_disagreements(registry: Registry) -> DataFrame:
         .when(~adm.parentobjid.eqNullSafe(mun.parentobjid), "different")
     )
     return houses.select(
-        *OBJECT_KEY,
+        "region",
+        "objectid",
         adm.parentobjid.alias("adm_parent"),
         mun.parentobjid.alias("mun_parent"),
         problem.alias("problem"),
@@ -58,7 +59,8 @@ def oktmo_mismatches(registry: Registry, day: date) -> DataFrame:
         join_objects(params, edges)
         .where(on_param != on_edge)
         .select(
-            *OBJECT_KEY,
+            "region",
+            "objectid",
             "parentobjid",
             on_param,
             on_edge.alias("edge_oktmo"),
@@ -86,6 +88,7 @@ def declared_zip_check(registry: Registry, day: date) -> DataFrame:
             F.sum(agreeing).alias("agreeing"),
             F.min("zip_code").alias("min_house_zip"),
         )
+        .transform(region_first)
     )
 
 
@@ -104,8 +107,8 @@ def duplicate_addresses(registry: Registry) -> DataFrame:
         .agg(F.min("objectid").alias("first_objectid"), count_rows("group_size"))
         .where(F.col("group_size") > 1)
     )
-    members = join_lookup(placed, shared, ["address", *PARENT_KEY])
-    return members.select(*edges.columns, "first_objectid", "group_size")
+    members = join_lookup(placed, shared, [*PARENT_KEY, "address"])
+    return members.select("region", "objectid", "parentobjid", "first_objectid", "group_size")
 
 
 def street_names(objects: DataFrame) -> DataFrame:
@@ -124,7 +127,8 @@ def similar_street_names(registry: Registry, max_edits: int = 2) -> DataFrame:
         close_pairs(names, names, PARENT_KEY, max_edits)
         .where(F.col("left_text") < F.col("right_text"))
         .select(
-            *PARENT_KEY,
+            "region",
+            "parentobjid",
             F.col("left_text").alias("name_a"),
             F.col("right_text").alias("name_b"),
             F.col("distance").cast("bigint"),

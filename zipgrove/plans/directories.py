@@ -17,7 +17,7 @@ from zipgrove.functions.text import (
     tidy_separators,
 )
 from zipgrove.operators.aggregates import count_rows, distinct_keys, min_by_group, union_all
-from zipgrove.operators.filters import active_only, lookup_object
+from zipgrove.operators.filters import active_only, lookup_object, region_first
 from zipgrove.operators.hierarchy import parent_links, parents_of
 from zipgrove.operators.joins import (
     decode_types,
@@ -201,6 +201,7 @@ def directory_dropouts(registry: Registry, day: date) -> DataFrame:
         .groupBy(*OBJECT_KEY)
         .agg(F.when(F.max("house"), first_unmet).alias("reason"))
         .dropna(subset="reason")
+        .transform(region_first)
     )
 
 

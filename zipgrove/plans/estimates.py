@@ -112,5 +112,5 @@ def audit_sample(params: DataFrame, day: date, seed: int = 0, one_in: int = 100)
         join_lookup(houses, ranges.where(F.col("before") < quota), ["region", "range"])
         .withColumn("place", F.col("before") + within)
         .where(F.col("place") <= quota)
-        .select(*OBJECT_KEY, "zip_code", "population")
+        .select("region", "objectid", "zip_code", "population")
     )

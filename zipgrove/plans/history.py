@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zipgrove.codes import OBJECT_KEY, ZIP
 from zipgrove.functions.dates import is_valid_on
 from zipgrove.operators.aggregates import count_rows, current_rows
-from zipgrove.operators.filters import is_active, is_link, of_param_types
+from zipgrove.operators.filters import is_active, is_link, of_param_types, region_first
 from zipgrove.operators.graph import chain_ends
 from zipgrove.operators.joins import join_lookup, join_objects, join_parent
 from zipgrove.operators.ordering import GroupOrder
@@ -67,6 +67,7 @@ def house_zip_periods(params: DataFrame) -> DataFrame:
             F.sum("versions").alias("versions"),
         )
         .drop("period")
+        .transform(region_first)
     )
 
 

@@ -65,7 +65,7 @@ def guid_audit(registry: Registry) -> DataFrame:
     )
     return (
         join_lookup(current, holders.where(F.col("holders") > 1), ["canonical"], "left")
-        .select(*current.columns, problem.alias("problem"))
+        .select("table_name", "region", "objectid", guid, "canonical", problem.alias("problem"))
         .dropna(subset="problem")
     )
 
@@ -131,7 +131,8 @@ def param_interval_audit(params: DataFrame) -> DataFrame:
         in_time.with_max_before(rows, "covered_until", F.when(start <= end, end))
         .withColumn("problem", problem)
         .dropna(subset="problem")
-        .select(*VERSION_KEY, "objectid", "typeid", "problem", day_count.cast("bigint").alias("day_count"))
+        .withColumn("day_count", day_count.cast("bigint"))
+        .select("region", "id", "objectid", "typeid", "problem", "day_count")
     )
 
 
@@ -158,8 +159,8 @@ def version_chain_audit(registry: Registry) -> DataFrame:
         .when(~link_back.eqNullSafe(F.col("id")), "one_way")
     )
     return (
-        join_lookup(links, targets, ["table_name", "region", "target_id"], "left")
-        .select("table_name", *VERSION_KEY, "link_name", "target_id", problem.alias("problem"))
+        join_lookup(links, targets, ["target_id", "region", "table_name"], "left")
+        .select("table_name", "region", "id", "link_name", "target_id", problem.alias("problem"))
         .dropna(subset="problem")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zipgrove import codes
 from zipgrove.codes import OBJECT_KEY
 from zipgrove.operators.aggregates import distinct_keys, pivot_params
-from zipgrove.operators.filters import active_only, at_levels, lookup_object
+from zipgrove.operators.filters import active_only, at_levels, lookup_object, region_first
 from zipgrove.operators.hierarchy import ancestors
 from zipgrove.operators.joins import (
     join_objects,
@@ -77,10 +77,11 @@ def object_codes(
     """Each active object row at some levels with each of its codes on a day; nothing is merged."""
     objects = at_levels(active_only(registry.addressobjects), levels)
     named = objects.select(*OBJECT_KEY, "typename", "name")
-    return join_params_as_of(named, registry.addr_obj_params, typeids, day)
+    return region_first(join_params_as_of(named, registry.addr_obj_params, typeids, day))
 
 
 def house_attributes(registry: Registry, day: date) -> DataFrame:
     """One row per active house with its zip, classifier codes and cadastral number on a day."""
     houses = distinct_keys(active_only(registry.houses), OBJECT_KEY)
-    return join_objects(houses, pivot_params(registry.houses_params, day, HOUSE_ATTRIBUTES), "left")
+    attributes = pivot_params(registry.houses_params, day, HOUSE_ATTRIBUTES)
+    return region_first(join_objects(houses, attributes, "left"))

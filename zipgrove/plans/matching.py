@@ -51,7 +51,7 @@ def match_addresses(
     exact = F.struct(F.col("additions").alias("additions"), F.lit(1.0).alias("fit"))
     loose = F.struct(F.array(F.lit("*")).alias("additions"), F.lit(OTHER_ADDITIONS).alias("fit"))
     attempts = streets.select("text", "signature", "number", "score", F.inline(F.array(exact, loose)))
-    found = join_lookup(attempts, _houses(places, registry, day), ["additions", "number", "signature"])
+    found = join_lookup(attempts, _houses(places, registry, day), ["signature", "number", "additions"])
     per_score = (
         found.withColumn("score", F.round(F.col("score") * F.col("fit"), 6))
         .where(F.col("score") >= min_score)
@@ -131,7 +131,7 @@ def _houses(places: DataFrame, registry: Registry, day: date) -> DataFrame:
         .withColumn("number", number)
         .withColumn("additions", F.explode_outer(either))
         .groupBy("signature", "number", "additions")
-        .agg(F.min(F.struct(*OBJECT_KEY, "zip_code")).alias("house"), count_rows("houses"))
+        .agg(F.min(F.struct("region", "objectid", "zip_code")).alias("house"), count_rows("houses"))
     )
 
 
@@ -156,10 +156,13 @@ def _readings(typed: DataFrame, names: DataFrame) -> DataFrame:
     known = names.select(F.explode(F.concat("words", "context")).alias("text")).distinct()
     different = words.select(F.col("typed_word").alias("text")).distinct()
     length = F.greatest(F.length("left_text"), F.length("right_text"))
+    # Two letters that changed places are two edits, but only one slip of the hand.
+    left, right = (F.sort_array(F.split(side, "")) for side in ("left_text", "right_text"))
+    slips = F.when(left == right, 1).otherwise(F.col("distance"))
     corrections = close_pairs(different, known, [], max_edits=2).select(
         F.col("left_text").alias("typed_word"),
         F.col("right_text").alias("word"),
-        (1 - F.col("distance") / length).alias("similar"),
+        (1 - slips / length).alias("similar"),
     )
     unchanged = words.select("*", F.col("typed_word").alias("word"), F.lit(1.0).alias("similar"))
     corrected = words.join(corrections.where(F.col("similar") >= MIN_SIMILARITY), "typed_word")

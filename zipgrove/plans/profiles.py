@@ -31,17 +31,20 @@ def registry_summary(registry: Registry, day: date) -> DataFrame:
         "objects": F.count_distinct("objectid"),
         "valid_versions": F.count_distinct(F.when(is_valid_on(day), F.col("id"))),
     }
-    per_region = rows.groupBy("table_name", "region").agg(
-        *[count.alias(name) for name, count in counts.items()],
-        F.max("updatedate").alias("last_update"),
+    per_region = stage(
+        rows.groupBy("table_name", "region").agg(
+            *[count.alias(name) for name, count in counts.items()],
+            F.max("updatedate").alias("last_update"),
+        )
     )
-    grain = F.when(F.grouping("table_name") == 1, "all").when(F.grouping("region") == 1, "table")
-    totals = per_region.rollup("table_name", "region").agg(
-        grain.otherwise("region").alias("grain"),
-        *[F.sum(name).alias(name) for name in counts],
-        F.max("last_update").alias("last_update"),
-    )
-    return totals.select("grain", *per_region.columns)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    totals.append(F.max("last_update").alias("last_update"))
+    grains = {
+        "region": per_region,
+        "table": per_region.groupBy("table_name").agg(*totals),
+        "all": per_region.agg(*totals),
+    }
+    return union_labelled(grains, "grain", pad=True)
 
 
 def key_ranges(registry: Registry) -> DataFrame:

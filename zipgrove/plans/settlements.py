@@ -17,7 +17,7 @@ from zipgrove.codes import OBJECT_KEY, SETTLEMENT_LEVELS
 from zipgrove.functions.dates import is_valid_on
 from zipgrove.functions.guids import canonical_uuid
 from zipgrove.operators.aggregates import count_rows, current_rows, greatest_by, pivot_params
-from zipgrove.operators.filters import active_only, at_levels, of_param_types
+from zipgrove.operators.filters import active_only, at_levels, of_param_types, region_first
 from zipgrove.operators.hierarchy import Tree, count_beneath
 from zipgrove.operators.joins import join_lookup, join_objects, of_objects
 from zipgrove.operators.updates import update_from
@@ -90,7 +90,7 @@ def settlement_zips_over_time(registry: Registry, days: Sequence[date]) -> DataF
         of_objects(tree.propagate_up(zips), at_levels(tree.objects, SETTLEMENT_LEVELS))
         .unpivot(OBJECT_KEY, list(per_day), "day", "received")
         .where(F.col("received").isNotNull())
-        .select(F.col("day").cast("date").alias("as_of"), *OBJECT_KEY, "received.zip_code")
+        .select(F.col("day").cast("date").alias("as_of"), "region", "objectid", "received.zip_code")
     )
 
 
@@ -114,6 +114,7 @@ def settlement_zip_profile(registry: Registry, day: date) -> DataFrame:
             F.min_by("zip_code", commonest_first).alias("top_zip"),
             (F.max("house_count") / F.sum("house_count")).alias("top_share"),
         )
+        .transform(region_first)
     )
 
 
@@ -185,7 +186,8 @@ def compare_settlement_zips(old: DataFrame, new: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return both.select(
-        *OBJECT_KEY,
+        "region",
+        "objectid",
         F.col("old.zip_code").alias("old_zip"),
         F.col("new.zip_code").alias("new_zip"),
         status.alias("status"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipgrove import codes, tables
@@ -86,7 +86,8 @@ def full_addresses(registry: Registry) -> DataFrame:
     depth = F.coalesce(F.size("labels") - (F.col("top") == F.col("objectid")).cast("int"), F.lit(0))
     top_down = F.coalesce(F.reverse(F.slice("labels", 1, depth)), F.array())
     return join_parent(houses, places, "left").select(
-        *OBJECT_KEY,
+        "region",
+        "objectid",
         join_filled(", ", F.array_append(top_down, F.col("housenum"))).alias("address"),
         depth.cast("bigint").alias("depth"),
         F.get("levels", depth - 1).eqNullSafe(codes.REGION).alias("complete"),
@@ -97,14 +98,14 @@ def stored_path_audit(registry: Registry) -> DataFrame:
     """Current edges of both trees whose stored path is not the one that their parents spell."""
     edges = stage(registry.stack(HIERARCHIES, lambda rows: current_rows(rows, "parentobjid", "path")))
     links = as_graph(edges.drop("path"))
-    parents = distinct_keys(links.withColumn("node", F.col("target")), [*_TREE, "node"])
+    parents = distinct_keys(links.withColumn("node", F.col("target")), ["node", *_TREE])
     paths = graph.walk_paths(links.join(parents, parents.columns, "left_semi"), _TREE).select(
         *_TREE, F.col("node").alias("parentobjid"), F.col("path.node").alias("above")
     )
     above = F.array_remove(F.coalesce("above", F.array()), F.col("objectid"))
     top_down = F.array_append(F.reverse(above), F.col("objectid")).cast("array<string>")
     return (
-        join_lookup(edges, paths, [*_TREE, "parentobjid"], "left")
+        join_lookup(edges, paths, ["parentobjid", *_TREE], "left")
         .select(
             *_TREE,
             "objectid",
@@ -147,7 +148,7 @@ def blocked_houses(registry: Registry, day: date) -> DataFrame:
         .otherwise("no_edge")
     )
     return join_objects(blocked, known, "left").select(
-        *OBJECT_KEY, reason.alias("reason"), "house_count", "min_zip"
+        "region", "objectid", reason.alias("reason"), "house_count", "min_zip"
     )
 
 
@@ -174,15 +175,21 @@ def inherited_attributes(
     ).withColumnRenamed("objectid", "ancestor_objectid")
     above = ancestry(of_objects(edges, parents_of(edges)), usable(registry.addr_obj_params))
     source = F.struct((F.col("distance") + 1).alias("distance"), "ancestor_objectid", "value")
+    # The second nearest is for a house on a loop, whose nearest source may be the house itself.
     nearest = (
         join_lookup(above, sources, ["region", "ancestor_objectid"])
-        .groupBy("region", F.col("objectid").alias("parentobjid"), "typeid")
-        .agg(F.min(source).alias("source"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*attribute).orderBy(source)))
+        .where(F.col("place") <= 2)
+        .select("region", F.col("objectid").alias("parentobjid"), "typeid", source.alias("source"))
     )
     placed = join_objects(lacking, parent_links(edges), "left")
-    offers = join_lookup(placed, nearest, [*PARENT_KEY, "typeid"], "left")
+    offers = join_lookup(placed, nearest, [*PARENT_KEY, "typeid"], "left").withColumn(
+        "source", F.when(F.col("source.ancestor_objectid") != F.col("objectid"), F.col("source"))
+    )
     return min_by_group(offers, attribute, "source").select(
-        *attribute,
+        "region",
+        "objectid",
+        "typeid",
         "source.value",
         F.col("source.ancestor_objectid").alias("source_objectid"),
         "source.distance",

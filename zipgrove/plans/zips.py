@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zipgrove.codes import OBJECT_KEY, ZIP
 from zipgrove.functions.text import is_well_formed_zip
 from zipgrove.operators.aggregates import min_by_group
-from zipgrove.operators.filters import of_param_types, valid_on
+from zipgrove.operators.filters import of_param_types, region_first, valid_on
 
 
 def zip_params(params: DataFrame, day: date) -> DataFrame:
@@ -46,4 +46,5 @@ def house_zips(params: DataFrame, day: date) -> DataFrame:
         .distinct()
         .groupBy(*OBJECT_KEY)
         .agg(F.min("value").alias("value"), F.count("value").alias("zip_count"))
+        .transform(region_first)
     )

@@ -14,8 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A table has at most 100 region folders, which are listed sooner without a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # A write costs time per file, so even a small table's regions are worth several tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Iterations and merges run the same few plans again and again, so planning should be cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Sketches per region and year are a few thousand groups, which fit in memory unsorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

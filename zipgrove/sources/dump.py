@@ -26,6 +26,9 @@ from zipgrove.sources import file_tasks
 from zipgrove.sources.files import Location
 from zipgrove.tables import DUMP_TABLES, DumpTable, xml_attribute
 
+# This many paths take about ten megabytes.
+_MAX_BROADCAST_PATHS = 100_000
+
 _DUMP_GLOB = "{full,delta}_" + "[0-9]" * 8
 _REGION_GLOB = "[0-9][0-9]"
 _DUMP_NAME = r"\A(?:full|delta)_([0-9]{4})([0-9]{2})([0-9]{2})\z"
@@ -104,10 +107,10 @@ def list_dump(
     return _selected(files, DUMP_TABLES if tables is None else tables, regions)
 
 
-def stream_tags(root: Location, tables: Sequence[DumpTable], files_per_batch: int) -> DataFrame:
+def stream_tags(root: Location, tables: Sequence[DumpTable], bytes_per_batch: int) -> DataFrame:
     """A stream of the tags in the regional files that arrive beneath a folder of dumps."""
     text = (
-        root.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        root.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
         # By default, a file that is a week older than the newest would be skipped as late.
         .option("maxFileAge", "36500d")
         .text(f"{root}/{_DUMP_GLOB}/{_REGION_GLOB}", lineSep="<", pathGlobFilter=_file_glob(tables))
@@ -159,9 +162,13 @@ def conform(tags: DataFrame, tables: Sequence[DumpTable]) -> DataFrame:
 
 
 def of_whole_files(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Drop what was read from cut-off files, since nothing tells how much of them is missing."""
+    """Drop what was read from cut-off files, since nothing tells how much of them is missing.
+
+    `files` should be staged.
+    """
     cut_off = files.where("cut_off").select(F.col("path").alias("file"))
-    return records.join(cut_off, "file", "left_anti")
+    few = cut_off.count() <= _MAX_BROADCAST_PATHS
+    return records.join(F.broadcast(cut_off) if few else cut_off, "file", "left_anti")
 
 
 def sound_rows(records: DataFrame, table: DumpTable) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zipgrove.functions.xml import attribute_text, is_writable
+from zipgrove.operators.ordering import in_even_ranges
 from zipgrove.sources import file_tasks
 from zipgrove.sources.files import Location
 from zipgrove.staging import scratch_folder
@@ -43,7 +44,7 @@ def export_dump(rows: DataFrame, table: DumpTable, folder: Location, day: date)
     ]
     opening = F.concat_ws(" ", F.lit(f"<{table.record}"), *attributes)
     parts = scratch_folder(spark)
-    rendered = rows.where(fits_layout(table)).hint("rebalance", "region").select("region", opening)
+    rendered = in_even_ranges(rows.where(fits_layout(table)), ["region"]).select("region", opening)
     rendered.write.mode("append").partitionBy("region").text(str(parts), "none", lineSep=" />")
 
     name = f"{table.prefix}_{day:%Y%m%d}.XML"

@@ -8,6 +8,7 @@ import re
 import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from zipgrove.operators.filters import project_to
+from zipgrove.operators.ordering import in_even_ranges
 from zipgrove.operators.updates import merge_ranked, upsert
 from zipgrove.sources.files import Location
 from zipgrove.staging import write_and_read
@@ -105,7 +107,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows by column name, unchecked and unsorted. Missing columns become null."""
-        rows = _by_partition(table, project_to(rows, self.create(table)))
+        rows = _distributed(replace(table, order=()), project_to(rows, self.create(table)))
         self._finish_pending(table, None)
         self._insert(table, f"INSERT INTO {self.name_of(table)}", rows)
 
@@ -121,7 +123,7 @@ class Warehouse:
         all new files are written. Use `rewrite` if the rows depend on the table itself.
         """
         only = None if only is None else list(only)
-        rows = _distributed(table, _within(table, project_to(rows, self.create(table)), only))
+        rows = _within(table, project_to(rows, self.create(table)), only)
         self._finish_pending(table, only)
         self._publish(table, rows, only)
         return self.read(table)
@@ -142,7 +144,7 @@ class Warehouse:
         pending = (self._pending_folder(table) / f"{time.time_ns()}-{uuid.uuid4().hex}").make()
         saved = write_and_read(changed, pending / "rows")
         (pending / "state.json").write_json({"only": only, "published": False})
-        self._publish(table, _distributed(table, saved), only)
+        self._publish(table, saved, only)
         (pending / "state.json").write_json({"only": only, "published": True})
         pending.discard()
         return self.read(table)
@@ -170,6 +172,7 @@ class Warehouse:
         self.spark.sql(f"ANALYZE TABLE {self.name_of(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
     def _publish(self, table: Table, rows: DataFrame, only: list | None) -> None:
+        rows = _distributed(table, rows, only)
         if not table.partition:
             self._insert(table, self._overwrite(table, "static"), _sorted(table, rows))
             return
@@ -178,9 +181,8 @@ class Warehouse:
         rows = rows.observe(seen, F.collect_set(table.partition).alias("written"))
         self._insert(table, self._overwrite(table, "dynamic"), _sorted(table, rows))
         # A dynamic overwrite passes over the partitions for which it has no rows.
-        for value in before - set(seen.get["written"]):
-            if self.read(table, [value]).isEmpty():
-                continue
+        skipped = before - set(seen.get["written"])
+        for value in partitions_in(self.read(table, skipped), table.partition) if skipped else []:
             nothing = self.spark.createDataFrame([], self.create(table)).drop(table.partition)
             statement = f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({table.partition} = :value)"
             self._insert(table, statement, nothing.limit(0), value=value)
@@ -195,7 +197,7 @@ class Warehouse:
             if only is None or state["only"] is None or set(only) & set(state["only"]):
                 log.warning("Finishing an interrupted rewrite of %s", table.name)
                 saved = self.spark.read.schema(self.create(table)).parquet(f"{path}/rows")
-                self._publish(table, _distributed(table, saved), state["only"])
+                self._publish(table, saved, state["only"])
                 state_file.write_json({**state, "published": True})
 
     def _overwrite(self, table: Table, mode: str) -> str:
@@ -221,20 +223,11 @@ def _within(table: Table, rows: DataFrame, only: Partitions) -> DataFrame:
     return rows if only is None else rows.where(F.col(table.partition).isin(list(only)))
 
 
-def _by_partition(table: Table, rows: DataFrame) -> DataFrame:
-    """Spread rows so that a small region gets one file and a hot region gets many tasks."""
-    return rows.hint("rebalance", table.partition) if table.partition else rows
-
-
-def _distributed(table: Table, rows: DataFrame) -> DataFrame:
-    """Give each task a range of the table's lookup keys, if it has any."""
-    if not table.order:
-        return _by_partition(table, rows)
-    partition = [table.partition] if table.partition else []
-    # The task that a row comes from parts even the rows that agree in all lookup keys.
-    rows = rows.withColumn("_source", F.spark_partition_id())
-    keys = map(F.asc_nulls_last, [*partition, *table.order, "_source"])
-    return rows.repartitionByRange(*keys).drop("_source")
+def _distributed(table: Table, rows: DataFrame, only: list | None = None) -> DataFrame:
+    """Spread rows for writing, so that a small region gets one file and a hot one many tasks."""
+    several_folders = table.partition and (only is None or len(only) > 1)
+    keys = [table.partition, *table.order] if several_folders else table.order
+    return in_even_ranges(rows, keys) if keys else rows
 
 
 def _sorted(table: Table, rows: DataFrame) -> DataFrame:

@@ -26,12 +26,13 @@ def watch_dumps(
     root: Location,
     warehouse: Warehouse,
     tables: Sequence[DumpTable] = REGIONAL_TABLES,
-    files_per_batch: int = 1000,
+    bytes_per_batch: int = 1 << 40,
 ) -> DataStreamWriter:
     """Merge each regional file into its table as it arrives, in any order of dumps.
 
     A file is read once, so it must be moved into place only when it is complete. Rejected records
-    go to the quarantine, and CUT_OFF_FILES lists the files that loaded nothing.
+    go to the quarantine, and CUT_OFF_FILES lists the files that loaded nothing. Every batch
+    rewrites the regions that it touches, so few large batches are cheaper than many small ones.
     """
 
     def merge(records: DataFrame, number: int) -> None:
@@ -43,5 +44,5 @@ def watch_dumps(
 
     for table in tables:
         warehouse.add_columns(table, DUMP_DATE)
-    records = conform(stream_tags(root, tables, files_per_batch), tables)
+    records = conform(stream_tags(root, tables, bytes_per_batch), tables)
     return for_each_batch(records, warehouse, "watch_dumps", merge, partition_by="table_name")

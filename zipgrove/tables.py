@@ -84,7 +84,7 @@ ADDRESSOBJECTS = DumpTable(
     "region bigint, id bigint, objectid bigint, objectguid string, changeid bigint, "
     "name string, typename string, level bigint, opertypeid bigint, previd bigint, "
     f"nextid bigint, {_DATES}, isactual bigint, isactive bigint",
-    key=("region", "id"),
+    key=("id", "region"),
     order=("objectid", "isactive"),
     prefix="AS_ADDR_OBJ",
     root="ADDRESSOBJECTS",
@@ -93,7 +93,7 @@ ADDRESSOBJECTS = DumpTable(
 ADDR_OBJ_PARAMS = DumpTable(
     "addr_obj_params",
     _PARAM_DDL,
-    key=("region", "id"),
+    key=("id", "region"),
     order=("typeid", "objectid"),
     prefix="AS_ADDR_OBJ_PARAMS",
     root="PARAMS",
@@ -105,7 +105,7 @@ HOUSES = DumpTable(
     "housenum string, addnum1 string, addnum2 string, housetype bigint, addtype1 bigint, "
     f"addtype2 bigint, opertypeid bigint, previd bigint, nextid bigint, {_DATES}, "
     "isactual bigint, isactive bigint",
-    key=("region", "id"),
+    key=("id", "region"),
     order=("objectid",),
     prefix="AS_HOUSES",
     root="HOUSES",
@@ -114,7 +114,7 @@ HOUSES = DumpTable(
 HOUSES_PARAMS = DumpTable(
     "houses_params",
     _PARAM_DDL,
-    key=("region", "id"),
+    key=("id", "region"),
     order=("typeid", "objectid", "startdate", "enddate"),
     prefix="AS_HOUSES_PARAMS",
     root="PARAMS",
@@ -125,7 +125,7 @@ ADM_HIERARCHY = DumpTable(
     "region bigint, id bigint, objectid bigint, parentobjid bigint, changeid bigint, "
     "regioncode string, areacode string, citycode string, placecode string, plancode string, "
     f"streetcode string, previd bigint, nextid bigint, {_DATES}, isactive bigint, path string",
-    key=("region", "id"),
+    key=("id", "region"),
     order=("objectid", "isactive"),
     prefix="AS_ADM_HIERARCHY",
     root="ITEMS",
@@ -135,7 +135,7 @@ MUN_HIERARCHY = DumpTable(
     "mun_hierarchy",
     "region bigint, id bigint, objectid bigint, parentobjid bigint, changeid bigint, "
     f"oktmo string, previd bigint, nextid bigint, {_DATES}, isactive bigint, path string",
-    key=("region", "id"),
+    key=("id", "region"),
     order=("objectid", "isactive"),
     prefix="AS_MUN_HIERARCHY",
     root="ITEMS",
