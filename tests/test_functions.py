@@ -76,7 +76,9 @@ def test_attributes_of_any_length_are_unescaped_and_not_trimmed(check):
         '<P VALUE=" &lt;a&gt; &#8470;&#10;" />': " <a> №\n",
         '<P VALUE="" />': "",
         '<P NOTE=" VALUE=" ID="1" />': None,
-        f'<P VALUE="{"x" * 600_000}&amp;" />': "x" * 600_000 + "&",
+        f'<P VALUE=" {"x" * 600_000}&amp;" />': f" {'x' * 600_000}&",
+        f"<P NOTE='{'x' * 600_000}' VALUE = '' />": "",
+        f"<P NOTE='{'x' * 600_000}' VALUE=' ' />": " ",
     }
     check(lambda element: parse_attributes(element, ["ID", "VALUE"])["VALUE"], cases)
 

@@ -1,5 +1,6 @@
 """Importing dumps. All XML here is made up, and some of it is corrupted on purpose."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,10 +9,10 @@ from tests.support import bag, data_files, frame, write_files, xml_text
 from zipgrove.jobs import portions
 from zipgrove.jobs.importing import LOADED_FILES, QUARANTINE, Mode, import_dump
 from zipgrove.jobs.portions import PortionedImport
-from zipgrove.sources.dump import Dump, list_dump
+from zipgrove.sources.dump import Dump, conform, list_dump
 from zipgrove.sources.dump_writer import export_dump, unpack_files
 from zipgrove.sources.files import Location
-from zipgrove.tables import HOUSES, HOUSES_PARAMS, HOUSETYPES
+from zipgrove.tables import DUMP_TABLES, HOUSES, HOUSES_PARAMS, HOUSETYPES
 
 NAME = "AS_HOUSES_PARAMS_20241029"
 
@@ -79,6 +80,19 @@ def test_checked_imports_can_come_in_any_order_and_twice(dump_of, warehouse):
     assert data_files(warehouse, HOUSES_PARAMS, region=2) == untouched
 
 
+def test_a_table_can_be_read_straight_from_a_dump(dump_of):
+    dump = dump_of({f"07/{NAME}.xml": params(1, "x"), f"08/{NAME}.xml": params(2)[:-1]})
+    assert bag(dump.read(HOUSES_PARAMS)) == bag([(7, 1, 9, *[None] * 7)])
+    assert dump.read(HOUSETYPES).isEmpty()
+
+
+def test_the_generated_parser_is_small_enough_for_the_jvm_to_compile(dump_of, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    conform(dump_of({f"01/{NAME}.xml": params(1)}).tags(), DUMP_TABLES).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_missing_dump_is_an_error_rather_than_an_empty_load(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Dump(Location(spark, str(tmp_path / "mistyped")))

@@ -76,7 +76,7 @@ def test_the_latest_attribute_wins_even_with_a_null_value(spark):
     assert bag(wide.select("objectid", "zip", "okato")) == bag([(1, None, None), (2, "second", None)])
 
 
-def test_a_hot_key_is_split_even_though_the_lookup_was_grouped_by_it(spark, settings):
+def test_a_hot_key_is_split_despite_groupings_before_and_after_the_join(spark, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -90,4 +90,4 @@ def test_a_hot_key_is_split_even_though_the_lookup_was_grouped_by_it(spark, sett
     rows = spark.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("load"))
     lookup = spark.range(2000).groupBy((F.col("id") % 1000).alias("key")).count()
     assert "skew=true" not in final_plan(rows.join(lookup, "key"))
-    assert "skew=true" in final_plan(joins.join_lookup(rows, lookup, ["key"]))
+    assert "skew=true" in final_plan(joins.join_lookup(rows, lookup, ["key"]).distinct())

@@ -29,19 +29,22 @@ _ESCAPES = {
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 # The parser behind from_xml gives up on an attribute that is longer than this.
-_FROM_XML_MAX_LENGTH = 512 * 1024
+_MAX_ATTRIBUTE_LENGTH = 512 * 1024
+_ATTRIBUTE = r"""\s+([^\s=]+)\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 
 
 def parse_attributes(element: Column, names: Sequence[str]) -> Column:
-    """The named attributes of one XML element as a struct of unescaped, untrimmed texts."""
-    schema = T.StructType([T.StructField(f"_{name}", T.StringType()) for name in names])
-    # The default value tag, _VALUE, would hide the attribute VALUE.
-    options = {"valueTag": "_text", "ignoreSurroundingSpaces": "false"}
-    by_xpath = [F.get(F.xpath(element, F.lit(f"/*/@{n}")), 0).alias(f"_{n}") for n in names]
-    parsed = F.when(
-        F.octet_length(element) < _FROM_XML_MAX_LENGTH, F.from_xml(element, schema, options)
-    ).otherwise(F.struct(*by_xpath))
-    return parsed.cast(T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    """The named attributes of an empty XML element as a struct of unescaped, untrimmed texts.
+
+    A very long element first has its attributes turned into children, whose length is not limited.
+    """
+    attributes = F.regexp_replace(element, r"\A<\S+|/>\z", "")
+    children = F.concat(F.lit("<r>"), F.regexp_replace(attributes, _ATTRIBUTE, "<$1>$2$3</$1>"), F.lit("</r>"))
+    return F.from_xml(
+        F.when(F.octet_length(element) < _MAX_ATTRIBUTE_LENGTH, element).otherwise(children),
+        T.StructType([T.StructField(name, T.StringType()) for name in names]),
+        {"attributePrefix": "", "ignoreSurroundingSpaces": "false"},
+    )
 
 
 def typed_value(text: Column, field: T.StructField) -> Column:

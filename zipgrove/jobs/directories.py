@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zipgrove.codes import ZIP
 from zipgrove.functions.dates import as_of_date
 from zipgrove.jobs.findings import report_findings
 from zipgrove.jobs.progress import Progress
 from zipgrove.operators.aggregates import row_counts
-from zipgrove.operators.filters import in_regions
+from zipgrove.operators.filters import in_regions, of_param_types
 from zipgrove.operators.updates import apply_deliveries, apply_row_changes, row_changes
 from zipgrove.plans import deltas, directories
 from zipgrove.registry import Registry
@@ -165,7 +166,7 @@ def refresh_house_directory(
     progress = Progress(warehouse, "refresh_house_directory", day, stored_day=stored_day)
 
     def find_changes() -> None:
-        params = registry.houses_params
+        params = of_param_types(registry.houses_params, [ZIP]).distinct()
         houses = stage(deltas.houses_to_revisit(params, deliveries, stored_day, progress.day))
         changed = registry.replacing(houses_params=apply_deliveries(params, deliveries))
         new = directories.house_cards(changed, progress.day, houses)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipgrove.operators.aggregates import count_rows, distinct_keys, min_by_group, union_all
-from zipgrove.operators.joins import join_lookup
+from zipgrove.operators.joins import join_lookup, with_keys_in
 from zipgrove.staging import Step, stage
 
 # `spread_min` plans this many hops as one Spark job.
@@ -187,7 +187,7 @@ def loop_members(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     things lies on no loop, so the rest falls apart and is labelled again.
     """
     key = ["node", *scope]
-    step = Step.first(_trimmed(edges.select(*key, "target").dropna(subset="target"), scope))
+    step = Step.first(_trimmed(distinct_keys(edges.dropna(subset="target"), [*key, "target"]), scope))
     for _ in range(_TRIMS - 1):
         step = step.then(_trimmed(step.rows, scope))
 
@@ -208,8 +208,7 @@ def loop_members(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _trimmed(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Drop the edges that nothing leads to, and then those that lead to a dead end."""
     key = ["node", *scope]
-    entered = distinct_keys(_reversed(edges, scope), key)
-    inner = join_lookup(edges, entered, key, "left_semi").distinct()
+    inner = with_keys_in(edges, _reversed(edges, scope), key)
     return _look_ahead(inner, distinct_keys(inner, key), scope, "left_semi")
 
 

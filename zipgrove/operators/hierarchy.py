@@ -17,8 +17,10 @@ from zipgrove.codes import OBJECT_KEY, PARENT_KEY
 from zipgrove.operators import graph
 from zipgrove.operators.aggregates import count_rows, distinct_keys, min_by_group, union_all
 from zipgrove.operators.filters import active_only, valid_on
-from zipgrove.operators.joins import join_lookup, join_objects, join_parent, of_objects
-from zipgrove.staging import Step, stage
+from zipgrove.operators.joins import join_objects, join_parent, of_objects, with_keys_in
+from zipgrove.staging import Step, stage, stage_all
+
+ANCESTOR_KEY = ["ancestor_objectid", "region"]
 
 # `ancestors` plans this many depths as one Spark job.
 _DEPTHS_PER_PASS = 4
@@ -38,6 +40,10 @@ def as_graph(links: DataFrame) -> DataFrame:
     return links.withColumnsRenamed({"objectid": "node", "parentobjid": "target"})
 
 
+def as_ancestors(objects: DataFrame) -> DataFrame:
+    return objects.withColumnRenamed("objectid", "ancestor_objectid")
+
+
 def ancestry(links: DataFrame, selves: DataFrame) -> DataFrame:
     """Each object with all that it reaches along `links`: ancestor_objectid and least distance.
 
@@ -54,8 +60,8 @@ def split_by_parent_count(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split links into those of objects with one parent and those of objects with several.
 
     Only the few objects with several parents can reach an ancestor twice, so only their rows
-    need a shuffle after they have been paired with ancestors. `links` should be cheap to scan,
-    and its other columns must be the same in all rows of an object.
+    need a shuffle after they have been paired with ancestors. `links` are distinct and staged,
+    and their other columns must be the same in all rows of an object.
     """
     links = links.dropna(subset="parentobjid")
     others = [column for column in links.columns if column != "parentobjid"]
@@ -63,7 +69,7 @@ def split_by_parent_count(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min("parentobjid").alias("parentobjid"), F.max("parentobjid").alias("last_parent")
     )
     alone = F.col("parentobjid") == F.col("last_parent")
-    forked = of_objects(links, extremes.where(~alone)).distinct()
+    forked = of_objects(links, extremes.where(~alone))
     return extremes.where(alone).drop("last_parent"), forked
 
 
@@ -116,14 +122,12 @@ class Tree:
     @cached_property
     def passable(self) -> DataFrame:
         """The parent links of passable objects, staged."""
-        return stage(parent_links(of_objects(self.edges, self.objects)))
+        return stage(of_objects(parent_links(self.edges), self.objects))
 
     def ancestry(self, wanted: DataFrame) -> DataFrame:
         """Each passable object with those passable objects at or above it that are `wanted`."""
-        ancestors = distinct_keys(of_objects(self.passable, wanted), OBJECT_KEY)
-        ancestors = ancestors.withColumnRenamed("objectid", "ancestor_objectid")
-        above = ancestry(self.passable, self.passable)
-        return stage(join_lookup(above, ancestors, ancestors.columns, "left_semi"))
+        ancestors = as_ancestors(of_objects(self.passable, wanted))
+        return stage(with_keys_in(ancestry(self.passable, self.passable), ancestors, ANCESTOR_KEY))
 
     def propagate_up(self, values: DataFrame) -> DataFrame:
         """The least value that each passable object receives from the houses beneath it.
@@ -139,16 +143,15 @@ class Tree:
         return of_objects(received.withColumnRenamed("node", "objectid"), self.passable)
 
 
-def ancestors(edges: DataFrame, first_edges: DataFrame, max_depth: int) -> DataFrame:
-    """Every edge on any chain that starts with one of `first_edges`, with its depth from 1.
+def ancestors(edges: DataFrame, starts: DataFrame, max_depth: int) -> DataFrame:
+    """Every edge on any chain from the objects that `starts` names; their own have depth 1.
 
     Chains fork wherever an object has several edges, and loops are followed up to `max_depth`.
     Returns distinct rows of region, start_objectid, depth, edge_id, objectid and parentobjid.
     Objects with the same parent share one climb.
     """
-    edge = [*OBJECT_KEY, F.col("id").alias("edge_id"), "parentobjid"]
-    first = stage(first_edges.select(*edge).distinct())
-    inner = stage(of_objects(edges.select(*edge), parents_of(edges)).distinct())
+    versions = edges.select(*OBJECT_KEY, F.col("id").alias("edge_id"), "parentobjid").distinct()
+    first, inner = stage_all(of_objects(versions, starts), of_objects(versions, parents_of(edges)))
 
     # A row says that a chain through the first parent `entry` is at `objectid` at this depth.
     frontier = parents_of(first).distinct().withColumn("entry", F.col("objectid"))
@@ -174,11 +177,11 @@ def ancestors(edges: DataFrame, first_edges: DataFrame, max_depth: int) -> DataF
             break
 
     chains = join_objects(union_all(visits).where(F.col("depth") <= max_depth), inner)
-    starts = first.select(
+    entries = first.select(
         "region", F.col("objectid").alias("start_objectid"), F.col("parentobjid").alias("entry")
     )
     own = first.withColumns({"start_objectid": F.col("objectid"), "depth": F.lit(1).cast("bigint")})
-    above = starts.distinct().join(chains, ["region", "entry"]).drop("entry").distinct()
+    above = entries.distinct().join(chains, ["entry", "region"]).drop("entry").distinct()
     return own.unionByName(above).select(
         "region", "start_objectid", "depth", "edge_id", "objectid", "parentobjid"
     )

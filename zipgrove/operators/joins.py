@@ -22,12 +22,14 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a lookup with few rows per key, when one key may hold most of `rows`.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight out of
-    a shuffle. A lookup that was just grouped by the key would be joined in place instead. So one
-    key is restated as an equal expression, which gives the lookup a shuffle of its own.
+    Adaptive execution splits a hot key over many tasks only if both sides come straight out of a
+    shuffle and no later step counts on the join's partitioning. A lookup that was just grouped by
+    the key, or a grouping that follows, would prevent it. So one key is restated as an equal
+    expression on the way in and out, which hides the partitioning from Spark.
     """
     key = F.col(keys[0])
-    return rows.join(lookup.withColumn(keys[0], F.when(key.isNotNull(), key)), list(keys), how)
+    restated = {keys[0]: F.when(key.isNotNull(), key)}
+    return rows.join(lookup.withColumns(restated), list(keys), how).withColumns(restated)
 
 
 def join_objects(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -48,11 +50,23 @@ def join_params_as_of(
     return join_objects(objects, valid.select(*OBJECT_KEY, "typeid", "value"))
 
 
+def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `wanted`, however often.
+
+    Reduce rows before this rather than after it. If `wanted` is small, Spark then still filters
+    first; if it is not, repeated rows have been combined by the time they are shuffled.
+    """
+    return join_lookup(rows, distinct_keys(wanted, keys), keys, "left_semi").select(rows.columns)
+
+
+def without_keys_in(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys don't occur in `unwanted`."""
+    return join_lookup(rows, distinct_keys(unwanted, keys), keys, "left_anti").select(rows.columns)
+
+
 def of_objects(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of the objects that `wanted` names, however often it names them."""
-    return join_lookup(rows, distinct_keys(wanted, OBJECT_KEY), OBJECT_KEY, "left_semi").select(
-        rows.columns
-    )
+    """The rows of the objects that `wanted` names."""
+    return with_keys_in(rows, wanted, OBJECT_KEY)
 
 
 def label_nodes(nodes: DataFrame, objects: DataFrame) -> DataFrame:

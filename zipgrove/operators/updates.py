@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zipgrove.codes import VERSION_KEY
-from zipgrove.operators.aggregates import distinct_keys, greatest_by
-from zipgrove.operators.joins import join_lookup
+from zipgrove.operators.aggregates import greatest_by
+from zipgrove.operators.joins import join_lookup, with_keys_in, without_keys_in
 
 # Of several deliveries of one row, the greatest by these columns wins, whenever it arrived.
 DELIVERY_RANK = ("dump_date", "updatedate", "delivery_id")
@@ -37,8 +37,7 @@ def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let changes replace the stored rows that have their keys, and add the others."""
-    kept = join_lookup(stored, distinct_keys(changes, keys), keys, "left_anti")
-    return kept.select(stored.columns).unionByName(changes.select(stored.columns))
+    return without_keys_in(stored, changes, keys).unionByName(changes.select(stored.columns))
 
 
 def merge_ranked(
@@ -46,12 +45,10 @@ def merge_ranked(
 ) -> DataFrame:
     """Like `upsert`, but stored rows compete with the changes, so a late old change loses.
 
-    Only the stored rows of changed keys are shuffled.
+    While the changes are few enough to broadcast, only the rows of their keys are shuffled.
     """
-    contested = join_lookup(stored, distinct_keys(changes, keys), keys, "left_semi")
-    winners = greatest_by(changes.select(stored.columns).unionByName(contested), keys, rank)
-    kept = join_lookup(stored, distinct_keys(changes, keys), keys, "left_anti")
-    return winners.unionByName(kept)
+    contested = with_keys_in(stored, changes, keys).unionByName(changes.select(stored.columns))
+    return without_keys_in(stored, changes, keys).unionByName(greatest_by(contested, keys, rank))
 
 
 def winning_deliveries(deliveries: DataFrame) -> DataFrame:

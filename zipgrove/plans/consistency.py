@@ -120,8 +120,8 @@ def street_names(objects: DataFrame) -> DataFrame:
 def similar_street_names(registry: Registry, max_edits: int = 2) -> DataFrame:
     """All pairs of street names under one parent that are a few edits apart: likely misspellings."""
     streets = street_names(registry.addressobjects)
-    edges = of_objects(registry.adm_hierarchy, at_levels(registry.addressobjects, [STREET]))
-    placed = join_objects(streets, current_rows(edges, "parentobjid"))
+    edges = current_rows(registry.adm_hierarchy, "parentobjid")
+    placed = join_objects(streets, of_objects(edges, registry.addressobjects))
     names = stage(placed.select(*PARENT_KEY, F.col("name").alias("text")).dropna().distinct())
     return (
         close_pairs(names, names, PARENT_KEY, max_edits)

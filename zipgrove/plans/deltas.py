@@ -11,16 +11,11 @@ from zipgrove.codes import OBJECT_KEY, VERSION_KEY, ZIP
 from zipgrove.functions.dates import is_valid_on
 from zipgrove.operators.aggregates import count_rows, distinct_keys, min_by_group, union_all
 from zipgrove.operators.filters import of_param_types
-from zipgrove.operators.joins import join_lookup, of_objects
+from zipgrove.operators.joins import of_objects, with_keys_in
 from zipgrove.operators.updates import DELIVERY_RANK, apply_deliveries
 from zipgrove.plans.zips import zip_params, zip_rows
 
 
-def replaced_rows(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The stored rows that some delivery replaces."""
-    return join_lookup(stored, distinct_keys(deliveries, VERSION_KEY), VERSION_KEY, "left_semi")
-
-
 def delta_change_summary(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per dump and region, how many deliveries were inserted, updated, unchanged or superseded.
 
@@ -31,7 +26,8 @@ def delta_change_summary(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     winners = deliveries.groupBy(*VERSION_KEY, "dump_date").agg(
         F.max_by(content, F.struct(*DELIVERY_RANK)).alias("content"), count_rows("deliveries")
     )
-    originals = replaced_rows(stored, deliveries).groupBy(*VERSION_KEY).agg(F.max(content).alias("original"))
+    originals = stored.groupBy(*VERSION_KEY).agg(F.max(content).alias("original"))
+    originals = with_keys_in(originals, deliveries, VERSION_KEY)
     # A row has at most one winner per dump, which bounds this window.
     earlier = F.lag("content").over(Window.partitionBy(*VERSION_KEY).orderBy("dump_date"))
     return (
@@ -59,7 +55,7 @@ def houses_to_revisit(
     was, now = (is_valid_on(day).eqNullSafe(True) for day in (old_day, new_day))
     reasons = [
         zip_params(deliveries, new_day),
-        replaced_rows(stored.where(was), deliveries),
+        with_keys_in(distinct_keys(stored.where(was), [*VERSION_KEY, "objectid"]), deliveries, VERSION_KEY),
         stored.where(was != now),
     ]
     return union_all(rows.select(*OBJECT_KEY) for rows in reasons).distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ def house_directory(registry: Registry, day: date) -> DataFrame:
 
 def house_cards(registry: Registry, day: date, requests: DataFrame) -> DataFrame:
     """The directory rows of the houses that `requests` names by region and objectid."""
-    return _directory(registry, day, lambda rows: of_objects(rows, requests))
+    wanted = stage(distinct_keys(requests, OBJECT_KEY))
+    return _directory(registry, day, lambda rows: join_objects(rows, wanted, "left_semi"))
 
 
 def house_card(registry: Registry, day: date, region: int, objectid: int) -> DataFrame:
@@ -68,7 +70,7 @@ def _directory(registry: Registry, day: date, narrow: Narrowing) -> DataFrame:
         "addtype1": registry.addhousetypes,
         "addtype2": registry.addhousetypes,
     }
-    houses = narrow(active_only(registry.houses)).select(*OBJECT_KEY, *HOUSE_COLUMNS)
+    houses = active_only(registry.houses).select(*OBJECT_KEY, *HOUSE_COLUMNS)
     return _placed(decode_types(houses, dictionaries), registry, day, narrow).select(
         "region",
         F.col("objectid").alias("h_objectid"),
@@ -86,9 +88,10 @@ def _placed(houses: DataFrame, registry: Registry, day: date, narrow: Narrowing)
     """
     edges = active_only(registry.mun_hierarchy)
     parents = active_only(registry.addressobjects).select(*OBJECT_KEY, "level", "typename", "name")
-    zips = narrow(zip_rows(registry.houses_params, day)).distinct()
-    linked = join_objects(join_objects(houses.distinct(), zips), parent_links(narrow(edges)))
-    return join_parent(linked, of_objects(parents, of_objects(edges, parents)).distinct())
+    with_edge = join_objects(distinct_keys(edges, OBJECT_KEY), distinct_keys(parents, OBJECT_KEY), "left_semi")
+    per_house = [houses.distinct(), zip_rows(registry.houses_params, day).distinct(), parent_links(edges)]
+    linked = reduce(join_objects, map(narrow, per_house))
+    return join_parent(linked, join_objects(parents.distinct(), with_edge))
 
 
 def street_zips_by_object(registry: Registry, day: date) -> DataFrame:
@@ -177,17 +180,17 @@ def house_number_ranges(directory: DataFrame) -> DataFrame:
 
 def directory_dropouts(registry: Registry, day: date) -> DataFrame:
     """Each active house that the directory lacks, with the first requirement that it fails."""
-    edges = active_only(registry.mun_hierarchy).select(*OBJECT_KEY, "parentobjid")
+    edges = active_only(registry.mun_hierarchy)
     named = distinct_keys(active_only(registry.addressobjects), OBJECT_KEY)
     parents = join_objects(
-        distinct_keys(of_objects(edges, parents_of(edges)), OBJECT_KEY),
+        of_objects(distinct_keys(edges, OBJECT_KEY), parents_of(edges)),
         named.withColumn("parent_active", F.lit(True)),
         "left",
     ).withColumn("parent_edge", F.lit(True))
     facts = [
         active_only(registry.houses).select(*OBJECT_KEY, F.lit(True).alias("house")),
         zip_rows(registry.houses_params, day).select(*OBJECT_KEY, F.lit(True).alias("zip")),
-        join_parent(edges, parents, "left").drop("parentobjid").withColumn("edge", F.lit(True)),
+        join_parent(parent_links(edges), parents, "left").withColumn("edge", F.lit(True)),
     ]
     requirements = {
         "zip": "no_zip",

@@ -30,7 +30,10 @@ CODE_LENGTHS = {codes.ZIP: [6], codes.OKATO: [11], codes.OKTMO: [11], codes.KLAD
 
 
 def unique_key_violations(registry: Registry, day: date, strict: bool = False) -> DataFrame:
-    """The keys that break a uniqueness rule; exact repeats count. If `strict`, any one raises."""
+    """The keys that break a uniqueness rule; exact repeats count. If `strict`, any one raises.
+
+    key_text is ``region/id`` in a regional table, and the id alone in the others.
+    """
     rules = {
         "house_version": (registry.houses, VERSION_KEY),
         "house_zip": (zip_params(registry.houses_params, day), OBJECT_KEY),
@@ -41,7 +44,7 @@ def unique_key_violations(registry: Registry, day: date, strict: bool = False) -
     }
 
     def violations_of(rows: DataFrame, key: list[str]) -> DataFrame:
-        key_text = F.concat_ws("/", *key).alias("key_text")
+        key_text = F.concat_ws("/", *reversed(key)).alias("key_text")
         return check_unique(rows, key).select(key_text, "row_count", "variants")
 
     found = union_labelled({name: violations_of(*rule) for name, rule in rules.items()}, "rule_name")

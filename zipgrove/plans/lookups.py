@@ -13,13 +13,7 @@ from zipgrove.codes import OBJECT_KEY
 from zipgrove.operators.aggregates import distinct_keys, pivot_params
 from zipgrove.operators.filters import active_only, at_levels, lookup_object, region_first
 from zipgrove.operators.hierarchy import ancestors
-from zipgrove.operators.joins import (
-    join_objects,
-    join_params_as_of,
-    join_parent,
-    label_nodes,
-    of_objects,
-)
+from zipgrove.operators.joins import join_objects, join_params_as_of, join_parent, label_nodes
 from zipgrove.registry import Registry
 
 # Real chains are about eight long, so one that goes on beyond this depth runs in a loop.
@@ -42,7 +36,9 @@ def object_lineage(
     Depth 1 holds an object's own edges. Inactive and expired edges count too, and each edge is
     paired with every version of its address object.
     """
-    return _lineage(registry, of_objects(registry.adm_hierarchy, requests), max_depth)
+    chains = ancestors(registry.adm_hierarchy, requests, max_depth)
+    labelled = label_nodes(chains, registry.addressobjects)
+    return labelled.select(*chains.columns, "version_id", "typename", "name", "level")
 
 
 def lineage_of(
@@ -50,13 +46,8 @@ def lineage_of(
 ) -> DataFrame:
     """`object_lineage` for one object, reading its region only."""
     registry = registry.in_regions([region])
-    return _lineage(registry, lookup_object(registry.adm_hierarchy, region, objectid), max_depth)
-
-
-def _lineage(registry: Registry, first_edges: DataFrame, max_depth: int) -> DataFrame:
-    chains = ancestors(registry.adm_hierarchy, first_edges, max_depth)
-    labelled = label_nodes(chains, registry.addressobjects)
-    return labelled.select(*chains.columns, "version_id", "typename", "name", "level")
+    request = lookup_object(registry.adm_hierarchy, region, objectid)
+    return object_lineage(registry, request, max_depth)
 
 
 def unfinished_lineages(
@@ -64,7 +55,7 @@ def unfinished_lineages(
 ) -> DataFrame:
     """region and start_objectid of the objects with a chain that goes on beyond the limit."""
     deepest = lineage.where(F.col("depth") == max_depth)
-    going_on = join_parent(deepest, registry.adm_hierarchy.select(*OBJECT_KEY), "left_semi")
+    going_on = join_parent(deepest, distinct_keys(registry.adm_hierarchy, OBJECT_KEY), "left_semi")
     return distinct_keys(going_on, ["region", "start_objectid"])
 
 

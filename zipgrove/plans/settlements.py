@@ -16,12 +16,13 @@ from zipgrove import codes
 from zipgrove.codes import OBJECT_KEY, SETTLEMENT_LEVELS
 from zipgrove.functions.dates import is_valid_on
 from zipgrove.functions.guids import canonical_uuid
+from zipgrove.functions.text import is_well_formed_zip
 from zipgrove.operators.aggregates import count_rows, current_rows, greatest_by, pivot_params
 from zipgrove.operators.filters import active_only, at_levels, of_param_types, region_first
 from zipgrove.operators.hierarchy import Tree, count_beneath
 from zipgrove.operators.joins import join_lookup, join_objects, of_objects
 from zipgrove.operators.updates import update_from
-from zipgrove.plans.zips import known_zips, smallest_zips
+from zipgrove.plans.zips import known_zips, smallest_zips, zip_rows
 from zipgrove.registry import Registry
 
 CLASSIFIER_CODES = {"okato": codes.OKATO, "kladr": codes.KLADR, "oktmo": codes.OKTMO}
@@ -61,8 +62,9 @@ def municipal_zips(registry: Registry, day: date) -> DataFrame:
     """`settlement_zips` along the municipal tree, with the oktmo of each object's current edge."""
     tree = Tree.active(registry.mun_hierarchy, registry.addressobjects)
     zips = roll_up_zips(smallest_zips(registry.houses_params, day), tree)
-    edges = of_objects(registry.mun_hierarchy, at_levels(tree.objects, SETTLEMENT_LEVELS))
-    return join_objects(zips, current_rows(edges, "oktmo")).select(*zips.columns, "oktmo")
+    edges = current_rows(registry.mun_hierarchy, "oktmo")
+    edges = of_objects(edges, at_levels(tree.objects, SETTLEMENT_LEVELS))
+    return join_objects(zips, edges).select(*zips.columns, "oktmo")
 
 
 def past_settlement_zips(registry: Registry, day: date) -> DataFrame:
@@ -94,6 +96,23 @@ def settlement_zips_over_time(registry: Registry, days: Sequence[date]) -> DataF
     )
 
 
+def settlement_zip_origins(registry: Registry, day: date) -> DataFrame:
+    """The house that each settlement has its zip from, the first one on ties.
+
+    One malformed value is enough to become the zip of a whole region. This names the house to
+    correct, and gives the well_formed_zip that would stand if only six digits counted.
+    """
+    zip_code = F.col("zip_code")
+    zips = zip_rows(registry.houses_params, day).where(zip_code.isNotNull())
+    per_house = zips.groupBy(*OBJECT_KEY).agg(
+        F.min(F.struct(zip_code, F.col("objectid").alias("house_objectid"))).alias("origin"),
+        F.min(F.when(is_well_formed_zip(zip_code), zip_code)).alias("well_formed_zip"),
+    )
+    tree = administrative_tree(registry)
+    reached = of_objects(tree.propagate_up(per_house), at_levels(tree.objects, SETTLEMENT_LEVELS))
+    return reached.select("region", "objectid", "origin.*", "well_formed_zip")
+
+
 def _houses_beneath(registry: Registry, day: date, levels: Iterable[int]) -> DataFrame:
     tree = administrative_tree(registry)
     above = tree.ancestry(at_levels(tree.objects, levels))

@@ -18,18 +18,27 @@ from zipgrove.operators.aggregates import (
     distinct_keys,
     greatest_by,
     min_by_group,
+    union_all,
 )
 from zipgrove.operators.filters import active_only, is_active, is_link, of_param_types, valid_on
 from zipgrove.operators.hierarchy import (
+    ANCESTOR_KEY,
     Tree,
     ancestry,
+    as_ancestors,
     as_graph,
     count_beneath,
     parent_links,
     parents_of,
     split_by_parent_count,
 )
-from zipgrove.operators.joins import join_lookup, join_objects, join_parent, of_objects
+from zipgrove.operators.joins import (
+    join_lookup,
+    join_objects,
+    join_parent,
+    of_objects,
+    without_keys_in,
+)
 from zipgrove.plans.zips import known_zips, zip_rows
 from zipgrove.registry import Registry
 from zipgrove.staging import stage
@@ -43,8 +52,8 @@ def hierarchy_closure(hierarchy: DataFrame) -> DataFrame:
 
     An ancestor needs an active edge of its own, and nothing is its own ancestor.
     """
-    links = active_only(hierarchy).select(*OBJECT_KEY, "parentobjid")
-    inner = stage(parent_links(of_objects(links, parents_of(links))))
+    links = stage(parent_links(active_only(hierarchy)))
+    inner = stage(of_objects(links, parents_of(links)))
     between = join_parent(inner, distinct_keys(inner, OBJECT_KEY), "left_semi")
     above = ancestry(between, inner).withColumn("distance", F.col("distance") + 1)
     single, forked = split_by_parent_count(links)
@@ -63,7 +72,7 @@ def place_paths(registry: Registry) -> DataFrame:
     It holds node (the objectid), typename, name and level of the object and then of each ancestor.
     """
     objects = current_rows(registry.addressobjects, "typename", "name", "level")
-    edges = current_rows(of_objects(registry.adm_hierarchy, registry.addressobjects), "parentobjid")
+    edges = of_objects(current_rows(registry.adm_hierarchy, "parentobjid"), registry.addressobjects)
     paths = graph.walk_paths(as_graph(join_objects(objects, edges, "left")), ["region"])
     return paths.withColumnRenamed("node", "objectid")
 
@@ -133,9 +142,8 @@ def blocked_houses(registry: Registry, day: date) -> DataFrame:
     """
     parent = F.when(is_link("parentobjid"), F.col("parentobjid"))
     tree = Tree.active(registry.adm_hierarchy.withColumn("parentobjid", parent), registry.addressobjects)
-    passable = distinct_keys(tree.passable, OBJECT_KEY).withColumnRenamed("objectid", "ancestor_objectid")
     above = ancestry(tree.passable, parents_of(tree.edges))
-    blockers = stage(join_lookup(above, passable, passable.columns, "left_anti"))
+    blockers = stage(without_keys_in(above, as_ancestors(tree.passable), ANCESTOR_KEY))
     blocked = (
         count_beneath(known_zips(registry.houses_params, day), tree.edges, blockers)
         .groupBy(*OBJECT_KEY)
@@ -168,16 +176,13 @@ def inherited_attributes(
     )
 
     edges = active_only(registry.adm_hierarchy)
-    sources = greatest_by(
-        usable(registry.addr_obj_params).select(*attribute, "startdate", "id", "value"),
-        attribute,
-        ["startdate", "id"],
-    ).withColumnRenamed("objectid", "ancestor_objectid")
-    above = ancestry(of_objects(edges, parents_of(edges)), usable(registry.addr_obj_params))
+    offered = usable(registry.addr_obj_params).select(*attribute, "startdate", "id", "value")
+    sources = as_ancestors(greatest_by(offered, attribute, ["startdate", "id"]))
+    above = ancestry(of_objects(parent_links(edges), parents_of(edges)), offered)
     source = F.struct((F.col("distance") + 1).alias("distance"), "ancestor_objectid", "value")
     # The second nearest is for a house on a loop, whose nearest source may be the house itself.
     nearest = (
-        join_lookup(above, sources, ["region", "ancestor_objectid"])
+        join_lookup(above, sources, ANCESTOR_KEY)
         .withColumn("place", F.row_number().over(Window.partitionBy(*attribute).orderBy(source)))
         .where(F.col("place") <= 2)
         .select("region", F.col("objectid").alias("parentobjid"), "typeid", source.alias("source"))
@@ -199,16 +204,25 @@ def inherited_attributes(
 def postal_zones(registry: Registry, day: date) -> DataFrame:
     """Each zip in use with its zone: all zips linked to it by streets that are split between them.
 
-    A zone is named by its smallest zip. Each zip of a street is linked to the street's smallest
-    one, which connects them all without pairing them.
+    A zone is named by its smallest zip. Each zip of a house is tied to the house's smallest, and
+    that to the smallest of each of its streets, which connects them all without pairing them.
     """
     zips = zip_rows(registry.houses_params, day).dropna(subset="zip_code")
     links = parent_links(active_only(registry.mun_hierarchy).where(is_link("parentobjid")))
-    touches = stage(distinct_keys(join_objects(zips.distinct(), links), [*PARENT_KEY, "zip_code"]))
-    hubs = touches.groupBy(*PARENT_KEY).agg(F.min("zip_code").alias("target"))
-    spokes = join_lookup(touches, hubs, PARENT_KEY).withColumnRenamed("zip_code", "node")
-    linked = graph.connected_components(spokes, ["region"]).withColumnRenamed("node", "zip_code")
-    linked = stage(linked)
+    per_house = zips.groupBy(*OBJECT_KEY).agg(
+        F.min("zip_code").alias("node"), (F.min("zip_code") < F.max("zip_code")).alias("several")
+    )
+    # Only the few houses with several zips need to be told apart from their neighbours.
+    touches = join_objects(links, per_house)
+    touches = stage(touches.withColumn("objectid", F.when(F.col("several"), F.col("objectid"))).distinct())
+    hubs = touches.groupBy(*PARENT_KEY).agg(F.min("node").alias("target"))
+    torn = distinct_keys(touches.where("several"), [*OBJECT_KEY, "node"])
+    ties = [
+        join_lookup(touches, hubs, PARENT_KEY),
+        join_lookup(zips.withColumnRenamed("zip_code", "target"), torn, OBJECT_KEY),
+    ]
+    components = graph.connected_components(union_all(ties, pad=True), ["region"])
+    linked = stage(components.withColumnRenamed("node", "zip_code"))
     zones = linked.groupBy("region", "component").agg(
         F.min("zip_code").alias("zone_zip"), count_rows("zone_size")
     )

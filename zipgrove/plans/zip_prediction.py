@@ -32,7 +32,7 @@ def zip_examples(registry: Registry, day: date) -> DataFrame:
     houses = houses.select(*OBJECT_KEY, leading_number("housenum").alias("number"))
     labels = well_formed_zips(registry.houses_params, day).withColumnRenamed("zip_code", "label")
     edges = registry.mun_hierarchy
-    areas = current_rows(of_objects(edges, parents_of(edges)), "parentobjid")
+    areas = of_objects(current_rows(edges, "parentobjid"), parents_of(edges))
     placed = join_objects(join_objects(houses, labels, "left"), current_rows(edges, "parentobjid"), "left")
     return holdout.with_split(join_parent(placed, areas.withColumnRenamed("parentobjid", "area"), "left"))
 

@@ -69,6 +69,11 @@ def settlement_zip_profile(spark: SparkSession, folder: str) -> DataFrame:
     return plans.settlement_zip_profile(Registry.from_parquet(spark, folder), REPORTING_DAY)
 
 
+def settlement_zip_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """The house that gave each settlement its zip, and the zip if malformed ones didn't count."""
+    return plans.settlement_zip_origins(Registry.from_parquet(spark, folder), REPORTING_DAY)
+
+
 def zip_to_settlement(spark: SparkSession, folder: str) -> DataFrame:
     """A city list from the registry itself: the place that holds most houses of each zip."""
     return plans.zip_to_settlement(Registry.from_parquet(spark, folder), REPORTING_DAY)

@@ -106,6 +106,14 @@ SETTLEMENT_ZIPS_BY_YEAR = f"""
     FROM {_received(_YEARLY_ZIPS)} JOIN {_named()} USING (region, objectid) GROUP BY ALL
 """
 
+_HOUSE_ZIPS = f"(SELECT *, objectid AS house FROM {all_zips()} WHERE zip_code IS NOT NULL)"
+SETTLEMENT_ZIP_ORIGINS = f"""
+    SELECT region, objectid, min(zip_code) AS zip_code,
+        first(house ORDER BY zip_code, house) AS house_objectid,
+        min(zip_code) FILTER (regexp_full_match(zip_code, '[0-9]{{6}}')) AS well_formed_zip
+    FROM {_received(_HOUSE_ZIPS)} JOIN {_named()} USING (region, objectid) GROUP BY ALL
+"""
+
 _HOUSES_PER_ZIP = f"""(
     SELECT region, objectid, zip_code, count(*) AS houses FROM {_received(known_zips())} GROUP BY ALL
 )"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from zipgrove.functions.xml import WHITE_SPACE, parse_attributes, typed_value
-from zipgrove.operators.aggregates import union_all
+from zipgrove.operators.aggregates import count_rows, union_all
 from zipgrove.sources import file_tasks
 from zipgrove.sources.files import Location
+from zipgrove.staging import stage
 from zipgrove.tables import DUMP_TABLES, DumpTable, xml_attribute
 
 # This many paths take about ten megabytes.
@@ -31,7 +32,7 @@ _MAX_BROADCAST_PATHS = 100_000
 
 _DUMP_GLOB = "{full,delta}_" + "[0-9]" * 8
 _REGION_GLOB = "[0-9][0-9]"
-_DUMP_NAME = r"\A(?:full|delta)_([0-9]{4})([0-9]{2})([0-9]{2})\z"
+_DUMP_NAME = r"\A(?:full|delta)_[0-9]{8}\z"
 _TABLE_FILE = r"\A[^/]+/(?:([0-9]{2})/)?([A-Z_]+)_20[^/]*\.(?i:xml)\z"
 
 
@@ -73,6 +74,12 @@ class Dump:
         tags = union_all(scans)
         return tags.where(F.col("file").between(*path_range)) if path_range else tags
 
+    def read(self, table: DumpTable) -> DataFrame:
+        """The typed rows of one regional table or dictionary, without storing them."""
+        own = replace(self, tables=[table])
+        records = conform(of_whole_files(own.tags(), stage(own.files())), own.tables)
+        return sound_rows(records, table).select(table.columns)
+
     def _region_folders(self) -> list[str]:
         folders = self.folder.glob(_REGION_GLOB, folders=True)
         return [path for path in folders if self.regions is None or int(path[-2:]) in self.regions]
@@ -135,32 +142,42 @@ def conform(tags: DataFrame, tables: Sequence[DumpTable]) -> DataFrame:
         "region",
         F.concat(F.lit("<"), F.rtrim(tag, F.lit(f"{WHITE_SPACE}/>")), F.lit(" />")).alias("record"),
     )
-    parsed = records.withColumn("raw", parse_attributes(F.col("record"), attributes))
-    raw = {column: F.col("raw")[xml_attribute(column)] for column in fields}
-    typed = parsed.withColumns({column: typed_value(raw[column], fields[column]) for column in fields})
+    raw = {column: F.col(f"raw.{xml_attribute(column)}") for column in fields}
+    typed = {column: typed_value(raw[column], field) for column, field in fields.items()}
 
     def at_fault(column: str) -> Column:
-        has_it = F.col("table_name").isin([t.name for t in tables if column in t.columns])
-        needs_it = F.col("table_name").isin([t.name for t in tables if column in t.required])
-        return F.col(column).isNull() & (needs_it | (has_it & (raw[column] != "")))
-
-    checked = [column for column, field in fields.items() if field.dataType != StringType()]
-    faults = [F.when(at_fault(column), xml_attribute(column)) for column in sorted(checked)]
+        owners = [table.name for table in tables if column in table.columns]
+        expected = (raw[column] != "") & F.col("table_name").isin(owners)
+        if keyed := [table.name for table in tables if column in table.required]:
+            expected |= F.col("table_name").isin(keyed)
+        return F.col(column).isNull() & expected
+
+    checked = sorted(column for column, field in fields.items() if field.dataType != StringType())
+    faults = F.concat_ws(",", *[F.when(at_fault(name), xml_attribute(name)) for name in checked])
     fault = F.struct(
         F.col("raw.ID").alias("raw_id"),
         F.col("raw.OBJECTID").alias("raw_objectid"),
         "bad_attributes",
         "record",
     )
-    return typed.withColumn("bad_attributes", F.concat_ws(",", *faults)).select(
-        "file",
-        "table_name",
-        "region",
-        *fields,
-        F.when(F.col("bad_attributes") != "", fault).alias("fault"),
+    parsed = _compiled_apart(records.withColumn("raw", parse_attributes(F.col("record"), attributes)))
+    return (
+        _compiled_apart(parsed.withColumns(typed))
+        .withColumn("bad_attributes", faults)
+        .withColumn("fault", F.when(F.col("bad_attributes") != "", fault))
+        .select("file", "table_name", "region", *fields, "fault")
     )
 
 
+def _compiled_apart(rows: DataFrame) -> DataFrame:
+    """End Spark's whole-stage code generation here, by a step that only counts rows.
+
+    Parsing, typing and checking some forty columns would otherwise become a single method. That
+    is too large for the JVM to compile, and runs three times as slowly.
+    """
+    return rows.observe(f"rows_with_{len(rows.columns)}_columns", count_rows())
+
+
 def of_whole_files(records: DataFrame, files: DataFrame) -> DataFrame:
     """Drop what was read from cut-off files, since nothing tells how much of them is missing.
 
@@ -186,8 +203,8 @@ def rejected_rows(records: DataFrame) -> DataFrame:
 def dump_date_of(path: Column) -> Column:
     """The date in the name of a path's first folder; null if that is not named like a dump."""
     folder = F.substring_index(path, "/", 1)
-    day = F.regexp_replace(folder, _DUMP_NAME, "$1-$2-$3")
-    return F.when(day != folder, day.try_cast("date"))
+    day = F.try_to_date(F.substring_index(folder, "_", -1), "yyyyMMdd")
+    return F.when(folder.rlike(_DUMP_NAME), day)
 
 
 def _file_glob(tables: Sequence[DumpTable]) -> str:

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -73,6 +74,11 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """Stage independent frames side by side."""
+    return concurrently(frames[0].sparkSession, *[partial(stage, rows) for rows in frames])
+
+
 def write_and_read(rows: DataFrame, folder: Location, partition_by: str | None = None) -> DataFrame:
     """Write rows as Parquet into an empty folder and read them from there."""
     rows.write.parquet(str(folder), mode="append", partitionBy=partition_by)

@@ -20,14 +20,14 @@ from zipgrove.jobs.progress import Progress
 from zipgrove.operators.aggregates import min_by_group
 from zipgrove.operators.filters import at_levels, in_regions
 from zipgrove.operators.hierarchy import parent_links
-from zipgrove.operators.joins import join_lookup, join_objects, join_parent, of_objects
+from zipgrove.operators.joins import join_objects, join_parent, of_objects, without_keys_in
 from zipgrove.operators.updates import DELIVERY_RANK, upsert
 from zipgrove.plans.deltas import houses_to_revisit, zip_changes
 from zipgrove.plans.settlements import administrative_tree
 from zipgrove.plans.zips import smallest_zips, zip_params
 from zipgrove.registry import Registry
 from zipgrove.sources.warehouse import Warehouse, partitions_in
-from zipgrove.staging import stage
+from zipgrove.staging import stage, stage_all
 from zipgrove.streaming.feeds import for_each_batch
 from zipgrove.tables import HOUSES_PARAMS_DELTA, Table
 
@@ -39,7 +39,7 @@ def track_zip_changes(
     deliveries: DataFrame, registry: Registry, warehouse: Warehouse, day: date
 ) -> DataStreamWriter:
     """Keep ZIP_CHANGES listing the houses whose zip on a day the deliveries have changed."""
-    stored = stage(zip_params(registry.houses_params, day))
+    stored = stage(zip_params(registry.houses_params, day).distinct())
 
     def changes(winners: DataFrame, regions: list[int] | None) -> DataFrame:
         return zip_changes(in_regions(stored, regions), winners, day)
@@ -57,18 +57,16 @@ def track_settlement_zips(
     """
     tree = administrative_tree(registry)
     above = tree.ancestry(at_levels(tree.objects, SETTLEMENT_LEVELS))
-    links = stage(parent_links(tree.edges))
-    stored = stage(zip_params(registry.houses_params, day))
+    links, stored = stage_all(parent_links(tree.edges), zip_params(registry.houses_params, day).distinct())
     placed = stage(join_objects(links, smallest_zips(stored, day)))
 
     def smallest(winners: DataFrame, regions: list[int] | None) -> DataFrame:
         params = in_regions(stored, regions)
         touched = stage(houses_to_revisit(params, winners, day, day))
         new_zips = smallest_zips(upsert(of_objects(params, touched), winners, VERSION_KEY), day)
-        houses = join_lookup(in_regions(placed, regions), touched, OBJECT_KEY, "left_anti").unionByName(
-            join_objects(of_objects(in_regions(links, regions), touched), new_zips)
-        )
-        reached = join_parent(min_by_group(houses, PARENT_KEY, "zip_code"), in_regions(above, regions))
+        moved = join_objects(of_objects(in_regions(links, regions), touched), new_zips)
+        houses = without_keys_in(in_regions(placed, regions), touched, OBJECT_KEY).unionByName(moved)
+        reached = join_parent(min_by_group(houses, PARENT_KEY, "zip_code"), above)
         settlements = reached.withColumn("objectid", F.col("ancestor_objectid"))
         return min_by_group(settlements, OBJECT_KEY, "zip_code")
 
