@@ -28,7 +28,8 @@ SNAPSHOT_TABLES = [
 
 def arrow_table(table, rows):
     """Unless it says otherwise, a row is in region 1, active, always valid and has its own id."""
-    filled = [{"region": 1, "id": n, "isactive": 1, **ALWAYS, **row} for n, row in enumerate(rows, 1)]
+    usual = {"region": 1, "isactive": 1, **ALWAYS}
+    filled = [{**usual, "id": number, **row} for number, row in enumerate(rows, 1)]
     return pa.Table.from_pylist(filled, to_arrow_schema(table.schema))
 
 
@@ -43,7 +44,8 @@ def registry_of(spark, **rows):
 
 def write_snapshot(folder, rows):
     for table in SNAPSHOT_TABLES:
-        pq.write_table(arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
+        content = arrow_table(table, rows.get(table.name, []))
+        pq.write_table(content, folder / f"{table.name}.parquet")
     return str(folder)
 
 
@@ -52,7 +54,10 @@ def edges(pairs, **columns):
 
 
 def zips(by_house, **columns):
-    return [{"objectid": house, "typeid": 5, "value": z, **columns} for house, z in by_house.items()]
+    return [
+        {"objectid": house, "typeid": 5, "value": zip_code, **columns}
+        for house, zip_code in by_house.items()
+    ]
 
 
 def bag(rows):

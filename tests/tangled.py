@@ -84,8 +84,10 @@ def _row(rng, table, region, number):
     above = PLACES if objectid in HOUSES else range(max(objectid - 4, 0), objectid)
     parent = rng.choice(above if rng.random() < 0.85 else [*PLACES, 0, None, 999, objectid])
     if rng.random() < 0.6:
-        row["objectguid"] = rng.choice(["-", ""]).join(f"{rng.getrandbits(16):04X}" for _ in range(8))
-    links = {"parentobjid": parent, "path": rng.choice([f"{parent}.{objectid}", str(objectid), None])}
+        groups = [f"{rng.getrandbits(16):04X}" for _ in range(8)]
+        row["objectguid"] = rng.choice(["-", ""]).join(groups)
+    path = rng.choice([f"{parent}.{objectid}", str(objectid), None])
+    links = {"parentobjid": parent, "path": path}
     return {**row, **links, "region": region, "id": number, "objectid": objectid}
 
 
@@ -135,7 +137,7 @@ def _dump_files(rng):
         text = xml_text(table, records, rng.choice(["", "\n", "\r\n  "]))
         return rng.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + text + rng.choice(["", "\r\n"])
 
-    files = {"full_20241029/version.txt": "20241029", "readme.txt": "", "full_20241029/_hidden": "x"}
+    files = {"full_20241029/version.txt": "2024", "readme.txt": "", "full_20241029/_hidden": "x"}
     for table in tables.DICTIONARIES[:-1]:
         rows = [_row(rng, table, None, rng.randrange(9)) for _ in range(12)]
         files[f"full_20241029/{table.prefix}_20241029.xml"] = content(table, rows)
@@ -149,10 +151,11 @@ def _dump_files(rng):
         for dump in ("delta_20241101", "delta_20241105"):
             rows = [_row(rng, table, 77, rng.randrange(30) * 20) for _ in range(30)]
             files[f"{dump}/77/{name}.xml"] = whole = content(table, rows)
-        for path in (f"77_old/{name}.xml", f"77/{name}.xml.bak", f"77/old/{name}.xml", f"{name}.xml"):
-            files[f"full_20241029/{path}"] = whole
+        for path in ("77_old/{}.xml", "77/{}.xml.bak", "77/old/{}.xml", "{}.xml"):
+            files[f"full_20241029/{path.format(name)}"] = whole
         files[f"other/77/{name}.xml"] = files[f"full_20241029/77/{name.lower()}.xml"] = whole
-        files[f"full_20241029/77/{name}_cut.xml"] = rng.choice([whole[:-1], whole[:900], whole + "<"])
+        cut_off = rng.choice([whole[:-1], whole[:900], whole + "<"])
+        files[f"full_20241029/77/{name}_cut.xml"] = cut_off
         files[f"full_20241029/40/{name}_empty.xml"] = rng.choice(["", "\n", f"<{table.root} />"])
     start = datetime(2024, 10, 29, tzinfo=UTC)
     return [

@@ -23,14 +23,14 @@ STREET_LISTS = [
 ]
 
 
-def test_a_stopped_rebuild_skips_finished_tables_and_a_new_one_does_not(village, warehouse, monkeypatch):
+def test_only_a_restarted_rebuild_skips_finished_tables(village, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(jobs, "store_streets_by_zip", lambda *_: 1 / 0)
         jobs.rebuild_directories(village, warehouse, DAY)
     finished = data_files(warehouse, jobs.HOUSE_DIRECTORY)
 
     counts = dict(jobs.rebuild_directories(village, warehouse, DAY).collect())
-    assert counts == {"house_directory": 7, "street_zips": 4, "streets_by_zip": 3, "houses_by_street": 4}
+    assert counts == dict(house_directory=7, street_zips=4, streets_by_zip=3, houses_by_street=4)
     assert data_files(warehouse, jobs.HOUSE_DIRECTORY) == finished
     assert bag(warehouse.read(jobs.HOUSES_BY_STREET)) == bag(HOUSE_LISTS)
     assert bag(warehouse.read(jobs.STREETS_BY_ZIP)) == bag(STREET_LISTS)

@@ -25,7 +25,8 @@ def assert_estimates(result, folder, sql):
 
 def test_attribute_profile(spark, folder):
     sql = f"""
-        SELECT table_name, typeid, count(*), count(DISTINCT (region, objectid)), count(DISTINCT value)
+        SELECT table_name, typeid, count(*),
+            count(DISTINCT (region, objectid)), count(DISTINCT value)
         FROM {stacked("houses_params", "addr_obj_params")} WHERE typeid IS NOT NULL GROUP BY ALL
     """
     assert_estimates(profiles.approx_attribute_profile(spark, folder), folder, sql)
@@ -64,7 +65,8 @@ def test_frequent_values(spark, folder):
         SELECT typeid, value, count(*), sum(count(*)) OVER (PARTITION BY typeid)
         FROM houses_params WHERE typeid IS NOT NULL AND value IS NOT NULL GROUP BY typeid, value
     """
-    found = {(row.typeid, row.value): row for row in profiles.frequent_param_values(spark, folder).collect()}
+    rows = profiles.frequent_param_values(spark, folder).collect()
+    found = {(row.typeid, row.value): row for row in rows}
     for typeid, value, count, total in duck(folder).sql(sql).fetchall():
         if row := found.pop((typeid, value), None):
             assert count >= 0.005 * total and row.type_rows == total
@@ -75,14 +77,18 @@ def test_frequent_values(spark, folder):
 
 
 def test_the_sample_has_the_exact_size_and_no_bias(spark, folder):
-    sql = f"SELECT region, list((objectid, zip_code) ORDER BY objectid) FROM {known_zips()} GROUP BY 1"
+    sql = f"""
+        SELECT region, list((objectid, zip_code) ORDER BY objectid) FROM {known_zips()} GROUP BY ALL
+    """
     houses = dict(duck(folder).sql(sql).fetchall())
     drawn = profiles.audit_sample(spark, folder).collect()
     assert len(set(drawn)) == len(drawn)
     assert bag((row.region, row.population) for row in drawn) == {
         (region, len(members)): math.ceil(len(members) / 100) for region, members in houses.items()
     }
-    places = [houses[row.region].index((row.objectid, row.zip_code)) / row.population for row in drawn]
+    places = [
+        houses[row.region].index((row.objectid, row.zip_code)) / row.population for row in drawn
+    ]
     lower_half = sum(place < 0.5 for place in places) / len(drawn)
     assert abs(lower_half - 0.5) <= 2 / math.sqrt(len(drawn))
 

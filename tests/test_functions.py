@@ -1,4 +1,5 @@
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -39,7 +40,8 @@ def test_separators_are_tidied_in_one_pass(check):
 
 
 def test_folding_leaves_look_alikes_apart(check):
-    check(text.fold_name, {" ЁЛКИ\N{NO-BREAK SPACE} Mира ": "елки mира", "a\tb": "a\tb", None: None})
+    cases = {" ЁЛКИ\N{NO-BREAK SPACE} Mира ": "елки mира", "a\tb": "a\tb", None: None}
+    check(text.fold_name, cases)
     check(text.fold_number, {" 12 А": "12а", "12A": "12a", None: ""})
 
 
@@ -86,7 +88,8 @@ def test_attributes_of_any_length_are_unescaped_and_not_trimmed(check):
 def test_hours_and_days_are_those_of_utc(check):
     late = datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC)
     check(dates.utc_date, {late: date(1969, 12, 31)}, "timestamp")
-    check(lambda at: F.unix_seconds(dates.floor_time(at, dates.HOUR_MICROS)), {late: -3600}, "timestamp")
+    hour = partial(dates.floor_time, micros=dates.HOUR_MICROS)
+    check(lambda moment: F.unix_seconds(hour(moment)), {late: -3600}, "timestamp")
 
 
 def test_the_reporting_day_defaults_to_today():

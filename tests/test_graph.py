@@ -30,7 +30,8 @@ def graphs():
     """Any edges at all: second parents, loops within loops, repeats, nulls and long chains."""
     rng = random.Random(2)
     small = [
-        [(rng.randrange(12), rng.choice([None, *range(12)])) for _ in range(size)] for size in range(30)
+        [(rng.randrange(12), rng.choice([None, *range(12)])) for _ in range(size)]
+        for size in range(30)
     ]
     return [*small, shuffled_chain(1), lasso(2, tail=60)]
 
@@ -39,14 +40,18 @@ def graphs():
 def pointers():
     """Graphs in which each node has one target, which is another node or null."""
     rng = random.Random(3)
-    small = [{node: rng.choice([None, *range(size)]) for node in range(size)} for size in range(1, 25)]
+    small = [
+        {node: rng.choice([None, *range(size)]) for node in range(size)} for size in range(1, 25)
+    ]
     chain = shuffled_chain(1)
-    return [*small, {**dict(chain), chain[-1][1]: None}, dict(lasso(2, tail=60)), dict(lasso(3, tail=0))]
+    long = [[*chain, (chain[-1][1], None)], lasso(2, tail=60), lasso(3, tail=0)]
+    return [*small, *map(dict, long)]
 
 
 def edges_of(spark, graphs):
     rows = [(region, *edge) for region, edges in enumerate(graphs) for edge in edges]
-    return stage(spark.createDataFrame(rows, "region bigint, node bigint, target bigint").coalesce(2))
+    schema = "region bigint, node bigint, target bigint"
+    return stage(spark.createDataFrame(rows, schema).coalesce(2))
 
 
 def distances(edges, start):
@@ -82,7 +87,8 @@ def test_spread_min(spark, graphs):
         for node, value in own.items():
             for reached in {node, *distances(edges, node)}:
                 received.setdefault(reached, set()).add(value)
-        expected += [(region, node, min(got - {None}, default=None)) for node, got in received.items()]
+        for node, got in received.items():
+            expected.append((region, node, min(got - {None}, default=None)))
 
     given_values = spark.createDataFrame(values, "region bigint, node bigint, value bigint")
     result = graph.spread_min(given_values, edges_of(spark, graphs), SCOPE)
@@ -126,7 +132,9 @@ def test_connected_components(spark, graphs):
 
 
 def test_walk_paths(spark, pointers):
-    expected = [(region, node, walk(one, node)) for region, one in enumerate(pointers) for node in one]
+    expected = [
+        (region, node, walk(one, node)) for region, one in enumerate(pointers) for node in one
+    ]
     result = graph.walk_paths(edges_of(spark, [one.items() for one in pointers]), SCOPE)
     assert bag(result.select("region", "node", "path.node")) == bag(expected)
 

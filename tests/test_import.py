@@ -43,7 +43,7 @@ def test_bad_records_and_cut_off_files_are_reported_and_skipped(dump_of, warehou
     }
     report = import_dump(dump_of(files, name="any name", tables=[HOUSES, HOUSES_PARAMS]), warehouse)
 
-    assert bag(report) == bag([("houses_params", "01", 3, 2, 3, 2), ("houses_params", "02", 1, 0, 1, 1)])
+    assert bag(report.drop("table_name")) == bag([("01", 3, 2, 3, 2), ("02", 1, 0, 1, 1)])
     assert stored_ids(warehouse) == bag([(1, 1), (1, 1), (2, 3)])
     assert warehouse.read(HOUSES).isEmpty()
     (rejected,) = warehouse.read(QUARANTINE).collect()
@@ -104,9 +104,10 @@ def test_the_inventory_can_be_narrowed(spark, dump_of, tmp_path):
     assert bag(listed.select("path")) == bag([[f"full_20241029/01/{NAME}.xml"]])
 
 
-def test_a_portioned_import_survives_stops_and_shows_whole_regions_only(dump_of, warehouse, monkeypatch):
+def test_portions_survive_stops_and_show_whole_regions_only(dump_of, warehouse, monkeypatch):
     regions = [1, 2, 2, 2, 2, 3]
-    dump = dump_of({f"{region:02}/{NAME}_{n}.xml": params(n, n) for n, region in enumerate(regions)})
+    files = {f"{region:02}/{NAME}_{n}.xml": params(n, n) for n, region in enumerate(regions)}
+    dump = dump_of(files)
     expected = [(region, n) for n, region in enumerate(regions)] * 2
 
     PortionedImport(dump, warehouse, portions=3).run(stop_after=2)
@@ -126,8 +127,8 @@ def test_a_portioned_import_survives_stops_and_shows_whole_regions_only(dump_of,
     assert committed < finished == data_files(warehouse, HOUSES_PARAMS)
 
 
-def test_a_single_line_file_is_read_by_many_tasks_without_loss(spark, warehouse, settings, tmp_path):
-    values = [None, "", " 007 ", 'a<b>&"c"/>', "line\r\nbreak\ttab", "ё😀\N{LINE SEPARATOR}", "&amp;"]
+def test_many_tasks_share_a_single_line_file_without_loss(spark, warehouse, settings, tmp_path):
+    values = [None, "", " 007 ", 'a<b>&"c"/>', "a\r\nb\tc", "ё😀\N{LINE SEPARATOR}", "&amp;"]
     fitting = [{"objectid": n, "value": values[n % 7], "region": 77 * (n > 9)} for n in range(700)]
     unfit = [{"objectid": -1}, {"objectid": 10**18}, {"objectid": 1, "value": "\0"}]
     unfit.append({"objectid": 1, "region": 100})

@@ -52,7 +52,8 @@ def test_typed_addresses_find_their_houses(spark):
         adm_hierarchy=edges(row[:2] for row in PLACES + HOUSES),
         houses_params=zips({house[0]: f"310{house[0]}" for house in HOUSES}),
     )
-    requests = spark.createDataFrame(list(enumerate([*REQUESTS] * 2)), "request_id int, text string")
+    each_twice = list(enumerate([*REQUESTS] * 2))
+    requests = spark.createDataFrame(each_twice, "request_id int, text string")
 
     rows = match_addresses(requests, registry, DAY).collect()
     assert len(rows) == 2 * len(REQUESTS)

@@ -17,7 +17,8 @@ def test_validity_includes_both_bounds_and_fails_on_null(spark):
         {"startdate": None},
         {"enddate": None},
     ]
-    assert bag(filters.valid_on(frame(spark, HOUSES_PARAMS, rows), DAY).select("id")) == bag([[1], [2]])
+    valid = filters.valid_on(frame(spark, HOUSES_PARAMS, rows), DAY)
+    assert bag(valid.select("id")) == bag([[1], [2]])
 
 
 def test_lookup_of_one_object_or_a_range(village):
@@ -42,7 +43,8 @@ def test_null_keys_never_collide(spark):
 
 
 def test_update_from_overwrites_with_a_matched_null_only(spark):
-    target = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c")], "key int, value string")
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c")]
+    target = spark.createDataFrame(rows, "key int, value string")
     source = spark.createDataFrame([(1, None), (2, "new"), (4, "x")], target.schema)
     updated = updates.update_from(target, source, ["key"])
     assert bag(updated) == bag([(1, None), (2, "new"), (2, "new"), (3, "c")])
@@ -53,7 +55,8 @@ def test_row_changes_lead_from_old_to_new_even_if_applied_twice(spark):
     new = spark.createDataFrame([(1, None), (2, "c"), (4, None)], old.schema)
     changes = updates.row_changes(old, new)
     assert changes.count() == 4
-    assert bag(updates.apply_row_changes(updates.apply_row_changes(old, changes), changes)) == bag(new)
+    once = updates.apply_row_changes(old, changes)
+    assert bag(once) == bag(updates.apply_row_changes(once, changes)) == bag(new)
 
 
 def test_a_strict_lookup_fails_only_for_ambiguous_keys_in_use(spark):
@@ -73,7 +76,7 @@ def test_a_strict_lookup_fails_only_for_ambiguous_keys_in_use(spark):
 def test_the_latest_attribute_wins_even_with_a_null_value(spark):
     rows = [*zips({1: None}, startdate=DAY), *zips({1: "old", 2: "first"}), *zips({2: "second"})]
     wide = aggregates.pivot_params(frame(spark, HOUSES_PARAMS, rows), DAY, {"zip": 5, "okato": 6})
-    assert bag(wide.select("objectid", "zip", "okato")) == bag([(1, None, None), (2, "second", None)])
+    assert bag(wide.drop("region")) == bag([(1, None, None), (2, "second", None)])
 
 
 def test_a_hot_key_is_split_despite_groupings_before_and_after_the_join(spark, settings):
@@ -87,7 +90,8 @@ def test_a_hot_key_is_split_despite_groupings_before_and_after_the_join(spark, s
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    rows = spark.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("load"))
+    rows = spark.range(30_000, numPartitions=8)
+    rows = rows.select(key.alias("key"), F.xxhash64("id").alias("load"))
     lookup = spark.range(2000).groupBy((F.col("id") % 1000).alias("key")).count()
     assert "skew=true" not in final_plan(rows.join(lookup, "key"))
     assert "skew=true" in final_plan(joins.join_lookup(rows, lookup, ["key"]).distinct())

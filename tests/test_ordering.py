@@ -20,7 +20,10 @@ def entries():
     rng = random.Random(1)
     groups = ["hot"] * 10 + [None] * 5 + list("abcde")
     places = rng.sample(range(10_000), 1500)
-    return [(rng.choice(groups), place, rng.choice([None, rng.randrange(place + 1)])) for place in places]
+    return [
+        (rng.choice(groups), place, rng.choice([None, rng.randrange(place + 1)]))
+        for place in places
+    ]
 
 
 @pytest.fixture(params=["whole", "sliced"])
@@ -51,8 +54,10 @@ def test_scans_agree_with_a_loop(spark, entries, slicing):
 
 
 def test_lists_keep_repeats_skip_nulls_and_put_null_keys_last(spark, entries, slicing):
-    texts = [(group, place % 40 or None, value and "ab"[: value % 3]) for group, place, value in entries]
-    texts = [(group, key, text if text != 0 else "") for group, key, text in texts]
+    texts = [
+        (group, place % 40 or None, None if value is None else "ab"[: value % 3])
+        for group, place, value in entries
+    ]
     texts.append(("only nulls", 1, None))
     rows = spark.createDataFrame(texts, "group string, key bigint, text string")
 
@@ -63,6 +68,13 @@ def test_lists_keep_repeats_skip_nulls_and_put_null_keys_last(spark, entries, sl
     assert bag(ordered_string_agg(rows, ["group"], "text", ",", order=["key"])) == bag(expected)
 
 
+def test_lists_can_follow_an_alphabet(spark, slicing):
+    names = [f"{letter}{n:02}" for letter in "аБЁя" for n in range(50)]
+    rows = spark.createDataFrame([(1, name) for name in reversed(names)], "zip int, name string")
+    listed = ordered_string_agg(rows, ["zip"], "name", " ", collation="ru")
+    assert bag(listed) == bag([(1, " ".join(names))])
+
+
 def test_identical_rows_are_still_spread_over_tasks(spark):
     rows = spark.range(8000, numPartitions=8).select(F.lit(77).alias("region"))
     sizes = in_even_ranges(rows, ["region"]).groupBy(F.spark_partition_id()).count()

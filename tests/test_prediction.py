@@ -1,5 +1,7 @@
 """Proposed zips and types: accuracy on held-out houses, and no peeking at their labels."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ def baseline(folder, labels, fallback):
     sql = f"""
         WITH house AS (
             SELECT region, objectid, parentobjid, label, {fallback} AS wider,
-                CASE WHEN label IS NULL THEN 'missing' WHEN objectid % 5 = 0 THEN 'test' END AS split
+                CASE WHEN label IS NULL THEN 'missing' WHEN objectid % 5 = 0 THEN 'test' END
+                    AS split
             FROM {current("houses")} LEFT JOIN {labels} USING (region, objectid)
             LEFT JOIN {current("mun_hierarchy")} USING (region, objectid)
         ), near AS (
@@ -47,7 +50,10 @@ def accuracy(rows):
 
 @pytest.mark.parametrize(
     "propose, labels, fallback",
-    [(lambda *on: propose_zips(*on, DAY), ZIP_LABELS, "region"), (propose_house_types, TYPE_LABELS, "0")],
+    [
+        (partial(propose_zips, day=DAY), ZIP_LABELS, "region"),
+        (propose_house_types, TYPE_LABELS, "0"),
+    ],
     ids=["zips", "types"],
 )
 def test_the_model_beats_the_baseline(spark, warehouse, data_dir, propose, labels, fallback):
@@ -70,8 +76,8 @@ def test_the_labels_of_test_houses_are_not_used(spark, warehouse, tangled_dir):
 
     def proposals(registry):
         zip_rows = propose_zips(registry, warehouse, DAY).drop("split", "actual_zip")
-        type_rows = propose_house_types(registry, warehouse).drop("split", "actual_type", "confidence")
-        return bag(zip_rows), bag(type_rows)
+        type_rows = propose_house_types(registry, warehouse)
+        return bag(zip_rows), bag(type_rows.select("region", "objectid", "predicted_type"))
 
     altered = registry.replacing(
         houses_params=relabelled(registry.houses_params, "value", "999999"),

@@ -42,7 +42,8 @@ def results(request, spark, snapshots):
         result = QUERIES[name](spark, snapshots[snapshot])
         return result.columns, bag(result)
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["snapshot"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

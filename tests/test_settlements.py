@@ -65,7 +65,8 @@ def test_a_second_active_row_and_its_bad_guid_are_reported(village, warehouse):
 
 
 def test_a_refresh_lets_zips_rise_and_leaves_unchanged_regions_alone(spark, village, warehouse):
-    warehouse.append(jobs.SETTLEMENT_ZIPS, spark.createDataFrame(SETTLEMENTS, jobs.SETTLEMENT_ZIPS.schema))
+    table = jobs.SETTLEMENT_ZIPS
+    warehouse.append(table, spark.createDataFrame(SETTLEMENTS, table.schema))
     jobs.add_settlement_codes(village, warehouse, DAY)
     untouched = data_files(warehouse, jobs.SETTLEMENT_ZIPS, region=77)
 
@@ -81,13 +82,15 @@ def test_a_refresh_lets_zips_rise_and_leaves_unchanged_regions_alone(spark, vill
 def test_the_recipe_resumes_after_its_finished_stages(spark, warehouse, tmp_path, monkeypatch):
     period = {"STARTDATE": "2020-01-01", "ENDDATE": "2020-12-31"}
     records = {
-        tables.ADDRESSOBJECTS: [{"ID": 1, "OBJECTID": 1, "NAME": "Село", "LEVEL": 6, "ISACTIVE": 1}],
+        tables.ADDRESSOBJECTS: [
+            {"ID": 1, "OBJECTID": 1, "NAME": "Село", "LEVEL": 6, "ISACTIVE": 1}
+        ],
         tables.HOUSES_PARAMS: [{"ID": 1, "OBJECTID": 2, "TYPEID": 5, "VALUE": "012300", **period}],
         tables.ADM_HIERARCHY: [
             {"ID": n, "OBJECTID": n, "PARENTOBJID": n - 1, "ISACTIVE": 1} for n in (1, 2)
         ],
     }
-    files = {f"05/{table.prefix}_2020.xml": xml_text(table, rows) for table, rows in records.items()}
+    files = {f"05/{table.prefix}_2020.xml": xml_text(table, records[table]) for table in records}
     write_files(tmp_path / "dump", files)
     dump = Location(spark, str(tmp_path / "dump"))
 

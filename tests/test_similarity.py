@@ -34,7 +34,9 @@ def test_all_close_pairs_are_found_at_every_length(spark):
 
     registry = registry_of(
         spark,
-        addressobjects=[{"objectid": n, "name": name, "level": 8} for n, (_, name) in enumerate(streets)],
+        addressobjects=[
+            {"objectid": n, "name": name, "level": 8} for n, (_, name) in enumerate(streets)
+        ],
         adm_hierarchy=edges((n, parent) for n, (parent, _) in enumerate(streets)),
     )
     found = similar_street_names(registry)

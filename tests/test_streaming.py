@@ -1,6 +1,7 @@
 """The streaming jobs must not care about arrival order, batch boundaries or failures."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def after_a_bumpy_feed(spark, tangled_dir, tmp_path_factory):
 
 RESULTS = {
     "STREAM_UPSERT_EDGES": lambda stored: stored.read(ADM_HIERARCHY).drop("delivery_id"),
-    "STREAM_DROP_RESENDS": lambda stored: appended_rows(stored, deliveries.records_of(HOUSES_PARAMS)),
+    "STREAM_DROP_RESENDS": partial(appended_rows, table=deliveries.records_of(HOUSES_PARAMS)),
     "STREAM_EDGE_ZIP_MATCH": lambda stored: appended_rows(stored, deliveries.EDGE_ZIP_PAIRS),
     "STREAM_HOURLY_LOAD": lambda stored: stored.read(monitoring.HOURLY_LOAD).drop("day"),
     "STREAM_LOAD_SESSIONS": lambda stored: monitoring.load_runs(stored.read(monitoring.LOAD_SLOTS)),
@@ -89,6 +90,7 @@ def test_watching_dumps_sets_bad_input_aside_once(spark, warehouse, tmp_path):
         drain(watch_dumps(Location(spark, str(tmp_path / "dumps")), warehouse, [HOUSES_PARAMS]))
         forget_last_commits(warehouse)
 
-    assert bag(warehouse.read(HOUSES_PARAMS).select("id", "value")) == bag([(1, "delta"), (2, "full")])
+    stored = warehouse.read(HOUSES_PARAMS).select("id", "value")
+    assert bag(stored) == bag([(1, "delta"), (2, "full")])
     assert bag(warehouse.read(QUARANTINE).select("raw_id")) == bag([["x"]])
     assert {row.path[-5] for row in warehouse.read(CUT_OFF_FILES).collect()} == {"b", "c"}

@@ -8,7 +8,8 @@ from zipgrove.plans.suspects import suspect_zips
 def test_strays_are_ranked_and_divided_streets_are_spared(spark):
     # Street 11 is divided. On street 12, house 121 has a zip from afar and 122 one from next door.
     by_house = {n: "200001" if n % 2 else "200002" for n in range(101, 121)}
-    by_house |= dict.fromkeys(range(121, 161), "200003") | {121: "100000", 122: "200001", 123: "2000"}
+    by_house |= dict.fromkeys(range(121, 161), "200003")
+    by_house |= {121: "100000", 122: "200001", 123: "2000"}
     streets = [(house, 11 if house < 121 else 12) for house in by_house]
     registry = registry_of(
         spark,
@@ -17,7 +18,10 @@ def test_strays_are_ranked_and_divided_streets_are_spared(spark):
         adm_hierarchy=edges([(1, 0), (11, 1), (12, 1), (170, None), (171, 12), *streets]),
         addressobjects=[{"objectid": n, "level": 6 if n == 1 else 8} for n in (1, 11, 12)],
     )
-    expected = [(1, 1, 121, 12, 1, "100000", "200003", True), (1, 2, 122, 12, 1, "200001", "200003", False)]
+    expected = [
+        (1, 1, 121, 12, 1, "100000", "200003", True),
+        (1, 2, 122, 12, 1, "200001", "200003", False),
+    ]
     assert bag(suspect_zips(registry, DAY).drop("score")) == bag(expected)
 
 
@@ -30,6 +34,8 @@ def test_planted_zips_are_found_and_few_other_houses_are_accused(spark, data_dir
 
     suspects = suspect_zips(registry.replacing(houses_params=params), DAY)
     houses = registry.houses.where("isactive = 1").select("region", "objectid").distinct()
-    found, total = (dict(rows.groupBy(planted.isNotNull()).count().collect()) for rows in (suspects, houses))
+    found, total = (
+        dict(rows.groupBy(planted.isNotNull()).count().collect()) for rows in (suspects, houses)
+    )
     assert found[True] > 0.8 * total[True]
     assert found[False] < 0.02 * total[False]

@@ -118,6 +118,12 @@ def test_clustering_sorts_each_file_and_refreshes_statistics(spark, warehouse, t
     assert dict(described)["max"] == "10"
 
 
+def test_a_folder_with_foreign_files_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path))
+
+
 def test_only_folders_made_by_this_run_can_be_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         Location(spark, str(tmp_path)).discard()

@@ -132,8 +132,11 @@ def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def region_list(text: str) -> list[int]:
     """Regions written like ``1-18,77``."""
-    spans = [part.partition("-") for part in text.split(",")]
-    return sorted({n for first, _, last in spans for n in range(int(first), int(last or first) + 1)})
+    regions = set()
+    for span in text.split(","):
+        first, _, last = span.partition("-")
+        regions.update(range(int(first), int(last or first) + 1))
+    return sorted(regions)
 
 
 def table_name(text: str) -> tables.DumpTable:
@@ -185,8 +188,8 @@ def parse_arguments(argv: Sequence[str] | None) -> Arguments:
     parser = argparse.ArgumentParser(prog="zipgrove")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for run, options in _COMMANDS.items():
-        name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, parents=[common], help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.replace("_", "-"), run.__doc__
+        command = commands.add_parser(name, parents=[common], help=purpose, description=purpose)
         command.add_argument("warehouse", help="folder of the stored tables")
         command.add_argument("--namespace", help="name of the warehouse in Spark's catalog")
         command.set_defaults(run=run)
@@ -194,7 +197,8 @@ def parse_arguments(argv: Sequence[str] | None) -> Arguments:
             command.add_argument(option, **_OPTIONS[option])
 
     query = commands.add_parser("query", parents=[common], help="Run a query over a snapshot.")
-    query.add_argument("name", choices=sorted(snapshot_queries()), metavar="name", help="%(choices)s")
+    names = sorted(snapshot_queries())
+    query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     query.add_argument("snapshot", help="folder with a <table>.parquet for each table")
     return parser.parse_args(argv)
 

@@ -53,7 +53,9 @@ def _fold(word: str) -> str:
     return word.translate(str.maketrans(_CONFUSED, _MEANT)).replace("-", "")
 
 
-_KIND_OF_WORD = {_fold(word): kind for kind, words in PLACE_KINDS.items() for word in [kind, *words]}
+_KIND_OF_WORD = {
+    _fold(word): kind for kind, words in PLACE_KINDS.items() for word in [kind, *words]
+}
 
 
 def spaced(text: Column) -> Column:
@@ -97,12 +99,14 @@ def without_zip_and_flat(spaced_text: Column) -> Column:
 
 def house_part(spaced_text: Column) -> Column:
     """The last number of an address, with its letter and additions; empty if there is none."""
-    return or_empty(F.try_element_at(F.regexp_extract_all(spaced_text, F.lit(_HOUSE_PART), 0), F.lit(-1)))
+    numbers = F.regexp_extract_all(spaced_text, F.lit(_HOUSE_PART), 0)
+    return or_empty(F.try_element_at(numbers, F.lit(-1)))
 
 
 def without_house_part(spaced_text: Column, part: Column) -> Column:
-    from_end = F.instr(F.reverse(F.concat(spaced_text, F.lit(" "))), F.concat(F.lit(" "), F.reverse(part)))
-    start = F.length(spaced_text) - F.length(part) - from_end + 2
+    """A text without the last place at which its `house_part` ends a word."""
+    text_back, part_back = (F.reverse(F.concat(text, F.lit(" "))) for text in (spaced_text, part))
+    start = F.length(text_back) - F.length(part_back) - F.instr(text_back, part_back) + 2
     return F.overlay(spaced_text, F.lit(""), start, F.length(part))
 
 

@@ -39,9 +39,10 @@ def parse_attributes(element: Column, names: Sequence[str]) -> Column:
     A very long element first has its attributes turned into children, whose length is not limited.
     """
     attributes = F.regexp_replace(element, r"\A<\S+|/>\z", "")
-    children = F.concat(F.lit("<r>"), F.regexp_replace(attributes, _ATTRIBUTE, "<$1>$2$3</$1>"), F.lit("</r>"))
+    children = F.regexp_replace(attributes, _ATTRIBUTE, "<$1>$2$3</$1>")
+    nested = F.concat(F.lit("<record>"), children, F.lit("</record>"))
     return F.from_xml(
-        F.when(F.octet_length(element) < _MAX_ATTRIBUTE_LENGTH, element).otherwise(children),
+        F.when(F.octet_length(element) < _MAX_ATTRIBUTE_LENGTH, element).otherwise(nested),
         T.StructType([T.StructField(name, T.StringType()) for name in names]),
         {"attributePrefix": "", "ignoreSurroundingSpaces": "false"},
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from zipgrove.operators.aggregates import count_rows
 from zipgrove.sources.dump import Dump, conform, of_whole_files, rejected_rows, sound_rows
-from zipgrove.sources.warehouse import Warehouse
+from zipgrove.sources.warehouse import Warehouse, partitions_in
 from zipgrove.staging import concurrently, stage
 from zipgrove.tables import DumpTable, Table
 
@@ -60,7 +60,7 @@ def import_dump(dump: Dump, warehouse: Warehouse, mode: Mode = Mode.APPEND) -> D
     """Load the selected tables and regions of a dump, and return its `load_report`.
 
     Rejected records go to the quarantine table and cut-off files load nothing; neither stops the
-    job. A plain import replaces each dictionary for which the dump has records.
+    job. A plain import replaces each dictionary for which the dump has a whole file.
     """
     files, records = parse_dump(dump)
     return store_records(files, records, warehouse, load_id(dump), dump.tables, mode, dump.regions)
@@ -92,22 +92,25 @@ def store_records(
     regions: Sequence[int] | None = None,
 ) -> DataFrame:
     """Fill tables from staged records, account for them under a load's id, and report."""
+    delivered = partitions_in(files.where(~F.col("cut_off")), "table_name")
 
     def store(table: DumpTable) -> None:
-        rows = sound_rows(records, table)
+        warehouse.create(table)
         if mode is Mode.CHECKED:
             warehouse.add_columns(table, DUMP_DATE)
-            # The other columns break ties, so the order of loading never matters.
-            rank = [name for name in dict.fromkeys([*RECORD_RANK, *rows.columns]) if name in rows.columns]
-            warehouse.merge(table, rows, rank)
-        elif not table.regional:
-            warehouse.create(table)
-            if not rows.isEmpty():
-                warehouse.replace(table, rows)
-        elif mode is Mode.REPLACE:
+        rows = sound_rows(records, table)
+        if mode is Mode.REPLACE and table.regional:
             warehouse.replace(table, rows, regions)
-        else:
+        elif table.name not in delivered:
+            log.info("%s has no whole file of %s", load, table.name)
+        elif mode is Mode.CHECKED:
+            # The other columns break ties, so that the order of loading never matters.
+            rank = [column for column in RECORD_RANK if column in rows.columns]
+            warehouse.merge(table, rows, [*rank, *rows.drop(*rank).columns])
+        elif table.regional:
             warehouse.append(table, rows)
+        else:
+            warehouse.replace(table, rows)
 
     account = partial(account_for, files, records, warehouse, load)
     return concurrently(warehouse.spark, account, *[partial(store, table) for table in tables])[0]
@@ -147,6 +150,8 @@ def account_for(files: DataFrame, records: DataFrame, warehouse: Warehouse, load
         partial(enter, QUARANTINE, rejected_rows(records)),
     )
     entered = warehouse.read(LOADED_FILES, [load])
-    totals = entered.agg(count_rows(), F.count_if("cut_off"), F.sum("rows_read"), F.sum("rows_loaded"))
+    totals = entered.agg(
+        count_rows(), F.count_if("cut_off"), F.sum("rows_read"), F.sum("rows_loaded")
+    )
     log.info("%s: %s files, %s cut off; %s records, %s sound", load, *totals.fillna(0).first())
     return load_report(entered)

@@ -18,7 +18,9 @@ from zipgrove.sources.warehouse import Warehouse
 from zipgrove.staging import stage
 from zipgrove.tables import Table
 
-DATED_HOUSE_ZIPS = Table("dated_house_zips", "region bigint, objectid bigint, value string, as_of date")
+DATED_HOUSE_ZIPS = Table(
+    "dated_house_zips", "region bigint, objectid bigint, value string, as_of date"
+)
 
 
 def load_append(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -33,7 +35,10 @@ def load_append(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFram
         .groupBy(*VERSION_KEY)
         .agg(count_rows("copies"))
         .groupBy("region")
-        .agg(F.sum("copies").alias("rows_after"), F.count_if(F.col("copies") > 1).alias("repeated_ids"))
+        .agg(
+            F.sum("copies").alias("rows_after"),
+            F.count_if(F.col("copies") > 1).alias("repeated_ids"),
+        )
     )
     appended = (F.col("rows_after") - F.col("rows_before")).alias("rows_appended")
     both = after.join(before, "region", "left").fillna(0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from zipgrove.jobs.progress import Progress
 from zipgrove.operators.ordering import GroupOrder
 from zipgrove.sources.dump import Dump, sound_rows
 from zipgrove.sources.warehouse import Warehouse
-from zipgrove.staging import concurrently, stage
+from zipgrove.staging import concurrently, scratch_scope, stage
 from zipgrove.tables import DumpTable, Table
 
 
@@ -30,7 +31,7 @@ class PortionedImport:
         self.dump = replace(dump, tables=[table for table in dump.tables if table.regional])
         self.warehouse = warehouse
         self.portions = portions
-        self.name = re.sub(r"\W", "_", f"import_{load_id(self.dump)}_{portions}", flags=re.ASCII)
+        self.name = re.sub("[^a-z0-9]", "_", f"import_{load_id(self.dump)}_{portions}".lower())
         self._plan = Table(
             f"{self.name}_plan",
             "portion bigint, path string, table_name string, region bigint, size_bytes bigint, "
@@ -45,16 +46,17 @@ class PortionedImport:
         """
         progress = Progress(self.warehouse, self.name)
         progress.once("plan", self._assign_files)
-        bounds = self._bounds()
-        still_open = [
-            (portion, following)
-            for portion, following in zip(bounds, [*bounds[1:], None])
-            if not progress.is_done(self._load(portion))
-        ]
-        for portion, following in still_open[:stop_after]:
-            progress.once(self._load(portion), partial(self._commit, portion, following))
-        committed = filter(progress.is_done, map(self._load, bounds))
-        return load_report(self.warehouse.read(LOADED_FILES, committed))
+        portions = self._portions()
+        commits = {
+            self._load_id(portion): partial(self._commit, portion, following)
+            for portion, following in zip_longest(portions, portions[1:])
+        }
+        for load in [load for load in commits if not progress.is_done(load)][:stop_after]:
+            with scratch_scope():
+                progress.once(load, commits[load])
+        if all(map(progress.is_done, commits)):
+            progress.once("empty_side_tables", self._empty_side_tables)
+        return load_report(self.warehouse.read(LOADED_FILES, filter(progress.is_done, commits)))
 
     def _assign_files(self) -> None:
         files = stage(self.dump.files())
@@ -62,36 +64,40 @@ class PortionedImport:
         portion = F.floor((F.col("number") - 1) * self.portions / max(files.count(), 1))
         self.warehouse.replace(self._plan, numbered.withColumn("portion", portion))
 
-    def _bounds(self) -> list[Row]:
-        """One row per portion, with its range of paths and of regions."""
-        bounds = self.warehouse.read(self._plan).groupBy("portion").agg(
-            F.min("path").alias("first_path"),
-            F.max("path").alias("last_path"),
-            F.min("region").alias("first_region"),
+    def _portions(self) -> list[Row]:
+        """One row per portion, with its range of paths and its two-digit regions."""
+        files = self.warehouse.read(self._plan)
+        portions = files.groupBy("portion").agg(
+            F.array(F.min("path"), F.max("path")).alias("paths"),
             F.collect_set("region").alias("regions"),
         )
-        return sorted(bounds.collect())
-
-    def _load(self, portion: Row) -> str:
-        return f"{self.name}-{portion.portion}"
+        return sorted(portions.collect())
 
     def _commit(self, portion: Row, following: Row | None) -> None:
-        warehouse = self.warehouse
-        files = warehouse.read(self._plan).where(F.col("portion") == portion.portion)
-        tags = replace(self.dump, regions=portion.regions).tags((portion.first_path, portion.last_path))
+        warehouse, number = self.warehouse, portion.portion
+        files = warehouse.read(self._plan).where(F.col("portion") == number)
+        tags = replace(self.dump, regions=portion.regions).tags(portion.paths)
         records = stage_records(tags, files, self.dump.tables)
-        goes_on = following.first_region if following else None
-        complete = [region for region in portion.regions if region != goes_on]
+        unfinished = min(following.regions) if following else None
+        finished = [region for region in portion.regions if region != unfinished]
 
         def store(table: DumpTable) -> None:
-            waiting = Table(f"{self.name}_{table.name}", f"portion bigint, {table.ddl}", "portion")
-            rows = sound_rows(records, table).select(table.columns)
-            if goes_on in portion.regions:
-                unfinished = rows.where(F.col("region") == goes_on)
-                unfinished = unfinished.withColumn("portion", F.lit(portion.portion))
-                warehouse.replace(waiting, unfinished, [portion.portion])
-            earlier = warehouse.read(waiting).where(F.col("portion") < portion.portion)
-            warehouse.replace(table, rows.unionByName(earlier.drop("portion")), complete)
-
-        account = partial(account_for, files, records, warehouse, self._load(portion))
+            rows = sound_rows(records, table).select(F.lit(number).alias("portion"), *table.columns)
+            waiting = self._side_table(table)
+            if unfinished in portion.regions:
+                warehouse.replace(waiting, rows.where(F.col("region") == unfinished), [number])
+            earlier = warehouse.read(waiting).where(F.col("portion") < number)
+            warehouse.replace(table, rows.unionByName(earlier), finished)
+
+        account = partial(account_for, files, records, warehouse, self._load_id(portion))
         concurrently(warehouse.spark, account, *[partial(store, t) for t in self.dump.tables])
+
+    def _empty_side_tables(self) -> None:
+        for table in self.dump.tables:
+            self.warehouse.truncate(self._side_table(table))
+
+    def _side_table(self, table: DumpTable) -> Table:
+        return Table(f"{self.name}_{table.name}", f"portion bigint, {table.ddl}", "portion")
+
+    def _load_id(self, portion: Row) -> str:
+        return f"{self.name}-{portion.portion}"

@@ -34,7 +34,9 @@ LOCALITY_ZIPS = Table("locality_zips", _SETTLEMENT_DDL, None, key=("region", "ob
 
 ZIP_CONFLICTS = Table("house_zip_conflicts", _HOUSE_ZIP_DDL, None)
 NAME_CONFLICTS = Table("name_conflicts", "region bigint, objectid bigint, variants bigint", None)
-MALFORMED_GUIDS = Table("malformed_guids", "region bigint, objectid bigint, objectguid string", None)
+MALFORMED_GUIDS = Table(
+    "malformed_guids", "region bigint, objectid bigint, objectguid string", None
+)
 
 # Houses themselves are not needed: their zips are attributes, and their places are edges.
 RECIPE_TABLES = (
@@ -71,14 +73,16 @@ def store_settlement_zips(
     )
 
 
-def _store_settlements(house_zips: DataFrame, registry: Registry, warehouse: Warehouse) -> DataFrame:
+def _store_settlements(
+    house_zips: DataFrame, registry: Registry, warehouse: Warehouse
+) -> DataFrame:
     def store() -> DataFrame:
         rows = settlements.roll_up_zips(house_zips, settlements.administrative_tree(registry))
         return warehouse.replace(SETTLEMENT_ZIPS, rows)
 
     def report() -> None:
         conflicts = settlements.conflicting_names(registry)
-        report_findings(warehouse, NAME_CONFLICTS, conflicts, "objects with conflicting active rows")
+        report_findings(warehouse, NAME_CONFLICTS, conflicts, "objects whose active rows conflict")
 
     return concurrently(warehouse.spark, store, report)[0]
 
@@ -128,7 +132,9 @@ def refresh_settlement_zips(
     return compared.drop("differs")
 
 
-def dump_to_settlements(folder: Location, warehouse: Warehouse, day: date | None = None) -> DataFrame:
+def dump_to_settlements(
+    folder: Location, warehouse: Warehouse, day: date | None = None
+) -> DataFrame:
     """The whole recipe: import a full dump, stage house zips, roll them up and add the codes.
 
     If the job is stopped, the next start with the same dump skips the finished stages.

@@ -7,7 +7,6 @@ graphs apart. Each iteration is staged on shared storage, so a lost executor cos
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,29 +41,33 @@ def spread_min(values: DataFrame, edges: DataFrame, scope: Sequence[str]) -> Dat
 
     `values` has one row per starting node and any number of value columns. Taking the minimum at
     every hop keeps each step no larger than the graph. In a deep graph, shortcuts of doubling
-    length bring the passes down to the logarithm of the depth. `edges` should be staged.
+    length bring the passes down to the logarithm of the depth. Both inputs should be staged.
     """
     key = ["node", *scope]
     columns = [column for column in values.columns if column not in key]
-    step = Step.first(values.withColumn("improved", F.lit(True)))
-    routes, jumps = edges, min_by_group(edges, key, "target")
-    for passes in count():
-        if not step.pending:
-            return step.rows.drop("improved")
-        state = step.rows
+    improved = F.col("improved")
+    step = Step.first(_spread_pass(values, values, edges, scope, columns), improved)
+    jumps = min_by_group(edges, key, "target")
+    passes = 1
+    while step.pending:
+        frontier, routes = step.rows.where(improved), edges
         if passes >= _PLAIN_PASSES:
             jumps = stage(_look_ahead(jumps, jumps, scope).select(*key, "ahead.target"))
-            routes = edges.unionByName(jumps)
-            state = state.withColumn("improved", F.lit(True))
-        step = step.then(_spread_pass(state, routes, scope, columns), F.col("improved"))
+            frontier, routes = step.rows, edges.unionByName(jumps)
+        step = step.then(_spread_pass(step.rows, frontier, routes, scope, columns), improved)
+        passes += 1
+    return step.rows.drop("improved")
 
 
 def _spread_pass(
-    state: DataFrame, edges: DataFrame, scope: Sequence[str], columns: Sequence[str]
+    state: DataFrame,
+    frontier: DataFrame,
+    edges: DataFrame,
+    scope: Sequence[str],
+    columns: Sequence[str],
 ) -> DataFrame:
-    """Move improved values a few hops on. Only what the last hop improves has to move again."""
+    """Move the frontier's values a few hops on. Only what the last hop improves must move again."""
     key = ["node", *scope]
-    frontier = state.where("improved")
     offers = [state.select(*key, *columns, F.lit(True).alias("moved"))]
     for hop in range(1, _HOPS_PER_PASS + 1):
         arrived = frontier.join(edges, key).withColumn("node", F.col("target"))
@@ -108,7 +111,8 @@ def walk_paths(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     key = ["node", *scope]
     details = [column for column in nodes.columns if column not in (*scope, "target")]
     goes_on = F.col("target").isNotNull()
-    step = Step.first(nodes.select(*key, "target", F.array(F.struct(*details)).alias("path")), goes_on)
+    start = F.array(F.struct(*details)).alias("path")
+    step = Step.first(nodes.select(*key, "target", start), goes_on)
     while step.pending:
         # Once a walk meets a visited node, everything after that repeats as well.
         longer = F.coalesce(F.array_distinct(F.concat("path", "ahead.path")), F.col("path"))
@@ -180,26 +184,26 @@ def _jump(links: DataFrame, scope: Sequence[str], longest: int) -> Step:
 
 
 def loop_members(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The nodes that can reach themselves, with `loop_id`: the least node of their strong component.
+    """The nodes that can reach themselves, with `loop_id`: the least of their strong component.
 
     Each node learns the least node that reaches it and the least that it reaches. Where both are
     the same node, it belongs to that node's component. An edge whose ends learned different
     things lies on no loop, so the rest falls apart and is labelled again.
     """
     key = ["node", *scope]
-    step = Step.first(_trimmed(distinct_keys(edges.dropna(subset="target"), [*key, "target"]), scope))
+    distinct = distinct_keys(edges.dropna(subset="target"), [*key, "target"])
+    step = Step.first(_trimmed(distinct, scope))
     for _ in range(_TRIMS - 1):
         step = step.then(_trimmed(step.rows, scope))
 
     found = [edges.select(*key, F.col("node").alias("loop_id")).limit(0)]
     while step.pending:
         labels = _reach_labels(step.rows, scope)
-        inner = stage(
-            _look_ahead(join_lookup(step.rows, labels, key), labels, scope)
-            .where((F.col("above") == F.col("ahead.above")) & (F.col("below") == F.col("ahead.below")))
-            .drop("ahead")
-        )
-        settled = F.col("above") == F.col("below")
+        above, below = F.col("above"), F.col("below")
+        both_ends = _look_ahead(join_lookup(step.rows, labels, key), labels, scope)
+        alike = (above == F.col("ahead.above")) & (below == F.col("ahead.below"))
+        inner = stage(both_ends.where(alike).drop("ahead"))
+        settled = above == below
         found.append(inner.where(settled).select(*key, F.col("above").alias("loop_id")))
         step = step.then(inner.where(~settled).select(*key, "target"))
     return union_all(found).distinct()
@@ -224,7 +228,7 @@ def _reach_labels(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         F.explode(F.array(F.lit(True), F.lit(False))).alias("forward"),
     )
     return (
-        spread_min(nodes, both_ways, [*scope, "forward"])
+        spread_min(stage(nodes), both_ways, [*scope, "forward"])
         .groupBy("node", *scope)
         .agg(
             F.min(F.when(F.col("forward"), F.col("label"))).alias("below"),
@@ -262,6 +266,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     components = merges.pop() if merges else step.rows.withColumnRenamed("target", "component")
     for merge in reversed(merges):
-        later = _look_ahead(merge.withColumnRenamed("component", "target"), components, scope, "left")
+        merged = merge.withColumnRenamed("component", "target")
+        later = _look_ahead(merged, components, scope, "left")
         components = later.select(*key, F.coalesce("ahead.component", "target").alias("component"))
     return components

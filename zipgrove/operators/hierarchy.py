@@ -18,7 +18,7 @@ from zipgrove.operators import graph
 from zipgrove.operators.aggregates import count_rows, distinct_keys, min_by_group, union_all
 from zipgrove.operators.filters import active_only, valid_on
 from zipgrove.operators.joins import join_objects, join_parent, of_objects, with_keys_in
-from zipgrove.staging import Step, stage, stage_all
+from zipgrove.staging import Step, concurrently, stage, stage_all
 
 ANCESTOR_KEY = ["ancestor_objectid", "region"]
 
@@ -73,14 +73,14 @@ def split_by_parent_count(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return extremes.where(alone).drop("last_parent"), forked
 
 
-def count_beneath(houses: DataFrame, edges: DataFrame, above: DataFrame) -> DataFrame:
+def count_beneath(houses: DataFrame, links: DataFrame, above: DataFrame) -> DataFrame:
     """Count the houses beneath each ancestor by zip, once each however many routes lead up.
 
     `houses` has one zip_code per house, and `above` is an `ancestry` narrowed to the ancestors of
     interest. Returns region, objectid (the ancestor), zip_code and house_count.
     """
     above = above.select(*OBJECT_KEY, "ancestor_objectid")
-    placed = stage(join_objects(parent_links(edges), houses))
+    placed = stage(join_objects(links, houses))
     single, forked = split_by_parent_count(placed)
     group = ["region", "ancestor_objectid", "zip_code"]
     per_parent = single.groupBy(*PARENT_KEY, "zip_code").agg(count_rows("house_count"))
@@ -119,10 +119,15 @@ class Tree:
         """This tree with each branch ending at the first object that fails a condition."""
         return Tree(self.edges, self.objects.where(condition))
 
+    @cached_property
+    def links(self) -> DataFrame:
+        """The `parent_links` of all objects, houses included; staged."""
+        return stage(parent_links(self.edges))
+
     @cached_property
     def passable(self) -> DataFrame:
-        """The parent links of passable objects, staged."""
-        return stage(of_objects(parent_links(self.edges), self.objects))
+        """The links of passable objects; staged."""
+        return stage(of_objects(self.links, self.objects))
 
     def ancestry(self, wanted: DataFrame) -> DataFrame:
         """Each passable object with those passable objects at or above it that are `wanted`."""
@@ -136,11 +141,14 @@ class Tree:
         object that receives only nulls gets null; one that receives nothing gets no row.
         """
         columns = [column for column in values.columns if column not in OBJECT_KEY]
-        at_parents = min_by_group(join_objects(parent_links(self.edges), values), PARENT_KEY, *columns)
-        received = graph.spread_min(
-            at_parents.withColumnRenamed("parentobjid", "node"), as_graph(self.passable), ["region"]
+        at_parents = min_by_group(join_objects(self.links, values), PARENT_KEY, *columns)
+        starts, passable = concurrently(
+            values.sparkSession,
+            lambda: stage(at_parents.withColumnRenamed("parentobjid", "node")),
+            lambda: self.passable,
         )
-        return of_objects(received.withColumnRenamed("node", "objectid"), self.passable)
+        received = graph.spread_min(starts, as_graph(passable), ["region"])
+        return of_objects(received.withColumnRenamed("node", "objectid"), passable)
 
 
 def ancestors(edges: DataFrame, starts: DataFrame, max_depth: int) -> DataFrame:

@@ -92,7 +92,7 @@ class GroupOrder:
             sample.withColumn("place", place)
             .where(F.col("place") % spacing == 0)
             .groupBy("_group")
-            .agg(F.sort_array(F.collect_set("position")).alias("_cuts"))
+            .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
         )
         return cls(keys, order, hot.rows if hot.pending else None)
 
@@ -115,7 +115,8 @@ class GroupOrder:
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the nearest non-null value among the group's earlier rows."""
-        placed = F.when(value.isNotNull(), F.struct(_positional_struct(self.order), value.alias("v")))
+        position = _positional_struct(self.order)
+        placed = F.when(value.isNotNull(), F.struct(position, value.alias("v")))
         return self.with_max_before(rows, name, placed).withColumn(name, F.col(name)["v"])
 
     def concatenate(self, rows: DataFrame, name: str, text: Column, separator: str) -> DataFrame:
@@ -184,13 +185,20 @@ class GroupOrder:
 
 
 def ordered_string_agg(
-    rows: DataFrame, keys: Sequence[str], column: str, separator: str, order: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    separator: str,
+    order: Sequence[str] = (),
+    collation: str | None = None,
 ) -> DataFrame:
     """Join a column's texts per group, sorted by `order` (nulls last) and then by the text.
 
-    Repeated texts all stay and nulls are skipped. `rows` should be cheap to scan.
+    Texts sort by code point, or by a Spark `collation` such as ``ru``. Repeated texts all stay and
+    nulls are skipped. `rows` should be cheap to scan.
     """
-    groups = GroupOrder.measure(rows, keys, [*nulls_last(*order), column])
+    by_alphabet = [F.collate(column, collation)] if collation else []
+    groups = GroupOrder.measure(rows, keys, [*nulls_last(*order), *by_alphabet, column])
     if groups.cuts is None:
         return groups.concatenate(rows, column, F.col(column), separator)
     # No cut can part equal rows, so they travel as one row with a count.

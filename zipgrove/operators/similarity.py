@@ -53,10 +53,11 @@ def _deletion_keys(text: Column, deletions: int, start: Column | None = None) ->
         return whole
     start = F.lit(1) if start is None else start
     places = F.when(start <= F.length(text), F.sequence(start, F.length(text)))
-    shorter = F.transform(
-        places, lambda place: _deletion_keys(F.overlay(text, F.lit(""), place, 1), deletions - 1, place)
-    )
-    return F.coalesce(F.concat(whole, F.flatten(shorter)), whole)
+
+    def without(place: Column) -> Column:
+        return _deletion_keys(F.overlay(text, F.lit(""), place, 1), deletions - 1, place)
+
+    return F.coalesce(F.concat(whole, F.flatten(F.transform(places, without))), whole)
 
 
 def _piece_keys(text: Column, max_edits: int, slack: int) -> Column:

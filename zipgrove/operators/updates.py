@@ -30,7 +30,8 @@ def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     A matched null overwrites. Unmatched rows keep their values, and the row count never changes.
     """
     columns = [column for column in source.columns if column not in keys]
-    matched = join_lookup(target, source.select(*keys, F.struct(*columns).alias("new")), keys, "left")
+    new_values = source.select(*keys, F.struct(*columns).alias("new"))
+    matched = join_lookup(target, new_values, keys, "left")
     assignments = {column: F.col("new")[column] for column in columns}
     return update_where(matched, F.col("new").isNotNull(), assignments).select(target.columns)
 

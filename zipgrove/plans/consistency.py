@@ -71,7 +71,8 @@ def oktmo_mismatches(registry: Registry, day: date) -> DataFrame:
 
 def declared_zip_check(registry: Registry, day: date) -> DataFrame:
     """For each object with a zip of its own, how many of the houses directly under it agree."""
-    declared = known_zips(registry.addr_obj_params, day).withColumnRenamed("zip_code", "declared_zip")
+    declared = known_zips(registry.addr_obj_params, day)
+    declared = declared.withColumnRenamed("zip_code", "declared_zip")
     links = parent_links(active_only(registry.adm_hierarchy))
     per_zip = (
         join_objects(links, known_zips(registry.houses_params, day))
@@ -118,7 +119,7 @@ def street_names(objects: DataFrame) -> DataFrame:
 
 
 def similar_street_names(registry: Registry, max_edits: int = 2) -> DataFrame:
-    """All pairs of street names under one parent that are a few edits apart: likely misspellings."""
+    """All pairs of street names under one parent that are a few edits apart: likely typos."""
     streets = street_names(registry.addressobjects)
     edges = current_rows(registry.adm_hierarchy, "parentobjid")
     placed = join_objects(streets, of_objects(edges, registry.addressobjects))

@@ -53,9 +53,10 @@ def houses_to_revisit(
     """
     stored = of_param_types(params, [ZIP])
     was, now = (is_valid_on(day).eqNullSafe(True) for day in (old_day, new_day))
+    replaceable = distinct_keys(stored.where(was), [*VERSION_KEY, "objectid"])
     reasons = [
         zip_params(deliveries, new_day),
-        with_keys_in(distinct_keys(stored.where(was), [*VERSION_KEY, "objectid"]), deliveries, VERSION_KEY),
+        with_keys_in(replaceable, deliveries, VERSION_KEY),
         stored.where(was != now),
     ]
     return union_all(rows.select(*OBJECT_KEY) for rows in reasons).distinct()
@@ -64,9 +65,10 @@ def houses_to_revisit(
 def zip_changes(params: DataFrame, deliveries: DataFrame, day: date) -> DataFrame:
     """The houses whose zip on a day the deliveries set, change or withdraw: old_zip and new_zip."""
     before = of_objects(zip_params(params, day), houses_to_revisit(params, deliveries, day, day))
+    after = apply_deliveries(before, deliveries)
     sides = [
         zip_rows(before, day).withColumnRenamed("zip_code", "old_zip"),
-        zip_rows(apply_deliveries(before, deliveries), day).withColumnRenamed("zip_code", "new_zip"),
+        zip_rows(after, day).withColumnRenamed("zip_code", "new_zip"),
     ]
     zips = min_by_group(union_all(sides, pad=True), OBJECT_KEY, "old_zip", "new_zip")
     return zips.where(~F.col("old_zip").eqNullSafe(F.col("new_zip")))

@@ -88,9 +88,9 @@ def _placed(houses: DataFrame, registry: Registry, day: date, narrow: Narrowing)
     """
     edges = active_only(registry.mun_hierarchy)
     parents = active_only(registry.addressobjects).select(*OBJECT_KEY, "level", "typename", "name")
-    with_edge = join_objects(distinct_keys(edges, OBJECT_KEY), distinct_keys(parents, OBJECT_KEY), "left_semi")
-    per_house = [houses.distinct(), zip_rows(registry.houses_params, day).distinct(), parent_links(edges)]
-    linked = reduce(join_objects, map(narrow, per_house))
+    with_edge = of_objects(distinct_keys(edges, OBJECT_KEY), parents)
+    zips = zip_rows(registry.houses_params, day).distinct()
+    linked = reduce(join_objects, map(narrow, [houses.distinct(), zips, parent_links(edges)]))
     return join_parent(linked, join_objects(parents.distinct(), with_edge))
 
 
@@ -98,9 +98,10 @@ def street_zips_by_object(registry: Registry, day: date) -> DataFrame:
     """The zips of each street or place by its id, which keeps streets of the same name apart."""
     houses = active_only(registry.houses).select(*OBJECT_KEY)
     placed = _placed(houses, registry, day, lambda rows: rows)
-    return placed.select(
-        "region", F.col("parentobjid").alias("addr_objectid"), "level", "zip_code", "typename", "name"
-    ).distinct()
+    streets = placed.withColumnRenamed("parentobjid", "addr_objectid")
+    return distinct_keys(
+        streets, ["region", "addr_objectid", "level", "zip_code", "typename", "name"]
+    )
 
 
 def city_list(city_indexes: DataFrame) -> DataFrame:
@@ -128,9 +129,14 @@ def street_zips(directory: DataFrame, cities: DataFrame) -> DataFrame:
     return attach_city(streets, cities).withColumnRenamed("city_name", "city")
 
 
-def streets_by_zip(streets: DataFrame, cities: DataFrame) -> DataFrame:
-    """The sorted names of each zip's streets in one text, from stored or staged `street_zips`."""
-    lists = ordered_string_agg(streets, ["region", "zip_code"], "name", ", ")
+def streets_by_zip(
+    streets: DataFrame, cities: DataFrame, collation: str | None = None
+) -> DataFrame:
+    """The sorted names of each zip's streets in one text, from stored or staged `street_zips`.
+
+    By code point, Ё comes before А. The collation ``ru`` sorts names as a reader expects.
+    """
+    lists = ordered_string_agg(streets, ["zip_code", "region"], "name", ", ", collation=collation)
     return attach_city(lists, cities).select("region", "city_name", "zip_code", "name")
 
 
@@ -198,7 +204,8 @@ def directory_dropouts(registry: Registry, day: date) -> DataFrame:
         "parent_edge": "parent_without_edge",
         "parent_active": "parent_inactive",
     }
-    first_unmet = F.coalesce(*[F.when(F.max(fact).isNull(), why) for fact, why in requirements.items()])
+    unmet = [F.when(F.max(fact).isNull(), reason) for fact, reason in requirements.items()]
+    first_unmet = F.coalesce(*unmet)
     return (
         union_all(facts, pad=True)
         .groupBy(*OBJECT_KEY)
@@ -209,7 +216,7 @@ def directory_dropouts(registry: Registry, day: date) -> DataFrame:
 
 
 def city_lookup_gaps(registry: Registry, day: date) -> DataFrame:
-    """The zips in use for which the city list gives no single city, why, and for how many houses."""
+    """The zips in use for which the city list gives no single city, why, and their houses."""
     used = zip_rows(registry.houses_params, day).dropna(subset="zip_code").distinct()
     listed = single_values(city_list(registry.city_indexes), "zip_code", "city_name")
     short_code = F.when(F.length(code_to_text(F.col("code"))) < 6, code_to_text(F.col("code")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zipgrove.codes import OBJECT_KEY, ZIP
 from zipgrove.functions.dates import is_valid_on
-from zipgrove.operators.aggregates import count_rows, current_rows
+from zipgrove.operators.aggregates import count_rows, current_rows, distinct_keys
 from zipgrove.operators.filters import is_active, is_link, of_param_types, region_first
 from zipgrove.operators.graph import chain_ends
 from zipgrove.operators.joins import join_lookup, join_objects, join_parent
@@ -77,10 +77,12 @@ def house_address_history(registry: Registry) -> DataFrame:
     def versions(rows: DataFrame, name: str, *columns: Column | str) -> DataFrame:
         dated = rows.where(F.col("startdate") <= F.col("enddate"))
         period = F.struct("startdate", "enddate").alias(name)
-        return dated.select(*OBJECT_KEY, F.col("id").alias(f"{name}_id"), period, *columns).distinct()
+        version_id = F.col("id").alias(f"{name}_id")
+        return dated.select(*OBJECT_KEY, version_id, period, *columns).distinct()
 
     def overlap(*periods: str) -> tuple[Column, Column]:
-        starts, ends = ([f"{name}.{bound}" for name in periods] for bound in ("startdate", "enddate"))
+        starts = [f"{period}.startdate" for period in periods]
+        ends = [f"{period}.enddate" for period in periods]
         return F.greatest(*starts), F.least(*ends)
 
     zips = versions(of_param_types(registry.houses_params, [ZIP]), "param", "value")
@@ -127,7 +129,8 @@ def house_stock_by_month(houses: DataFrame) -> DataFrame:
     A house opens with its earliest version. If none is active, it closes with the latest.
     """
     opens = F.trunc(F.min("startdate"), "month")
-    closes = F.when(F.count_if(is_active()) == 0, F.greatest(F.trunc(F.max("enddate"), "month"), opens))
+    last_month = F.greatest(F.trunc(F.max("enddate"), "month"), opens)
+    closes = F.when(F.count_if(is_active()) == 0, last_month)
     months = (
         houses.dropna(subset=["startdate", "enddate"])
         .groupBy(*OBJECT_KEY)
@@ -149,13 +152,11 @@ def version_chain_origins(rows: DataFrame) -> DataFrame:
     missing, and 'loop' if it was already visited.
     """
     version = [*OBJECT_KEY, "node"]
-    versions = rows.select(*OBJECT_KEY, F.col("id").alias("node"), "previd", "startdate", "isactive")
+    versions = distinct_keys(rows, [*OBJECT_KEY, "id", "previd", "startdate", "isactive"])
     known = rows.select(*OBJECT_KEY, F.col("id").alias("previd"), F.col("id").alias("target"))
-    links = stage(
-        join_lookup(
-            versions.distinct(), known.where(is_link("previd")).distinct(), [*OBJECT_KEY, "previd"], "left"
-        )
-    )
+    known = known.where(is_link("previd")).distinct()
+    links = join_lookup(versions, known, ["previd", *OBJECT_KEY], "left")
+    links = stage(links.withColumnRenamed("id", "node"))
     origins = links.select(*OBJECT_KEY, F.col("node").alias("last"), "previd", "startdate")
     chains = chain_ends(links.select(*version, "target"), OBJECT_KEY)
     active = chains.join(links.where(is_active()), version, "left_semi")

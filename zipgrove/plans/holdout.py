@@ -36,7 +36,7 @@ def with_commonest(rows: DataFrame, train: DataFrame, keys: Sequence[str], name:
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: the number of test houses, and for what share `predicted` and `baseline` are right."""
+    """One row: the test houses, and the shares for which `predicted` and `baseline` are right."""
 
     def share_right(column: str):
         return F.avg(F.col(column).eqNullSafe(F.col("label")).cast("int"))

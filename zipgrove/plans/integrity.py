@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipgrove import codes, tables
@@ -47,7 +47,8 @@ def unique_key_violations(registry: Registry, day: date, strict: bool = False) -
         key_text = F.concat_ws("/", *reversed(key)).alias("key_text")
         return check_unique(rows, key).select(key_text, "row_count", "variants")
 
-    found = union_labelled({name: violations_of(*rule) for name, rule in rules.items()}, "rule_name")
+    per_rule = {name: violations_of(*rule) for name, rule in rules.items()}
+    found = union_labelled(per_rule, "rule_name")
     if strict:
         require_none(found, "keys that are not unique")
     return found
@@ -77,7 +78,8 @@ def dangling_references(registry: Registry) -> DataFrame:
     """The ids and type codes that rows point to but that don't exist, and how many rows do so."""
 
     def ids(*frames: DataFrame) -> DataFrame:
-        return union_all(f.select("region", F.col("objectid").alias("missing_value")) for f in frames)
+        objects = union_all(rows.select(*OBJECT_KEY) for rows in frames)
+        return objects.withColumnRenamed("objectid", "missing_value")
 
     def entries(dictionary: DataFrame) -> DataFrame:
         return dictionary.select(F.col("id").alias("missing_value"))
@@ -171,10 +173,10 @@ def version_chain_audit(registry: Registry) -> DataFrame:
 def code_format_audit(registry: Registry, day: date) -> DataFrame:
     """Zips and classifier codes valid on a day, counted by what is wrong with their form."""
     value = F.col("value")
-
-    def right_length() -> Column:
-        fits = [F.when(F.col("typeid") == t, F.length(value).isin(n)) for t, n in CODE_LENGTHS.items()]
-        return F.coalesce(*fits)
+    fits = [
+        F.when(F.col("typeid") == typeid, F.length(value).isin(lengths))
+        for typeid, lengths in CODE_LENGTHS.items()
+    ]
 
     def codes_of(params: DataFrame) -> DataFrame:
         valid = valid_on(of_param_types(params, CODE_LENGTHS), day)
@@ -183,7 +185,7 @@ def code_format_audit(registry: Registry, day: date) -> DataFrame:
     verdict = (
         F.when(or_empty(value) == "", "missing")
         .when(~is_digits(value), "not_digits")
-        .when(~right_length(), "wrong_length")
+        .when(~F.coalesce(*fits), "wrong_length")
         .when(F.ltrim(value, F.lit("0")) == "", "all_zeros")
         .otherwise("ok")
     )

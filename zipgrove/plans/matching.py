@@ -33,6 +33,8 @@ FORMER_NAME = 0.98
 OTHER_KIND = 0.95
 OTHER_ADDITIONS = 0.9
 
+_HOUSE_KEY = ["signature", "number", "additions"]
+
 
 def match_addresses(
     requests: DataFrame, registry: Registry, day: date, min_score: float = 0.6
@@ -50,8 +52,9 @@ def match_addresses(
 
     exact = F.struct(F.col("additions").alias("additions"), F.lit(1.0).alias("fit"))
     loose = F.struct(F.array(F.lit("*")).alias("additions"), F.lit(OTHER_ADDITIONS).alias("fit"))
-    attempts = streets.select("text", "signature", "number", "score", F.inline(F.array(exact, loose)))
-    found = join_lookup(attempts, _houses(places, registry, day), ["signature", "number", "additions"])
+    additions = F.inline(F.array(exact, loose))
+    attempts = streets.select("text", "signature", "number", "score", additions)
+    found = join_lookup(attempts, _houses(places, registry, day), _HOUSE_KEY)
     per_score = (
         found.withColumn("score", F.round(F.col("score") * F.col("fit"), 6))
         .where(F.col("score") >= min_score)
@@ -72,11 +75,12 @@ def match_addresses(
 
 def _key_word(words: Column) -> Column:
     """The longest word of a name, which is the one least likely to be left out."""
-    return F.array_max(F.transform(words, lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
+    by_length = F.transform(words, lambda word: F.struct(F.length(word), word.alias("word")))
+    return F.array_max(by_length)["word"]
 
 
 def _places(registry: Registry) -> DataFrame:
-    """Each place with the words of all its ancestors (context) and those it is found by (anchors)."""
+    """Each place with the words of its ancestors (context) and those it is found by (anchors)."""
     words = F.transform("path", lambda place: name_words(spaced(place["name"])))
     is_settlement = F.transform("path", lambda place: place.level <= SETTLEMENT)
     places = place_paths(registry).select(
@@ -87,9 +91,8 @@ def _places(registry: Registry) -> DataFrame:
     )
     above = F.slice("words", 2, F.size("words"))
     # A settlement with houses directly beneath it, or a street outside any, is its own anchor.
-    anchors = F.when(
-        F.col("settlement_at") > 1, F.transform(F.slice("words", 2, F.col("settlement_at") - 1), _key_word)
-    )
+    up_to_settlement = F.slice("words", 2, F.col("settlement_at") - 1)
+    anchors = F.when(F.col("settlement_at") > 1, F.transform(up_to_settlement, _key_word))
     kind = place_kinds(spaced(F.col("own.typename")))
     return places.select(
         *OBJECT_KEY,
@@ -124,13 +127,14 @@ def _houses(places: DataFrame, registry: Registry, day: date) -> DataFrame:
     houses = current_rows(registry.houses, "housenum", "addnum1", "addnum2")
     houses = join_objects(houses, current_rows(registry.adm_hierarchy, "parentobjid"))
     houses = join_objects(houses, known_zips(registry.houses_params, day), "left")
-    number, *additions = (number_key(spaced(F.col(name))) for name in ("housenum", "addnum1", "addnum2"))
+    parts = map(F.col, ["housenum", "addnum1", "addnum2"])
+    number, *additions = (number_key(spaced(part)) for part in parts)
     either = F.array(F.array_remove(F.array(*additions), ""), F.array(F.lit("*")))
     return (
         join_parent(houses, places.select(*OBJECT_KEY, "signature"))
         .withColumn("number", number)
         .withColumn("additions", F.explode_outer(either))
-        .groupBy("signature", "number", "additions")
+        .groupBy(*_HOUSE_KEY)
         .agg(F.min(F.struct("region", "objectid", "zip_code")).alias("house"), count_rows("houses"))
     )
 
@@ -151,7 +155,7 @@ def _parsed(requests: DataFrame) -> DataFrame:
 
 
 def _readings(typed: DataFrame, names: DataFrame) -> DataFrame:
-    """Per text, each registry `word` that a `typed_word` may stand for, and how `similar` they are."""
+    """Per text, each registry `word` that a `typed_word` may stand for, and how `similar` it is."""
     words = typed.select("text", F.explode("typed").alias("typed_word"))
     known = names.select(F.explode(F.concat("words", "context")).alias("text")).distinct()
     different = words.select(F.col("typed_word").alias("text")).distinct()
@@ -194,7 +198,8 @@ def _candidate_streets(typed: DataFrame, names: DataFrame) -> DataFrame:
             matching = F.filter(options, lambda reading: reading[side] == word)
             return F.coalesce(F.array_max(matching["similar"]), F.lit(0.0))
 
-        return F.aggregate(words, F.lit(0.0), lambda total, word: total + best(word)) / F.size(words)
+        total = F.aggregate(words, F.lit(0.0), lambda so_far, word: so_far + best(word))
+        return total / F.size(words)
 
     in_place = F.filter(
         "readings", lambda reading: F.array_contains(F.concat("words", "context"), reading.word)
@@ -205,4 +210,5 @@ def _candidate_streets(typed: DataFrame, names: DataFrame) -> DataFrame:
         * F.when(F.col("former"), FORMER_NAME).otherwise(1.0)
         * F.when(F.arrays_overlap("kind", "kinds"), 1.0).otherwise(OTHER_KIND)
     )
-    return candidates.groupBy("text", "number", "additions", "signature").agg(F.max(score).alias("score"))
+    per_signature = candidates.groupBy("text", "number", "additions", "signature")
+    return per_signature.agg(F.max(score).alias("score"))

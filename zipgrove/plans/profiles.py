@@ -20,11 +20,9 @@ from zipgrove.tables import REGIONAL_TABLES
 
 
 def registry_summary(registry: Registry, day: date) -> DataFrame:
-    """Rows, versions and objects at three grains: per table and 'region', per 'table' and in 'all'."""
-    rows = registry.stack(
-        REGIONAL_TABLES,
-        lambda table: table.select("region", "id", "objectid", "updatedate", "startdate", "enddate"),
-    )
+    """Rows, versions and objects at three grains: a table's 'region', a 'table', and 'all'."""
+    shared = ["region", "id", "objectid", "updatedate", "startdate", "enddate"]
+    rows = registry.stack(REGIONAL_TABLES, lambda table: table.select(shared))
     counts = {
         "row_count": F.count(F.lit(1)),
         "versions": F.count_distinct("id"),
@@ -67,7 +65,7 @@ def param_samples(
 
 
 def house_type_profile(houses: DataFrame) -> DataFrame:
-    """The type codes in use, numbered in order: each 'combination' per region, and each 'addtype2'."""
+    """The type codes in use, numbered in order: each 'combination' per region, each 'addtype2'."""
     columns = ["region", "housetype", "addtype1", "addtype2"]
     combinations = stage(distinct_keys(houses, columns))
     blanks = dict.fromkeys(columns[:-1], F.lit(None).cast("bigint"))

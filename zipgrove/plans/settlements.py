@@ -34,11 +34,14 @@ def administrative_tree(registry: Registry) -> Tree:
 
 def naming_rows(objects: DataFrame, levels: Iterable[int] = SETTLEMENT_LEVELS) -> DataFrame:
     """For each object with a row at one of these levels, the one with the highest id."""
-    rows = at_levels(objects, levels).select(*OBJECT_KEY, "id", "typename", "name", "level", "objectguid")
+    columns = ["id", "typename", "name", "level", "objectguid"]
+    rows = at_levels(objects, levels).select(*OBJECT_KEY, *columns)
     return greatest_by(rows, OBJECT_KEY, ["id"])
 
 
-def roll_up_zips(zips: DataFrame, tree: Tree, levels: Iterable[int] = SETTLEMENT_LEVELS) -> DataFrame:
+def roll_up_zips(
+    zips: DataFrame, tree: Tree, levels: Iterable[int] = SETTLEMENT_LEVELS
+) -> DataFrame:
     """Name each object at these levels that house zips reach, with the smallest of them.
 
     `zips` has one row per house: region, objectid and zip_code.
@@ -116,7 +119,7 @@ def settlement_zip_origins(registry: Registry, day: date) -> DataFrame:
 def _houses_beneath(registry: Registry, day: date, levels: Iterable[int]) -> DataFrame:
     tree = administrative_tree(registry)
     above = tree.ancestry(at_levels(tree.objects, levels))
-    return count_beneath(known_zips(registry.houses_params, day), tree.edges, above)
+    return count_beneath(known_zips(registry.houses_params, day), tree.links, above)
 
 
 def settlement_zip_profile(registry: Registry, day: date) -> DataFrame:

@@ -41,7 +41,9 @@ def suspect_zips(registry: Registry, day: date, min_odds: float = 20.0) -> DataF
     )
     houses = stage(join_objects(houses, current_rows(registry.adm_hierarchy, "parentobjid")))
     nearest = F.get(F.filter("path", lambda place: place.level <= SETTLEMENT), 0)
-    settlements = place_paths(registry).select(*OBJECT_KEY, nearest["node"].alias("settlement_objectid"))
+    settlements = place_paths(registry).select(
+        *OBJECT_KEY, nearest["node"].alias("settlement_objectid")
+    )
     counts = houses.dropna().groupBy(*PARENT_KEY, "zip_code").agg(count_rows("houses"))
     # A street outside any settlement stands in for its own.
     counts = join_parent(counts, settlements, "left").withColumn(

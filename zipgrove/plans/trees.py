@@ -84,7 +84,9 @@ def full_addresses(registry: Registry) -> DataFrame:
         current_rows(registry.adm_hierarchy, "parentobjid"),
         "left",
     )
-    labels = F.transform("path", lambda place: join_filled(" ", F.array(place.typename, place["name"])))
+    labels = F.transform(
+        "path", lambda place: join_filled(" ", F.array(place["typename"], place["name"]))
+    )
     places = place_paths(registry).select(
         *OBJECT_KEY,
         labels.alias("labels"),
@@ -105,7 +107,8 @@ def full_addresses(registry: Registry) -> DataFrame:
 
 def stored_path_audit(registry: Registry) -> DataFrame:
     """Current edges of both trees whose stored path is not the one that their parents spell."""
-    edges = stage(registry.stack(HIERARCHIES, lambda rows: current_rows(rows, "parentobjid", "path")))
+    current = registry.stack(HIERARCHIES, lambda rows: current_rows(rows, "parentobjid", "path"))
+    edges = stage(current)
     links = as_graph(edges.drop("path"))
     parents = distinct_keys(links.withColumn("node", F.col("target")), ["node", *_TREE])
     paths = graph.walk_paths(links.join(parents, parents.columns, "left_semi"), _TREE).select(
@@ -127,7 +130,9 @@ def stored_path_audit(registry: Registry) -> DataFrame:
 
 def hierarchy_loops(registry: Registry) -> DataFrame:
     """Objects that are their own ancestors along active edges, grouped by who reaches whom."""
-    edges = registry.stack(HIERARCHIES, lambda rows: active_only(rows).select(*OBJECT_KEY, "parentobjid"))
+    edges = registry.stack(
+        HIERARCHIES, lambda rows: active_only(rows).select(*OBJECT_KEY, "parentobjid")
+    )
     members = graph.loop_members(as_graph(edges), _TREE)
     sizes = members.groupBy(*_TREE, "loop_id").agg(count_rows("loop_size"))
     return join_lookup(members, sizes, [*_TREE, "loop_id"]).select(
@@ -141,15 +146,17 @@ def blocked_houses(registry: Registry, day: date) -> DataFrame:
     It is 'unknown' to the registry, 'inactive', or has 'no_edge' that is active.
     """
     parent = F.when(is_link("parentobjid"), F.col("parentobjid"))
-    tree = Tree.active(registry.adm_hierarchy.withColumn("parentobjid", parent), registry.addressobjects)
-    above = ancestry(tree.passable, parents_of(tree.edges))
+    edges = registry.adm_hierarchy.withColumn("parentobjid", parent)
+    tree = Tree.active(edges, registry.addressobjects)
+    above = ancestry(tree.passable, parents_of(tree.links))
     blockers = stage(without_keys_in(above, as_ancestors(tree.passable), ANCESTOR_KEY))
     blocked = (
-        count_beneath(known_zips(registry.houses_params, day), tree.edges, blockers)
+        count_beneath(known_zips(registry.houses_params, day), tree.links, blockers)
         .groupBy(*OBJECT_KEY)
         .agg(F.sum("house_count").alias("house_count"), F.min("zip_code").alias("min_zip"))
     )
-    known = registry.addressobjects.groupBy(*OBJECT_KEY).agg(F.count_if(is_active()).alias("active"))
+    active_rows = F.count_if(is_active()).alias("active")
+    known = registry.addressobjects.groupBy(*OBJECT_KEY).agg(active_rows)
     reason = (
         F.when(F.col("active").isNull(), "unknown")
         .when(F.col("active") == 0, "inactive")
@@ -163,15 +170,17 @@ def blocked_houses(registry: Registry, day: date) -> DataFrame:
 def inherited_attributes(
     registry: Registry, day: date, typeids: Sequence[int] = (codes.ZIP, codes.OKATO, codes.OKTMO)
 ) -> DataFrame:
-    """Each attribute that an active house lacks, with the value of the nearest ancestor that has it."""
+    """Each attribute that an active house lacks, from the nearest ancestor that has it, if any."""
 
     def usable(params: DataFrame) -> DataFrame:
         return valid_on(of_param_types(params, typeids), day).where(F.col("value").isNotNull())
 
     attribute = [*OBJECT_KEY, "typeid"]
-    present = usable(registry.houses_params).groupBy(*OBJECT_KEY).agg(F.collect_set("typeid").alias("has"))
+    present = usable(registry.houses_params).groupBy(*OBJECT_KEY)
+    present = present.agg(F.collect_set("typeid").alias("has"))
+    houses = distinct_keys(active_only(registry.houses), OBJECT_KEY)
     wanted = F.lit(list(typeids)).cast("array<bigint>")
-    lacking = join_objects(distinct_keys(active_only(registry.houses), OBJECT_KEY), present, "left").select(
+    lacking = join_objects(houses, present, "left").select(
         *OBJECT_KEY, F.explode(F.coalesce(F.array_except(wanted, "has"), wanted)).alias("typeid")
     )
 
@@ -214,7 +223,8 @@ def postal_zones(registry: Registry, day: date) -> DataFrame:
     )
     # Only the few houses with several zips need to be told apart from their neighbours.
     touches = join_objects(links, per_house)
-    touches = stage(touches.withColumn("objectid", F.when(F.col("several"), F.col("objectid"))).distinct())
+    told_apart = F.when(F.col("several"), F.col("objectid"))
+    touches = stage(touches.withColumn("objectid", told_apart).distinct())
     hubs = touches.groupBy(*PARENT_KEY).agg(F.min("node").alias("target"))
     torn = distinct_keys(touches.where("several"), [*OBJECT_KEY, "node"])
     ties = [

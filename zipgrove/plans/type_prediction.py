@@ -32,7 +32,8 @@ def type_examples(registry: Registry) -> DataFrame:
     houses = join_objects(houses, current_rows(registry.mun_hierarchy, "parentobjid"), "left")
     houses = join_parent(houses, current_rows(registry.addressobjects, "level", "typename"), "left")
     known = registry.housetypes.select(F.col("id").alias("housetype"), F.col("id").alias("label"))
-    number_form = F.regexp_replace(F.regexp_replace(fold_number("housenum"), r"\p{L}+", "a"), "[0-9]+", "1")
+    number_form = F.regexp_replace(fold_number("housenum"), r"\p{L}+", "a")
+    number_form = F.regexp_replace(number_form, "[0-9]+", "1")
     parent_kind = F.concat_ws(" ", "level", F.rtrim(F.lower(or_empty("typename")), F.lit(".")))
     return holdout.with_split(
         join_lookup(houses, known.distinct(), ["housetype"], "left").select(
@@ -79,7 +80,8 @@ class HouseTypeModel:
             LogisticRegression(labelCol="index", family="multinomial", maxIter=20, regParam=1e-3),
         ]
         index = F.array_position(F.lit(types).cast("array<bigint>"), F.col("label")) - 1
-        return cls(types, streets, Pipeline(stages=stages).fit(model._with_shares(train).withColumn("index", index)))
+        indexed = model._with_shares(train).withColumn("index", index)
+        return cls(types, streets, Pipeline(stages=stages).fit(indexed))
 
     def save(self, folder: Location) -> None:
         """Store the model in a folder that does not exist yet."""
@@ -106,7 +108,9 @@ class HouseTypeModel:
             houses = self.classifier.transform(houses)
             predicted = F.get(types, F.col("prediction").cast("int"))
             confidence = F.array_max(vector_to_array(F.col("probability")))
-        ranked = F.zip_with("counts", types, lambda count, label: F.struct(-count, label.alias("label")))
+        ranked = F.zip_with(
+            "counts", types, lambda count, label: F.struct(-count, label.alias("label"))
+        )
         return houses.select(
             *OBJECT_KEY,
             "split",
@@ -125,4 +129,5 @@ class HouseTypeModel:
             for index, label in enumerate(self.types)
         ]
         total = sum(others, F.lit(1))
-        return houses.select("*", *[(count / total).alias(f"share_{i}") for i, count in enumerate(others)])
+        shares = [(count / total).alias(f"share_{index}") for index, count in enumerate(others)]
+        return houses.select("*", *shares)

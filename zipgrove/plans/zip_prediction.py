@@ -31,10 +31,11 @@ def zip_examples(registry: Registry, day: date) -> DataFrame:
     houses = current_rows(registry.houses, "housenum")
     houses = houses.select(*OBJECT_KEY, leading_number("housenum").alias("number"))
     labels = well_formed_zips(registry.houses_params, day).withColumnRenamed("zip_code", "label")
-    edges = registry.mun_hierarchy
-    areas = of_objects(current_rows(edges, "parentobjid"), parents_of(edges))
-    placed = join_objects(join_objects(houses, labels, "left"), current_rows(edges, "parentobjid"), "left")
-    return holdout.with_split(join_parent(placed, areas.withColumnRenamed("parentobjid", "area"), "left"))
+    edges = current_rows(registry.mun_hierarchy, "parentobjid")
+    areas = of_objects(edges, parents_of(registry.mun_hierarchy))
+    placed = join_objects(join_objects(houses, labels, "left"), edges, "left")
+    placed = join_parent(placed, areas.withColumnRenamed("parentobjid", "area"), "left")
+    return holdout.with_split(placed)
 
 
 def predict_zips(examples: DataFrame) -> DataFrame:

@@ -122,7 +122,8 @@ OKTMO_MISMATCHES = f"""
 """
 
 DECLARED_ZIP_CHECK = f"""
-    SELECT d.region, d.objectid, d.zip_code AS declared_zip, count(DISTINCT h.objectid) AS house_count,
+    SELECT d.region, d.objectid, d.zip_code AS declared_zip,
+        count(DISTINCT h.objectid) AS house_count,
         count(DISTINCT h.objectid) FILTER (h.zip_code = d.zip_code) AS agreeing,
         min(h.zip_code) AS min_house_zip
     FROM {known_zips("addr_obj_params")} d
@@ -159,11 +160,14 @@ SIMILAR_STREET_NAMES = f"""
         FROM {STREET_NAMES} JOIN {current("adm_hierarchy")} USING (region, objectid)
     ), pair AS (
         SELECT region, parentobjid, a.folded AS name_a, b.folded AS name_b,
-            list_distinct(regexp_extract_all(name_a || name_b, '(?s).')).array_to_string('') AS letters,
-            list_transform(range(1, 128), lambda code: chr(code::INTEGER)).array_to_string('') AS bytes
+            regexp_extract_all(name_a || name_b, '(?s).')
+                .list_distinct().array_to_string('') AS letters,
+            range(1, 128)
+                .list_transform(lambda code: chr(code::INTEGER)).array_to_string('') AS bytes
         FROM street a JOIN street b USING (region, parentobjid) WHERE name_a < name_b
     )
     SELECT region, parentobjid, name_a, name_b,
-        levenshtein(translate(name_a, letters, bytes), translate(name_b, letters, bytes)) AS distance
+        levenshtein(translate(name_a, letters, bytes), translate(name_b, letters, bytes))
+            AS distance
     FROM pair WHERE distance <= 2
 """

@@ -17,7 +17,8 @@ from zipgrove.tables import HOUSES_PARAMS_DELTA
 
 def house_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Store every active house with its zip, its municipal parent and its types in words."""
-    return jobs.store_house_directory(*open_snapshot(spark, folder), REPORTING_DAY).drop("city_name")
+    stored = jobs.store_house_directory(*open_snapshot(spark, folder), REPORTING_DAY)
+    return stored.drop("city_name")
 
 
 def house_directory_cities(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +75,9 @@ def refresh_house_directory(spark: SparkSession, folder: str) -> DataFrame:
     registry, warehouse = open_snapshot(spark, folder)
     jobs.store_house_directory(registry, warehouse, REPORTING_DAY)
     deliveries = registry.read(HOUSES_PARAMS_DELTA)
-    return jobs.refresh_house_directory(registry, deliveries, warehouse, REPORTING_DAY, DAY_AFTER_DELTAS)
+    return jobs.refresh_house_directory(
+        registry, deliveries, warehouse, REPORTING_DAY, DAY_AFTER_DELTAS
+    )
 
 
 def house_cards(spark: SparkSession, folder: str) -> DataFrame:

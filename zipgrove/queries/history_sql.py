@@ -45,8 +45,9 @@ HOUSE_ADDRESS_HISTORY = """
 
 OBJECT_RENAMES = f"""
     WITH numbered AS (
-        SELECT *, row_number() OVER (PARTITION BY region, objectid ORDER BY startdate NULLS FIRST, id)
-            AS place
+        SELECT *, row_number() OVER (
+            PARTITION BY region, objectid ORDER BY startdate NULLS FIRST, id
+        ) AS place
         FROM (SELECT DISTINCT * FROM addressobjects)
     )
     SELECT region, n.id, objectid, n.startdate AS renamed_on, o.typename AS old_typename,

@@ -89,7 +89,8 @@ def import_delta_dumps(spark: SparkSession, folder: str) -> DataFrame:
     for dump in dump_folders(unpacked_dumps(spark, folder)):
         import_dump(Dump(dump, tables.REGIONAL_TABLES), warehouse, Mode.CHECKED)
     columns = ["region", "id", "objectid", "updatedate", "enddate", "dump_date"]
-    return union_labelled({t.name: warehouse.read(t).select(columns) for t in tables.REGIONAL_TABLES})
+    stored = {table.name: warehouse.read(table).select(columns) for table in tables.REGIONAL_TABLES}
+    return union_labelled(stored)
 
 
 def dump_to_settlement_zips(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,10 @@ _WITH_RECORDS = rf"""
     WITH layout(table_name, prefix, root, element, regional, required, numbers, dates) AS (
         VALUES {", ".join(map(_layout, tables.DUMP_TABLES))}
     ), files AS (
-        SELECT *, split_part(path, '/', 1) AS dump, try_strptime(dump[-8:], '%Y%m%d')::DATE AS dump_date,
-            if(regional, split_part(path, '/', 2), '') AS folder, TRY_CAST(folder AS BIGINT) AS region,
+        SELECT *, split_part(path, '/', 1) AS dump,
+            try_strptime(dump[-8:], '%Y%m%d')::DATE AS dump_date,
+            if(regional, split_part(path, '/', 2), '') AS folder,
+            TRY_CAST(folder AS BIGINT) AS region,
             NOT regexp_matches(content, '(</' || root || '\s*|<' || root || '\s*/)>\s*$') AS cut_off
         FROM dump_files JOIN layout ON regexp_full_match(
             path,

@@ -40,7 +40,7 @@ def approx_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_changed_houses(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch of the edited houses per region and year, and estimate all totals from them."""
+    """Store a sketch of the edited houses per region and year, and estimate totals from them."""
     registry, warehouse = open_snapshot(spark, folder)
     stored = warehouse.replace(EDIT_SKETCHES, estimates.edit_sketches(registry.houses_params))
     return estimates.changed_houses(stored)

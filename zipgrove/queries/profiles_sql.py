@@ -35,7 +35,8 @@ HOUSE_TYPE_PROFILE = """
 """
 
 TOP_STREET_NAMES = f"""
-    SELECT region, row_number() OVER (PARTITION BY region ORDER BY count(*) DESC, folded) AS rank_no,
+    SELECT region,
+        row_number() OVER (PARTITION BY region ORDER BY count(*) DESC, folded) AS rank_no,
         folded AS name, count(*) AS street_count
     FROM {STREET_NAMES} GROUP BY region, folded QUALIFY rank_no <= 10
 """

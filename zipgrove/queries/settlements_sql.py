@@ -54,7 +54,8 @@ def smallest_received(
 ) -> str:
     return f"""
         SELECT region, min(zip_code) AS zip_code, typename, name, level, objectid
-        FROM {_received(zips, edges, objects)} JOIN {_named(objects, levels)} USING (region, objectid)
+        FROM {_received(zips, edges, objects)}
+        JOIN {_named(objects, levels)} USING (region, objectid)
         GROUP BY ALL
     """
 
@@ -115,7 +116,8 @@ SETTLEMENT_ZIP_ORIGINS = f"""
 """
 
 _HOUSES_PER_ZIP = f"""(
-    SELECT region, objectid, zip_code, count(*) AS houses FROM {_received(known_zips())} GROUP BY ALL
+    SELECT region, objectid, zip_code, count(*) AS houses
+    FROM {_received(known_zips())} GROUP BY ALL
 )"""
 SETTLEMENT_ZIP_PROFILE = f"""
     SELECT region, objectid, sum(houses)::BIGINT AS house_count, count(*) AS zip_count,

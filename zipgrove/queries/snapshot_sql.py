@@ -23,7 +23,9 @@ def current(table: str) -> str:
 
 
 def all_zips(params: str = "houses_params", day: date = REPORTING_DAY) -> str:
-    return f"(SELECT region, objectid, value AS zip_code FROM {valid(params, day)} WHERE typeid = 5)"
+    return f"""(
+        SELECT region, objectid, value AS zip_code FROM {valid(params, day)} WHERE typeid = 5
+    )"""
 
 
 def known_zips(params: str = "houses_params", day: date = REPORTING_DAY) -> str:

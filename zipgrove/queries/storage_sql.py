@@ -29,8 +29,9 @@ CLUSTER_REGISTRY_TABLES = f"""
 """
 
 APPEND_UNCHECKED = f"""
-    SELECT region, count(*) - count(delivery_id) AS rows_before, count(delivery_id) AS rows_appended,
-        count(*) AS rows_after, count(DISTINCT id) FILTER (copies > 1) AS repeated_ids
+    SELECT region, count(*) - count(delivery_id) AS rows_before,
+        count(delivery_id) AS rows_appended, count(*) AS rows_after,
+        count(DISTINCT id) FILTER (copies > 1) AS repeated_ids
     FROM (
         SELECT *, count(*) OVER (PARTITION BY region, id) AS copies
         FROM {stacked("houses_params", "houses_params_delta")}
@@ -39,7 +40,9 @@ APPEND_UNCHECKED = f"""
 
 UPSERT_HOUSE_PARAMS = f"SELECT * EXCLUDE (dump_date) FROM {after_deltas('houses_params')}"
 
-_CONTENT = "to_json((objectid, changeid, changeidend, typeid, value, updatedate, startdate, enddate))"
+_CONTENT = """
+    to_json((objectid, changeid, changeidend, typeid, value, updatedate, startdate, enddate))
+"""
 DELTA_CHANGE_SUMMARY = f"""
     WITH ranked AS (
         SELECT region, id, dump_date, {_CONTENT} AS content, row_number() OVER (

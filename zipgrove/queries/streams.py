@@ -92,7 +92,8 @@ def stream_zip_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The houses whose zip the deliveries have set, changed or withdrawn."""
     registry, warehouse = open_snapshot(spark, folder)
     _replay(
-        registry, lambda params: zips.track_zip_changes(params, registry, warehouse, DAY_AFTER_DELTAS)
+        registry,
+        lambda params: zips.track_zip_changes(params, registry, warehouse, DAY_AFTER_DELTAS),
     )
     return warehouse.read(zips.ZIP_CHANGES)
 

@@ -16,7 +16,9 @@ STREAM_DUMP_IMPORT = f"""
 
 STREAM_UPSERT_EDGES = f"SELECT * FROM {after_deltas('adm_hierarchy')}"
 
-STREAM_DROP_RESENDS = "SELECT DISTINCT * EXCLUDE (delivery_id, received_at) FROM houses_params_delta"
+STREAM_DROP_RESENDS = """
+    SELECT DISTINCT * EXCLUDE (delivery_id, received_at) FROM houses_params_delta
+"""
 
 STREAM_EDGE_ZIP_MATCH = """
     SELECT e.delivery_id AS edge_delivery_id, z.delivery_id AS zip_delivery_id, region, objectid,
@@ -31,7 +33,8 @@ _ARRIVALS = "(SELECT *, make_timestamp(epoch_us(received_at)) AS utc FROM houses
 
 STREAM_HOURLY_LOAD = f"""
     SELECT region, date_trunc('hour', utc) AS hour_start, count(*) AS deliveries,
-        count(*) FILTER (typeid = 5) AS zip_rows, count(*) FILTER (utc::DATE > dump_date) AS late_rows,
+        count(*) FILTER (typeid = 5) AS zip_rows,
+        count(*) FILTER (utc::DATE > dump_date) AS late_rows,
         max(utc::DATE - dump_date) AS max_delay_days
     FROM {_ARRIVALS} GROUP BY ALL
 """
@@ -52,7 +55,8 @@ STREAM_LOAD_SESSIONS = f"""
 STREAM_ZIP_CHANGES = f"""
     SELECT region, objectid, o.zip_code AS old_zip, n.zip_code AS new_zip
     FROM {known_zips("houses_params", DAY_AFTER_DELTAS)} o
-    FULL JOIN {known_zips(after_deltas("houses_params"), DAY_AFTER_DELTAS)} n USING (region, objectid)
+    FULL JOIN {known_zips(after_deltas("houses_params"), DAY_AFTER_DELTAS)} n
+    USING (region, objectid)
     WHERE old_zip IS DISTINCT FROM new_zip
 """
 

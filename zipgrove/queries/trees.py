@@ -15,7 +15,7 @@ HIERARCHY_CLOSURE = Table(
 
 
 def hierarchy_closure(spark: SparkSession, folder: str) -> DataFrame:
-    """Store every object with each ancestor, so that all under a place is found without climbing."""
+    """Store every object with each ancestor, to find all under a place without climbing."""
     registry, warehouse = open_snapshot(spark, folder)
     return warehouse.replace(HIERARCHY_CLOSURE, trees.hierarchy_closure(registry.adm_hierarchy))
 

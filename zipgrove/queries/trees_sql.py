@@ -37,7 +37,7 @@ FULL_ADDRESSES = f"""
         WHERE NOT list_contains(visited, p.objectid)
     )
     SELECT region, objectid,
-        coalesce(list_filter(pieces, lambda piece: piece != '').array_to_string(', '), '') AS address,
+        coalesce(list_filter(pieces, lambda text: text != '').array_to_string(', '), '') AS address,
         len(visited) - 1 AS depth, coalesce(level = 1, false) AS complete
     FROM walk QUALIFY depth = max(depth) OVER (PARTITION BY region, objectid)
 """

@@ -15,17 +15,20 @@ from zipgrove.tables import Table
 
 
 class Registry:
-    """Gives plans their input tables. A table is opened when it is first asked for."""
+    """Gives plans their input tables. A table is opened only when it is asked for."""
 
     def __init__(self, read: Callable[[Table], DataFrame]):
-        self.read = cache(read)
+        self.read = read
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Registry:
         """The tables in a folder that holds ``<table>.parquet`` for each of them."""
-        return cls(
-            lambda table: spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
-        )
+
+        @cache
+        def read(table: Table) -> DataFrame:
+            return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+
+        return cls(read)
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Registry:
@@ -48,7 +51,9 @@ class Registry:
         )
 
     def stack(
-        self, stacked: Iterable[Table], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        stacked: Iterable[Table],
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Several tables, each prepared to have the same columns, as one with a table_name."""
         return union_labelled({table.name: prepare(self.read(table)) for table in stacked})

@@ -16,20 +16,24 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from zipgrove.functions.xml import WHITE_SPACE, parse_attributes, typed_value
 from zipgrove.operators.aggregates import count_rows, union_all
 from zipgrove.sources import file_tasks
-from zipgrove.sources.files import Location
+from zipgrove.sources.files import ANY_FILE_AGE, Location
 from zipgrove.staging import stage
 from zipgrove.tables import DUMP_TABLES, DumpTable, xml_attribute
 
+Tables = Sequence[DumpTable]
+
 # This many paths take about ten megabytes.
 _MAX_BROADCAST_PATHS = 100_000
 
+_TAG_SCHEMA = "file string, region bigint, prefix string, tag string"
 _DUMP_GLOB = "{full,delta}_" + "[0-9]" * 8
 _REGION_GLOB = "[0-9][0-9]"
 _DUMP_NAME = r"\A(?:full|delta)_[0-9]{8}\z"
@@ -41,10 +45,12 @@ class Dump:
     """The files of some tables and regions in one dump folder; None stands for all regions."""
 
     folder: Location
-    tables: Sequence[DumpTable] = DUMP_TABLES
+    tables: Tables = DUMP_TABLES
     regions: Sequence[int] | None = None
 
     def __post_init__(self) -> None:
+        if not self.tables:
+            raise ValueError("Select at least one table")
         if not self.folder.exists():
             raise FileNotFoundError(f"No dump at {self.folder}")
 
@@ -52,8 +58,8 @@ class Dump:
         """The selected files, described as by `list_dump`."""
         folders = [self.folder.name]
         folders += [f"{self.folder.name}/{path[-2:]}" for path in self._region_folders()]
-        parent = self.folder / ".."
-        return _selected(_described(parent, dict.fromkeys(folders, False)), self.tables, self.regions)
+        files = _described(self.folder / "..", dict.fromkeys(folders, False), self.tables)
+        return _selected(files, self.regions)
 
     def tags(self, path_range: tuple[str, str] | None = None) -> DataFrame:
         """Every tag in the selected files: file, region, prefix and tag. See `conform`.
@@ -70,7 +76,7 @@ class Dump:
         if dictionaries and (files := self.folder.glob(_file_glob(dictionaries), folders=False)):
             scans.append(_located(spark.read.text(files, lineSep="<"), regional=False))
         if not scans:
-            return spark.createDataFrame([], "file string, region bigint, prefix string, tag string")
+            return spark.createDataFrame([], _TAG_SCHEMA)
         tags = union_all(scans)
         return tags.where(F.col("file").between(*path_range)) if path_range else tags
 
@@ -92,7 +98,7 @@ def dump_folders(root: Location) -> list[Location]:
 
 
 def list_dump(
-    root: Location, tables: Sequence[DumpTable] | None = None, regions: Iterable[int] | None = None
+    root: Location, tables: Tables | None = None, regions: Iterable[int] | None = None
 ) -> DataFrame:
     """List the files beneath a folder of dumps, reading no more of each than its last kilobyte.
 
@@ -104,28 +110,23 @@ def list_dump(
     inside = root.glob("*/*", folders=True)
     folders = {"": False}
     folders |= {posixpath.relpath(path, str(root)): path not in dumps for path in dumps + inside}
-    files = _described(root, folders)
+    files = _described(root, folders, DUMP_TABLES if tables is None else tables)
     in_dump = F.col("dump_date").isNotNull()
     files = files.withColumns(
         {name: F.when(in_dump, F.col(name)) for name in ("table_name", "region", "cut_off")}
     )
-    if tables is None and regions is None:
-        return files
-    return _selected(files, DUMP_TABLES if tables is None else tables, regions)
+    return files if tables is None and regions is None else _selected(files, regions)
 
 
-def stream_tags(root: Location, tables: Sequence[DumpTable], bytes_per_batch: int) -> DataFrame:
+def stream_tags(root: Location, tables: Tables, bytes_per_batch: int) -> DataFrame:
     """A stream of the tags in the regional files that arrive beneath a folder of dumps."""
-    text = (
-        root.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-        # By default, a file that is a week older than the newest would be skipped as late.
-        .option("maxFileAge", "36500d")
-        .text(f"{root}/{_DUMP_GLOB}/{_REGION_GLOB}", lineSep="<", pathGlobFilter=_file_glob(tables))
-    )
+    reader = root.spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **ANY_FILE_AGE)
+    folders = f"{root}/{_DUMP_GLOB}/{_REGION_GLOB}"
+    text = reader.text(folders, lineSep="<", pathGlobFilter=_file_glob(tables))
     return _located(text, regional=True)
 
 
-def conform(tags: DataFrame, tables: Sequence[DumpTable]) -> DataFrame:
+def conform(tags: DataFrame, tables: Tables) -> DataFrame:
     """Parse and type the records among the tags, for all tables in one pass.
 
     Returns file, table_name, region and the columns of all the tables. `fault` is null in a sound
@@ -134,11 +135,11 @@ def conform(tags: DataFrame, tables: Sequence[DumpTable]) -> DataFrame:
     """
     fields = {field.name: field for table in tables for field in table.record_fields}
     attributes = sorted({"ID", "OBJECTID", *map(xml_attribute, fields)})
-    tag, name = F.col("tag"), _look_up("prefix", {table.prefix: table.record for table in tables})
+    tag, name = F.col("tag"), _by_prefix({table.prefix: table.record for table in tables})
     after_name = F.substring(tag, F.length(name) + 1, 1)
     records = tags.where(tag.startswith(name) & after_name.isin(*WHITE_SPACE, "/", ">")).select(
         "file",
-        _look_up("prefix", {table.prefix: table.name for table in tables}).alias("table_name"),
+        _by_prefix({table.prefix: table.name for table in tables}).alias("table_name"),
         "region",
         F.concat(F.lit("<"), F.rtrim(tag, F.lit(f"{WHITE_SPACE}/>")), F.lit(" />")).alias("record"),
     )
@@ -160,7 +161,8 @@ def conform(tags: DataFrame, tables: Sequence[DumpTable]) -> DataFrame:
         "bad_attributes",
         "record",
     )
-    parsed = _compiled_apart(records.withColumn("raw", parse_attributes(F.col("record"), attributes)))
+    raw_attributes = parse_attributes(F.col("record"), attributes)
+    parsed = _compiled_apart(records.withColumn("raw", raw_attributes))
     return (
         _compiled_apart(parsed.withColumns(typed))
         .withColumn("bad_attributes", faults)
@@ -207,14 +209,14 @@ def dump_date_of(path: Column) -> Column:
     return F.when(folder.rlike(_DUMP_NAME), day)
 
 
-def _file_glob(tables: Sequence[DumpTable]) -> str:
+def _file_glob(tables: Tables) -> str:
     # The _20 of the date keeps a prefix from matching the longer ones that start with it.
     return "{" + ",".join(table.prefix for table in tables) + "}_20*.[xX][mM][lL]"
 
 
-def _look_up(key: Column | str, values: Mapping[str, str | bool]) -> Column:
+def _by_prefix(values: Mapping[str, str | bool]) -> Column:
     pairs = [F.lit(item) for pair in values.items() for item in pair]
-    return F.try_element_at(F.create_map(*pairs), F.col(key) if isinstance(key, str) else key)
+    return F.create_map(*pairs)[F.col("prefix")]
 
 
 def _located(text: DataFrame, regional: bool) -> DataFrame:
@@ -230,42 +232,34 @@ def _located(text: DataFrame, regional: bool) -> DataFrame:
     )
 
 
-def _described(base: Location, folders: Mapping[str, bool]) -> DataFrame:
-    """List folders beneath `base` in parallel, some recursively, and classify their files."""
-    files = _folder_tasks(base.spark, folders).mapInArrow(
-        partial(file_tasks.list_files, base=str(base)), file_tasks.FILE_SCHEMA
+def _described(base: Location, folders: Mapping[str, bool], tables: Tables) -> DataFrame:
+    """List folders beneath `base` in parallel, some recursively, and find the tables' files."""
+    listing = partial(
+        file_tasks.list_files, base=str(base), prefixes=tuple(f"{t.prefix}_20" for t in tables)
     )
+    tasks = pa.table({"folder": list(folders), "recursive": list(folders.values())})
+    files = base.spark.createDataFrame(tasks).mapInArrow(listing, file_tasks.FILE_SCHEMA)
+
     region = F.regexp_extract("path", _TABLE_FILE, 1).try_cast("bigint")
-    prefix = F.regexp_extract("path", _TABLE_FILE, 2)
-    in_place = _look_up(prefix, {t.prefix: t.regional for t in DUMP_TABLES}) == region.isNotNull()
-    endings = {t.prefix: rf"(</{t.root}\s*|<{t.root}(\s[^<>]*)?/)>\z" for t in DUMP_TABLES}
+    in_place = _by_prefix({t.prefix: t.regional for t in tables}) == region.isNotNull()
+    ending = _by_prefix({t.prefix: rf"(</{t.root}\s*|<{t.root}(\s[^<>]*)?/)>\z" for t in tables})
     description = F.struct(
-        _look_up(prefix, {t.prefix: t.name for t in DUMP_TABLES}).alias("table_name"),
+        _by_prefix({t.prefix: t.name for t in tables}).alias("table_name"),
         dump_date_of(F.col("path")).alias("dump_date"),
         region.alias("region"),
-        (~F.regexp_like("tail", _look_up(prefix, endings))).alias("cut_off"),
+        (~F.regexp_like("tail", ending)).alias("cut_off"),
     )
     return (
         files.where(~F.col("path").contains(file_tasks.DRAFT_PREFIX))
+        .withColumn("prefix", F.regexp_extract("path", _TABLE_FILE, 2))
         .withColumn("feeds", F.when(in_place, description))
         .select("path", "size_bytes", "feeds.*")
     )
 
 
-def _folder_tasks(spark: SparkSession, folders: Mapping[str, bool]) -> DataFrame:
-    """One row per folder, spread over the cluster."""
-    tasks = min(len(folders), spark.sparkContext.defaultParallelism)
-    index = F.col("id").cast("int")
-    return spark.range(0, len(folders), numPartitions=tasks).select(
-        F.get(F.lit(list(folders)), index).alias("folder"),
-        F.get(F.lit(list(folders.values())), index).alias("recursive"),
-    )
-
-
-def _selected(
-    files: DataFrame, tables: Sequence[DumpTable], regions: Iterable[int] | None
-) -> DataFrame:
-    files = files.where(F.col("table_name").isin([table.name for table in tables]))
+def _selected(files: DataFrame, regions: Iterable[int] | None) -> DataFrame:
+    """The files that feed a table: dictionaries, and the files of some regions."""
+    files = files.where(F.col("table_name").isNotNull())
     if regions is None:
         return files
     return files.where(F.col("region").isNull() | F.col("region").isin(list(regions)))

@@ -58,7 +58,8 @@ def export_dump(rows: DataFrame, table: DumpTable, folder: Location, day: date)
         head=f"{_DECLARATION}<{table.root}>",
         foot=f"</{table.root}>",
     )
-    _run(spark.createDataFrame(regions, "path string, parts string").mapInArrow(join, "path string"))
+    files = spark.createDataFrame(regions, "path string, parts string")
+    _run(files.mapInArrow(join, "path string"))
     parts.discard()
     return rows.where(~fits_layout(table))
 

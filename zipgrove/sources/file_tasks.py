@@ -31,8 +31,11 @@ _TAIL_BYTES = 1024
 _COPY_BYTES = 8 << 20
 
 
-def list_files(batches: Batches, base: str) -> Batches:
-    """Describe the files in each (folder, recursive); paths are relative to `base`."""
+def list_files(batches: Batches, base: str, prefixes: tuple[str, ...]) -> Batches:
+    """Describe the files in each (folder, recursive); paths are relative to `base`.
+
+    Only files whose names start with one of the `prefixes` are opened to read their tail.
+    """
     filesystem, root = _resolve(base)
     for batch in batches:
         for row in batch.to_pylist():
@@ -42,7 +45,7 @@ def list_files(batches: Batches, base: str) -> Batches:
                 {
                     "path": posixpath.relpath(info.path, root),
                     "size_bytes": info.size,
-                    "tail": _tail(filesystem, info),
+                    "tail": _tail(filesystem, info) if info.base_name.startswith(prefixes) else "",
                 }
                 for info in filesystem.get_file_info(selector)
                 if info.is_file

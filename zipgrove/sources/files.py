@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# By default, a stream of files skips any that is a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Location:
     """A fully qualified path. ``location / "name"`` is a path beneath it."""

@@ -44,6 +44,7 @@ class Warehouse:
         if not re.fullmatch(r"\w+", self.namespace, re.ASCII):
             raise ValueError(f"Not a valid namespace: {namespace!r}")
         self._schemas: dict[str, StructType] = {}
+        self._claim_folder()
         spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION :location",
             {"location": str(self.location)},
@@ -140,7 +141,8 @@ class Warehouse:
         if only == []:
             return self.read(table)
         self._finish_pending(table, only)
-        changed = _within(table, project_to(change(self.read(table, only)), self.create(table)), only)
+        changed = project_to(change(self.read(table, only)), self.create(table))
+        changed = _within(table, changed, only)
         pending = (self._pending_folder(table) / f"{time.time_ns()}-{uuid.uuid4().hex}").make()
         saved = write_and_read(changed, pending / "rows")
         (pending / "state.json").write_json({"only": only, "published": False})
@@ -171,6 +173,14 @@ class Warehouse:
         self.create(table)
         self.spark.sql(f"ANALYZE TABLE {self.name_of(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
+    def _claim_folder(self) -> None:
+        """Accept only an empty folder or a warehouse, so that no foreign file is ever replaced."""
+        marker = self.location / "_warehouse.json"
+        if not marker.exists():
+            if self.location.glob("*", folders=True) or self.location.glob("[!._]*", folders=False):
+                raise FileExistsError(f"{self.location} is neither empty nor a warehouse")
+            marker.write_json({"made_by": "zipgrove"})
+
     def _publish(self, table: Table, rows: DataFrame, only: list | None) -> None:
         rows = _distributed(table, rows, only)
         if not table.partition:
@@ -184,7 +194,8 @@ class Warehouse:
         skipped = before - set(seen.get["written"])
         for value in partitions_in(self.read(table, skipped), table.partition) if skipped else []:
             nothing = self.spark.createDataFrame([], self.create(table)).drop(table.partition)
-            statement = f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({table.partition} = :value)"
+            target = f"{self.name_of(table)} PARTITION ({table.partition} = :value)"
+            statement = f"INSERT OVERWRITE {target}"
             self._insert(table, statement, nothing.limit(0), value=value)
 
     def _finish_pending(self, table: Table, only: list | None) -> None:

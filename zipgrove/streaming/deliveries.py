@@ -36,16 +36,20 @@ def drop_resends(deliveries: DataFrame, table: Table, warehouse: Warehouse) -> D
     return append_to(deliveries.select(records.columns).dropDuplicates(), warehouse, records)
 
 
-def upsert_deliveries(deliveries: DataFrame, table: Table, warehouse: Warehouse) -> DataStreamWriter:
+def upsert_deliveries(
+    deliveries: DataFrame, table: Table, warehouse: Warehouse
+) -> DataStreamWriter:
     """Merge deliveries into a stored table.
 
     Each row remembers the dump and delivery that it came from, so that one which arrives late
     can't overwrite a newer one.
     """
     warehouse.add_columns(table, "dump_date date, delivery_id bigint")
-    return for_each_batch(
-        deliveries, warehouse, table.name, lambda batch, _: warehouse.merge(table, batch, DELIVERY_RANK)
-    )
+
+    def merge(batch: DataFrame, _: int) -> None:
+        warehouse.merge(table, batch, DELIVERY_RANK)
+
+    return for_each_batch(deliveries, warehouse, table.name, merge)
 
 
 def match_edges_with_zips(

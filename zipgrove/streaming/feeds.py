@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from zipgrove.sources.files import Location
+from zipgrove.sources.files import ANY_FILE_AGE, Location
 from zipgrove.sources.warehouse import Warehouse
 from zipgrove.staging import scratch_folder, scratch_scope, write_and_read
 from zipgrove.tables import Table
@@ -21,8 +21,8 @@ from zipgrove.tables import Table
 
 def read_deliveries(folder: Location, log: Table, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files of a delivery log that land in a folder."""
-    reader = folder.spark.readStream.schema(log.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").parquet(str(folder))
+    options = {"maxFilesPerTrigger": files_per_batch, **ANY_FILE_AGE}
+    return folder.spark.readStream.schema(log.schema).options(**options).parquet(str(folder))
 
 
 def drain(job: DataStreamWriter) -> None:
@@ -42,7 +42,8 @@ def in_arrival_order(log: DataFrame, waves: int) -> list[DataFrame]:
 def append_to(stream: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
     """A job that appends each row exactly once to a table. Read it with `appended_rows`."""
     writer = stream.select(table.columns).writeStream.format("parquet")
-    return _checkpointed(writer, warehouse, table.name).option("path", f"{warehouse.location}/{table.name}")
+    writer = writer.option("path", f"{warehouse.location}/{table.name}")
+    return _checkpointed(writer, warehouse, table.name)
 
 
 def appended_rows(warehouse: Warehouse, table: Table) -> DataFrame:

@@ -91,4 +91,6 @@ def _keep_totals(
         .agg(*figures)
         .withColumn("day", utc_date(F.col(interval)).cast("string"))
     )
-    return for_each_batch(totals, warehouse, table.name, lambda batch, _: warehouse.merge(table, batch))
+    return for_each_batch(
+        totals, warehouse, table.name, lambda batch, _: warehouse.merge(table, batch)
+    )

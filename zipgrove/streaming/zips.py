@@ -19,7 +19,6 @@ from zipgrove.codes import OBJECT_KEY, PARENT_KEY, SETTLEMENT_LEVELS, VERSION_KE
 from zipgrove.jobs.progress import Progress
 from zipgrove.operators.aggregates import min_by_group
 from zipgrove.operators.filters import at_levels, in_regions
-from zipgrove.operators.hierarchy import parent_links
 from zipgrove.operators.joins import join_objects, join_parent, of_objects, without_keys_in
 from zipgrove.operators.updates import DELIVERY_RANK, upsert
 from zipgrove.plans.deltas import houses_to_revisit, zip_changes
@@ -27,12 +26,14 @@ from zipgrove.plans.settlements import administrative_tree
 from zipgrove.plans.zips import smallest_zips, zip_params
 from zipgrove.registry import Registry
 from zipgrove.sources.warehouse import Warehouse, partitions_in
-from zipgrove.staging import stage, stage_all
+from zipgrove.staging import stage
 from zipgrove.streaming.feeds import for_each_batch
 from zipgrove.tables import HOUSES_PARAMS_DELTA, Table
 
 ZIP_CHANGES = Table("zip_changes", "region bigint, objectid bigint, old_zip string, new_zip string")
-LIVE_SETTLEMENT_ZIPS = Table("live_settlement_zips", "region bigint, objectid bigint, zip_code string")
+LIVE_SETTLEMENT_ZIPS = Table(
+    "live_settlement_zips", "region bigint, objectid bigint, zip_code string"
+)
 
 
 def track_zip_changes(
@@ -57,15 +58,16 @@ def track_settlement_zips(
     """
     tree = administrative_tree(registry)
     above = tree.ancestry(at_levels(tree.objects, SETTLEMENT_LEVELS))
-    links, stored = stage_all(parent_links(tree.edges), zip_params(registry.houses_params, day).distinct())
-    placed = stage(join_objects(links, smallest_zips(stored, day)))
+    stored = stage(zip_params(registry.houses_params, day).distinct())
+    placed = stage(join_objects(tree.links, smallest_zips(stored, day)))
 
     def smallest(winners: DataFrame, regions: list[int] | None) -> DataFrame:
         params = in_regions(stored, regions)
         touched = stage(houses_to_revisit(params, winners, day, day))
         new_zips = smallest_zips(upsert(of_objects(params, touched), winners, VERSION_KEY), day)
-        moved = join_objects(of_objects(in_regions(links, regions), touched), new_zips)
-        houses = without_keys_in(in_regions(placed, regions), touched, OBJECT_KEY).unionByName(moved)
+        moved = join_objects(of_objects(in_regions(tree.links, regions), touched), new_zips)
+        unmoved = without_keys_in(in_regions(placed, regions), touched, OBJECT_KEY)
+        houses = unmoved.unionByName(moved)
         reached = join_parent(min_by_group(houses, PARENT_KEY, "zip_code"), above)
         settlements = reached.withColumn("objectid", F.col("ancestor_objectid"))
         return min_by_group(settlements, OBJECT_KEY, "zip_code")
