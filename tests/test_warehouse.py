@@ -124,6 +124,14 @@ def test_a_folder_with_foreign_files_is_not_taken_over(spark, tmp_path):
         Warehouse(spark, str(tmp_path))
 
 
+def test_a_table_of_the_same_name_elsewhere_is_not_taken_over(spark, notes, tmp_path):
+    folder = str(tmp_path / "склад 1%20")
+    Warehouse(spark, folder, "taken").append(NOTES, notes(ROWS))
+    assert bag(Warehouse(spark, folder, "taken").read(NOTES)) == bag(ROWS)
+    with pytest.raises(ValueError, match="already stands for"):
+        Warehouse(spark, str(tmp_path / "other"), "taken").truncate(NOTES)
+
+
 def test_only_folders_made_by_this_run_can_be_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         Location(spark, str(tmp_path)).discard()

@@ -102,7 +102,7 @@ def store_records(
         if mode is Mode.REPLACE and table.regional:
             warehouse.replace(table, rows, regions)
         elif table.name not in delivered:
-            log.info("%s has no whole file of %s", load, table.name)
+            log.debug("%s has no whole file of %s", load, table.name)
         elif mode is Mode.CHECKED:
             # The other columns break ties, so that the order of loading never matters.
             rank = [column for column in RECORD_RANK if column in rows.columns]

@@ -134,16 +134,12 @@ def chain_ends(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     `links` should be staged.
     """
     key = ["node", *scope]
-    sizes = links.groupBy(*scope).agg(count_rows())
-    longest = sizes.agg(F.max("row_count")).first()[0] or 0
-    walks = _jump(links, scope, longest)
-    stuck = F.col("target").isNotNull()
-    ended = walks.rows.where(~stuck).select(*key, "last", "length", F.lit(False).alias("loops"))
-    if not walks.pending:
+    ended, endless = _jump(links, scope)
+    ended = ended.select(*key, "last", "length", F.lit(False).alias("loops"))
+    if endless is None:
         return ended
 
-    # A walk longer than any chain stands on a loop, and some walk stands on each of its members.
-    endless = walks.rows.where(stuck)
+    # Each endless walk now stands on a loop, and some walk stands on each member of a loop.
     stops = distinct_keys(endless.withColumn("node", F.col("target")), key)
     members = stage(endless.join(stops, key).select(*key, "smallest").join(links, key))
     loop_key = ["smallest", *scope]
@@ -154,7 +150,8 @@ def chain_ends(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
     tails = links.join(endless, key, "left_semi").join(members, key, "left_anti")
     cut = tails.unionByName(members.select(*key), allowMissingColumns=True)
-    looping = join_lookup(_jump(cut, scope, longest).rows, exits, ["last", *scope]).select(
+    entries, _ = _jump(cut, scope)
+    looping = join_lookup(entries, exits, ["last", *scope]).select(
         *key,
         F.col("exit").alias("last"),
         (F.col("length") + F.col("loop_size") - 1).alias("length"),
@@ -163,24 +160,42 @@ def chain_ends(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     return ended.unionByName(looping)
 
 
-def _jump(links: DataFrame, scope: Sequence[str], longest: int) -> Step:
-    """Double all walks until they end or cover `longest` nodes; then only loops have a target."""
+def _jump(links: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Double the walk from every node. Returns the walks that end, and any that never will.
+
+    A walk has its `last` and `smallest` node, its `length`, and the `target` to go on with.
+    An endless walk is followed until it has been all the way around its loop.
+    """
     key = ["node", *scope]
     goes_on = F.col("target").isNotNull()
     start = {"last": F.col("node"), "smallest": F.col("node"), "length": F.lit(1).cast("bigint")}
     step = Step.first(links.select(*key, "target").withColumns(start), goes_on)
-    covered = 1
-    while step.pending and covered < longest:
-        doubled = _look_ahead(step.rows.where(goes_on), step.rows, scope).select(
+    ended = [step.rows.where(~goes_on)]
+
+    def doubled(walks: Step) -> Step:
+        """Only unfinished walks are written again, so late iterations cost little."""
+        unfinished = walks.rows.where(goes_on)
+        joined = _look_ahead(unfinished, union_all([unfinished, *ended]), scope).select(
             *key,
             "ahead.target",
             "ahead.last",
             F.least("smallest", "ahead.smallest").alias("smallest"),
             (F.col("length") + F.col("ahead.length")).alias("length"),
         )
-        step = step.then(step.rows.where(~goes_on).unionByName(doubled), goes_on)
-        covered *= 2
-    return step
+        return Step.first(joined, goes_on)
+
+    # As long as any chain has an end, each iteration finishes at least one of its walks.
+    length, pending_before = 1, None
+    while step.pending not in (0, pending_before):
+        pending_before, step, length = step.pending, doubled(step), length * 2
+        ended.append(step.rows.where(~goes_on))
+    if not step.pending:
+        return union_all(ended), None
+
+    most_nodes = step.rows.groupBy(*scope).count().agg(F.max("count")).first()[0]
+    while length < most_nodes:
+        step, length = doubled(step), length * 2
+    return union_all(ended), step.rows
 
 
 def loop_members(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

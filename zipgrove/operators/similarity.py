@@ -33,7 +33,7 @@ def close_pairs(
         short = F.when(F.length(text) <= _SHORT, _deletion_keys(text, max_edits))
         long = F.when(F.length(text) > _SHORT - max_edits, _piece_keys(text, max_edits, slack))
         keys = F.array_distinct(F.flatten(F.array_compact(F.array(short, long))))
-        spread = rows.repartition(shuffle_tasks(rows.sparkSession), "text", *scope)
+        spread = rows.repartition(shuffle_tasks(rows.sparkSession))
         return spread.select(*scope, text.alias(name), F.explode_outer(keys).alias("key"))
 
     # Spark sizes both sides as they were before the keys multiplied them. So the work is spread

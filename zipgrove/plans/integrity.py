@@ -24,6 +24,7 @@ from zipgrove.operators.joins import join_lookup
 from zipgrove.operators.ordering import GroupOrder
 from zipgrove.plans.zips import zip_params
 from zipgrove.registry import Registry
+from zipgrove.staging import stage
 
 # The lengths that each type of code may have.
 CODE_LENGTHS = {codes.ZIP: [6], codes.OKATO: [11], codes.OKTMO: [11], codes.KLADR: [13, 17]}
@@ -59,7 +60,8 @@ def guid_audit(registry: Registry) -> DataFrame:
     guid = F.col("objectguid")
     current = registry.stack(
         [tables.ADDRESSOBJECTS, tables.HOUSES], lambda rows: current_rows(rows, "objectguid")
-    ).withColumn("canonical", canonical_uuid(guid))
+    )
+    current = stage(current.withColumn("canonical", canonical_uuid(guid)))
     holders = current.groupBy("canonical").agg(count_rows("holders"))
     problem = (
         F.when(guid.isNull(), "missing")
@@ -102,7 +104,7 @@ def dangling_references(registry: Registry) -> DataFrame:
         return (
             registry.read(table)
             .where(points)
-            .groupBy("region", F.col(column).alias("missing_value"))
+            .groupBy(F.col(column).alias("missing_value"), "region")
             .agg(count_rows())
             .join(known.distinct(), known.columns, "left_anti")
             .select(

@@ -1,9 +1,10 @@
 """Matching hand-typed addresses to the registry's houses.
 
 Typed words are first corrected against the words of all names, once per different word. A street
-is then looked up by two words together, its own and one of its settlement, because a common
-street name alone would pair each request with thousands of streets. Streets that read the same
-share a signature and are scored once, however many of them there are.
+is then looked up by two words together, the rarest of its own name and of its settlement's, because
+a common street name alone would pair each request with thousands of streets. Work is shared on both
+sides: requests with the same words form one *phrase*, and streets that read the same all the way up
+share one *signature*.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from zipgrove.codes import OBJECT_KEY, SETTLEMENT
 from zipgrove.functions import addresses
 from zipgrove.functions.addresses import name_words, number_key, place_kinds, spaced
 from zipgrove.operators.aggregates import count_rows, current_rows, distinct_keys, greatest_by
-from zipgrove.operators.joins import join_lookup, join_objects, join_parent
+from zipgrove.operators.joins import join_lookup, join_objects, join_parent, with_keys_in
 from zipgrove.operators.similarity import close_pairs
 from zipgrove.plans.trees import place_paths
 from zipgrove.plans.zips import known_zips
 from zipgrove.registry import Registry
-from zipgrove.staging import stage
+from zipgrove.staging import stage, stage_all
 
 # A corrected word must keep this share of its letters.
 MIN_SIMILARITY = 0.7
@@ -34,6 +35,7 @@ OTHER_KIND = 0.95
 OTHER_ADDITIONS = 0.9
 
 _HOUSE_KEY = ["signature", "number", "additions"]
+_ANY_ADDITIONS = ["*"]
 
 
 def match_addresses(
@@ -45,18 +47,20 @@ def match_addresses(
     score runs from 0 to 1. status is 'matched', 'ambiguous' if several `houses` fit equally well
     (the first is given), or 'unmatched' with null for region, objectid and zip_code.
     """
-    places = stage(_places(registry))
-    names = stage(_names(places, registry))
-    typed = stage(_parsed(requests))
-    streets = _candidate_streets(typed, names)
-
-    exact = F.struct(F.col("additions").alias("additions"), F.lit(1.0).alias("fit"))
-    loose = F.struct(F.array(F.lit("*")).alias("additions"), F.lit(OTHER_ADDITIONS).alias("fit"))
-    additions = F.inline(F.array(exact, loose))
-    attempts = streets.select("text", "signature", "number", "score", additions)
-    found = join_lookup(attempts, _houses(places, registry, day), _HOUSE_KEY)
+    places, texts = stage_all(_places(registry), _parsed(requests))
+    names, phrases = stage_all(
+        _names(places, registry), distinct_keys(texts, ["phrase", "typed", "kinds"])
+    )
+    streets = _candidate_streets(phrases, names).where(F.col("score") >= min_score)
+
+    exact = F.struct("additions", F.lit(1.0).alias("fit"))
+    loose = F.struct(F.lit(_ANY_ADDITIONS).alias("additions"), F.lit(OTHER_ADDITIONS).alias("fit"))
+    attempts = join_lookup(texts, streets, ["phrase"]).select(
+        "text", "signature", "number", "score", F.inline(F.array(exact, loose))
+    )
     per_score = (
-        found.withColumn("score", F.round(F.col("score") * F.col("fit"), 6))
+        join_lookup(attempts, _houses(places, registry, day), _HOUSE_KEY)
+        .withColumn("score", F.round(F.col("score") * F.col("fit"), 6))
         .where(F.col("score") >= min_score)
         .groupBy("text", "score")
         .agg(F.min("house").alias("house"), F.sum("houses").alias("houses"))
@@ -73,33 +77,45 @@ def match_addresses(
     )
 
 
-def _key_word(words: Column) -> Column:
-    """The longest word of a name, which is the one least likely to be left out."""
-    by_length = F.transform(words, lambda word: F.struct(F.length(word), word.alias("word")))
-    return F.array_max(by_length)["word"]
+def _parsed(requests: DataFrame) -> DataFrame:
+    """Each different text with its number and additions, and its phrase: kinds and typed words."""
+    plain, house, rest = F.col("plain"), F.col("house"), F.col("rest")
+    return (
+        distinct_keys(requests, ["text"])
+        .withColumn("plain", addresses.without_zip_and_flat(spaced(F.col("text"))))
+        .withColumn("house", addresses.house_part(plain))
+        .withColumn("rest", addresses.without_house_part(plain, house))
+        .select(
+            "text",
+            addresses.house_number(house).alias("number"),
+            addresses.house_additions(house).alias("additions"),
+            F.sort_array(place_kinds(rest)).alias("kinds"),
+            F.sort_array(name_words(rest)).alias("typed"),
+        )
+        .withColumn("phrase", F.xxhash64("typed", "kinds"))
+    )
 
 
 def _places(registry: Registry) -> DataFrame:
-    """Each place with the words of its ancestors (context) and those it is found by (anchors)."""
-    words = F.transform("path", lambda place: name_words(spaced(place["name"])))
-    is_settlement = F.transform("path", lambda place: place.level <= SETTLEMENT)
+    """Each place with its signature and the words of its ancestors (context).
+
+    anchors holds the names of the ancestors up to its settlement. It is null for a settlement
+    itself and for a street outside any.
+    """
+    is_settlement = F.transform("path", lambda place: place["level"] <= SETTLEMENT)
     places = place_paths(registry).select(
         *OBJECT_KEY,
-        words.alias("words"),
-        F.get("path", 0).alias("own"),
+        F.transform("path", lambda place: name_words(spaced(place["name"]))).alias("words"),
+        place_kinds(spaced(F.get("path.typename", 0))).alias("kind"),
         F.array_position(is_settlement, True).cast("int").alias("settlement_at"),
     )
-    above = F.slice("words", 2, F.size("words"))
-    # A settlement with houses directly beneath it, or a street outside any, is its own anchor.
-    up_to_settlement = F.slice("words", 2, F.col("settlement_at") - 1)
-    anchors = F.when(F.col("settlement_at") > 1, F.transform(up_to_settlement, _key_word))
-    kind = place_kinds(spaced(F.col("own.typename")))
+    steps_up = F.col("settlement_at") - 1
     return places.select(
         *OBJECT_KEY,
-        F.xxhash64("words", "settlement_at", kind).alias("signature"),
+        F.xxhash64("words", "settlement_at", "kind").alias("signature"),
         F.get("words", 0).alias("current_words"),
-        F.array_distinct(F.flatten(above)).alias("context"),
-        anchors.alias("anchors"),
+        F.array_distinct(F.flatten(F.slice("words", 2, F.size("words")))).alias("context"),
+        F.when(steps_up > 0, F.slice("words", 2, steps_up)).alias("anchors"),
     )
 
 
@@ -110,26 +126,36 @@ def _names(places: DataFrame, registry: Registry) -> DataFrame:
         name_words(spaced(F.col("name"))).alias("words"),
         place_kinds(spaced(F.col("typename"))).alias("kind"),
     )
-    return (
-        join_lookup(versions, places, OBJECT_KEY)
-        .withColumn("key", _key_word(F.col("words")))
-        .select(
-            *["signature", "key", "words", "kind", "context"],
-            (F.col("words") != F.col("current_words")).alias("former"),
-            F.explode(F.coalesce("anchors", F.array("key"))).alias("anchor"),
-        )
-        .distinct()
+    versions = stage(versions)
+    keys = stage(_rarest_words(versions))
+    names = join_lookup(versions, places, OBJECT_KEY).select(
+        "signature",
+        "words",
+        "kind",
+        "context",
+        (F.col("words") != F.col("current_words")).alias("former"),
+        F.explode(F.coalesce("anchors", F.array("words"))).alias("anchor_words"),
     )
+    names = join_lookup(names.distinct(), keys, ["words"])
+    return join_lookup(names, keys.toDF("anchor_words", "anchor"), ["anchor_words"])
+
+
+def _rarest_words(names: DataFrame) -> DataFrame:
+    """For each different array of `words`, its `key`: the word that the fewest others have."""
+    uses = distinct_keys(names, ["words"]).withColumn("word", F.explode("words"))
+    uses = join_lookup(uses, uses.groupBy("word").agg(count_rows("names")), ["word"])
+    rarest_first = F.struct("names", -F.length("word"), "word")
+    return uses.groupBy("words").agg(F.min_by("word", rarest_first).alias("key"))
 
 
 def _houses(places: DataFrame, registry: Registry, day: date) -> DataFrame:
-    """How many houses have each signature, number and additions (* for any), and the first."""
-    houses = current_rows(registry.houses, "housenum", "addnum1", "addnum2")
+    """How many houses have each signature, number and additions (or any), and the first of them."""
+    parts = ["housenum", "addnum1", "addnum2"]
+    houses = current_rows(registry.houses, *parts)
     houses = join_objects(houses, current_rows(registry.adm_hierarchy, "parentobjid"))
     houses = join_objects(houses, known_zips(registry.houses_params, day), "left")
-    parts = map(F.col, ["housenum", "addnum1", "addnum2"])
-    number, *additions = (number_key(spaced(part)) for part in parts)
-    either = F.array(F.array_remove(F.array(*additions), ""), F.array(F.lit("*")))
+    number, *additions = (number_key(spaced(F.col(part))) for part in parts)
+    either = F.array(F.array_remove(F.array(*additions), ""), F.lit(_ANY_ADDITIONS))
     return (
         join_parent(houses, places.select(*OBJECT_KEY, "signature"))
         .withColumn("number", number)
@@ -139,24 +165,9 @@ def _houses(places: DataFrame, registry: Registry, day: date) -> DataFrame:
     )
 
 
-def _parsed(requests: DataFrame) -> DataFrame:
-    """Each different text with its number, additions, kinds of place and other words (typed)."""
-    plain = addresses.without_zip_and_flat(spaced(F.col("text")))
-    texts = distinct_keys(requests, ["text"]).withColumn("plain", plain)
-    texts = texts.withColumn("part", addresses.house_part(F.col("plain")))
-    texts = texts.withColumn("rest", addresses.without_house_part(F.col("plain"), F.col("part")))
-    return texts.select(
-        "text",
-        addresses.house_number(F.col("part")).alias("number"),
-        addresses.house_additions(F.col("part")).alias("additions"),
-        place_kinds(F.col("rest")).alias("kinds"),
-        name_words(F.col("rest")).alias("typed"),
-    )
-
-
-def _readings(typed: DataFrame, names: DataFrame) -> DataFrame:
-    """Per text, each registry `word` that a `typed_word` may stand for, and how `similar` it is."""
-    words = typed.select("text", F.explode("typed").alias("typed_word"))
+def _readings(phrases: DataFrame, names: DataFrame) -> DataFrame:
+    """Per phrase, each `word` that a `typed_word` may stand for, and how `similar` the two are."""
+    words = phrases.select("phrase", F.explode("typed").alias("typed_word"))
     known = names.select(F.explode(F.concat("words", "context")).alias("text")).distinct()
     different = words.select(F.col("typed_word").alias("text")).distinct()
     length = F.greatest(F.length("left_text"), F.length("right_text"))
@@ -168,47 +179,50 @@ def _readings(typed: DataFrame, names: DataFrame) -> DataFrame:
         F.col("right_text").alias("word"),
         (1 - slips / length).alias("similar"),
     )
+    corrections = corrections.where(F.col("similar") >= MIN_SIMILARITY)
     unchanged = words.select("*", F.col("typed_word").alias("word"), F.lit(1.0).alias("similar"))
-    corrected = words.join(corrections.where(F.col("similar") >= MIN_SIMILARITY), "typed_word")
-    return unchanged.unionByName(corrected)
-
+    return unchanged.unionByName(join_lookup(words, corrections, ["typed_word"]))
 
-def _candidate_streets(typed: DataFrame, names: DataFrame) -> DataFrame:
-    """Each text with the signatures that it may mean and their score.
 
-    The score is the share of the typed words that the street and its ancestors explain, times the
-    share of the street's own name that was typed.
-    """
-    readings = stage(_readings(typed, names))
+def _candidate_streets(phrases: DataFrame, names: DataFrame) -> DataFrame:
+    """Each phrase with the signatures that it may mean, and their score."""
+    readings = stage(_readings(phrases, names))
 
     def words_used_as(role: str) -> DataFrame:
-        words = readings.select("text", F.col("word").alias(role))
-        return join_lookup(words, distinct_keys(names, [role]), [role], "left_semi")
+        return with_keys_in(readings.select("phrase", F.col("word").alias(role)), names, [role])
 
-    lookups = words_used_as("key").join(words_used_as("anchor"), "text")
-    per_text = readings.groupBy("text").agg(
-        F.collect_list(F.struct("typed_word", "word", "similar")).alias("readings")
+    reading = F.struct("typed_word", "word", "similar")
+    per_phrase = readings.groupBy("phrase").agg(F.collect_list(reading).alias("readings"))
+    return (
+        words_used_as("key")
+        .join(words_used_as("anchor"), "phrase")
+        .join(names, ["key", "anchor"])
+        .join(per_phrase.join(phrases, "phrase"), "phrase")
+        .groupBy("phrase", "signature")
+        .agg(F.max(_score()).alias("score"))
     )
-    candidates = lookups.join(names, ["key", "anchor"]).join(per_text, "text").join(typed, "text")
 
-    def share_read(words: str, side: str, options: Column) -> Column:
-        """The mean, over some words, of the best similarity of a reading with that word."""
 
+def _score() -> Column:
+    """The share of the typed words that a street and its ancestors explain, times the share of
+    the street's own name that was typed.
+    """
+
+    def share_read(words: str, side: str, readings: Column) -> Column:
         def best(word: Column) -> Column:
-            matching = F.filter(options, lambda reading: reading[side] == word)
+            matching = F.filter(readings, lambda reading: reading[side] == word)
             return F.coalesce(F.array_max(matching["similar"]), F.lit(0.0))
 
         total = F.aggregate(words, F.lit(0.0), lambda so_far, word: so_far + best(word))
         return total / F.size(words)
 
-    in_place = F.filter(
-        "readings", lambda reading: F.array_contains(F.concat("words", "context"), reading.word)
-    )
-    score = (
-        share_read("typed", "typed_word", in_place)
+    def names_the_place(reading: Column) -> Column:
+        word = reading["word"]
+        return F.array_contains("words", word) | F.array_contains("context", word)
+
+    return (
+        share_read("typed", "typed_word", F.filter("readings", names_the_place))
         * share_read("words", "word", F.col("readings"))
         * F.when(F.col("former"), FORMER_NAME).otherwise(1.0)
         * F.when(F.arrays_overlap("kind", "kinds"), 1.0).otherwise(OTHER_KIND)
     )
-    per_signature = candidates.groupBy("text", "number", "additions", "signature")
-    return per_signature.agg(F.max(score).alias("score"))

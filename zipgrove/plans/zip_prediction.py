@@ -48,17 +48,15 @@ def predict_zips(examples: DataFrame) -> DataFrame:
     spot = [*PARENT_KEY, "number"]
     houses = holdout.with_commonest(holdout.to_predict(examples), train, PARENT_KEY, "street_zip")
 
-    neighbours = (
-        train.dropna(subset=spot)
-        .groupBy(*spot, "label")
-        .agg(count_rows("houses"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(-REACH), F.lit(REACH))))
-        .withColumn("number", F.col("number") + F.col("offset"))
-    )
+    neighbours = train.groupBy(*PARENT_KEY, F.col("number").alias("neighbour"), "label")
+    offsets = F.explode(F.sequence(F.lit(-REACH), F.lit(REACH)))
+    nearby = distinct_keys(houses, [*spot, "street_zip"]).dropna().withColumn("offset", offsets)
+    # Spark does not see that the offsets multiply the rows, and must not broadcast them.
+    nearby = nearby.withColumn("neighbour", F.col("number") + F.col("offset")).hint("merge")
     is_street_zip = (F.col("label") == F.col("street_zip")).cast("int")
     votes = F.sum(F.col("houses") * F.pow(F.lit(DECAY), F.abs("offset")))
     elected = (
-        neighbours.join(distinct_keys(houses, [*spot, "street_zip"]), spot)
+        join_lookup(nearby, neighbours.agg(count_rows("houses")), [*PARENT_KEY, "neighbour"])
         .groupBy(*spot, "label", "street_zip")
         .agg((votes + is_street_zip * STREET_WEIGHT).alias("votes"))
         .where(F.col("votes") > STREET_WEIGHT)

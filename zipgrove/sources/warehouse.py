@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 import re
 import time
@@ -61,17 +62,17 @@ class Warehouse:
         extended = self._schema_file(table).read_json()
         schema = StructType.fromJson(extended) if extended else table.schema
         folder = self.location / table.name
-        if not self.spark.catalog.tableExists(self.name_of(table)):
-            has_files = folder.exists()
+        if self.spark.catalog.tableExists(self.name_of(table)):
+            self._check_registered_at(table, folder)
+        else:
+            is_filled = folder.exists()
             partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({schema.toDDL()}) "
                 f"USING parquet {partitioning} LOCATION :folder",
-                {"folder": str(folder)},
+                {"folder": str(folder.ensure())},
             )
-            if not has_files:
-                folder.ensure()
-            elif table.partition:
+            if is_filled and table.partition:
                 self.spark.catalog.recoverPartitions(self.name_of(table))
         self._schemas[table.name] = schema
         return schema
@@ -86,11 +87,13 @@ class Warehouse:
         """Add those columns that the table lacks. Stored rows read them as null."""
         schema = self.create(table)
         added = [field for field in StructType.fromDDL(ddl) if field.name not in schema.names]
-        if added:
-            self._schemas[table.name] = StructType(schema.fields + added)
-            self._schema_file(table).write_json(self._schemas[table.name].jsonValue())
-            columns = StructType(added).toDDL()
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({columns})")
+        if not added:
+            return
+        registered = self.spark.table(self.name_of(table)).columns
+        if columns := StructType([field for field in added if field.name not in registered]):
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({columns.toDDL()})")
+        self._schemas[table.name] = StructType(schema.fields + added)
+        self._schema_file(table).write_json(self._schemas[table.name].jsonValue())
 
     def partitions(self, table: Table) -> list[int | str]:
         """The partition values that the catalog lists, empty partitions included."""
@@ -181,6 +184,12 @@ class Warehouse:
                 raise FileExistsError(f"{self.location} is neither empty nor a warehouse")
             marker.write_json({"made_by": "zipgrove"})
 
+    def _check_registered_at(self, table: Table, folder: Location) -> None:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name_of(table)} AS JSON").first()[0]
+        registered = Location(self.spark, json.loads(described)["location"])
+        if str(registered) != str(folder):
+            raise ValueError(f"{self.name_of(table)} already stands for a table at {registered}")
+
     def _publish(self, table: Table, rows: DataFrame, only: list | None) -> None:
         rows = _distributed(table, rows, only)
         if not table.partition:
