@@ -34,6 +34,8 @@ def test_from_a_dump_to_the_directories(spark, village, tmp_path, capsys):
     capsys.readouterr()
     cli.main(["card", stored, "77", "101", "--day", str(DAY)])
     assert "770001" in capsys.readouterr().out
+    cli.main(["report", stored, "unique_key_violations", "--day", str(DAY)])
+    assert "house_version" in capsys.readouterr().out
 
 
 def test_a_query_can_be_written_to_parquet(spark, data_dir, tmp_path):

@@ -88,6 +88,15 @@ def test_a_merge_that_dies_while_swapping_files_loses_nothing(filled, notes, mon
     assert bag(restarted.merge(NOTES, changes)) == bag([*expected, (1, 3, "e")])
 
 
+def test_an_interrupted_rewrite_does_not_come_back_after_a_truncate(filled, notes, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(filled, "_publish", lambda *_: 1 / 0)
+        filled.rewrite(NOTES, lambda stored: stored)
+    filled.truncate(NOTES)
+    filled.append(NOTES, notes([(4, 1, "x")]))
+    assert bag(filled.read(NOTES)) == bag([(4, 1, "x")])
+
+
 def test_upsert_lets_the_delivery_win_and_touches_only_its_regions(spark, warehouse):
     stored = [*zips({1: "old"}, updatedate=date(2030, 1, 1)), *zips({2: "kept"}, region=2)]
     warehouse.append(HOUSES_PARAMS, frame(spark, HOUSES_PARAMS, stored))

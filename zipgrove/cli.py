@@ -17,8 +17,8 @@ from zipgrove import queries, tables
 from zipgrove.functions.dates import as_of_date
 from zipgrove.jobs import directories, importing, settlements, storage
 from zipgrove.jobs.portions import PortionedImport
+from zipgrove.plans import consistency, history, integrity, lookups, profiles, suspects, trees
 from zipgrove.plans.directories import house_card
-from zipgrove.plans.lookups import lineage_of
 from zipgrove.plans.matching import match_addresses
 from zipgrove.registry import Registry
 from zipgrove.session import build_session
@@ -35,6 +35,35 @@ Arguments = argparse.Namespace
 # Credentials come from the environment, since a command line is visible to other users.
 _CREDENTIALS = {"user": "ZIPGROVE_JDBC_USER", "password": "ZIPGROVE_JDBC_PASSWORD"}
 
+_REPORTS = {
+    plan.__name__: plan
+    for plan in (
+        consistency.declared_zip_check,
+        consistency.duplicate_addresses,
+        consistency.hierarchy_disagreements,
+        consistency.oktmo_mismatches,
+        consistency.similar_street_names,
+        history.house_stock_by_month,
+        history.house_zip_periods,
+        history.object_renames,
+        integrity.code_format_audit,
+        integrity.dangling_references,
+        integrity.guid_audit,
+        integrity.param_interval_audit,
+        integrity.unique_key_violations,
+        integrity.version_chain_audit,
+        lookups.object_codes,
+        profiles.house_type_profile,
+        profiles.param_samples,
+        profiles.registry_summary,
+        suspects.suspect_zips,
+        trees.blocked_houses,
+        trees.full_addresses,
+        trees.hierarchy_loops,
+        trees.stored_path_audit,
+    )
+}
+
 
 def install(warehouse: Warehouse, _: Arguments) -> DataFrame:
     """Create the registry's tables and region partitions where they are missing."""
@@ -95,7 +124,8 @@ def card(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def lineage(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Show every chain of ancestors that one object ever had."""
-    return lineage_of(Registry.from_warehouse(warehouse), args.region, args.objectid).sort("depth")
+    registry = Registry.from_warehouse(warehouse)
+    return lookups.lineage_of(registry, args.region, args.objectid).sort("depth")
 
 
 def match(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -105,6 +135,20 @@ def match(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return match_addresses(requests, Registry.from_warehouse(warehouse), as_of_date(args.day))
 
 
+def report(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Run an audit or overview on the stored tables."""
+    registry, plan = Registry.from_warehouse(warehouse), _REPORTS[args.report]
+    inputs = {
+        "registry": registry,
+        "params": registry.houses_params,
+        "houses": registry.houses,
+        "objects": registry.addressobjects,
+        "day": as_of_date(args.day),
+    }
+    wanted = inspect.signature(plan).parameters
+    return plan(**{name: value for name, value in inputs.items() if name in wanted})
+
+
 def export_xml(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Write a regional table as an XML dump, and show the rows that the layout can't carry."""
     folder = Location(warehouse.spark, args.dump)
@@ -151,6 +195,7 @@ _OPTIONS = {
     "region": {"type": int},
     "objectid": {"type": int},
     "table": {"type": table_name},
+    "report": {"choices": sorted(_REPORTS), "metavar": "report", "help": "%(choices)s"},
     "url": {"help": "JDBC URL"},
     "--tables": {"type": table_name, "nargs": "+", "default": tables.DUMP_TABLES},
     "--regions": {"type": region_list, "help": "such as 1-18,77; all by default"},
@@ -174,6 +219,7 @@ _COMMANDS = {
     card: ["region", "objectid", "--day"],
     lineage: ["region", "objectid"],
     match: ["file", "--day"],
+    report: ["report", "--day"],
     export_xml: ["table", "dump", "--day"],
     export_jdbc: ["table", "url", "--schema", "--batch-size"],
 }

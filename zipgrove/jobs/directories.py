@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from zipgrove.operators.updates import apply_deliveries, apply_row_changes, row_
 from zipgrove.plans import deltas, directories
 from zipgrove.registry import Registry
 from zipgrove.sources.warehouse import Warehouse, partitions_in
-from zipgrove.staging import stage
+from zipgrove.staging import scratch_scope, stage
 from zipgrove.tables import CITY_INDEXES, Table
 
 Regions = Sequence[int] | None
@@ -108,6 +108,7 @@ def store_street_zips_by_object(
     return warehouse.replace(STREET_ZIPS_BY_OBJECT, rows, regions)
 
 
+@scratch_scope()
 def store_streets_by_zip(
     streets: DataFrame, cities: DataFrame, warehouse: Warehouse, regions: Regions = None
 ) -> DataFrame:
@@ -115,6 +116,7 @@ def store_streets_by_zip(
     return warehouse.replace(STREETS_BY_ZIP, rows, regions)
 
 
+@scratch_scope()
 def store_houses_by_street(
     directory: DataFrame, cities: DataFrame, warehouse: Warehouse, regions: Regions = None
 ) -> DataFrame:
@@ -138,7 +140,7 @@ def rebuild_directories(
         rows = directories.house_directory(registry.in_regions(regions), progress.day)
         warehouse.replace(HOUSE_DIRECTORY, directories.attach_city(rows, cities), regions)
 
-    def derive(table: Table, store, source: Table) -> None:
+    def derive(table: Table, store: Callable[..., DataFrame], source: Table) -> None:
         progress.once(table.name, lambda: store(warehouse.read(source), cities, warehouse, regions))
 
     progress.once(HOUSE_DIRECTORY.name, store_directory)
@@ -150,6 +152,7 @@ def rebuild_directories(
     return row_counts({table.name: warehouse.read(table) for table in built})
 
 
+@scratch_scope()
 def refresh_house_directory(
     registry: Registry,
     deliveries: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from zipgrove.operators.aggregates import count_rows
 from zipgrove.sources.dump import Dump, conform, of_whole_files, rejected_rows, sound_rows
 from zipgrove.sources.warehouse import Warehouse, partitions_in
-from zipgrove.staging import concurrently, stage
+from zipgrove.staging import concurrently, scratch_scope, stage
 from zipgrove.tables import DumpTable, Table
 
 log = logging.getLogger(__name__)
@@ -56,6 +56,7 @@ class Mode(Enum):
     CHECKED = "checked"
 
 
+@scratch_scope()
 def import_dump(dump: Dump, warehouse: Warehouse, mode: Mode = Mode.APPEND) -> DataFrame:
     """Load the selected tables and regions of a dump, and return its `load_report`.
 
@@ -66,6 +67,7 @@ def import_dump(dump: Dump, warehouse: Warehouse, mode: Mode = Mode.APPEND) -> D
     return store_records(files, records, warehouse, load_id(dump), dump.tables, mode, dump.regions)
 
 
+@scratch_scope()
 def check_dump(dump: Dump, warehouse: Warehouse) -> DataFrame:
     """A dry run of `import_dump`: fill the quarantine and the report, but load no table."""
     files, records = parse_dump(dump)

@@ -15,7 +15,7 @@ from zipgrove.operators.updates import winning_deliveries
 from zipgrove.plans.zips import smallest_zips
 from zipgrove.registry import Registry
 from zipgrove.sources.warehouse import Warehouse
-from zipgrove.staging import stage
+from zipgrove.staging import scratch_scope, stage
 from zipgrove.tables import Table
 
 DATED_HOUSE_ZIPS = Table(
@@ -45,6 +45,7 @@ def load_append(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFram
     return both.select("region", "rows_before", appended, "rows_after", "repeated_ids")
 
 
+@scratch_scope()
 def load_upsert(warehouse: Warehouse, table: Table, deliveries: DataFrame) -> DataFrame:
     """Let the winning delivery of each row replace it or add it, and read the table back."""
     return warehouse.merge(table, stage(winning_deliveries(deliveries)))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from zipgrove.jobs.importing import LOADED_FILES, account_for, load_id, load_report, stage_records
 from zipgrove.jobs.progress import Progress
-from zipgrove.operators.ordering import GroupOrder
 from zipgrove.sources.dump import Dump, sound_rows
 from zipgrove.sources.warehouse import Warehouse
 from zipgrove.staging import concurrently, scratch_scope, stage
@@ -59,10 +58,8 @@ class PortionedImport:
         return load_report(self.warehouse.read(LOADED_FILES, filter(progress.is_done, commits)))
 
     def _assign_files(self) -> None:
-        files = stage(self.dump.files())
-        numbered = GroupOrder.measure(files, [], ["path"]).with_row_number(files, "number")
-        portion = F.floor((F.col("number") - 1) * self.portions / max(files.count(), 1))
-        self.warehouse.replace(self._plan, numbered.withColumn("portion", portion))
+        files = stage(self.dump.files()).repartitionByRange(self.portions, "path")
+        self.warehouse.replace(self._plan, files.withColumn("portion", F.spark_partition_id()))
 
     def _portions(self) -> list[Row]:
         """One row per portion, with its range of paths and its two-digit regions."""

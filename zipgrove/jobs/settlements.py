@@ -20,7 +20,7 @@ from zipgrove.registry import Registry
 from zipgrove.sources.dump import Dump
 from zipgrove.sources.files import Location
 from zipgrove.sources.warehouse import Warehouse, partitions_in
-from zipgrove.staging import concurrently, stage
+from zipgrove.staging import concurrently, scratch_scope, stage
 from zipgrove.tables import Table
 
 _HOUSE_ZIP_DDL = "region bigint, objectid bigint, value string, zip_count bigint"
@@ -47,6 +47,7 @@ RECIPE_TABLES = (
 )
 
 
+@scratch_scope()
 def store_house_zips(
     registry: Registry, warehouse: Warehouse, day: date | None = None, strict: bool = False
 ) -> DataFrame:
@@ -73,6 +74,7 @@ def store_settlement_zips(
     )
 
 
+@scratch_scope()
 def _store_settlements(
     house_zips: DataFrame, registry: Registry, warehouse: Warehouse
 ) -> DataFrame:
@@ -87,6 +89,7 @@ def _store_settlements(
     return concurrently(warehouse.spark, store, report)[0]
 
 
+@scratch_scope()
 def store_locality_zips(
     registry: Registry, warehouse: Warehouse, day: date | None = None
 ) -> DataFrame:

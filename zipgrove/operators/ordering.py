@@ -15,6 +15,10 @@ from zipgrove.staging import Step, shuffle_tasks, stage
 MIN_SLICE_ROWS_SETTING = "spark.zipgrove.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 
+# Up to this many ranges are all kept, since one task would create all regions' files in turn.
+# Of more, Spark merges the small ones, so that a small table doesn't get a file per task.
+_FEW_TASKS = 32
+
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 # However large the data, it gets about this many cuts at most. That bounds what is broadcast.
@@ -38,9 +42,12 @@ def in_even_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Ranges go on into the task that a row comes from, which parts even rows that are all alike.
     """
-    ranges = map(F.asc_nulls_last, [*keys, "_source"])
+    ranges = [F.asc_nulls_last(key) for key in [*keys, "_source"]]
     rows = rows.withColumn("_source", F.spark_partition_id())
-    return rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *ranges).drop("_source")
+    tasks = shuffle_tasks(rows.sparkSession)
+    if tasks <= _FEW_TASKS:
+        return rows.repartitionByRange(tasks, *ranges).drop("_source")
+    return rows.repartitionByRange(*ranges).drop("_source")
 
 
 def nulls_last(*columns: str) -> list[Column]:

@@ -75,8 +75,16 @@ def _directory(registry: Registry, day: date, narrow: Narrowing) -> DataFrame:
         "region",
         F.col("objectid").alias("h_objectid"),
         F.col("parentobjid").alias("addr_objectid"),
-        *["level", "zip_code", "typename", "name"],
-        *["housetype", "housenum", "addtype1", "addnum1", "addtype2", "addnum2"],
+        "level",
+        "zip_code",
+        "typename",
+        "name",
+        "housetype",
+        "housenum",
+        "addtype1",
+        "addnum1",
+        "addtype2",
+        "addnum2",
     )
 
 

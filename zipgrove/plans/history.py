@@ -94,11 +94,15 @@ def house_address_history(registry: Registry) -> DataFrame:
         join_parent(join_objects(zips, edges).where(placed_from <= placed_to), parents)
         .where(valid_from <= valid_to)
         .select(
-            *["region", "param_id", "edge_id", "version_id"],
+            "region",
+            "param_id",
+            "edge_id",
+            "version_id",
             F.col("objectid").alias("h_objectid"),
             F.col("value").alias("zip_code"),
             F.col("parentobjid").alias("addr_objectid"),
-            *["typename", "name"],
+            "typename",
+            "name",
             valid_from.alias("valid_from"),
             valid_to.alias("valid_to"),
         )
@@ -113,7 +117,9 @@ def object_renames(objects: DataFrame) -> DataFrame:
     renamed = in_time.with_previous(versions, "old", label).where(F.col("old") != label)
     today = current_rows(objects, "name").withColumnRenamed("name", "current_name")
     return join_lookup(renamed, today, OBJECT_KEY, "left").select(
-        *["region", "id", "objectid"],
+        "region",
+        "id",
+        "objectid",
         F.col("startdate").alias("renamed_on"),
         F.col("old.typename").alias("old_typename"),
         F.col("old.name").alias("old_name"),

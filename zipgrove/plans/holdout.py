@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zipgrove.operators.aggregates import commonest, count_rows
@@ -38,7 +38,7 @@ def with_commonest(rows: DataFrame, train: DataFrame, keys: Sequence[str], name:
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the test houses, and the shares for which `predicted` and `baseline` are right."""
 
-    def share_right(column: str):
+    def share_right(column: str) -> Column:
         return F.avg(F.col(column).eqNullSafe(F.col("label")).cast("int"))
 
     return predictions.where(F.col("split") == "test").agg(

@@ -110,7 +110,9 @@ def dangling_references(registry: Registry) -> DataFrame:
             .select(
                 F.lit(table.name).alias("table_name"),
                 F.lit(column).alias("column_name"),
-                *["region", "missing_value", "row_count"],
+                "region",
+                "missing_value",
+                "row_count",
             )
         )
 

@@ -54,8 +54,15 @@ def suspect_zips(registry: Registry, day: date, min_odds: float = 20.0) -> DataF
     suspects = stage(join_lookup(houses, odd_zips, [*PARENT_KEY, "zip_code"]))
     worst_first = GroupOrder.measure(suspects, ["region"], [-F.col("score"), "objectid"])
     return worst_first.with_row_number(suspects, "rank_no").select(
-        *["region", "rank_no", "objectid", "parentobjid", "settlement_objectid"],
-        *["zip_code", "expected_zip", "score", "sets_settlement_zip"],
+        "region",
+        "rank_no",
+        "objectid",
+        "parentobjid",
+        "settlement_objectid",
+        "zip_code",
+        "expected_zip",
+        "score",
+        "sets_settlement_zip",
     )
 
 

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from zipgrove import tables
 from zipgrove.jobs.importing import QUARANTINE, Mode, check_dump, import_dump
 from zipgrove.jobs.portions import PortionedImport
-from zipgrove.jobs.settlements import dump_to_settlements
+from zipgrove.jobs.settlements import SETTLEMENT_ZIPS, dump_to_settlements
 from zipgrove.operators.aggregates import union_labelled
 from zipgrove.queries.snapshot import (
     FIRST_REGIONS,
     FULL_DUMP,
     REPORTING_DAY,
-    new_warehouse,
     open_snapshot,
     unpacked_dumps,
 )
+from zipgrove.registry import Registry
 from zipgrove.sources.dump import Dump, dump_folders, list_dump
+from zipgrove.staging import stage
 
 # Four loads that together take every two-digit region folder.
 SHARDS = (FIRST_REGIONS, range(19, 29), range(29, 39), [0, *range(39, 100)])
@@ -25,31 +26,35 @@ SHARDS = (FIRST_REGIONS, range(19, 29), range(29, 39), [0, *range(39, 100)])
 
 def dump_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of the dumps with its size, the table it feeds and whether it is cut off."""
-    return list_dump(unpacked_dumps(spark, folder))
+    with unpacked_dumps(Registry.from_parquet(spark, folder)) as root:
+        return stage(list_dump(root))
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the records of all dumps that can't be typed, and name the attributes at fault."""
-    warehouse = new_warehouse(spark)
-    for dump in dump_folders(unpacked_dumps(spark, folder)):
-        check_dump(Dump(dump), warehouse)
+    registry, warehouse = open_snapshot(spark, folder)
+    with unpacked_dumps(registry) as root:
+        for dump in dump_folders(root):
+            check_dump(Dump(dump), warehouse)
     return warehouse.read(QUARANTINE).drop("load_id", "record")
 
 
 def import_full_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Load all sixteen tables from the full dump; files and rows per table and region folder."""
-    return import_dump(Dump(unpacked_dumps(spark, folder) / FULL_DUMP), new_warehouse(spark))
+    registry, warehouse = open_snapshot(spark, folder)
+    with unpacked_dumps(registry) as root:
+        return import_dump(Dump(root / FULL_DUMP), warehouse)
 
 
 def import_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ten dictionaries of the full dump, and return their rows under one another."""
-    warehouse = new_warehouse(spark)
-    import_dump(Dump(unpacked_dumps(spark, folder) / FULL_DUMP, tables.DICTIONARIES), warehouse)
+    registry, warehouse = open_snapshot(spark, folder)
+    with unpacked_dumps(registry) as root:
+        import_dump(Dump(root / FULL_DUMP, tables.DICTIONARIES), warehouse)
     stored = {table.name: warehouse.read(table) for table in tables.DICTIONARIES}
-    return union_labelled(stored, "dictionary", pad=True).select(
-        *["dictionary", "id", "level", "name", "shortname", "code", "descr"],
-        *["updatedate", "startdate", "enddate", "isactive"],
-    )
+    texts, dates = ["name", "shortname", "code", "descr"], ["updatedate", "startdate", "enddate"]
+    rows = union_labelled(stored, "dictionary", pad=True)
+    return rows.select("dictionary", "id", "level", *texts, *dates, "isactive")
 
 
 def import_region_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,11 +62,13 @@ def import_region_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     Each load takes its own regions of all tables but houses; only the first takes dictionaries.
     """
-    warehouse, dump = new_warehouse(spark), unpacked_dumps(spark, folder) / FULL_DUMP
+    registry, warehouse = open_snapshot(spark, folder)
     regional = [table for table in tables.REGIONAL_TABLES if table is not tables.HOUSES]
-    for regions in SHARDS:
-        dictionaries = tables.DICTIONARIES if regions is FIRST_REGIONS else ()
-        import_dump(Dump(dump, [*regional, *dictionaries], regions), warehouse, Mode.APPEND)
+    with unpacked_dumps(registry) as root:
+        for regions in SHARDS:
+            dictionaries = tables.DICTIONARIES if regions is FIRST_REGIONS else ()
+            shard = Dump(root / FULL_DUMP, [*regional, *dictionaries], regions)
+            import_dump(shard, warehouse, Mode.APPEND)
     return warehouse.read(tables.ADDRESSOBJECTS)
 
 
@@ -70,24 +77,27 @@ def import_houses(spark: SparkSession, folder: str) -> DataFrame:
     registry, warehouse = open_snapshot(spark, folder)
     warehouse.append(tables.HOUSES, registry.houses)
     warehouse.truncate(tables.HOUSES)
-    import_dump(Dump(unpacked_dumps(spark, folder) / FULL_DUMP, [tables.HOUSES]), warehouse)
+    with unpacked_dumps(registry) as root:
+        import_dump(Dump(root / FULL_DUMP, [tables.HOUSES]), warehouse)
     return warehouse.read(tables.HOUSES)
 
 
 def import_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Load house attributes in three portions, stopping after the first and starting again."""
-    warehouse = new_warehouse(spark)
-    dump = Dump(unpacked_dumps(spark, folder) / FULL_DUMP, [tables.HOUSES_PARAMS])
-    PortionedImport(dump, warehouse, portions=3).run(stop_after=1)
-    PortionedImport(dump, warehouse, portions=3).run()
+    registry, warehouse = open_snapshot(spark, folder)
+    with unpacked_dumps(registry) as root:
+        dump = Dump(root / FULL_DUMP, [tables.HOUSES_PARAMS])
+        PortionedImport(dump, warehouse, portions=3).run(stop_after=1)
+        PortionedImport(dump, warehouse, portions=3).run()
     return warehouse.read(tables.HOUSES_PARAMS)
 
 
 def import_delta_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Load the full dump, merge in each delta, and tell which dump each stored row is from."""
-    warehouse = new_warehouse(spark)
-    for dump in dump_folders(unpacked_dumps(spark, folder)):
-        import_dump(Dump(dump, tables.REGIONAL_TABLES), warehouse, Mode.CHECKED)
+    registry, warehouse = open_snapshot(spark, folder)
+    with unpacked_dumps(registry) as root:
+        for dump in dump_folders(root):
+            import_dump(Dump(dump, tables.REGIONAL_TABLES), warehouse, Mode.CHECKED)
     columns = ["region", "id", "objectid", "updatedate", "enddate", "dump_date"]
     stored = {table.name: warehouse.read(table).select(columns) for table in tables.REGIONAL_TABLES}
     return union_labelled(stored)
@@ -95,7 +105,7 @@ def import_delta_dumps(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_to_settlement_zips(spark: SparkSession, folder: str) -> DataFrame:
     """From the raw full dump to every settlement's zip and classifier codes."""
-    dump = unpacked_dumps(spark, folder) / FULL_DUMP
-    return dump_to_settlements(dump, new_warehouse(spark), REPORTING_DAY).select(
-        "region", "zip_code", "typename", "name", "level", "objectid", "okato", "oktmo", "kladr"
-    )
+    registry, warehouse = open_snapshot(spark, folder)
+    with unpacked_dumps(registry) as root:
+        stored = dump_to_settlements(root / FULL_DUMP, warehouse, REPORTING_DAY)
+    return stored.select(*SETTLEMENT_ZIPS.columns, "okato", "oktmo", "kladr")

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zipgrove.jobs.findings import report_findings
+from zipgrove.jobs.lineage import trace_lineages
 from zipgrove.operators.joins import of_objects
 from zipgrove.operators.ordering import preview
 from zipgrove.plans import lookups
 from zipgrove.queries.snapshot import REPORTING_DAY, open_snapshot
 from zipgrove.registry import Registry
-from zipgrove.tables import ADM_HIERARCHY_DELTA, Table
+from zipgrove.tables import ADM_HIERARCHY_DELTA
 
 PREVIEW_ROWS = 50
 
-UNFINISHED_LINEAGES = Table("unfinished_lineages", "region bigint, start_objectid bigint", None)
-
 
 def object_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Every chain of ancestors that the objects in the edge delta ever had.
@@ -23,10 +21,7 @@ def object_lineage(spark: SparkSession, folder: str) -> DataFrame:
     Objects with a chain that runs past the depth limit are reported.
     """
     registry, warehouse = open_snapshot(spark, folder)
-    lineage = lookups.object_lineage(registry, registry.read(ADM_HIERARCHY_DELTA))
-    unfinished = lookups.unfinished_lineages(lineage, registry)
-    report_findings(warehouse, UNFINISHED_LINEAGES, unfinished, "objects with endless chains")
-    return lineage
+    return trace_lineages(registry, warehouse, registry.read(ADM_HIERARCHY_DELTA))
 
 
 def object_edge_lookup(spark: SparkSession, folder: str) -> DataFrame:

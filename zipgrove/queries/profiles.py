@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zipgrove.jobs.summaries import store_edit_sketches
 from zipgrove.plans import estimates, profiles
 from zipgrove.queries.snapshot import REPORTING_DAY, open_snapshot
 from zipgrove.registry import Registry
-from zipgrove.tables import Table
-
-EDIT_SKETCHES = Table(
-    "edit_sketches", "region bigint, edit_year bigint, row_count bigint, houses binary", None
-)
 
 
 def registry_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +37,7 @@ def approx_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_changed_houses(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of the edited houses per region and year, and estimate totals from them."""
-    registry, warehouse = open_snapshot(spark, folder)
-    stored = warehouse.replace(EDIT_SKETCHES, estimates.edit_sketches(registry.houses_params))
-    return estimates.changed_houses(stored)
+    return estimates.changed_houses(store_edit_sketches(*open_snapshot(spark, folder)))
 
 
 def approx_street_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ after it, a user's city list, and raw dumps packed into the table ``dump_files``
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -37,9 +39,14 @@ def open_snapshot(spark: SparkSession, folder: str) -> tuple[Registry, Warehouse
     return Registry.from_parquet(spark, folder), new_warehouse(spark)
 
 
-def unpacked_dumps(spark: SparkSession, folder: str) -> Location:
-    """Unpack a snapshot's raw dumps into a new folder on shared storage."""
-    root = scratch_folder(spark)
-    unpack_files(Registry.from_parquet(spark, folder).read(DUMP_FILES), root)
-    (root / FULL_DUMP).ensure()
-    return root
+@contextmanager
+def unpacked_dumps(registry: Registry) -> Iterator[Location]:
+    """A snapshot's raw dumps as files in a folder on shared storage, until the block ends."""
+    files = registry.read(DUMP_FILES)
+    root = scratch_folder(files.sparkSession)
+    try:
+        (root / FULL_DUMP).ensure()
+        unpack_files(files, root)
+        yield root
+    finally:
+        root.discard()

@@ -4,20 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zipgrove.jobs.summaries import store_hierarchy_closure
 from zipgrove.plans import trees
 from zipgrove.queries.snapshot import REPORTING_DAY, open_snapshot
 from zipgrove.registry import Registry
-from zipgrove.tables import Table
-
-HIERARCHY_CLOSURE = Table(
-    "hierarchy_closure", "region bigint, objectid bigint, ancestor_objectid bigint, distance bigint"
-)
 
 
 def hierarchy_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Store every object with each ancestor, to find all under a place without climbing."""
-    registry, warehouse = open_snapshot(spark, folder)
-    return warehouse.replace(HIERARCHY_CLOSURE, trees.hierarchy_closure(registry.adm_hierarchy))
+    return store_hierarchy_closure(*open_snapshot(spark, folder))
 
 
 def full_addresses(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,7 @@ class Dump:
         files = _described(self.folder / "..", dict.fromkeys(folders, False), self.tables)
         return _selected(files, self.regions)
 
-    def tags(self, path_range: tuple[str, str] | None = None) -> DataFrame:
+    def tags(self, path_range: Sequence[str] | None = None) -> DataFrame:
         """Every tag in the selected files: file, region, prefix and tag. See `conform`.
 
         `path_range` narrows the scan to the regional files from one path to another.
@@ -108,8 +108,8 @@ def list_dump(
     """
     dumps = root.glob("*", folders=True)
     inside = root.glob("*/*", folders=True)
-    folders = {"": False}
-    folders |= {posixpath.relpath(path, str(root)): path not in dumps for path in dumps + inside}
+    recursive = dict.fromkeys([str(root), *dumps], False) | dict.fromkeys(inside, True)
+    folders = {posixpath.relpath(path, str(root)): deep for path, deep in recursive.items()}
     files = _described(root, folders, DUMP_TABLES if tables is None else tables)
     in_dump = F.col("dump_date").isNotNull()
     files = files.withColumns(
@@ -135,42 +135,52 @@ def conform(tags: DataFrame, tables: Tables) -> DataFrame:
     """
     fields = {field.name: field for table in tables for field in table.record_fields}
     attributes = sorted({"ID", "OBJECTID", *map(xml_attribute, fields)})
-    tag, name = F.col("tag"), _by_prefix({table.prefix: table.record for table in tables})
-    after_name = F.substring(tag, F.length(name) + 1, 1)
-    records = tags.where(tag.startswith(name) & after_name.isin(*WHITE_SPACE, "/", ">")).select(
-        "file",
-        _by_prefix({table.prefix: table.name for table in tables}).alias("table_name"),
-        "region",
-        F.concat(F.lit("<"), F.rtrim(tag, F.lit(f"{WHITE_SPACE}/>")), F.lit(" />")).alias("record"),
+    parsed = _records(tags, tables).withColumn("raw", parse_attributes(F.col("record"), attributes))
+    typed = _compiled_apart(parsed).withColumns(
+        {column: typed_value(_raw(column), field) for column, field in fields.items()}
     )
-    raw = {column: F.col(f"raw.{xml_attribute(column)}") for column in fields}
-    typed = {column: typed_value(raw[column], field) for column, field in fields.items()}
-
-    def at_fault(column: str) -> Column:
-        owners = [table.name for table in tables if column in table.columns]
-        expected = (raw[column] != "") & F.col("table_name").isin(owners)
-        if keyed := [table.name for table in tables if column in table.required]:
-            expected |= F.col("table_name").isin(keyed)
-        return F.col(column).isNull() & expected
-
     checked = sorted(column for column, field in fields.items() if field.dataType != StringType())
-    faults = F.concat_ws(",", *[F.when(at_fault(name), xml_attribute(name)) for name in checked])
+    faults = [F.when(_at_fault(column, tables), xml_attribute(column)) for column in checked]
     fault = F.struct(
-        F.col("raw.ID").alias("raw_id"),
-        F.col("raw.OBJECTID").alias("raw_objectid"),
+        _raw("id").alias("raw_id"),
+        _raw("objectid").alias("raw_objectid"),
         "bad_attributes",
         "record",
     )
-    raw_attributes = parse_attributes(F.col("record"), attributes)
-    parsed = _compiled_apart(records.withColumn("raw", raw_attributes))
     return (
-        _compiled_apart(parsed.withColumns(typed))
-        .withColumn("bad_attributes", faults)
+        _compiled_apart(typed)
+        .withColumn("bad_attributes", F.concat_ws(",", *faults))
         .withColumn("fault", F.when(F.col("bad_attributes") != "", fault))
         .select("file", "table_name", "region", *fields, "fault")
     )
 
 
+def _records(tags: DataFrame, tables: Tables) -> DataFrame:
+    """The tags that open a record of their file's table, each as a complete, empty element."""
+    tag, element = F.col("tag"), _by_prefix({table.prefix: table.record for table in tables})
+    after_name = F.substring(tag, F.length(element) + 1, 1)
+    unclosed = F.rtrim(tag, F.lit(f"{WHITE_SPACE}/>"))
+    return tags.where(tag.startswith(element) & after_name.isin(*WHITE_SPACE, "/", ">")).select(
+        "file",
+        _by_prefix({table.prefix: table.name for table in tables}).alias("table_name"),
+        "region",
+        F.concat(F.lit("<"), unclosed, F.lit(" />")).alias("record"),
+    )
+
+
+def _raw(column: str) -> Column:
+    return F.col(f"raw.{xml_attribute(column)}")
+
+
+def _at_fault(column: str, tables: Tables) -> Column:
+    """Whether a column of the record's table is null although it is a key or had some text."""
+    owners = [table.name for table in tables if column in table.columns]
+    expected = (_raw(column) != "") & F.col("table_name").isin(owners)
+    if keyed := [table.name for table in tables if column in table.required]:
+        expected |= F.col("table_name").isin(keyed)
+    return F.col(column).isNull() & expected
+
+
 def _compiled_apart(rows: DataFrame) -> DataFrame:
     """End Spark's whole-stage code generation here, by a step that only counts rows.
 

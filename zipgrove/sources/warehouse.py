@@ -9,7 +9,6 @@ import re
 import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -111,14 +110,16 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows by column name, unchecked and unsorted. Missing columns become null."""
-        rows = _distributed(replace(table, order=()), project_to(rows, self.create(table)))
+        rows = project_to(rows, self.create(table))
+        if table.partition:
+            rows = in_even_ranges(rows, [table.partition])
         self._finish_pending(table, None)
         self._insert(table, f"INSERT INTO {self.name_of(table)}", rows)
 
     def truncate(self, table: Table) -> None:
         """Remove all rows."""
-        nothing = self.spark.createDataFrame([], self.create(table)).limit(0)
-        self._insert(table, self._overwrite(table, "static"), nothing)
+        self._finish_pending(table, None)
+        self._insert(table, self._overwrite(table, "static"), self._no_rows(table))
 
     def replace(self, table: Table, rows: DataFrame, only: Partitions = None) -> DataFrame:
         """Make `rows` the content of the table, or of `only` some partitions, and read it back.
@@ -147,7 +148,11 @@ class Warehouse:
         changed = project_to(change(self.read(table, only)), self.create(table))
         changed = _within(table, changed, only)
         pending = (self._pending_folder(table) / f"{time.time_ns()}-{uuid.uuid4().hex}").make()
-        saved = write_and_read(changed, pending / "rows")
+        try:
+            saved = write_and_read(changed, pending / "rows")
+        except Exception:
+            pending.discard()
+            raise
         (pending / "state.json").write_json({"only": only, "published": False})
         self._publish(table, saved, only)
         (pending / "state.json").write_json({"only": only, "published": True})
@@ -200,12 +205,16 @@ class Warehouse:
         rows = rows.observe(seen, F.collect_set(table.partition).alias("written"))
         self._insert(table, self._overwrite(table, "dynamic"), _sorted(table, rows))
         # A dynamic overwrite passes over the partitions for which it has no rows.
-        skipped = before - set(seen.get["written"])
-        for value in partitions_in(self.read(table, skipped), table.partition) if skipped else []:
-            nothing = self.spark.createDataFrame([], self.create(table)).drop(table.partition)
-            target = f"{self.name_of(table)} PARTITION ({table.partition} = :value)"
-            statement = f"INSERT OVERWRITE {target}"
-            self._insert(table, statement, nothing.limit(0), value=value)
+        if skipped := before - set(seen.get["written"]):
+            for value in partitions_in(self.read(table, skipped), table.partition):
+                self._empty_partition(table, value)
+
+    def _empty_partition(self, table: Table, value: int | str) -> None:
+        statement = f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({table.partition} = :value)"
+        self._insert(table, statement, self._no_rows(table).drop(table.partition), value=value)
+
+    def _no_rows(self, table: Table) -> DataFrame:
+        return project_to(self.spark.range(0).select(), self.create(table))
 
     def _finish_pending(self, table: Table, only: list | None) -> None:
         """Publish the saved rows of any rewrite of these partitions that was cut short."""
@@ -243,7 +252,7 @@ def _within(table: Table, rows: DataFrame, only: Partitions) -> DataFrame:
     return rows if only is None else rows.where(F.col(table.partition).isin(list(only)))
 
 
-def _distributed(table: Table, rows: DataFrame, only: list | None = None) -> DataFrame:
+def _distributed(table: Table, rows: DataFrame, only: list | None) -> DataFrame:
     """Spread rows for writing, so that a small region gets one file and a hot one many tasks."""
     several_folders = table.partition and (only is None or len(only) > 1)
     keys = [table.partition, *table.order] if several_folders else table.order

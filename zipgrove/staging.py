@@ -54,7 +54,10 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free all that is staged inside the block at its end, as a long-running application must."""
+    """Free all that a block or decorated function stages when it ends.
+
+    Its results must therefore be stored elsewhere, such as in a warehouse.
+    """
     made: list[Location] = []
     token = _scope.set(made)
     try:
