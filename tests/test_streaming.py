@@ -1,7 +1,6 @@
 """The streaming jobs must not care about arrival order, batch boundaries or failures."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,9 +53,10 @@ def after_a_bumpy_feed(spark, tangled_dir, tmp_path_factory):
     return warehouse
 
 
+RECORDS = deliveries.records_of(HOUSES_PARAMS)
 RESULTS = {
     "STREAM_UPSERT_EDGES": lambda stored: stored.read(ADM_HIERARCHY).drop("delivery_id"),
-    "STREAM_DROP_RESENDS": partial(appended_rows, table=deliveries.records_of(HOUSES_PARAMS)),
+    "STREAM_DROP_RESENDS": lambda stored: stored.read(RECORDS).drop("batch"),
     "STREAM_EDGE_ZIP_MATCH": lambda stored: appended_rows(stored, deliveries.EDGE_ZIP_PAIRS),
     "STREAM_HOURLY_LOAD": lambda stored: stored.read(monitoring.HOURLY_LOAD).drop("day"),
     "STREAM_LOAD_SESSIONS": lambda stored: monitoring.load_runs(stored.read(monitoring.LOAD_SLOTS)),

@@ -72,9 +72,14 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return compared.where(F.col("status").isNotNull()).select("status", *old.columns)
 
 
+def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that equal no row of `unwanted` in all its columns. Nulls are equal."""
+    row = F.struct(*unwanted.columns).alias("row")
+    return rows.select("*", row).join(unwanted.select(row), "row", "left_anti").drop("row")
+
+
 def apply_row_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply `row_changes` to a table that may have more columns. Applying them twice is safe."""
-    row = F.struct(*changes.drop("status").columns).alias("row")
-    kept = stored.select("*", row).join(changes.select(row), "row", "left_anti").drop("row")
+    kept = without_rows(stored, changes.drop("status"))
     added = changes.where(F.col("status") == "added").drop("status")
     return kept.unionByName(added, allowMissingColumns=True)

@@ -60,7 +60,7 @@ def stream_drop_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered house attribute record exactly once, however often and late it was sent."""
     registry, warehouse = open_snapshot(spark, folder)
     _replay(registry, lambda params: deliveries.drop_resends(params, HOUSES_PARAMS, warehouse))
-    return appended_rows(warehouse, deliveries.records_of(HOUSES_PARAMS))
+    return warehouse.read(deliveries.records_of(HOUSES_PARAMS)).drop("batch")
 
 
 def stream_edge_zip_match(spark: SparkSession, folder: str) -> DataFrame:

@@ -244,7 +244,7 @@ class Warehouse:
 
 
 def partitions_in(rows: DataFrame, column: str = "region") -> list:
-    """The values of a partition column that occur in some rows: at most one per table folder."""
+    """The different values of a column that names folders, such as regions, dumps or days."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 

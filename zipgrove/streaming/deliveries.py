@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from zipgrove.codes import OBJECT_KEY, ZIP
 from zipgrove.functions.dates import HOUR_MICROS
+from zipgrove.operators.aggregates import distinct_keys
 from zipgrove.operators.filters import active_only, of_param_types
-from zipgrove.operators.updates import DELIVERY_RANK
-from zipgrove.sources.warehouse import Warehouse
+from zipgrove.operators.updates import DELIVERY_RANK, without_rows
+from zipgrove.sources.warehouse import Warehouse, partitions_in
 from zipgrove.streaming.feeds import append_to, for_each_batch
 from zipgrove.tables import Table
 
@@ -23,17 +24,26 @@ EDGE_ZIP_PAIRS = Table(
 
 
 def records_of(table: Table) -> Table:
-    """The output of `drop_resends`: the different records that dumps had for a table."""
-    return Table(f"{table.name}_records", f"dump_date date, {table.ddl}", partition=None)
+    """The output of `drop_resends`: each different record, with the batch that first had it."""
+    return Table(f"{table.name}_records", f"dump_date date, {table.ddl}, batch bigint", "batch")
 
 
 def drop_resends(deliveries: DataFrame, table: Table, warehouse: Warehouse) -> DataStreamWriter:
     """Append each record to `records_of` its table once, however often and late it is sent.
 
-    The state holds every record seen, so a large feed needs Spark's RocksDB state store.
+    No record may ever be forgotten, so the output serves as the memory instead of Spark's state
+    store. A batch combines its own resends first, and then looks only at its dumps' records.
     """
     records = records_of(table)
-    return append_to(deliveries.select(records.columns).dropDuplicates(), warehouse, records)
+
+    def append_new(batch: DataFrame, number: int) -> None:
+        arrived = distinct_keys(batch, ["dump_date", *table.columns])
+        same_dumps = F.col("dump_date").isin(partitions_in(batch, "dump_date"))
+        earlier = warehouse.read(records).where(same_dumps & (F.col("batch") < number))
+        new = without_rows(arrived, earlier.drop("batch"))
+        warehouse.replace(records, new.withColumn("batch", F.lit(number)), [number])
+
+    return for_each_batch(deliveries, warehouse, records.name, append_new)
 
 
 def upsert_deliveries(
@@ -63,6 +73,7 @@ def match_edges_with_zips(
 
     Spark does not split hot keys in a join of streams, so a house's zips are spread over `salts`
     tasks and its edges go to each of them. A checkpoint must keep the value it began with.
+    Both sides stay in Spark's state for good, so a large feed needs the RocksDB state store.
     """
     house_in_dump = [*OBJECT_KEY, "dump_date"]
     edges = active_only(edge_deliveries).select(
