@@ -79,6 +79,15 @@ def test_the_latest_attribute_wins_even_with_a_null_value(spark):
     assert bag(wide.drop("region")) == bag([(1, None, None), (2, "second", None)])
 
 
+def test_only_what_measures_small_is_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    houses = spark.range(10).withColumnRenamed("id", "housetype")
+    types = frame(spark, HOUSETYPES, [{"descr": "x" * 100}])
+    assert "BroadcastHashJoin" in final_plan(joins.decode_types(houses, {"housetype": types}))
+    too_large = joins.broadcast_if_small(types.select("id", "descr"), max_bytes=100)
+    assert "Broadcast" not in final_plan(spark.range(10).join(too_large, "id"))
+
+
 def test_a_hot_key_is_split_despite_groupings_before_and_after_the_join(spark, settings):
     settings(
         {

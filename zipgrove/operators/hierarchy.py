@@ -1,7 +1,7 @@
 """Climbing the administrative and the municipal tree.
 
-Houses outnumber address objects about thirty to one. So every climb takes the houses one step,
-to their parents, reduces them there, and iterates over the address objects alone.
+Houses far outnumber address objects. So every climb takes the houses one step, to their parents,
+reduces them there, and iterates over the address objects alone.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ def parents_of(edges: DataFrame) -> DataFrame:
 
 
 def as_graph(links: DataFrame) -> DataFrame:
+    """Links under the column names of the `graph` module."""
     return links.withColumnsRenamed({"objectid": "node", "parentobjid": "target"})
 
 
@@ -160,36 +162,32 @@ def ancestors(edges: DataFrame, starts: DataFrame, max_depth: int) -> DataFrame:
     """
     versions = edges.select(*OBJECT_KEY, F.col("id").alias("edge_id"), "parentobjid").distinct()
     first, inner = stage_all(of_objects(versions, starts), of_objects(versions, parents_of(edges)))
+    chains = join_objects(_visits(parents_of(first).distinct(), inner, max_depth), inner)
+    entries = first.select(
+        "region", F.col("objectid").alias("start_objectid"), F.col("parentobjid").alias("entry")
+    )
+    own = first.withColumns({"start_objectid": F.col("objectid"), "depth": F.lit(1).cast("bigint")})
+    above = entries.distinct().join(chains, ["entry", "region"]).drop("entry").distinct()
+    return own.unionByName(above).select(
+        "region", "start_objectid", "depth", "edge_id", "objectid", "parentobjid"
+    )
 
-    # A row says that a chain through the first parent `entry` is at `objectid` at this depth.
-    frontier = parents_of(first).distinct().withColumn("entry", F.col("objectid"))
-    frontier = frontier.withColumn("depth", F.lit(2).cast("bigint"))
-    visits = [frontier]
-    for start in range(3, max_depth + 1, _DEPTHS_PER_PASS):
-        depths = range(start, min(start + _DEPTHS_PER_PASS, max_depth + 1))
+
+def _visits(parents: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame:
+    """Each objectid at each depth of the chains that have one of `parents`, their entry, at 2."""
+    frontier = parents.withColumns({"entry": F.col("objectid"), "depth": F.lit(2)})
+    visits = [frontier.where(F.col("depth") <= max_depth)]
+    for depths in batched(range(3, max_depth + 1), _DEPTHS_PER_PASS):
         reached = []
         for depth in depths:
-            climbed = join_objects(frontier, inner).dropna(subset="parentobjid")
-            frontier = climbed.select(
-                "region",
-                F.col("parentobjid").alias("objectid"),
-                "entry",
-                F.lit(depth).cast("bigint").alias("depth"),
-            ).distinct()
+            climbed = join_objects(frontier, edges).dropna(subset="parentobjid")
+            climbed = climbed.withColumns({"objectid": F.col("parentobjid"), "depth": F.lit(depth)})
+            frontier = distinct_keys(climbed, [*OBJECT_KEY, "entry", "depth"])
             reached.append(frontier)
         is_deepest = F.col("depth") == depths[-1]
         step = Step.first(union_all(reached), is_deepest)
         visits.append(step.rows)
-        frontier = step.rows.where(is_deepest)
         if not step.pending:
             break
-
-    chains = join_objects(union_all(visits).where(F.col("depth") <= max_depth), inner)
-    entries = first.select(
-        "region", F.col("objectid").alias("start_objectid"), F.col("parentobjid").alias("entry")
-    )
-    own = first.withColumns({"start_objectid": F.col("objectid"), "depth": F.lit(1).cast("bigint")})
-    above = entries.distinct().join(chains, ["entry", "region"]).drop("entry").distinct()
-    return own.unionByName(above).select(
-        "region", "start_objectid", "depth", "edge_id", "objectid", "parentobjid"
-    )
+        frontier = step.rows.where(is_deepest)
+    return union_all(visits)

@@ -1,7 +1,7 @@
 """Joins between registry tables.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under its
-threshold, and otherwise shuffles both and splits the partitions of hot keys.
+A side is broadcast only once its size has been checked, by Spark or by `broadcast_if_small`.
+Otherwise both sides are shuffled, and Spark splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -16,6 +16,16 @@ from zipgrove.codes import OBJECT_KEY, PARENT_KEY
 from zipgrove.operators.aggregates import distinct_keys
 from zipgrove.operators.filters import of_param_types, valid_on
 
+MAX_BROADCAST_BYTES = 16 << 20
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure rows that are cheap to scan, and mark them for broadcast if they are small."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= max_bytes else rows
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -83,8 +93,12 @@ def decode_types(rows: DataFrame, dictionaries: Mapping[str, DataFrame]) -> Data
     Retired entries still decode. Unknown and null codes give null.
     """
     columns = rows.columns
+    measured = {
+        dictionary: broadcast_if_small(dictionary.select("id", "descr"))
+        for dictionary in set(dictionaries.values())
+    }
     for column, dictionary in dictionaries.items():
-        entries = dictionary.select(F.col("id").alias(column), "descr").distinct()
+        entries = measured[dictionary].withColumnRenamed("id", column).distinct()
         rows = join_lookup(rows, entries, [column], "left")
         rows = rows.drop(column).withColumnRenamed("descr", column)
     return rows.select(columns)
@@ -108,7 +122,8 @@ def lookup_scalar(
     makes them fail the job; that happens only for keys that are actually looked up.
     """
     others = [column for column in rows.columns if column != value]
-    found = join_lookup(rows.select(others), single_values(lookup, key, value), [key], "left")
+    values = single_values(broadcast_if_small(lookup.select(key, value)), key, value)
+    found = join_lookup(rows.select(others), values, [key], "left")
     if strict:
         failure = F.raise_error(F.concat(F.lit(f"More than one {value} for {key} "), key))
         found = found.withColumn(value, F.when(F.col("ambiguous"), failure).otherwise(F.col(value)))

@@ -1,14 +1,11 @@
-"""A fixed split of labelled houses, and a simple baseline that a model has to keep up with."""
+"""A fixed split of labelled houses, and accuracy on the part that is held out."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zipgrove.operators.aggregates import commonest, count_rows
-from zipgrove.operators.joins import join_lookup
+from zipgrove.operators.aggregates import count_rows
 
 # One labelled house in this many is held out. Going by objectid keeps the split stable over time.
 HOLD_OUT_ONE_IN = 5
@@ -29,12 +26,6 @@ def to_predict(houses: DataFrame) -> DataFrame:
     return houses.where(F.col("split") != "train")
 
 
-def with_commonest(rows: DataFrame, train: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the commonest training label among the houses that agree with a row in some keys."""
-    labels = commonest(train, keys, "label").withColumnRenamed("label", name)
-    return join_lookup(rows, labels, keys, "left")
-
-
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the test houses, and the shares for which `predicted` and `baseline` are right."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from zipgrove.codes import OBJECT_KEY, PARENT_KEY, SETTLEMENT
 from zipgrove.operators.aggregates import count_rows, current_rows, distinct_keys
 from zipgrove.operators.filters import active_only
-from zipgrove.operators.joins import join_lookup, join_objects, join_parent
+from zipgrove.operators.joins import broadcast_if_small, join_lookup, join_objects, join_parent
 from zipgrove.operators.ordering import GroupOrder
 from zipgrove.plans.trees import place_paths
 from zipgrove.plans.zips import well_formed_zips
@@ -75,7 +75,8 @@ def _scored(counts: DataFrame) -> DataFrame:
         totals = counts.groupBy(*keys).agg(*[value.alias(name) for name, value in figures.items()])
         return join_lookup(rows, totals, keys)
 
-    rows = add(counts, ["region"], region_houses=houses)
+    regions = stage(counts.groupBy("region").agg(houses.alias("region_houses")))
+    rows = join_lookup(counts, broadcast_if_small(regions), ["region"])
     rows = add(rows, ["region", "zip_code"], region_zip_houses=houses)
     rows = add(rows, _SETTLEMENT_KEY, settlement_houses=houses, settlement_zip=F.min("zip_code"))
     rows = stage(add(rows, [*_SETTLEMENT_KEY, "zip_code"], settlement_zip_houses=houses))

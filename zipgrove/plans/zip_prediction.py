@@ -13,18 +13,27 @@ from pyspark.sql import functions as F
 
 from zipgrove.codes import OBJECT_KEY, PARENT_KEY
 from zipgrove.functions.text import leading_number
-from zipgrove.operators.aggregates import count_rows, current_rows, distinct_keys
+from zipgrove.operators.aggregates import commonest, count_rows, current_rows, distinct_keys
 from zipgrove.operators.hierarchy import parents_of
-from zipgrove.operators.joins import join_lookup, join_objects, join_parent, of_objects
+from zipgrove.operators.joins import (
+    broadcast_if_small,
+    join_lookup,
+    join_objects,
+    join_parent,
+    of_objects,
+)
 from zipgrove.plans import holdout
 from zipgrove.plans.zips import well_formed_zips
 from zipgrove.registry import Registry
+from zipgrove.staging import stage_all
 
 # A neighbour d numbers away has the weight DECAY ** d, which is negligible beyond REACH.
 DECAY = 0.75
 REACH = 6
 STREET_WEIGHT = 0.9
 
+_SURROUNDINGS = {"street_zip": PARENT_KEY, "area_zip": ["area", "region"], "region_zip": ["region"]}
+
 
 def zip_examples(registry: Registry, day: date) -> DataFrame:
     """Each active house with its number, parent, the parent's parent (area), label and split."""
@@ -46,7 +55,11 @@ def predict_zips(examples: DataFrame) -> DataFrame:
     """
     train = holdout.training(examples)
     spot = [*PARENT_KEY, "number"]
-    houses = holdout.with_commonest(holdout.to_predict(examples), train, PARENT_KEY, "street_zip")
+    houses = holdout.to_predict(examples)
+    usual = stage_all(*[commonest(train, keys, "label") for keys in _SURROUNDINGS.values()])
+    for (name, keys), labels in zip(_SURROUNDINGS.items(), usual, strict=True):
+        labels = broadcast_if_small(labels.withColumnRenamed("label", name))
+        houses = join_lookup(houses, labels, keys, "left")
 
     neighbours = train.groupBy(*PARENT_KEY, F.col("number").alias("neighbour"), "label")
     offsets = F.explode(F.sequence(F.lit(-REACH), F.lit(REACH)))
@@ -65,8 +78,6 @@ def predict_zips(examples: DataFrame) -> DataFrame:
     )
 
     houses = join_lookup(houses, elected, spot, "left")
-    houses = holdout.with_commonest(houses, train, ["region", "area"], "area_zip")
-    houses = holdout.with_commonest(houses, train, ["region"], "region_zip")
     return houses.select(
         *OBJECT_KEY,
         "split",

@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType
 
 from zipgrove.functions.xml import WHITE_SPACE, parse_attributes, typed_value
 from zipgrove.operators.aggregates import count_rows, union_all
+from zipgrove.operators.joins import broadcast_if_small
 from zipgrove.sources import file_tasks
 from zipgrove.sources.files import ANY_FILE_AGE, Location
 from zipgrove.staging import stage
@@ -30,9 +31,6 @@ from zipgrove.tables import DUMP_TABLES, DumpTable, xml_attribute
 
 Tables = Sequence[DumpTable]
 
-# This many paths take about ten megabytes.
-_MAX_BROADCAST_PATHS = 100_000
-
 _TAG_SCHEMA = "file string, region bigint, prefix string, tag string"
 _DUMP_GLOB = "{full,delta}_" + "[0-9]" * 8
 _REGION_GLOB = "[0-9][0-9]"
@@ -196,8 +194,7 @@ def of_whole_files(records: DataFrame, files: DataFrame) -> DataFrame:
     `files` should be staged.
     """
     cut_off = files.where("cut_off").select(F.col("path").alias("file"))
-    few = cut_off.count() <= _MAX_BROADCAST_PATHS
-    return records.join(F.broadcast(cut_off) if few else cut_off, "file", "left_anti")
+    return records.join(broadcast_if_small(cut_off), "file", "left_anti")
 
 
 def sound_rows(records: DataFrame, table: DumpTable) -> DataFrame:
