@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +39,16 @@ def test_append_goes_by_name_and_keeps_existing_files(filled, notes):
     assert before < data_files(filled, NOTES)
 
 
+def test_appends_can_run_at_the_same_time(spark, warehouse):
+    def load(region):
+        rows = spark.range(region * 100_000, numPartitions=4).withColumn("region", F.lit(region))
+        warehouse.append(NOTES, rows)
+
+    staging.concurrently(spark, *[partial(load, region) for region in range(1, 9)])
+    counts = warehouse.read(NOTES).groupBy("region").count()
+    assert bag(counts) == bag((region, region * 100_000) for region in range(1, 9))
+
+
 def test_replace_empties_listed_regions_and_leaves_the_others_alone(filled, notes):
     untouched = data_files(filled, NOTES, region=3)
     stored = filled.replace(NOTES, notes([(1, 9, "new"), (3, 9, "out of scope")]), [1, 2, 2, 50])

@@ -34,7 +34,7 @@ class Progress:
             saved is not None
             and saved["open"]
             and saved["parameters"] == parameters
-            and day in (None, as_of_date(saved["day"]))
+            and (day is None or str(day) == saved["day"])
         )
         fresh = {"open": True, "parameters": parameters, "day": str(as_of_date(day)), "done": []}
         self._state = saved if continues else fresh

@@ -115,7 +115,8 @@ def walk_paths(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     step = Step.first(nodes.select(*key, "target", start), goes_on)
     while step.pending:
         # Once a walk meets a visited node, everything after that repeats as well.
-        longer = F.coalesce(F.array_distinct(F.concat("path", "ahead.path")), F.col("path"))
+        different = F.array_size(F.array_union("path.node", "ahead.path.node"))
+        longer = F.coalesce(F.slice(F.concat("path", "ahead.path"), 1, different), F.col("path"))
         beyond = F.col("ahead.target")
         walked = (
             _look_ahead(step.rows.where(goes_on), step.rows, scope, "left")

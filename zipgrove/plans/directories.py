@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zipgrove.codes import OBJECT_KEY
+from zipgrove.codes import OBJECT_KEY, PARENT_KEY
 from zipgrove.functions.text import (
     code_to_text,
     house_label,
@@ -37,6 +37,10 @@ from zipgrove.staging import stage
 # The parts of a house's label, in the order in which they are written.
 HOUSE_COLUMNS = ["housenum", "housetype", "addtype1", "addnum1", "addtype2", "addnum2"]
 STREET_COLUMNS = ["region", "level", "zip_code", "typename", "name"]
+DIRECTORY_COLUMNS = (
+    "region h_objectid addr_objectid level zip_code typename name "
+    "housetype housenum addtype1 addnum1 addtype2 addnum2"
+).split()
 
 # Selects the rows of the wanted houses from any table that has an objectid.
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -65,51 +69,43 @@ def house_card(registry: Registry, day: date, region: int, objectid: int) -> Dat
 
 
 def _directory(registry: Registry, day: date, narrow: Narrowing) -> DataFrame:
+    """Every input is made distinct before it is joined, so repeated rows can't multiply and the
+    wide result needs no shuffle of its own.
+    """
     dictionaries = {
         "housetype": registry.housetypes,
         "addtype1": registry.addhousetypes,
         "addtype2": registry.addhousetypes,
     }
     houses = active_only(registry.houses).select(*OBJECT_KEY, *HOUSE_COLUMNS)
-    return _placed(decode_types(houses, dictionaries), registry, day, narrow).select(
-        "region",
-        F.col("objectid").alias("h_objectid"),
-        F.col("parentobjid").alias("addr_objectid"),
-        "level",
-        "zip_code",
-        "typename",
-        "name",
-        "housetype",
-        "housenum",
-        "addtype1",
-        "addnum1",
-        "addtype2",
-        "addnum2",
-    )
-
+    per_house = [decode_types(houses, dictionaries).distinct(), *_zips_and_links(registry, day)]
+    entries = join_parent(reduce(join_objects, map(narrow, per_house)), _parents(registry))
+    entries = entries.withColumnsRenamed({"objectid": "h_objectid", "parentobjid": "addr_objectid"})
+    return entries.select(DIRECTORY_COLUMNS)
 
-def _placed(houses: DataFrame, registry: Registry, day: date, narrow: Narrowing) -> DataFrame:
-    """Join houses to their zips and parents.
 
-    Every input is made distinct before it is joined, so repeated rows can't multiply and the
-    wide result needs no shuffle of its own.
-    """
-    edges = active_only(registry.mun_hierarchy)
-    parents = active_only(registry.addressobjects).select(*OBJECT_KEY, "level", "typename", "name")
-    with_edge = of_objects(distinct_keys(edges, OBJECT_KEY), parents)
+def _zips_and_links(registry: Registry, day: date) -> list[DataFrame]:
     zips = zip_rows(registry.houses_params, day).distinct()
-    linked = reduce(join_objects, map(narrow, [houses.distinct(), zips, parent_links(edges)]))
-    return join_parent(linked, join_objects(parents.distinct(), with_edge))
+    return [zips, parent_links(active_only(registry.mun_hierarchy))]
+
+
+def _parents(registry: Registry) -> DataFrame:
+    """The different active rows of the address objects that have an active municipal edge."""
+    objects = active_only(registry.addressobjects).select(*OBJECT_KEY, "level", "typename", "name")
+    with_edge = distinct_keys(active_only(registry.mun_hierarchy), OBJECT_KEY)
+    return join_objects(objects.distinct(), of_objects(with_edge, objects))
 
 
 def street_zips_by_object(registry: Registry, day: date) -> DataFrame:
-    """The zips of each street or place by its id, which keeps streets of the same name apart."""
-    houses = active_only(registry.houses).select(*OBJECT_KEY)
-    placed = _placed(houses, registry, day, lambda rows: rows)
-    streets = placed.withColumnRenamed("parentobjid", "addr_objectid")
-    return distinct_keys(
-        streets, ["region", "addr_objectid", "level", "zip_code", "typename", "name"]
-    )
+    """The zips of each street or place by its id, which keeps streets of the same name apart.
+
+    This is the directory without its houses, and far cheaper to get.
+    """
+    houses = distinct_keys(active_only(registry.houses), OBJECT_KEY)
+    placed = reduce(join_objects, [houses, *_zips_and_links(registry, day)])
+    streets = join_parent(distinct_keys(placed, [*PARENT_KEY, "zip_code"]), _parents(registry))
+    streets = streets.withColumnRenamed("parentobjid", "addr_objectid")
+    return streets.select("region", "addr_objectid", "level", "zip_code", "typename", "name")
 
 
 def city_list(city_indexes: DataFrame) -> DataFrame:
@@ -132,7 +128,10 @@ def ambiguous_cities(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def street_zips(directory: DataFrame, cities: DataFrame) -> DataFrame:
-    """The distinct streets and places of each zip. Objects with equal level and name merge."""
+    """The distinct streets and places of each zip, from the directory or `street_zips_by_object`.
+
+    Objects that agree in level, type and name merge.
+    """
     streets = distinct_keys(directory, STREET_COLUMNS)
     return attach_city(streets, cities).withColumnRenamed("city_name", "city")
 

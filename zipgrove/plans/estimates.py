@@ -21,8 +21,8 @@ from zipgrove.staging import stage
 _SKETCH_BITS = 14
 # A frequent-items sketch of this size miscounts by less than 0.1% of its rows.
 _ITEMS_TRACKED = 4000
-# A sample ranks each region's houses within 2^16 ranges of their random numbers.
-_RANGE_BITS = 16
+# A sample ranks each region's houses within 2^12 ranges of their random numbers.
+_RANGE_BITS = 12
 
 
 def _distinct_sketch(*columns: str) -> Column:

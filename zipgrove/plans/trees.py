@@ -94,7 +94,8 @@ def full_addresses(registry: Registry) -> DataFrame:
         F.element_at("path.node", -1).alias("top"),
     )
     # Only on a loop does a path come back to the house, and then it ends there.
-    depth = F.coalesce(F.size("labels") - (F.col("top") == F.col("objectid")).cast("int"), F.lit(0))
+    comes_back = (F.col("top") == F.col("objectid")).cast("int")
+    depth = F.coalesce(F.array_size("labels") - comes_back, F.lit(0))
     top_down = F.coalesce(F.reverse(F.slice("labels", 1, depth)), F.array())
     return join_parent(houses, places, "left").select(
         "region",

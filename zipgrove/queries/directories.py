@@ -41,7 +41,7 @@ def directory_region_batches(spark: SparkSession, folder: str) -> DataFrame:
 def street_zips(spark: SparkSession, folder: str) -> DataFrame:
     """Store the distinct streets and places of each zip, with the city."""
     registry, warehouse = open_snapshot(spark, folder)
-    return jobs.store_street_zips(*_directory_and_cities(registry), warehouse)
+    return jobs.store_street_zips(*_streets_and_cities(registry), warehouse)
 
 
 def street_zips_by_object(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,15 +52,15 @@ def street_zips_by_object(spark: SparkSession, folder: str) -> DataFrame:
 def streets_by_zip(spark: SparkSession, folder: str) -> DataFrame:
     """Store the names of each zip's streets and places as one sorted text."""
     registry, warehouse = open_snapshot(spark, folder)
-    directory, cities = _directory_and_cities(registry)
-    return jobs.store_streets_by_zip(stage(plans.street_zips(directory, cities)), cities, warehouse)
+    streets, cities = _streets_and_cities(registry)
+    return jobs.store_streets_by_zip(stage(plans.street_zips(streets, cities)), cities, warehouse)
 
 
 def houses_by_street(spark: SparkSession, folder: str) -> DataFrame:
     """Store the labels of the houses of each street and zip as one text."""
     registry, warehouse = open_snapshot(spark, folder)
-    directory, cities = _directory_and_cities(registry)
-    return jobs.store_houses_by_street(stage(directory), cities, warehouse)
+    directory = stage(plans.house_directory(registry, REPORTING_DAY))
+    return jobs.store_houses_by_street(directory, plans.city_list(registry.city_indexes), warehouse)
 
 
 def rebuild_directories(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +81,10 @@ def refresh_house_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def house_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """The directory rows, before any change, of the houses that the deltas touch."""
+    """The directory rows, before any change, of the houses that the deltas touch.
+
+    For a single house, call `plans.house_card`.
+    """
     registry = Registry.from_parquet(spark, folder)
     return plans.house_cards(registry, REPORTING_DAY, registry.read(HOUSES_PARAMS_DELTA))
 
@@ -102,5 +105,6 @@ def city_lookup_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return plans.city_lookup_gaps(Registry.from_parquet(spark, folder), REPORTING_DAY)
 
 
-def _directory_and_cities(registry: Registry) -> tuple[DataFrame, DataFrame]:
-    return plans.house_directory(registry, REPORTING_DAY), plans.city_list(registry.city_indexes)
+def _streets_and_cities(registry: Registry) -> tuple[DataFrame, DataFrame]:
+    streets = plans.street_zips_by_object(registry, REPORTING_DAY)
+    return streets, plans.city_list(registry.city_indexes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zipgrove import tables
@@ -18,10 +20,10 @@ from zipgrove.queries.snapshot import (
 )
 from zipgrove.registry import Registry
 from zipgrove.sources.dump import Dump, dump_folders, list_dump
-from zipgrove.staging import stage
+from zipgrove.staging import concurrently, stage
 
-# Four loads that together take every two-digit region folder.
-SHARDS = (FIRST_REGIONS, range(19, 29), range(29, 39), [0, *range(39, 100)])
+# With the first regions, these take every two-digit region folder.
+LATER_SHARDS = (range(19, 29), range(29, 39), [0, *range(39, 100)])
 
 
 def dump_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,8 +36,8 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the records of all dumps that can't be typed, and name the attributes at fault."""
     registry, warehouse = open_snapshot(spark, folder)
     with unpacked_dumps(registry) as root:
-        for dump in dump_folders(root):
-            check_dump(Dump(dump), warehouse)
+        checks = [partial(check_dump, Dump(dump), warehouse) for dump in dump_folders(root)]
+        concurrently(spark, *checks)
     return warehouse.read(QUARANTINE).drop("load_id", "record")
 
 
@@ -58,17 +60,16 @@ def import_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_region_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill shared tables by four independent loads, and return the stored address objects.
+    """Fill shared tables by four simultaneous loads, and return the stored address objects.
 
     Each load takes its own regions of all tables but houses; only the first takes dictionaries.
     """
     registry, warehouse = open_snapshot(spark, folder)
     regional = [table for table in tables.REGIONAL_TABLES if table is not tables.HOUSES]
     with unpacked_dumps(registry) as root:
-        for regions in SHARDS:
-            dictionaries = tables.DICTIONARIES if regions is FIRST_REGIONS else ()
-            shard = Dump(root / FULL_DUMP, [*regional, *dictionaries], regions)
-            import_dump(shard, warehouse, Mode.APPEND)
+        shards = [Dump(root / FULL_DUMP, [*regional, *tables.DICTIONARIES], FIRST_REGIONS)]
+        shards += [Dump(root / FULL_DUMP, regional, regions) for regions in LATER_SHARDS]
+        concurrently(spark, *[partial(import_dump, shard, warehouse) for shard in shards])
     return warehouse.read(tables.ADDRESSOBJECTS)
 
 

@@ -18,14 +18,18 @@ PREVIEW_ROWS = 50
 def object_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Every chain of ancestors that the objects in the edge delta ever had.
 
-    Objects with a chain that runs past the depth limit are reported.
+    Objects with a chain that runs past the depth limit are reported. For a single object,
+    call `lookups.lineage_of`.
     """
     registry, warehouse = open_snapshot(spark, folder)
     return trace_lineages(registry, warehouse, registry.read(ADM_HIERARCHY_DELTA))
 
 
 def object_edge_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """All stored administrative edges, past and present, of the objects in the edge delta."""
+    """All stored administrative edges, past and present, of the objects in the edge delta.
+
+    For a single object or a range of objectids, call `filters.lookup_object`.
+    """
     registry = Registry.from_parquet(spark, folder)
     return of_objects(registry.adm_hierarchy, registry.read(ADM_HIERARCHY_DELTA))
 

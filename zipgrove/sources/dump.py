@@ -56,8 +56,9 @@ class Dump:
         """The selected files, described as by `list_dump`."""
         folders = [self.folder.name]
         folders += [f"{self.folder.name}/{path[-2:]}" for path in self._region_folders()]
-        files = _described(self.folder / "..", dict.fromkeys(folders, False), self.tables)
-        return _selected(files, self.regions)
+        parent = self.folder / ".."
+        files = _classified(parent, dict.fromkeys(folders, False), self.tables)
+        return with_cut_off(_selected(files, self.regions), parent)
 
     def tags(self, path_range: Sequence[str] | None = None) -> DataFrame:
         """Every tag in the selected files: file, region, prefix and tag. See `conform`.
@@ -104,18 +105,34 @@ def list_dump(
     region and whether it is cut_off: whether it fails to end by closing its root element.
     Without a selection, files that feed no table are listed too.
     """
+    return with_cut_off(find_files(root, tables, regions), root)
+
+
+def find_files(
+    root: Location, tables: Tables | None = None, regions: Iterable[int] | None = None
+) -> DataFrame:
+    """`list_dump` without cut_off, and so without opening any file."""
     dumps = root.glob("*", folders=True)
     inside = root.glob("*/*", folders=True)
     recursive = dict.fromkeys([str(root), *dumps], False) | dict.fromkeys(inside, True)
     folders = {posixpath.relpath(path, str(root)): deep for path, deep in recursive.items()}
-    files = _described(root, folders, DUMP_TABLES if tables is None else tables)
+    files = _classified(root, folders, DUMP_TABLES if tables is None else tables)
     in_dump = F.col("dump_date").isNotNull()
-    files = files.withColumns(
-        {name: F.when(in_dump, F.col(name)) for name in ("table_name", "region", "cut_off")}
-    )
+    for column in ("table_name", "region"):
+        files = files.withColumn(column, F.when(in_dump, F.col(column)))
     return files if tables is None and regions is None else _selected(files, regions)
 
 
+def with_cut_off(files: DataFrame, root: Location) -> DataFrame:
+    """Add cut_off to `find_files`. They are dealt out anew, as one folder may hold most."""
+    tails = files.repartition(root.spark.sparkContext.defaultParallelism).mapInArrow(
+        partial(file_tasks.read_tails, base=str(root)), f"{files.schema.toDDL()}, tail string"
+    )
+    endings = {t.name: rf"(</{t.root}\s*|<{t.root}(\s[^<>]*)?/)>\z" for t in DUMP_TABLES}
+    is_whole = F.regexp_like("tail", _look_up("table_name", endings))
+    return tails.withColumn("cut_off", ~is_whole).drop("tail")
+
+
 def stream_tags(root: Location, tables: Tables, bytes_per_batch: int) -> DataFrame:
     """A stream of the tags in the regional files that arrive beneath a folder of dumps."""
     reader = root.spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **ANY_FILE_AGE)
@@ -155,12 +172,13 @@ def conform(tags: DataFrame, tables: Tables) -> DataFrame:
 
 def _records(tags: DataFrame, tables: Tables) -> DataFrame:
     """The tags that open a record of their file's table, each as a complete, empty element."""
-    tag, element = F.col("tag"), _by_prefix({table.prefix: table.record for table in tables})
+    tag = F.col("tag")
+    element = _look_up("prefix", {table.prefix: table.record for table in tables})
     after_name = F.substring(tag, F.length(element) + 1, 1)
     unclosed = F.rtrim(tag, F.lit(f"{WHITE_SPACE}/>"))
     return tags.where(tag.startswith(element) & after_name.isin(*WHITE_SPACE, "/", ">")).select(
         "file",
-        _by_prefix({table.prefix: table.name for table in tables}).alias("table_name"),
+        _look_up("prefix", {table.prefix: table.name for table in tables}).alias("table_name"),
         "region",
         F.concat(F.lit("<"), unclosed, F.lit(" />")).alias("record"),
     )
@@ -221,9 +239,9 @@ def _file_glob(tables: Tables) -> str:
     return "{" + ",".join(table.prefix for table in tables) + "}_20*.[xX][mM][lL]"
 
 
-def _by_prefix(values: Mapping[str, str | bool]) -> Column:
+def _look_up(column: str, values: Mapping[str, str | bool]) -> Column:
     pairs = [F.lit(item) for pair in values.items() for item in pair]
-    return F.create_map(*pairs)[F.col("prefix")]
+    return F.create_map(*pairs)[F.col(column)]
 
 
 def _located(text: DataFrame, regional: bool) -> DataFrame:
@@ -239,26 +257,21 @@ def _located(text: DataFrame, regional: bool) -> DataFrame:
     )
 
 
-def _described(base: Location, folders: Mapping[str, bool], tables: Tables) -> DataFrame:
+def _classified(base: Location, folders: Mapping[str, bool], tables: Tables) -> DataFrame:
     """List folders beneath `base` in parallel, some recursively, and find the tables' files."""
-    listing = partial(
-        file_tasks.list_files, base=str(base), prefixes=tuple(f"{t.prefix}_20" for t in tables)
-    )
     tasks = pa.table({"folder": list(folders), "recursive": list(folders.values())})
-    files = base.spark.createDataFrame(tasks).mapInArrow(listing, file_tasks.FILE_SCHEMA)
-
+    files = base.spark.createDataFrame(tasks).mapInArrow(
+        partial(file_tasks.list_files, base=str(base)), "path string, size_bytes bigint"
+    )
     region = F.regexp_extract("path", _TABLE_FILE, 1).try_cast("bigint")
-    in_place = _by_prefix({t.prefix: t.regional for t in tables}) == region.isNotNull()
-    ending = _by_prefix({t.prefix: rf"(</{t.root}\s*|<{t.root}(\s[^<>]*)?/)>\z" for t in tables})
+    in_place = _look_up("prefix", {t.prefix: t.regional for t in tables}) == region.isNotNull()
     description = F.struct(
-        _by_prefix({t.prefix: t.name for t in tables}).alias("table_name"),
+        _look_up("prefix", {t.prefix: t.name for t in tables}).alias("table_name"),
         dump_date_of(F.col("path")).alias("dump_date"),
         region.alias("region"),
-        (~F.regexp_like("tail", ending)).alias("cut_off"),
     )
     return (
-        files.where(~F.col("path").contains(file_tasks.DRAFT_PREFIX))
-        .withColumn("prefix", F.regexp_extract("path", _TABLE_FILE, 2))
+        files.withColumn("prefix", F.regexp_extract("path", _TABLE_FILE, 2))
         .withColumn("feeds", F.when(in_place, description))
         .select("path", "size_bytes", "feeds.*")
     )

@@ -21,36 +21,36 @@ from pyspark import cloudpickle
 
 Batches = Iterator[pa.RecordBatch]
 
-FILE_SCHEMA = "path string, size_bytes bigint, tail string"
-_FILE_SCHEMA = pa.schema([("path", pa.string()), ("size_bytes", pa.int64()), ("tail", pa.string())])
-
 # Starts the name of a file that is still being written, or whose task was lost.
-DRAFT_PREFIX = ".zipgrove-draft-"
+_DRAFT_PREFIX = ".zipgrove-draft-"
 
 _TAIL_BYTES = 1024
 _COPY_BYTES = 8 << 20
 
 
-def list_files(batches: Batches, base: str, prefixes: tuple[str, ...]) -> Batches:
-    """Describe the files in each (folder, recursive); paths are relative to `base`.
-
-    Only files whose names start with one of the `prefixes` are opened to read their tail.
-    """
+def list_files(batches: Batches, base: str) -> Batches:
+    """The path, relative to `base`, and size_bytes of the files in each (folder, recursive)."""
     filesystem, root = _resolve(base)
     for batch in batches:
         for row in batch.to_pylist():
             folder = posixpath.normpath(f"{root}/{row['folder']}")
             selector = fs.FileSelector(folder, allow_not_found=True, recursive=row["recursive"])
-            files = [
-                {
-                    "path": posixpath.relpath(info.path, root),
-                    "size_bytes": info.size,
-                    "tail": _tail(filesystem, info) if info.base_name.startswith(prefixes) else "",
-                }
-                for info in filesystem.get_file_info(selector)
-                if info.is_file
-            ]
-            yield pa.RecordBatch.from_pylist(files, _FILE_SCHEMA)
+            found = filesystem.get_file_info(selector)
+            files = [f for f in found if f.is_file and not f.base_name.startswith(_DRAFT_PREFIX)]
+            paths = pa.array([posixpath.relpath(file.path, root) for file in files], pa.string())
+            sizes = pa.array([file.size for file in files], pa.int64())
+            yield pa.record_batch({"path": paths, "size_bytes": sizes})
+
+
+def read_tails(batches: Batches, base: str) -> Batches:
+    """Add the `tail` of each file (path, size_bytes) that has a table_name."""
+    filesystem, root = _resolve(base)
+    for batch in batches:
+        tails = [
+            row["table_name"] and _tail(filesystem, f"{root}/{row['path']}", row["size_bytes"])
+            for row in batch.to_pylist()
+        ]
+        yield batch.append_column("tail", pa.array(tails, pa.string()))
 
 
 def write_files(batches: Batches, base: str) -> Batches:
@@ -86,10 +86,10 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
 
 
-def _tail(filesystem: fs.FileSystem, info: fs.FileInfo) -> str:
+def _tail(filesystem: fs.FileSystem, path: str, size: int) -> str:
     """The end of a file's text, not counting trailing white space of any length."""
-    tail, end = b"", info.size
-    with filesystem.open_input_file(info.path) as file:
+    tail, end = b"", size
+    with filesystem.open_input_file(path) as file:
         while end and len(tail) < _TAIL_BYTES:
             start = max(end - _TAIL_BYTES, 0)
             tail = (file.read_at(end - start, start) + tail).rstrip()
@@ -104,7 +104,7 @@ def _new_file(filesystem: fs.FileSystem, root: str, path: str) -> Iterator[pa.Na
         raise ValueError(f"Path leads out of the dump folder: {path!r}")
     folder = posixpath.dirname(f"{root}/{path}")
     filesystem.create_dir(folder)
-    draft = f"{folder}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
+    draft = f"{folder}/{_DRAFT_PREFIX}{uuid.uuid4().hex}"
     with filesystem.open_output_stream(draft) as file:
         yield file
     filesystem.move(draft, f"{root}/{path}")

@@ -6,6 +6,8 @@ import hashlib
 import json
 import logging
 import re
+import secrets
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -33,7 +35,7 @@ class Warehouse:
     The folder holds all state, so a warehouse can be opened again from a new session even if the
     catalog is not persistent. Wherever a method takes `only`, that lists values of the table's
     partition column, usually regions, and the files of all other partitions are left alone.
-    A partition may have one writer at a time.
+    Appends aside, a partition may have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str | Location, namespace: str | None = None):
@@ -44,6 +46,7 @@ class Warehouse:
         if not re.fullmatch(r"\w+", self.namespace, re.ASCII):
             raise ValueError(f"Not a valid namespace: {namespace!r}")
         self._schemas: dict[str, StructType] = {}
+        self._lock = threading.Lock()
         self._claim_folder()
         spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION :location",
@@ -56,25 +59,10 @@ class Warehouse:
 
     def create(self, table: Table) -> StructType:
         """Create a table unless it exists. Returns its schema, with any columns added since."""
-        if table.name in self._schemas:
+        with self._lock:
+            if table.name not in self._schemas:
+                self._schemas[table.name] = self._register(table)
             return self._schemas[table.name]
-        extended = self._schema_file(table).read_json()
-        schema = StructType.fromJson(extended) if extended else table.schema
-        folder = self.location / table.name
-        if self.spark.catalog.tableExists(self.name_of(table)):
-            self._check_registered_at(table, folder)
-        else:
-            is_filled = folder.exists()
-            partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({schema.toDDL()}) "
-                f"USING parquet {partitioning} LOCATION :folder",
-                {"folder": str(folder.ensure())},
-            )
-            if is_filled and table.partition:
-                self.spark.catalog.recoverPartitions(self.name_of(table))
-        self._schemas[table.name] = schema
-        return schema
 
     def add_partitions(self, table: Table, values: Iterable[int]) -> None:
         """Create empty partitions where they are missing."""
@@ -109,12 +97,21 @@ class Warehouse:
         return _within(table, rows, only)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows by column name, unchecked and unsorted. Missing columns become null."""
+        """Add rows by column name, unchecked and unsorted. Missing columns become null.
+
+        Any number of appends can run at the same time.
+        """
         rows = project_to(rows, self.create(table))
         if table.partition:
             rows = in_even_ranges(rows, [table.partition])
         self._finish_pending(table, None)
-        self._insert(table, f"INSERT INTO {self.name_of(table)}", rows)
+        # By default, all appends to a table share one temporary folder. The first to finish would
+        # commit the files of the others, and of any that crashed, and then remove the folder.
+        own_folder = (
+            f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}', "
+            "'mapreduce.fileoutputcommitter.cleanup.skipped' = 'true'"
+        )
+        self._insert(table, f"INSERT INTO {self.name_of(table)} WITH ({own_folder})", rows)
 
     def truncate(self, table: Table) -> None:
         """Remove all rows."""
@@ -189,6 +186,25 @@ class Warehouse:
                 raise FileExistsError(f"{self.location} is neither empty nor a warehouse")
             marker.write_json({"made_by": "zipgrove"})
 
+    def _register(self, table: Table) -> StructType:
+        """Make a table known to the catalog, with any files that an earlier session left."""
+        extended = self._schema_file(table).read_json()
+        schema = StructType.fromJson(extended) if extended else table.schema
+        folder = self.location / table.name
+        if self.spark.catalog.tableExists(self.name_of(table)):
+            self._check_registered_at(table, folder)
+        else:
+            is_filled = folder.exists()
+            partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({schema.toDDL()}) "
+                f"USING parquet {partitioning} LOCATION :folder",
+                {"folder": str(folder.ensure())},
+            )
+            if is_filled and table.partition:
+                self.spark.catalog.recoverPartitions(self.name_of(table))
+        return schema
+
     def _check_registered_at(self, table: Table, folder: Location) -> None:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.name_of(table)} AS JSON").first()[0]
         registered = Location(self.spark, json.loads(described)["location"])

@@ -21,6 +21,7 @@ from zipgrove.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MAX_THREADS = 20
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -114,7 +115,7 @@ class Step:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         in_job_group = inheritable_thread_target(spark)
         running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
         return [future.result() for future in running]

@@ -10,16 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from zipgrove.jobs.findings import report_findings
 from zipgrove.jobs.importing import DUMP_DATE, Mode, store_records
-from zipgrove.sources.dump import conform, list_dump, of_whole_files, stream_tags
+from zipgrove.operators.joins import with_keys_in, without_keys_in
+from zipgrove.sources.dump import conform, find_files, of_whole_files, stream_tags, with_cut_off
 from zipgrove.sources.files import Location
 from zipgrove.sources.warehouse import Warehouse
-from zipgrove.staging import stage
 from zipgrove.streaming.feeds import for_each_batch
 from zipgrove.tables import REGIONAL_TABLES, DumpTable, Table
 
-CUT_OFF_FILES = Table(
-    "cut_off_files", "path string, table_name string, size_bytes bigint, cut_off boolean", None
-)
+_FILE_DDL = "path string, size_bytes bigint, table_name string, region bigint, cut_off boolean"
+WATCHED_FILES = Table("watched_files", _FILE_DDL, None)
+CUT_OFF_FILES = Table("cut_off_files", _FILE_DDL, None)
 
 
 def watch_dumps(
@@ -36,10 +36,13 @@ def watch_dumps(
     """
 
     def merge(records: DataFrame, number: int) -> None:
-        files = stage(list_dump(root, tables))
+        # The stream passes over empty files, so the folder is listed; only new files are opened.
+        new = without_keys_in(find_files(root, tables), warehouse.read(WATCHED_FILES), ["path"])
+        warehouse.append(WATCHED_FILES, with_cut_off(new, root).hint("rebalance"))
+        files = warehouse.read(WATCHED_FILES)
         report_findings(warehouse, CUT_OFF_FILES, files.where("cut_off"), "cut-off files")
-        arrived = files.join(records.select(F.col("file").alias("path")).distinct(), "path")
-        whole = of_whole_files(records, warehouse.read(CUT_OFF_FILES))
+        arrived = with_keys_in(files, records.select(F.col("file").alias("path")), ["path"])
+        whole = of_whole_files(records, files)
         store_records(arrived, whole, warehouse, f"watch-{number}", tables, Mode.CHECKED)
 
     for table in tables:
