@@ -120,7 +120,8 @@ def store_streets_by_zip(
 def store_houses_by_street(
     directory: DataFrame, cities: DataFrame, warehouse: Warehouse, regions: Regions = None
 ) -> DataFrame:
-    rows = directories.houses_by_street(in_regions(directory, regions), cities)
+    # A write samples its rows first, and the lists are too costly to build twice.
+    rows = stage(directories.houses_by_street(in_regions(directory, regions), cities))
     return warehouse.replace(HOUSES_BY_STREET, rows, regions)
 
 
