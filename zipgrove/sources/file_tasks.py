@@ -30,7 +30,7 @@ _COPY_BYTES = 8 << 20
 
 def list_files(batches: Batches, base: str) -> Batches:
     """The path, relative to `base`, and size_bytes of the files in each (folder, recursive)."""
-    filesystem, root = _resolve(base)
+    filesystem, root = resolve(base)
     for batch in batches:
         for row in batch.to_pylist():
             folder = posixpath.normpath(f"{root}/{row['folder']}")
@@ -44,7 +44,7 @@ def list_files(batches: Batches, base: str) -> Batches:
 
 def read_tails(batches: Batches, base: str) -> Batches:
     """Add the `tail` of each file (path, size_bytes) that has a table_name."""
-    filesystem, root = _resolve(base)
+    filesystem, root = resolve(base)
     for batch in batches:
         tails = [
             row["table_name"] and _tail(filesystem, f"{root}/{row['path']}", row["size_bytes"])
@@ -55,22 +55,22 @@ def read_tails(batches: Batches, base: str) -> Batches:
 
 def write_files(batches: Batches, base: str) -> Batches:
     """Store each (path, content) beneath `base`, and return the paths."""
-    filesystem, root = _resolve(base)
+    filesystem, root = resolve(base)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            with _new_file(filesystem, root, path) as file:
+            with new_file(filesystem, root, path) as file:
                 file.write(content.as_buffer())
         yield batch.select(["path"])
 
 
 def join_files(batches: Batches, base: str, head: str, foot: str) -> Batches:
     """Stream the files in each folder `parts` into one file at `path`, and return the paths."""
-    filesystem, root = _resolve(base)
+    filesystem, root = resolve(base)
     for batch in batches:
         for row in batch.to_pylist():
-            source, folder = _resolve(row["parts"])
+            source, folder = resolve(row["parts"])
             parts = source.get_file_info(fs.FileSelector(folder))
-            with _new_file(filesystem, root, row["path"]) as file:
+            with new_file(filesystem, root, row["path"]) as file:
                 file.write(head.encode())
                 for part in sorted(p.path for p in parts if p.base_name.startswith("part-")):
                     with source.open_input_stream(part) as stream:
@@ -79,7 +79,7 @@ def join_files(batches: Batches, base: str, head: str, foot: str) -> Batches:
         yield batch.select(["path"])
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path."""
     scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri).groups("")
     scheme = "s3" if scheme == "s3a" else scheme
@@ -98,7 +98,7 @@ def _tail(filesystem: fs.FileSystem, path: str, size: int) -> str:
 
 
 @contextmanager
-def _new_file(filesystem: fs.FileSystem, root: str, path: str) -> Iterator[pa.NativeFile]:
+def new_file(filesystem: fs.FileSystem, root: str, path: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is complete."""
     if path.startswith("/") or ".." in path.split("/"):
         raise ValueError(f"Path leads out of the dump folder: {path!r}")

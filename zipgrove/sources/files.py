@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+def literal_glob(path: str) -> str:
+    """The glob that matches only this path. Spark's readers take every path for a glob."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
+
+
 class Location:
     """A fully qualified path. ``location / "name"`` is a path beneath it."""
 
@@ -37,8 +42,7 @@ class Location:
 
     def glob(self, pattern: str, folders: bool) -> list[str]:
         """The folders, or else the files, beneath this one that match a Hadoop glob."""
-        escaped = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in self._text)
-        wanted = self.spark._jvm.org.apache.hadoop.fs.Path(f"{escaped}/{pattern}")
+        wanted = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal_glob(self._text)}/{pattern}")
         found = self._fs.globStatus(wanted) or []
         return sorted(item.getPath().toString() for item in found if item.isDirectory() == folders)
 
@@ -54,8 +58,8 @@ class Location:
         finally:
             stream.close()
 
-    def write_json(self, content: Any) -> None:
-        stream = self._fs.create(self._path, True)
+    def write_json(self, content: Any, overwrite: bool = True) -> None:
+        stream = self._fs.create(self._path, overwrite)
         try:
             stream.write(json.dumps(content).encode())
         finally:
