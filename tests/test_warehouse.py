@@ -108,6 +108,34 @@ def test_an_interrupted_rewrite_does_not_come_back_after_a_truncate(filled, note
     assert bag(filled.read(NOTES)) == bag([(4, 1, "x")])
 
 
+def test_a_merge_rewrites_only_the_files_with_a_changed_key(filled, notes):
+    earlier = data_files(filled, NOTES)
+    filled.append(NOTES, notes([(1, 7, "x"), (1, 8, "y"), (1, 9, "z")]))
+    changes = notes([(1, 7, "changed"), (1, 8, None), (2, 5, "new")])
+    merged = filled.merge(NOTES, changes, deleted=F.isnull("note"))
+
+    assert bag(merged) == bag([*ROWS, (1, 7, "changed"), (1, 9, "z"), (2, 5, "new")])
+    assert earlier < data_files(filled, NOTES)
+    folder = local_path(filled.location)
+    assert [path.name for path in folder.rglob("_*")] == ["_warehouse.json"]
+
+
+def test_a_merge_archives_the_files_that_an_earlier_run_wrote(filled, notes):
+    (old,) = data_files(filled, NOTES, region=3)
+    merged = reopened(filled).merge(NOTES, notes([(3, 1, "changed")]))
+    assert bag(merged) == bag([*ROWS[:3], (3, 1, "changed")])
+    assert (local_path(filled.location) / "_replaced/notes/region=3" / old.name).exists()
+
+
+def test_a_merge_that_dies_between_its_moves_is_finished(filled, notes, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, "retire_files", lambda *_: 1 / 0)
+        filled.merge(NOTES, notes([(3, 1, "changed")]))
+    restarted = reopened(filled)
+    restarted.append(NOTES, notes([]))
+    assert bag(restarted.read(NOTES)) == bag([*ROWS[:3], (3, 1, "changed")])
+
+
 def test_upsert_lets_the_delivery_win_and_touches_only_its_regions(spark, warehouse):
     stored = [*zips({1: "old"}, updatedate=date(2030, 1, 1)), *zips({2: "kept"}, region=2)]
     warehouse.append(HOUSES_PARAMS, frame(spark, HOUSES_PARAMS, stored))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zipgrove.functions.binding import let
 from zipgrove.functions.text import is_digits
 
 WHITE_SPACE = " \t\r\n"
@@ -28,26 +31,71 @@ _ESCAPES = {
 }
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
-# The parser behind from_xml gives up on an attribute that is longer than this.
-_MAX_ATTRIBUTE_LENGTH = 512 * 1024
-_ATTRIBUTE = r"""\s+([^\s=]+)\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
+_UTF32_MARK = "0000FEFF"
+
+# An attribute's name and value, or else all that is left, with neither.
+_ATTRIBUTE = (
+    r"""\s++([^\s="']++)\s*+=\s*+["']((?<=")[^"]*+(?=")|(?<=')[^']*+(?='))["']|(?s:.+)"""
+)
 
 
 def parse_attributes(element: Column, names: Sequence[str]) -> Column:
     """The named attributes of an empty XML element as a struct of unescaped, untrimmed texts.
 
-    A very long element first has its attributes turned into children, whose length is not limited.
+    Elements of any length are read alike. All attributes are null if the element is malformed,
+    repeats an attribute, or has a reference that XML does not define.
     """
-    attributes = F.regexp_replace(element, r"\A<\S+|/>\z", "")
-    children = F.regexp_replace(attributes, _ATTRIBUTE, "<$1>$2$3</$1>")
-    nested = F.concat(F.lit("<record>"), children, F.lit("</record>"))
-    return F.from_xml(
-        F.when(F.octet_length(element) < _MAX_ATTRIBUTE_LENGTH, element).otherwise(nested),
-        T.StructType([T.StructField(name, T.StringType()) for name in names]),
-        {"attributePrefix": "", "ignoreSurroundingSpaces": "false"},
+    attributes = F.regexp_extract(element, r"(?s)\A<[^\s/]++(.*\S)?\s*+/>\z", 1)
+
+    def by_name(found: Column) -> Column:
+        keys, values = found["keys"], found["values"]
+        is_sound = F.size(F.array_except(keys, F.lit([""]))) == F.size(F.array_compact(values))
+        return F.when(is_sound, F.map_from_arrays(keys, values))
+
+    def taken_apart(text: Column) -> Column:
+        keys, values = (F.regexp_extract_all(text, F.lit(_ATTRIBUTE), group) for group in (1, 2))
+        is_plain = ~reduce(or_, [text.contains(character) for character in "&\t\n\r"])
+        values = F.when(is_plain, values).otherwise(F.transform(values, _unescaped))
+        return let(F.struct(keys.alias("keys"), values.alias("values")), by_name)
+
+    return let(
+        let(attributes, taken_apart),
+        lambda found: F.struct(*[found[name].alias(name) for name in names]),
     )
 
 
+def _unescaped(value: Column) -> Column:
+    """A value with its references resolved, and a space for each literal tab or line break."""
+
+    def resolved(piece: Column) -> Column:
+        name = F.regexp_extract(piece, r"\A&([^;]*+);", 1)
+        rest = F.substr(piece, F.length(name) + 3)
+        return F.when(piece.startswith("&"), F.concat(let(name, _character), rest)).otherwise(piece)
+
+    def joined(pieces: Column) -> Column:
+        return F.when(F.forall(pieces, lambda piece: piece.isNotNull()), F.array_join(pieces, ""))
+
+    spaced = F.regexp_replace(value, r"\r\n|[\t\n\r]", " ")
+    return let(F.transform(F.split(spaced, "(?=&)"), resolved), joined)
+
+
+def _character(reference: Column) -> Column:
+    """What a reference such as ``lt``, ``#60`` or ``#x3C`` stands for; null if nothing."""
+
+    def with_code(code: Column) -> Column:
+        is_allowed = code.isin(9, 10, 13) | code.between(0x20, 0xD7FF)
+        is_allowed |= code.between(0xE000, 0xFFFD) | code.between(0x10000, 0x10FFFF)
+        encoded = F.unhex(F.concat(F.lit(_UTF32_MARK), F.lpad(F.hex(code), 8, "0")))
+        return F.when(is_allowed, F.decode(encoded, "UTF-32"))
+
+    decimal = F.regexp_extract(reference, r"\A#0*([0-9]{1,7})\z", 1)
+    hexadecimal = F.conv(F.regexp_extract(reference, r"\A#x0*([0-9A-Fa-f]{1,6})\z", 1), 16, 10)
+    entities = F.create_map(*[F.lit(item) for pair in _ENTITIES.items() for item in pair])
+    code = F.coalesce(decimal.try_cast("int"), hexadecimal.try_cast("int"))
+    return F.coalesce(entities[reference], let(code, with_code))
+
+
 def typed_value(text: Column, field: T.StructField) -> Column:
     """An attribute's value in its column's type; null unless it is written exactly as required.
 

@@ -9,14 +9,22 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Sequence
+from datetime import date
 from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zipgrove.operators.aggregates import count_rows
-from zipgrove.sources.dump import Dump, conform, of_whole_files, rejected_rows, sound_rows
+from zipgrove.operators.aggregates import count_rows, greatest_by
+from zipgrove.sources.dump import (
+    Dump,
+    conform,
+    file_date_of,
+    of_whole_files,
+    rejected_rows,
+    sound_rows,
+)
 from zipgrove.sources.warehouse import Warehouse, partitions_in
 from zipgrove.staging import concurrently, scratch_scope, stage
 from zipgrove.tables import DumpTable, Table
@@ -37,8 +45,8 @@ QUARANTINE = Table(
     partition="load_id",
 )
 
-# The column that a checked import adds to its tables.
-DUMP_DATE = "dump_date date"
+# The columns that a checked import adds to its tables.
+ORIGIN_COLUMNS = "dump_date date, from_delta boolean"
 
 # Of several records with one key, a checked import keeps the greatest by these columns.
 RECORD_RANK = ("dump_date", "updatedate", "enddate", "objectid")
@@ -51,20 +59,37 @@ class Mode(Enum):
     APPEND = "append"
     # Plain import that makes the dump the only content of the selected regions.
     REPLACE = "replace"
-    # Checked import: one row per key stays. The table gains the column dump_date, so that
-    # dumps can be merged in any order and any number of times.
+    # Checked import: one row per key stays. The table gains the `ORIGIN_COLUMNS`, so that dated
+    # dumps can be merged in any order and any number of times. An undated one is an UPDATE.
     CHECKED = "checked"
+    # Checked import of the latest delivery: its records replace the stored ones, however dated.
+    UPDATE = "update"
 
 
 @scratch_scope()
-def import_dump(dump: Dump, warehouse: Warehouse, mode: Mode = Mode.APPEND) -> DataFrame:
+def import_dump(
+    dump: Dump, warehouse: Warehouse, mode: Mode = Mode.APPEND, dump_date: date | None = None
+) -> DataFrame:
     """Load the selected tables and regions of a dump, and return its `load_report`.
 
     Rejected records go to the quarantine table and cut-off files load nothing; neither stops the
-    job. A plain import replaces each dictionary for which the dump has a whole file.
+    job. A plain import replaces each dictionary for which the dump has a whole file. A checked
+    import needs a `delivery_date`.
     """
+    if mode is Mode.CHECKED and dump.date is None:
+        mode = Mode.UPDATE
+    day = delivery_date(dump, dump_date) if mode in (Mode.CHECKED, Mode.UPDATE) else None
     files, records = parse_dump(dump)
-    return store_records(files, records, warehouse, load_id(dump), dump.tables, mode, dump.regions)
+    load = load_id(dump) if day in (None, dump.date) else f"{load_id(dump)}-{day}"
+    return store_records(files, records, warehouse, load, dump.tables, mode, dump.regions, day)
+
+
+def delivery_date(dump: Dump, given: date | None = None) -> date:
+    """The given date, or else that in the folder's name, or else the latest in a file's name."""
+    day = given or dump.date or dump.files().agg(F.max(file_date_of(F.col("path")))).first()[0]
+    if day is None:
+        raise ValueError(f"Neither {dump.folder} nor its files are named by a date; give one")
+    return day
 
 
 @scratch_scope()
@@ -92,25 +117,31 @@ def store_records(
     tables: Sequence[DumpTable],
     mode: Mode,
     regions: Sequence[int] | None = None,
+    dump_date: date | None = None,
 ) -> DataFrame:
     """Fill tables from staged records, account for them under a load's id, and report."""
     delivered = partitions_in(files.where(~F.col("cut_off")), "table_name")
 
     def store(table: DumpTable) -> None:
         warehouse.create(table)
-        if mode is Mode.CHECKED:
-            warehouse.add_columns(table, DUMP_DATE)
+        if mode in (Mode.CHECKED, Mode.UPDATE):
+            warehouse.add_columns(table, ORIGIN_COLUMNS)
         rows = sound_rows(records, table)
+        if dump_date:
+            rows = rows.withColumn("dump_date", F.lit(dump_date))
+        # The other columns break ties, so that the order of records never matters.
+        rank = [column for column in RECORD_RANK if column in rows.columns]
+        rank += rows.drop(*rank).columns
         if mode is Mode.REPLACE and table.regional:
             warehouse.replace(table, rows, regions)
         elif table.name not in delivered:
             log.debug("%s has no whole file of %s", load, table.name)
         elif mode is Mode.CHECKED:
-            # The other columns break ties, so that the order of loading never matters.
-            rank = [column for column in RECORD_RANK if column in rows.columns]
-            warehouse.merge(table, rows, [*rank, *rows.drop(*rank).columns])
+            warehouse.merge(table, rows, rank)
+        elif mode is Mode.UPDATE:
+            warehouse.merge(table, greatest_by(rows, table.key, rank))
         elif table.regional:
-            warehouse.append(table, rows)
+            warehouse.append(table, rows, gather=False)
         else:
             warehouse.replace(table, rows)
 

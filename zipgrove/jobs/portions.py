@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
+import heapq
+import logging
 import re
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import zip_longest
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from zipgrove.jobs.importing import LOADED_FILES, account_for, load_id, load_report, stage_records
 from zipgrove.jobs.progress import Progress
+from zipgrove.operators.aggregates import count_rows
+from zipgrove.operators.ordering import GroupOrder
 from zipgrove.sources.dump import Dump, sound_rows
-from zipgrove.sources.warehouse import Warehouse
+from zipgrove.sources.warehouse import Warehouse, partitions_in
 from zipgrove.staging import concurrently, scratch_scope, stage
 from zipgrove.tables import DumpTable, Table
 
+log = logging.getLogger(__name__)
+
+_PLAN_DDL = (
+    "portion bigint, path string, table_name string, region bigint, size_bytes bigint, "
+    "cut_off boolean"
+)
+
+
+def _job_name(kind: str, dump: Dump, portions: int) -> str:
+    if portions < 1:
+        raise ValueError("An import needs at least one portion")
+    return re.sub("[^a-z0-9]", "_", f"{kind}_{load_id(dump)}_{portions}".lower())
+
 
 class PortionedImport:
-    """Loads a dump's regional tables in portions of about equally many files, in path order.
+    """Loads a dump's regional tables in portions of about equally many bytes, in path order.
 
     A portion commits the regions whose last file it holds, replacing what they held before. So
     readers see a region whole or not at all, and repeating a portion can't double rows. Rows of
@@ -30,13 +49,8 @@ class PortionedImport:
         self.dump = replace(dump, tables=[table for table in dump.tables if table.regional])
         self.warehouse = warehouse
         self.portions = portions
-        self.name = re.sub("[^a-z0-9]", "_", f"import_{load_id(self.dump)}_{portions}".lower())
-        self._plan = Table(
-            f"{self.name}_plan",
-            "portion bigint, path string, table_name string, region bigint, size_bytes bigint, "
-            "cut_off boolean",
-            partition=None,
-        )
+        self.name = _job_name("import", self.dump, portions)
+        self._plan = Table(f"{self.name}_plan", _PLAN_DDL, partition=None)
 
     def run(self, stop_after: int | None = None) -> DataFrame:
         """Commit the portions that are still open, or only the next `stop_after` of them.
@@ -58,8 +72,12 @@ class PortionedImport:
         return load_report(self.warehouse.read(LOADED_FILES, filter(progress.is_done, commits)))
 
     def _assign_files(self) -> None:
-        files = stage(self.dump.files()).repartitionByRange(self.portions, "path")
-        self.warehouse.replace(self._plan, files.withColumn("portion", F.spark_partition_id()))
+        """A file goes to the portion that its middle falls into. Empty files weigh a byte."""
+        files, weight = stage(self.dump.files()), F.col("size_bytes") + 1
+        total = files.agg(F.sum(weight)).first()[0] or 1
+        files = GroupOrder.measure(files, [], ["path"]).with_running_sum(files, "end", weight)
+        portion = F.floor((F.col("end") - weight / 2) / total * self.portions)
+        self.warehouse.replace(self._plan, files.withColumn("portion", portion))
 
     def _portions(self) -> list[Row]:
         """One row per portion, with its range of paths and its two-digit regions."""
@@ -98,3 +116,84 @@ class PortionedImport:
 
     def _load_id(self, portion: Row) -> str:
         return f"{self.name}-{portion.portion}"
+
+
+def deal_evenly(sizes: Sequence[int], portions: int) -> list[int]:
+    """Give each size a portion, from 1: the largest first, each to the lightest so far.
+
+    The heaviest portion then outweighs the lightest by no more than its own smallest size.
+    """
+    weights = [(0, portion) for portion in range(1, portions + 1)]
+    dealt = [0] * len(sizes)
+    for place in sorted(range(len(sizes)), key=lambda place: -sizes[place]):
+        weight, dealt[place] = weights[0]
+        heapq.heapreplace(weights, (weight + sizes[place], dealt[place]))
+    return dealt
+
+
+class EvenImport:
+    """A plain import in portions that weigh as nearly the same as whole files allow.
+
+    A portion takes files of any table and region, so a region fills up over several commits. Each
+    commit adds its rows exactly once, wherever the job is stopped. Dictionaries that the dump
+    delivers are emptied first.
+    """
+
+    def __init__(self, dump: Dump, warehouse: Warehouse, portions: int):
+        self.dump = dump
+        self.warehouse = warehouse
+        self.name = _job_name("even_import", dump, portions)
+        self._loads = {number: f"{self.name}-{number}" for number in range(1, portions + 1)}
+        self._plan = Table(f"{self.name}_plan", _PLAN_DDL, partition=None)
+
+    def run(self, stop_after: int | None = None) -> DataFrame:
+        """Commit the portions that are still open, or only the next `stop_after` of them.
+
+        Returns the files, size_bytes, rows_read and rows_loaded of each committed portion.
+        """
+        progress = Progress(self.warehouse, self.name)
+        progress.once("plan", self._assign_files)
+        still_open = [number for number, load in self._loads.items() if not progress.is_done(load)]
+        for number in still_open[:stop_after]:
+            progress.once(self._loads[number], partial(self._commit, number))
+        totals = [F.sum(name).alias(name) for name in ("size_bytes", "rows_read", "rows_loaded")]
+        report = self.files().groupBy("portion").agg(count_rows("files"), *totals).sort("portion")
+        for portion in report.collect():
+            log.info("Portion %s: %s files, %s bytes, %s rows read, %s loaded", *portion)
+        return report
+
+    def files(self) -> DataFrame:
+        """Each file of the committed portions, with its portion and its rows read and loaded."""
+        loaded = self.warehouse.read(LOADED_FILES, self._loads.values())
+        portion = F.substring_index("load_id", "-", -1).try_cast("bigint").alias("portion")
+        counts = ["rows_read", "rows_loaded"]
+        return loaded.select("path", "table_name", "size_bytes", portion, *counts)
+
+    def _assign_files(self) -> None:
+        """The list of files is dealt in one process, as Spark's own list of them is."""
+        files = self.dump.files().toArrow().sort_by("path")
+        dealt = deal_evenly(files["size_bytes"].to_pylist(), len(self._loads))
+        files = files.append_column("portion", pa.array(dealt, pa.int64()))
+        plan = self.warehouse.replace(self._plan, self.warehouse.spark.createDataFrame(files))
+        for table in self._delivered(plan):
+            if not table.regional and not self.warehouse.read(table).isEmpty():
+                self.warehouse.truncate(table)
+        for table in self.dump.tables:
+            self.warehouse.create(table)
+
+    def _delivered(self, files: DataFrame) -> list[DumpTable]:
+        names = partitions_in(files.where(~F.col("cut_off")), "table_name")
+        return [table for table in self.dump.tables if table.name in names]
+
+    @scratch_scope()
+    def _commit(self, number: int) -> None:
+        warehouse, load = self.warehouse, self._loads[number]
+        files = warehouse.read(self._plan).where(F.col("portion") == number)
+        whole = partitions_in(files.where(~F.col("cut_off")), "path")
+        records = stage_records(self.dump.tags_of(whole), files, self.dump.tables)
+
+        def store(table: DumpTable) -> None:
+            warehouse.append(table, sound_rows(records, table), gather=False, load=load)
+
+        concurrently(warehouse.spark, *[partial(store, table) for table in self._delivered(files)])
+        account_for(files, records, warehouse, load)

@@ -12,9 +12,13 @@ start of a tag. Any byte range can then be read on its own, and each tag is pars
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
-from functools import partial
+from datetime import date
+from functools import partial, reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +29,7 @@ from zipgrove.functions.xml import WHITE_SPACE, parse_attributes, typed_value
 from zipgrove.operators.aggregates import count_rows, union_all
 from zipgrove.operators.joins import broadcast_if_small
 from zipgrove.sources import file_tasks
-from zipgrove.sources.files import ANY_FILE_AGE, Location
+from zipgrove.sources.files import ANY_FILE_AGE, Location, literal_glob
 from zipgrove.staging import stage
 from zipgrove.tables import DUMP_TABLES, DumpTable, xml_attribute
 
@@ -34,8 +38,12 @@ Tables = Sequence[DumpTable]
 _TAG_SCHEMA = "file string, region bigint, prefix string, tag string"
 _DUMP_GLOB = "{full,delta}_" + "[0-9]" * 8
 _REGION_GLOB = "[0-9][0-9]"
-_DUMP_NAME = r"\A(?:full|delta)_[0-9]{8}\z"
+_DUMP_NAME = "(?:full|delta)_[0-9]{8}"
 _TABLE_FILE = r"\A[^/]+/(?:([0-9]{2})/)?([A-Z_]+)_20[^/]*\.(?i:xml)\z"
+_ATTRIBUTES = r"""(?:\s++[^\s=]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s*+"""
+
+# How comments and CDATA sections open, after the ``<``, and close.
+_SECTIONS = {"!--": "-->", "![CDATA[": "]]>"}
 
 
 @dataclass(frozen=True)
@@ -52,6 +60,14 @@ class Dump:
         if not self.folder.exists():
             raise FileNotFoundError(f"No dump at {self.folder}")
 
+    @property
+    def date(self) -> date | None:
+        """The day in the folder's name, if it is named like ``delta_20241101``."""
+        with suppress(ValueError):
+            if re.fullmatch(_DUMP_NAME, self.folder.name):
+                return date.fromisoformat(self.folder.name[-8:])
+        return None
+
     def files(self) -> DataFrame:
         """The selected files, described as by `list_dump`."""
         folders = [self.folder.name]
@@ -65,26 +81,37 @@ class Dump:
 
         `path_range` narrows the scan to the regional files from one path to another.
         """
-        spark = self.folder.spark
         regional = [table for table in self.tables if table.regional]
         dictionaries = [table for table in self.tables if not table.regional]
         scans = []
         if regional and (folders := self._region_folders()):
-            text = spark.read.text(folders, lineSep="<", pathGlobFilter=_file_glob(regional))
+            text = self._split(folders, pathGlobFilter=_file_glob(regional))
             scans.append(_located(text, regional=True))
         if dictionaries and (files := self.folder.glob(_file_glob(dictionaries), folders=False)):
-            scans.append(_located(spark.read.text(files, lineSep="<"), regional=False))
-        if not scans:
-            return spark.createDataFrame([], _TAG_SCHEMA)
-        tags = union_all(scans)
+            scans.append(_located(self._split(files), regional=False))
+        tags = self._stacked(scans)
         return tags.where(F.col("file").between(*path_range)) if path_range else tags
 
+    def tags_of(self, paths: Sequence[str]) -> DataFrame:
+        """The `tags` of some of the paths that `files` lists. No other file is opened."""
+        parent, scans = self.folder / "..", []
+        for regional in (True, False):
+            if own := [f"{parent}/{path}" for path in paths if (path.count("/") > 1) == regional]:
+                scans.append(_located(self._split(own), regional))
+        return self._stacked(scans)
+
     def read(self, table: DumpTable) -> DataFrame:
         """The typed rows of one regional table or dictionary, without storing them."""
         own = replace(self, tables=[table])
         records = conform(of_whole_files(own.tags(), stage(own.files())), own.tables)
         return sound_rows(records, table).select(table.columns)
 
+    def _split(self, paths: Sequence[str], **options: str) -> DataFrame:
+        return self.folder.spark.read.text([*map(literal_glob, paths)], lineSep="<", **options)
+
+    def _stacked(self, scans: Sequence[DataFrame]) -> DataFrame:
+        return union_all(scans) if scans else self.folder.spark.createDataFrame([], _TAG_SCHEMA)
+
     def _region_folders(self) -> list[str]:
         folders = self.folder.glob(_REGION_GLOB, folders=True)
         return [path for path in folders if self.regions is None or int(path[-2:]) in self.regions]
@@ -99,7 +126,7 @@ def dump_folders(root: Location) -> list[Location]:
 def list_dump(
     root: Location, tables: Tables | None = None, regions: Iterable[int] | None = None
 ) -> DataFrame:
-    """List the files beneath a folder of dumps, reading no more of each than its last kilobyte.
+    """List the files beneath a folder of dumps, reading no more of each than its last tag.
 
     Returns path and size_bytes, and for a file that feeds a table its table_name, dump_date,
     region and whether it is cut_off: whether it fails to end by closing its root element.
@@ -128,7 +155,7 @@ def with_cut_off(files: DataFrame, root: Location) -> DataFrame:
     tails = files.repartition(root.spark.sparkContext.defaultParallelism).mapInArrow(
         partial(file_tasks.read_tails, base=str(root)), f"{files.schema.toDDL()}, tail string"
     )
-    endings = {t.name: rf"(</{t.root}\s*|<{t.root}(\s[^<>]*)?/)>\z" for t in DUMP_TABLES}
+    endings = {t.name: rf"\A(</{t.root}\s*|<{t.root}{_ATTRIBUTES}/)>\z" for t in DUMP_TABLES}
     is_whole = F.regexp_like("tail", _look_up("table_name", endings))
     return tails.withColumn("cut_off", ~is_whole).drop("tail")
 
@@ -136,7 +163,7 @@ def with_cut_off(files: DataFrame, root: Location) -> DataFrame:
 def stream_tags(root: Location, tables: Tables, bytes_per_batch: int) -> DataFrame:
     """A stream of the tags in the regional files that arrive beneath a folder of dumps."""
     reader = root.spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **ANY_FILE_AGE)
-    folders = f"{root}/{_DUMP_GLOB}/{_REGION_GLOB}"
+    folders = f"{literal_glob(str(root))}/{_DUMP_GLOB}/{_REGION_GLOB}"
     text = reader.text(folders, lineSep="<", pathGlobFilter=_file_glob(tables))
     return _located(text, regional=True)
 
@@ -171,12 +198,18 @@ def conform(tags: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _records(tags: DataFrame, tables: Tables) -> DataFrame:
-    """The tags that open a record of their file's table, each as a complete, empty element."""
+    """The tags that open a record of their file's table, each as a complete, empty element.
+
+    A byte range can't know that it lies in a comment or CDATA section. So one that has tags in it
+    is passed on as a record, to be rejected and thereby reported.
+    """
     tag = F.col("tag")
+    hides_tags = [tag.startswith(start) & ~tag.contains(end) for start, end in _SECTIONS.items()]
     element = _look_up("prefix", {table.prefix: table.record for table in tables})
     after_name = F.substring(tag, F.length(element) + 1, 1)
     unclosed = F.rtrim(tag, F.lit(f"{WHITE_SPACE}/>"))
-    return tags.where(tag.startswith(element) & after_name.isin(*WHITE_SPACE, "/", ">")).select(
+    is_record = tag.startswith(element) & after_name.isin(*WHITE_SPACE, "/", ">")
+    return tags.where(reduce(or_, hides_tags, is_record)).select(
         "file",
         _look_up("prefix", {table.prefix: table.name for table in tables}).alias("table_name"),
         "region",
@@ -216,9 +249,13 @@ def of_whole_files(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def sound_rows(records: DataFrame, table: DumpTable) -> DataFrame:
-    """One table's sound records in its own columns, with the dump_date of their file."""
+    """One table's sound records in its own columns, with their dump_date and from_delta."""
     own = records.where((F.col("table_name") == table.name) & F.col("fault").isNull())
-    return own.select(*table.columns, dump_date_of(F.col("file")).alias("dump_date"))
+    return own.select(
+        *table.columns,
+        dump_date_of(F.col("file")).alias("dump_date"),
+        (~F.col("file").startswith("full_")).alias("from_delta"),
+    )
 
 
 def rejected_rows(records: DataFrame) -> DataFrame:
@@ -231,7 +268,13 @@ def dump_date_of(path: Column) -> Column:
     """The date in the name of a path's first folder; null if that is not named like a dump."""
     folder = F.substring_index(path, "/", 1)
     day = F.try_to_date(F.substring_index(folder, "_", -1), "yyyyMMdd")
-    return F.when(folder.rlike(_DUMP_NAME), day)
+    return F.when(folder.rlike(rf"\A{_DUMP_NAME}\z"), day)
+
+
+def file_date_of(path: Column) -> Column:
+    """The date that follows the prefix in a file's name, if any."""
+    digits = F.regexp_extract(path, r"/[A-Z_]+_(20[0-9]{6})(?![0-9])[^/]*\z", 1)
+    return F.try_to_date(digits, "yyyyMMdd")
 
 
 def _file_glob(tables: Tables) -> str:

@@ -24,7 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 # Starts the name of a file that is still being written, or whose task was lost.
 _DRAFT_PREFIX = ".zipgrove-draft-"
 
-_TAIL_BYTES = 1024
+_FIRST_STEP_BYTES = 1024
 _COPY_BYTES = 8 << 20
 
 
@@ -87,14 +87,19 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _tail(filesystem: fs.FileSystem, path: str, size: int) -> str:
-    """The end of a file's text, not counting trailing white space of any length."""
-    tail, end = b"", size
+    """A file's text from its last ``<`` on, less trailing white space; empty if it has none."""
+    start, end, step = size, None, _FIRST_STEP_BYTES
     with filesystem.open_input_file(path) as file:
-        while end and len(tail) < _TAIL_BYTES:
-            start = max(end - _TAIL_BYTES, 0)
-            tail = (file.read_at(end - start, start) + tail).rstrip()
-            end = start
-    return tail.decode(errors="replace")
+        while start:
+            step = min(step, start)
+            start -= step
+            piece = file.read_at(step, start)
+            if end is None and (filled := len(piece.rstrip())):
+                end = start + filled
+            if (opening := piece.rfind(b"<")) >= 0:
+                return file.read_at(end - start - opening, start + opening).decode(errors="replace")
+            step = min(2 * step, _COPY_BYTES)
+    return ""
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,7 @@ class Location:
         self._path = self._fs.makeQualified(given)
         self._text = self._path.toString()
         self._made_here = False
+        self._files_made_here: set[str] = set()
 
     def __str__(self) -> str:
         return self._text
@@ -83,6 +85,25 @@ class Location:
         self._fs.deleteOnExit(self._path)
         return self
 
+    def take_files(self, source: Location, names: Sequence[str]) -> None:
+        """Move files here under the same relative names, skipping any that have been moved."""
+        for folder in {name.rpartition("/")[0] for name in names}:
+            self._fs.mkdirs(self._path.suffix(f"/{folder}"))
+        for name in names:
+            old, new = source._path.suffix(f"/{name}"), self._path.suffix(f"/{name}")
+            if self._fs.exists(old) and not self._fs.rename(old, new):
+                raise OSError(f"Could not move {source}/{name} to {self}")
+        if source._made_here:
+            self._files_made_here.update(names)
+
+    def retire_files(self, names: Sequence[str], archive: Location) -> None:
+        """Take files out of this folder. Only this run's own are removed; others are archived."""
+        own = self._files_made_here.intersection(names)
+        archive.take_files(self, [name for name in names if name not in own])
+        for name in own:
+            self._fs.delete(self._path.suffix(f"/{name}"), False)
+        self._files_made_here -= own
+
     def discard(self) -> None:
         if not self._made_here:
             raise PermissionError(f"{self} was not made by this run")

@@ -6,28 +6,32 @@ import hashlib
 import json
 import logging
 import re
-import secrets
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from zipgrove.operators.filters import project_to
+from zipgrove.operators.joins import with_keys_in, without_keys_in
 from zipgrove.operators.ordering import in_even_ranges
-from zipgrove.operators.updates import merge_ranked, upsert
-from zipgrove.sources.files import Location
-from zipgrove.staging import write_and_read
+from zipgrove.operators.updates import merge_ranked
+from zipgrove.sources.files import Location, literal_glob
 from zipgrove.tables import Table
 
 log = logging.getLogger(__name__)
 
 Partitions = Iterable[int | str] | None
 
+# Starts the name of a folder that holds the rows of a change until they are published.
+_PENDING = "_pending"
+_PLAN_FILE = "_plan.json"
+
 
 class Warehouse:
     """Creates, fills and changes tables.
@@ -46,6 +50,7 @@ class Warehouse:
         if not re.fullmatch(r"\w+", self.namespace, re.ASCII):
             raise ValueError(f"Not a valid namespace: {namespace!r}")
         self._schemas: dict[str, StructType] = {}
+        self._folders: dict[str, Location] = {}
         self._lock = threading.Lock()
         self._claim_folder()
         spark.sql(
@@ -64,10 +69,10 @@ class Warehouse:
                 self._schemas[table.name] = self._register(table)
             return self._schemas[table.name]
 
-    def add_partitions(self, table: Table, values: Iterable[int]) -> None:
+    def add_partitions(self, table: Table, values: Iterable[int | str]) -> None:
         """Create empty partitions where they are missing."""
         self.create(table)
-        clauses = " ".join(f"PARTITION ({table.partition} = {int(value)})" for value in values)
+        clauses = " ".join(f"PARTITION ({table.partition} = {str(value)!r})" for value in values)
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {clauses}")
 
     def add_columns(self, table: Table, ddl: str) -> None:
@@ -87,31 +92,28 @@ class Warehouse:
         schema = self.create(table)
         if not table.partition:
             return []
-        convert = str if isinstance(schema[table.partition].dataType, StringType) else int
+        convert = int if isinstance(schema[table.partition].dataType, LongType) else str
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
-        return [convert(unquote(row[0].partition("=")[2])) for row in listed]
+        return [convert(_partition_value(row[0])) for row in listed]
 
     def read(self, table: Table, only: Partitions = None) -> DataFrame:
         columns = self.create(table).names
         rows = self.spark.table(self.name_of(table)).select(columns)
         return _within(table, rows, only)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, gather: bool = True, load: str | None = None
+    ) -> None:
         """Add rows by column name, unchecked and unsorted. Missing columns become null.
 
-        Any number of appends can run at the same time.
+        Rows that already lie together by partition need no `gather`, which is a shuffle. Any
+        number of plain appends can run at the same time. One that names its `load` is finished
+        after a failure, and adds its rows only once however often it is repeated.
         """
         rows = project_to(rows, self.create(table))
-        if table.partition:
-            rows = in_even_ranges(rows, [table.partition])
         self._finish_pending(table, None)
-        # By default, all appends to a table share one temporary folder. The first to finish would
-        # commit the files of the others, and of any that crashed, and then remove the folder.
-        own_folder = (
-            f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}', "
-            "'mapreduce.fileoutputcommitter.cleanup.skipped' = 'true'"
-        )
-        self._insert(table, f"INSERT INTO {self.name_of(table)} WITH ({own_folder})", rows)
+        if not (load and self._receipt(table, load).exists()):
+            self._swap(table, _gathered(table, rows) if gather else rows, load=load)
 
     def truncate(self, table: Table) -> None:
         """Remove all rows."""
@@ -127,7 +129,7 @@ class Warehouse:
         only = None if only is None else list(only)
         rows = _within(table, project_to(rows, self.create(table)), only)
         self._finish_pending(table, only)
-        self._publish(table, rows, only)
+        self._overwrite_with(table, rows, only)
         return self.read(table)
 
     def rewrite(
@@ -144,34 +146,43 @@ class Warehouse:
         self._finish_pending(table, only)
         changed = project_to(change(self.read(table, only)), self.create(table))
         changed = _within(table, changed, only)
-        pending = (self._pending_folder(table) / f"{time.time_ns()}-{uuid.uuid4().hex}").make()
-        try:
-            saved = write_and_read(changed, pending / "rows")
-        except Exception:
-            pending.discard()
-            raise
-        (pending / "state.json").write_json({"only": only, "published": False})
-        self._publish(table, saved, only)
-        (pending / "state.json").write_json({"only": only, "published": True})
-        pending.discard()
+        with self._saving(table) as pending:
+            changed.write.parquet(str(pending), mode="append")
+        self._commit(table, pending, {"only": only})
         return self.read(table)
 
-    def merge(self, table: Table, changes: DataFrame, rank: Sequence[str] = ()) -> DataFrame:
-        """Merge changes in by the table's key, rewriting only the partitions that they touch.
-
-        Without `rank`, changes have one row per key and replace what is stored. With it, the row
-        that is greatest by these columns stays, be it stored or new. Nothing is deleted, and
-        merging the same changes again has no effect. `changes` should be cheap to scan.
-        """
-        changes = project_to(changes, self.create(table))
+    def merge(
+        self,
+        table: Table,
+        changes: DataFrame,
+        rank: Sequence[str] = (),
+        deleted: Column | bool = False,
+    ) -> DataFrame:
+        """Merge changes in by the table's key, rewriting only the files that hold a changed key.
 
-        def merged(stored: DataFrame) -> DataFrame:
-            if rank:
-                return merge_ranked(stored, changes, table.key, rank)
-            return upsert(stored, changes, table.key)
+        Without `rank`, changes replace what is stored under their key, and those that are
+        `deleted` only remove it. With it, the row that is greatest by these columns stays, be it
+        stored or new. Merging the same changes again has no effect. They should be cheap to scan.
 
+        The merged rows are written once, beside the table, and swapped in as in `rewrite`.
+        Replaced files that an earlier run wrote are kept in the folder ``_replaced``.
+        """
+        schema = self.create(table)
         touched = partitions_in(changes, table.partition) if table.partition else None
-        return self.rewrite(table, merged, touched)
+        if touched == []:
+            return self.read(table)
+        self._finish_pending(table, touched)
+        files = self._files_with_keys(table, changes, touched)
+        folder = self._folders[table.name]
+        paths = [literal_glob(f"{folder}/{file}") for file in files]
+        stored = self.spark.read.schema(schema).option("basePath", str(folder)).parquet(*paths)
+        if rank:
+            merged = merge_ranked(stored, project_to(changes, schema), table.key, rank)
+        else:
+            new = project_to(changes.where(~F.lit(deleted)), schema)
+            merged = without_keys_in(stored, changes, table.key).unionByName(new)
+        self._swap(table, _sorted(table, _gathered(table, merged)), touched, replaced=files)
+        return self.read(table)
 
     def analyze(self, table: Table) -> None:
         """Refresh the table and column statistics from which Spark plans joins."""
@@ -190,7 +201,7 @@ class Warehouse:
         """Make a table known to the catalog, with any files that an earlier session left."""
         extended = self._schema_file(table).read_json()
         schema = StructType.fromJson(extended) if extended else table.schema
-        folder = self.location / table.name
+        folder = self._folders[table.name] = self.location / table.name
         if self.spark.catalog.tableExists(self.name_of(table)):
             self._check_registered_at(table, folder)
         else:
@@ -211,12 +222,70 @@ class Warehouse:
         if str(registered) != str(folder):
             raise ValueError(f"{self.name_of(table)} already stands for a table at {registered}")
 
-    def _publish(self, table: Table, rows: DataFrame, only: list | None) -> None:
+    def _files_with_keys(self, table: Table, changes: DataFrame, only: list | None) -> list[str]:
+        """The files, relative to the table, that hold a key of `changes`. Only keys are read."""
+        file = F.substring_index("_metadata.file_path", "/", -2 if table.partition else -1)
+        stored = _within(table, self.spark.table(self.name_of(table)), only)
+        keys = stored.select(*table.key, file.alias("file"))
+        return [*map(unquote, partitions_in(with_keys_in(keys, changes, table.key), "file"))]
+
+    def _swap(
+        self,
+        table: Table,
+        rows: DataFrame,
+        only: list | None = None,
+        replaced: Sequence[str] = (),
+        load: str | None = None,
+    ) -> None:
+        """Write rows as finished files beside the table, then move them in and `replaced` out."""
+        with self._saving(table) as pending:
+            rows.write.parquet(str(pending), mode="append", partitionBy=table.partition)
+        files = pending.glob("*=*/part-*" if table.partition else "part-*", folders=False)
+        added = [file.removeprefix(f"{pending}/") for file in files]
+        plan = {"only": only, "added": added, "replaced": list(replaced), "load": load}
+        self._commit(table, pending, plan, recorded=bool(replaced or load))
+
+    @contextmanager
+    def _saving(self, table: Table) -> Iterator[Location]:
+        """A new folder for the rows of a change, which is dropped if they can't be saved."""
+        name = f"{_PENDING}-{table.name}-{time.time_ns()}-{uuid.uuid4().hex}"
+        pending = (self.location / name).make()
+        try:
+            yield pending
+        except Exception:
+            pending.discard()
+            raise
+
+    def _commit(self, table: Table, pending: Location, plan: dict, recorded: bool = True) -> None:
+        """Publish saved rows. If the plan is `recorded`, a later run can finish that."""
+        if recorded:
+            (pending / _PLAN_FILE).write_json(plan)
+        self._publish(table, pending, plan)
+        pending.discard()
+
+    def _publish(self, table: Table, pending: Location, plan: dict) -> None:
+        """Carry out a plan and erase it. This can be cut short and repeated any number of times."""
+        if "added" in plan:
+            folder = self._folders[table.name]
+            folder.take_files(pending, plan["added"])
+            folder.retire_files(plan["replaced"], self.location / f"_replaced/{table.name}")
+            if table.partition and plan["added"]:
+                folders = {file.partition("/")[0] for file in plan["added"]}
+                self.add_partitions(table, map(_partition_value, folders))
+            self.spark.catalog.refreshTable(self.name_of(table))
+            if plan["load"]:
+                self._receipt(table, plan["load"]).write_json({"files": len(plan["added"])})
+        else:
+            rows = self.spark.read.schema(self.create(table)).parquet(literal_glob(str(pending)))
+            self._overwrite_with(table, rows, plan["only"])
+        (pending / _PLAN_FILE).write_json(None)
+
+    def _overwrite_with(self, table: Table, rows: DataFrame, only: list | None) -> None:
         rows = _distributed(table, rows, only)
         if not table.partition:
             self._insert(table, self._overwrite(table, "static"), _sorted(table, rows))
             return
-        before = {value for value in self.partitions(table) if only is None or value in only}
+        before = set(self.partitions(table) if only is None else only)
         seen = Observation()
         rows = rows.observe(seen, F.collect_set(table.partition).alias("written"))
         self._insert(table, self._overwrite(table, "dynamic"), _sorted(table, rows))
@@ -233,17 +302,16 @@ class Warehouse:
         return project_to(self.spark.range(0).select(), self.create(table))
 
     def _finish_pending(self, table: Table, only: list | None) -> None:
-        """Publish the saved rows of any rewrite of these partitions that was cut short."""
-        for path in self._pending_folder(table).glob("*", folders=True):
-            state_file = Location(self.spark, path) / "state.json"
-            state = state_file.read_json()
-            if state is None or state["published"]:
+        """Publish the saved rows of any change to these partitions that was cut short."""
+        self.create(table)
+        for path in self.location.glob(f"{_PENDING}-{table.name}-*", folders=True):
+            pending = Location(self.spark, path)
+            plan = (pending / _PLAN_FILE).read_json()
+            if plan is None:
                 continue
-            if only is None or state["only"] is None or set(only) & set(state["only"]):
-                log.warning("Finishing an interrupted rewrite of %s", table.name)
-                saved = self.spark.read.schema(self.create(table)).parquet(f"{path}/rows")
-                self._publish(table, saved, state["only"])
-                state_file.write_json({**state, "published": True})
+            if only is None or plan["only"] is None or set(only) & set(plan["only"]):
+                log.warning("Finishing an interrupted change to %s", table.name)
+                self._publish(table, pending, plan)
 
     def _overwrite(self, table: Table, mode: str) -> str:
         return f"INSERT OVERWRITE {self.name_of(table)} WITH (partitionOverwriteMode = '{mode}')"
@@ -255,8 +323,8 @@ class Warehouse:
     def _schema_file(self, table: Table) -> Location:
         return self.location / f"_schemas/{table.name}.json"
 
-    def _pending_folder(self, table: Table) -> Location:
-        return self.location / f"_pending/{table.name}"
+    def _receipt(self, table: Table, load: str) -> Location:
+        return self.location / f"_loads/{table.name}/{load}.json"
 
 
 def partitions_in(rows: DataFrame, column: str = "region") -> list:
@@ -264,6 +332,15 @@ def partitions_in(rows: DataFrame, column: str = "region") -> list:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def _partition_value(folder: str) -> str:
+    return unquote(folder.partition("=")[2])
+
+
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows together, without sampling. Spark splits those that are hot."""
+    return rows.hint("rebalance", table.partition) if table.partition else rows
+
+
 def _within(table: Table, rows: DataFrame, only: Partitions) -> DataFrame:
     return rows if only is None else rows.where(F.col(table.partition).isin(list(only)))
 

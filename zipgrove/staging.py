@@ -11,13 +11,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from zipgrove.sources.files import Location
+from zipgrove.sources.files import Location, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,7 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="zipgrove-"))
+    own = Location(spark, f"{Path(tempfile.gettempdir()).as_uri()}/zipgrove-{uuid.uuid4().hex}")
+    context.setCheckpointDir(str(own.make_temporary()))
     return context.getCheckpointDir()
 
 
@@ -86,7 +88,7 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
 def write_and_read(rows: DataFrame, folder: Location, partition_by: str | None = None) -> DataFrame:
     """Write rows as Parquet into an empty folder and read them from there."""
     rows.write.parquet(str(folder), mode="append", partitionBy=partition_by)
-    return folder.spark.read.schema(rows.schema).parquet(str(folder))
+    return folder.spark.read.schema(rows.schema).parquet(literal_glob(str(folder)))
 
 
 @dataclass(frozen=True)

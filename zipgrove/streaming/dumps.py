@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from zipgrove.jobs.findings import report_findings
-from zipgrove.jobs.importing import DUMP_DATE, Mode, store_records
+from zipgrove.jobs.importing import ORIGIN_COLUMNS, Mode, store_records
 from zipgrove.operators.joins import with_keys_in, without_keys_in
-from zipgrove.sources.dump import conform, find_files, of_whole_files, stream_tags, with_cut_off
+from zipgrove.sources.dump import (
+    conform,
+    dump_folders,
+    find_files,
+    of_whole_files,
+    stream_tags,
+    with_cut_off,
+)
 from zipgrove.sources.files import Location
 from zipgrove.sources.warehouse import Warehouse
 from zipgrove.streaming.feeds import for_each_batch
 from zipgrove.tables import REGIONAL_TABLES, DumpTable, Table
 
+log = logging.getLogger(__name__)
+
 _FILE_DDL = "path string, size_bytes bigint, table_name string, region bigint, cut_off boolean"
 WATCHED_FILES = Table("watched_files", _FILE_DDL, None)
 CUT_OFF_FILES = Table("cut_off_files", _FILE_DDL, None)
@@ -31,9 +41,12 @@ def watch_dumps(
     """Merge each regional file into its table as it arrives, in any order of dumps.
 
     A file is read once, so it must be moved into place only when it is complete. Rejected records
-    go to the quarantine, and CUT_OFF_FILES lists the files that loaded nothing. Every batch
-    rewrites the regions that it touches, so few large batches are cheaper than many small ones.
+    go to the quarantine, and CUT_OFF_FILES lists the files that loaded nothing. Dumps are ranked
+    by the dates in their folders' names, so an undated folder is passed over with a warning.
     """
+    dated = {str(folder) for folder in dump_folders(root)}
+    for folder in {path[:-3] for path in root.glob("*/[0-9][0-9]", folders=True)} - dated:
+        log.warning("%s is not watched, as its name has no date; import it as an update", folder)
 
     def merge(records: DataFrame, number: int) -> None:
         # The stream passes over empty files, so the folder is listed; only new files are opened.
@@ -46,6 +59,6 @@ def watch_dumps(
         store_records(arrived, whole, warehouse, f"watch-{number}", tables, Mode.CHECKED)
 
     for table in tables:
-        warehouse.add_columns(table, DUMP_DATE)
+        warehouse.add_columns(table, ORIGIN_COLUMNS)
     records = conform(stream_tags(root, tables, bytes_per_batch), tables)
     return for_each_batch(records, warehouse, "watch_dumps", merge, partition_by="table_name")
