@@ -1,19 +1,22 @@
 """The streaming jobs must not care about arrival order, batch boundaries or failures."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, duck, local_path, write_files, xml_text
+from tests.support import DAY, bag, duck, final_plan, frame, local_path, write_files, xml_text
 from zipgrove import Registry, Warehouse
 from zipgrove.jobs.importing import QUARANTINE
 from zipgrove.queries import streams_sql
 from zipgrove.queries.snapshot import DAY_AFTER_DELTAS
 from zipgrove.sources.files import Location
+from zipgrove.staging import concurrently
 from zipgrove.streaming import deliveries, monitoring, zips
 from zipgrove.streaming.dumps import CUT_OFF_FILES, watch_dumps
-from zipgrove.streaming.feeds import appended_rows, drain, read_deliveries
+from zipgrove.streaming.feeds import drain, read_deliveries
 from zipgrove.tables import ADM_HIERARCHY, ADM_HIERARCHY_DELTA, HOUSES_PARAMS, HOUSES_PARAMS_DELTA
 
 
@@ -56,8 +59,8 @@ def after_a_bumpy_feed(spark, tangled_dir, tmp_path_factory):
 RECORDS = deliveries.records_of(HOUSES_PARAMS)
 RESULTS = {
     "STREAM_UPSERT_EDGES": lambda stored: stored.read(ADM_HIERARCHY).drop("delivery_id"),
-    "STREAM_DROP_RESENDS": lambda stored: stored.read(RECORDS).drop("batch"),
-    "STREAM_EDGE_ZIP_MATCH": lambda stored: appended_rows(stored, deliveries.EDGE_ZIP_PAIRS),
+    "STREAM_DROP_RESENDS": lambda stored: stored.read(RECORDS),
+    "STREAM_EDGE_ZIP_MATCH": lambda stored: stored.read(deliveries.EDGE_ZIP_PAIRS),
     "STREAM_HOURLY_LOAD": lambda stored: stored.read(monitoring.HOURLY_LOAD).drop("day"),
     "STREAM_LOAD_SESSIONS": lambda stored: monitoring.load_runs(stored.read(monitoring.LOAD_SLOTS)),
     "STREAM_ZIP_CHANGES": lambda stored: stored.read(zips.ZIP_CHANGES),
@@ -90,7 +93,47 @@ def test_watching_dumps_sets_bad_input_aside_once(spark, warehouse, tmp_path):
         drain(watch_dumps(Location(spark, str(tmp_path / "dumps")), warehouse, [HOUSES_PARAMS]))
         forget_last_commits(warehouse)
 
-    stored = warehouse.read(HOUSES_PARAMS).select("id", "value")
-    assert bag(stored) == bag([(1, "delta"), (2, "full")])
+    stored = warehouse.read(HOUSES_PARAMS).select("id", "value", "from_delta")
+    assert bag(stored) == bag([(1, "delta", True), (2, "full", False)])
     assert bag(warehouse.read(QUARANTINE).select("raw_id")) == bag([["x"]])
     assert {row.path[-5] for row in warehouse.read(CUT_OFF_FILES).collect()} == {"b", "c"}
+
+
+def test_no_job_that_joins_keeps_state_in_its_checkpoint(after_a_bumpy_feed):
+    with_state = local_path(after_a_bumpy_feed.location).glob("_checkpoints/*/state")
+    totals = {monitoring.HOURLY_LOAD.name, monitoring.LOAD_SLOTS.name}
+    assert {folder.parent.name for folder in with_state} == totals
+
+
+def test_a_batch_reads_its_own_partitions_and_never_the_registry(
+    spark, village, warehouse, tmp_path, monkeypatch
+):
+    landing = Location(spark, str(tmp_path / "landing")).ensure()
+    params = read_deliveries(landing, HOUSES_PARAMS_DELTA)
+    edges = read_deliveries(Location(spark, str(tmp_path / "edges")).ensure(), ADM_HIERARCHY_DELTA)
+    trackers = [zips.track_zip_changes, zips.track_settlement_zips]
+    concurrently(spark, *[partial(track, params, village, warehouse, DAY) for track in trackers])
+
+    scans, read = [], warehouse.read
+
+    def watched_read(table, only=None):
+        if only is not None:
+            scans.append((table, only))
+        return read(table, only)
+
+    monkeypatch.setattr(warehouse, "read", watched_read)
+    delivery = {"objectid": 101, "typeid": 5, "value": "770000", "region": 77, "id": 99}
+    arrived = frame(spark, HOUSES_PARAMS_DELTA, [{**delivery, "dump_date": DAY, "delivery_id": 1}])
+    arrived.write.parquet(str(landing), mode="append")
+    closed = Registry(lambda table: pytest.fail(f"A restart read {table.name}"))
+    jobs = [track(params, closed, warehouse, DAY) for track in trackers]
+    jobs.append(deliveries.drop_resends(params, HOUSES_PARAMS, warehouse))
+    jobs.append(deliveries.match_edges_with_zips(edges, params, warehouse))
+    concurrently(spark, *[partial(drain, job) for job in jobs])
+
+    assert bag(read(zips.ZIP_CHANGES)) == bag([(77, 101, "770001", "770000")])
+    assert bag(read(zips.LIVE_SETTLEMENT_ZIPS, [77])) == bag([(77, 1, "770000")])
+    assert len(dict(scans)) == 9
+    for table, only in dict(scans).items():
+        assert only in ([77], [DAY])
+        assert re.search(rf"PartitionFilters: \[[^]]*{only[0]}", final_plan(read(table, only)))

@@ -14,14 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from zipgrove import tables
 from zipgrove.operators.aggregates import count_rows, union_labelled
-from zipgrove.queries.snapshot import DAY_AFTER_DELTAS, FULL_DUMP, open_snapshot
+from zipgrove.queries.snapshot import DAY_AFTER_DELTAS, open_snapshot
 from zipgrove.registry import Registry
-from zipgrove.sources.dump import dump_date_of
 from zipgrove.sources.dump_writer import unpack_files
 from zipgrove.staging import scratch_folder
 from zipgrove.streaming import deliveries, monitoring, zips
 from zipgrove.streaming.dumps import watch_dumps
-from zipgrove.streaming.feeds import appended_rows, drain, in_arrival_order, read_deliveries
+from zipgrove.streaming.feeds import drain, in_arrival_order, read_deliveries
 from zipgrove.tables import ADM_HIERARCHY, ADM_HIERARCHY_DELTA, HOUSES_PARAMS, HOUSES_PARAMS_DELTA
 
 WAVES = 3
@@ -35,11 +34,11 @@ def stream_dump_import(spark: SparkSession, folder: str) -> DataFrame:
     for wave in in_arrival_order(registry.read(tables.DUMP_FILES), WAVES):
         unpack_files(wave, root)
         drain(job)
-    columns = ["region", "dump_date", "updatedate"]
+    columns = ["region", "from_delta", "updatedate"]
     stored = {table.name: warehouse.read(table).select(columns) for table in tables.REGIONAL_TABLES}
     return union_labelled(stored).groupBy("table_name", "region").agg(
         count_rows("rows_stored"),
-        F.count_if(F.col("dump_date") != dump_date_of(F.lit(FULL_DUMP))).alias("rows_from_deltas"),
+        F.count_if("from_delta").alias("rows_from_deltas"),
         F.max("updatedate").alias("last_update"),
     )
 
@@ -60,7 +59,7 @@ def stream_drop_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered house attribute record exactly once, however often and late it was sent."""
     registry, warehouse = open_snapshot(spark, folder)
     _replay(registry, lambda params: deliveries.drop_resends(params, HOUSES_PARAMS, warehouse))
-    return warehouse.read(deliveries.records_of(HOUSES_PARAMS)).drop("batch")
+    return warehouse.read(deliveries.records_of(HOUSES_PARAMS))
 
 
 def stream_edge_zip_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +70,7 @@ def stream_edge_zip_match(spark: SparkSession, folder: str) -> DataFrame:
         lambda edges, params: deliveries.match_edges_with_zips(edges, params, warehouse),
         [ADM_HIERARCHY_DELTA, HOUSES_PARAMS_DELTA],
     )
-    return appended_rows(warehouse, deliveries.EDGE_ZIP_PAIRS)
+    return warehouse.read(deliveries.EDGE_ZIP_PAIRS)
 
 
 def stream_hourly_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,47 +1,55 @@
-"""Passing delivered records on: without resends, merged into their table, or paired up."""
+"""Passing delivered records on: without resends, merged into their table, or paired up.
+
+No delivery may ever be forgotten, so these jobs remember in tables instead of Spark's state store.
+The tables have a partition per dump, and a batch reads only those of its own dumps.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from zipgrove.codes import OBJECT_KEY, ZIP
 from zipgrove.functions.dates import HOUR_MICROS
-from zipgrove.operators.aggregates import distinct_keys
+from zipgrove.operators.aggregates import distinct_keys, union_labelled
 from zipgrove.operators.filters import active_only, of_param_types
 from zipgrove.operators.updates import DELIVERY_RANK, without_rows
 from zipgrove.sources.warehouse import Warehouse, partitions_in
-from zipgrove.streaming.feeds import append_to, for_each_batch
+from zipgrove.streaming.feeds import for_each_batch
 from zipgrove.tables import Table
 
+EDGE_ZIP_ARRIVALS = Table(
+    "edge_zip_arrivals",
+    "side string, delivery_id bigint, region bigint, objectid bigint, dump_date date, "
+    "received_at timestamp, parentobjid bigint, value string",
+    partition="dump_date",
+    key=("delivery_id", "side"),
+)
 EDGE_ZIP_PAIRS = Table(
     "edge_zip_pairs",
     "edge_delivery_id bigint, zip_delivery_id bigint, region bigint, objectid bigint, "
     "dump_date date, parentobjid bigint, zip_code string, matched_at timestamp",
-    partition=None,
+    partition="dump_date",
+    key=("edge_delivery_id", "zip_delivery_id"),
 )
 
 
 def records_of(table: Table) -> Table:
-    """The output of `drop_resends`: each different record, with the batch that first had it."""
-    return Table(f"{table.name}_records", f"dump_date date, {table.ddl}, batch bigint", "batch")
+    """The output of `drop_resends`: each different record of each dump."""
+    ddl = f"dump_date date, {table.ddl}"
+    return Table(f"{table.name}_records", ddl, "dump_date", key=("dump_date", *table.columns))
 
 
 def drop_resends(deliveries: DataFrame, table: Table, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each record to `records_of` its table once, however often and late it is sent.
-
-    No record may ever be forgotten, so the output serves as the memory instead of Spark's state
-    store. A batch combines its own resends first, and then looks only at its dumps' records.
-    """
+    """Append each record to `records_of` its table once, however often and late it is sent."""
     records = records_of(table)
 
-    def append_new(batch: DataFrame, number: int) -> None:
-        arrived = distinct_keys(batch, ["dump_date", *table.columns])
-        same_dumps = F.col("dump_date").isin(partitions_in(batch, "dump_date"))
-        earlier = warehouse.read(records).where(same_dumps & (F.col("batch") < number))
-        new = without_rows(arrived, earlier.drop("batch"))
-        warehouse.replace(records, new.withColumn("batch", F.lit(number)), [number])
+    def append_new(batch: DataFrame, _: int) -> None:
+        arrived = distinct_keys(batch, records.key)
+        _append_missing(warehouse, records, arrived, partitions_in(batch, "dump_date"))
 
     return for_each_batch(deliveries, warehouse, records.name, append_new)
 
@@ -67,31 +75,45 @@ def match_edges_with_zips(
     param_deliveries: DataFrame,
     warehouse: Warehouse,
     within_hours: int = 48,
-    salts: int = 4,
 ) -> DataStreamWriter:
     """Pair each active edge with each zip of its house that came in the same dump, close in time.
 
-    Spark does not split hot keys in a join of streams, so a house's zips are spread over `salts`
-    tasks and its edges go to each of them. A checkpoint must keep the value it began with.
-    Both sides stay in Spark's state for good, so a large feed needs the RocksDB state store.
+    A batch adds its rows to EDGE_ZIP_ARRIVALS, and its new pairs to EDGE_ZIP_PAIRS.
     """
+
+    def pair_up(batch: DataFrame, _: int) -> None:
+        dumps = partitions_in(batch, "dump_date")
+        _append_missing(warehouse, EDGE_ZIP_ARRIVALS, batch, dumps)
+        arrived = warehouse.read(EDGE_ZIP_ARRIVALS, dumps)
+        pairs = _pairs(batch, arrived, within_hours).union(_pairs(arrived, batch, within_hours))
+        _append_missing(warehouse, EDGE_ZIP_PAIRS, pairs.distinct(), dumps)
+
+    sides = {"edge": active_only(edge_deliveries), "zip": of_param_types(param_deliveries, [ZIP])}
+    both = union_labelled(sides, "side", pad=True).select(EDGE_ZIP_ARRIVALS.columns)
+    return for_each_batch(both, warehouse, EDGE_ZIP_PAIRS.name, pair_up)
+
+
+def _pairs(with_edges: DataFrame, with_zips: DataFrame, within_hours: int) -> DataFrame:
+    """The edges among some arrivals with the zips among others."""
     house_in_dump = [*OBJECT_KEY, "dump_date"]
-    edges = active_only(edge_deliveries).select(
+    edges = with_edges.where(F.col("side") == "edge").select(
         *house_in_dump,
         F.col("delivery_id").alias("edge_delivery_id"),
         "parentobjid",
         F.col("received_at").alias("edge_at"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
     )
-    zips = of_param_types(param_deliveries, [ZIP]).select(
+    zips = with_zips.where(F.col("side") == "zip").select(
         *house_in_dump,
         F.col("delivery_id").alias("zip_delivery_id"),
         F.col("value").alias("zip_code"),
         F.col("received_at").alias("zip_at"),
-        F.pmod(F.hash("delivery_id"), F.lit(salts)).alias("salt"),
     )
     apart = F.abs(F.unix_micros("edge_at") - F.unix_micros("zip_at"))
-    pairs = edges.join(zips, [*house_in_dump, "salt"]).where(apart <= within_hours * HOUR_MICROS)
-    return append_to(
-        pairs.withColumn("matched_at", F.greatest("edge_at", "zip_at")), warehouse, EDGE_ZIP_PAIRS
-    )
+    pairs = edges.join(zips, house_in_dump).where(apart <= within_hours * HOUR_MICROS)
+    pairs = pairs.withColumn("matched_at", F.greatest("edge_at", "zip_at"))
+    return pairs.select(EDGE_ZIP_PAIRS.columns)
+
+
+def _append_missing(warehouse: Warehouse, table: Table, rows: DataFrame, dumps: Sequence) -> None:
+    """Append the rows whose key their dumps lack so far, which is safe to repeat."""
+    warehouse.append(table, without_rows(rows, warehouse.read(table, dumps).select(*table.key)))

@@ -39,18 +39,6 @@ def in_arrival_order(log: DataFrame, waves: int) -> list[DataFrame]:
     return [log.where(wave_number == wave) for wave in range(waves)]
 
 
-def append_to(stream: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
-    """A job that appends each row exactly once to a table. Read it with `appended_rows`."""
-    writer = stream.select(table.columns).writeStream.format("parquet")
-    writer = writer.option("path", f"{warehouse.location}/{table.name}")
-    return _checkpointed(writer, warehouse, table.name)
-
-
-def appended_rows(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows of committed batches only: Spark consults the log that it keeps with the files."""
-    return warehouse.spark.read.schema(table.schema).parquet(f"{warehouse.location}/{table.name}")
-
-
 def for_each_batch(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -67,8 +55,5 @@ def for_each_batch(
         with scratch_scope():
             handle(write_and_read(batch, scratch_folder(warehouse.spark), partition_by), number)
 
-    return _checkpointed(stream.writeStream.outputMode("update").foreachBatch(run), warehouse, name)
-
-
-def _checkpointed(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> DataStreamWriter:
+    writer = stream.writeStream.outputMode("update").foreachBatch(run)
     return writer.option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}")

@@ -1,13 +1,14 @@
 """Results that follow the zips of houses while attribute deliveries stream in.
 
-The large attribute table is left as it is. Each job keeps the winning deliveries so far in a table
-of its own and lays them over it. After a batch it works out the regions that the batch touched
-anew, so a withdrawn zip is undone as easily as a new one is added, and a batch can be repeated.
+The large attribute table is left as it is. On its first start for a day, a job stores what it
+needs of the registry by region. A batch is then logged, and only the houses that it concerns are
+worked out anew. So a withdrawn zip is undone as easily as a new one is added, and a batch can be
+repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -17,35 +18,49 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from zipgrove.codes import OBJECT_KEY, PARENT_KEY, SETTLEMENT_LEVELS, VERSION_KEY
 from zipgrove.jobs.progress import Progress
-from zipgrove.operators.aggregates import min_by_group
-from zipgrove.operators.filters import at_levels, in_regions
-from zipgrove.operators.joins import join_objects, join_parent, of_objects, without_keys_in
-from zipgrove.operators.updates import DELIVERY_RANK, upsert
-from zipgrove.plans.deltas import houses_to_revisit, zip_changes
+from zipgrove.operators.aggregates import distinct_keys
+from zipgrove.operators.filters import at_levels
+from zipgrove.operators.hierarchy import ANCESTOR_KEY
+from zipgrove.operators.joins import join_objects, join_parent, of_objects, with_keys_in
+from zipgrove.operators.updates import apply_deliveries
+from zipgrove.plans.deltas import zip_changes
 from zipgrove.plans.settlements import administrative_tree
 from zipgrove.plans.zips import smallest_zips, zip_params
 from zipgrove.registry import Registry
 from zipgrove.sources.warehouse import Warehouse, partitions_in
-from zipgrove.staging import stage
+from zipgrove.staging import scratch_scope, stage
 from zipgrove.streaming.feeds import for_each_batch
-from zipgrove.tables import HOUSES_PARAMS_DELTA, Table
+from zipgrove.tables import HOUSES_PARAMS, HOUSES_PARAMS_DELTA, Table
 
-ZIP_CHANGES = Table("zip_changes", "region bigint, objectid bigint, old_zip string, new_zip string")
-LIVE_SETTLEMENT_ZIPS = Table(
-    "live_settlement_zips", "region bigint, objectid bigint, zip_code string"
+_KEY = tuple(OBJECT_KEY)
+_OBJECT_DDL = "region bigint, objectid bigint"
+
+ZIP_CHANGES = Table("zip_changes", f"{_OBJECT_DDL}, old_zip string, new_zip string", key=_KEY)
+LIVE_SETTLEMENT_ZIPS = Table("live_settlement_zips", f"{_OBJECT_DDL}, zip_code string", key=_KEY)
+
+# has_zip is true where there is a zip row, even one whose value is null.
+_PLACED_ZIPS = Table(
+    "live_placed_zips",
+    f"{_OBJECT_DDL}, parentobjid bigint, zip_code string, has_zip boolean",
+    key=_KEY,
+    order=("objectid",),
 )
+_SETTLEMENTS_ABOVE = Table("live_settlements_above", f"{_OBJECT_DDL}, ancestor_objectid bigint")
 
 
 def track_zip_changes(
     deliveries: DataFrame, registry: Registry, warehouse: Warehouse, day: date
 ) -> DataStreamWriter:
     """Keep ZIP_CHANGES listing the houses whose zip on a day the deliveries have changed."""
-    stored = stage(zip_params(registry.houses_params, day).distinct())
 
-    def changes(winners: DataFrame, regions: list[int] | None) -> DataFrame:
-        return zip_changes(in_regions(stored, regions), winners, day)
+    def fill(params: DataFrame, logged: DataFrame) -> None:
+        warehouse.replace(ZIP_CHANGES, zip_changes(params, logged, day))
 
-    return _keep_current(deliveries, warehouse, ZIP_CHANGES, day, changes)
+    def update(houses: DataFrame, _: Sequence[int]) -> None:
+        changes = houses.withColumnRenamed("zip_code", "new_zip")
+        warehouse.merge(ZIP_CHANGES, changes, deleted=F.col("old_zip").eqNullSafe(F.col("new_zip")))
+
+    return _follow_zips(deliveries, registry, warehouse, ZIP_CHANGES.name, day, fill, update)
 
 
 def track_settlement_zips(
@@ -53,45 +68,77 @@ def track_settlement_zips(
 ) -> DataStreamWriter:
     """Keep LIVE_SETTLEMENT_ZIPS holding each settlement's smallest zip on a day.
 
-    The tree does not change, so it is climbed once, and the stored zips are placed under their
-    parents once. A batch then shuffles only delivered rows and one row per street.
+    The tree does not change, so it is climbed once. A batch changes the zips of its houses where
+    they are stored under their parents, and then those of the settlements above them.
     """
-    tree = administrative_tree(registry)
-    above = tree.ancestry(at_levels(tree.objects, SETTLEMENT_LEVELS))
-    stored = stage(zip_params(registry.houses_params, day).distinct())
-    placed = stage(join_objects(tree.links, smallest_zips(stored, day)))
-
-    def smallest(winners: DataFrame, regions: list[int] | None) -> DataFrame:
-        params = in_regions(stored, regions)
-        touched = stage(houses_to_revisit(params, winners, day, day))
-        new_zips = smallest_zips(upsert(of_objects(params, touched), winners, VERSION_KEY), day)
-        moved = join_objects(of_objects(in_regions(tree.links, regions), touched), new_zips)
-        unmoved = without_keys_in(in_regions(placed, regions), touched, OBJECT_KEY)
-        houses = unmoved.unionByName(moved)
-        reached = join_parent(min_by_group(houses, PARENT_KEY, "zip_code"), above)
-        settlements = reached.withColumn("objectid", F.col("ancestor_objectid"))
-        return min_by_group(settlements, OBJECT_KEY, "zip_code")
-
-    return _keep_current(deliveries, warehouse, LIVE_SETTLEMENT_ZIPS, day, smallest)
-
-
-def _keep_current(
+
+    def fill(params: DataFrame, logged: DataFrame) -> None:
+        tree = administrative_tree(registry)
+        above = tree.ancestry(at_levels(tree.objects, SETTLEMENT_LEVELS))
+        above = warehouse.replace(_SETTLEMENTS_ABOVE, above)
+        zips = _zips(apply_deliveries(params, logged), day)
+        placed = warehouse.replace(_PLACED_ZIPS, join_objects(tree.links, zips, "left"))
+        warehouse.replace(LIVE_SETTLEMENT_ZIPS, _rolled_up(placed, above).where("has_zip"))
+
+    def update(houses: DataFrame, regions: Sequence[int]) -> None:
+        links = warehouse.read(_PLACED_ZIPS, regions).select(*OBJECT_KEY, "parentobjid")
+        moved = stage(join_objects(links, houses))
+        warehouse.merge(_PLACED_ZIPS, moved)
+        above = warehouse.read(_SETTLEMENTS_ABOVE, regions)
+        concerned = with_keys_in(above, join_parent(moved, above), ANCESTOR_KEY)
+        settlements = stage(_rolled_up(warehouse.read(_PLACED_ZIPS, regions), concerned))
+        warehouse.merge(LIVE_SETTLEMENT_ZIPS, settlements, deleted=F.isnull("has_zip"))
+
+    name = LIVE_SETTLEMENT_ZIPS.name
+    return _follow_zips(deliveries, registry, warehouse, name, day, fill, update)
+
+
+def _zips(params: DataFrame, day: date) -> DataFrame:
+    return smallest_zips(params, day).withColumn("has_zip", F.lit(True))
+
+
+def _rolled_up(placed: DataFrame, above: DataFrame) -> DataFrame:
+    """zip_code and has_zip of each ancestor. Only one row per street is shuffled."""
+    figures = F.min("zip_code").alias("zip_code"), F.max("has_zip").alias("has_zip")
+    reached = join_parent(placed.groupBy(*PARENT_KEY).agg(*figures), above)
+    return reached.groupBy("region", F.col("ancestor_objectid").alias("objectid")).agg(*figures)
+
+
+def _follow_zips(
     deliveries: DataFrame,
+    registry: Registry,
     warehouse: Warehouse,
-    result: Table,
+    name: str,
     day: date,
-    compute: Callable[[DataFrame, list[int] | None], DataFrame],
+    fill: Callable[[DataFrame, DataFrame], None],
+    update: Callable[[DataFrame, Sequence[int]], None],
 ) -> DataStreamWriter:
-    """`compute` gives the result for some regions from their winning deliveries."""
-    winners = replace(HOUSES_PARAMS_DELTA, name=f"{result.name}_deliveries", key=tuple(VERSION_KEY))
+    """A job that keeps a result current.
 
-    def refresh(regions: list[int] | None) -> None:
-        warehouse.replace(result, compute(warehouse.read(winners, regions), regions), regions)
+    `fill` makes the whole result from the stored zip rows and all deliveries so far. `update` gets
+    the houses of a batch, staged, with old_zip, zip_code and has_zip, and their regions.
+    """
+    zip_rows = replace(HOUSES_PARAMS, name=f"{name}_zip_rows")
+    log = replace(HOUSES_PARAMS_DELTA, name=f"{name}_deliveries")
 
-    def handle(batch: DataFrame, _: int) -> None:
-        warehouse.merge(winners, batch, DELIVERY_RANK)
-        refresh(partitions_in(batch))
+    @scratch_scope()
+    def start() -> None:
+        params = warehouse.replace(zip_rows, zip_params(registry.houses_params, day).distinct())
+        fill(params, warehouse.read(log))
 
-    # A first start, or one for another day, also fills the regions that get no deliveries.
-    Progress(warehouse, result.name, day).once("all_regions", lambda: refresh(None))
-    return for_each_batch(deliveries, warehouse, result.name, handle)
+    def handle(batch: DataFrame, _: int) -> None:
+        regions = partitions_in(batch)
+        warehouse.append(log, batch)
+        params, logged = warehouse.read(zip_rows, regions), warehouse.read(log, regions)
+
+        # A delivery can move a zip row to another house, so all who ever had it are concerned.
+        owners = params.unionByName(zip_params(logged, day).select(params.columns))
+        houses = stage(distinct_keys(with_keys_in(owners, batch, VERSION_KEY), OBJECT_KEY))
+        before = of_objects(params, houses)
+        rivals = with_keys_in(logged, of_objects(owners, houses), VERSION_KEY)
+        old = smallest_zips(before, day).withColumnRenamed("zip_code", "old_zip")
+        new = _zips(apply_deliveries(before, rivals), day)
+        update(stage(join_objects(join_objects(houses, old, "left"), new, "left")), regions)
+
+    Progress(warehouse, name, day).once("start", start)
+    return for_each_batch(deliveries, warehouse, name, handle)
