@@ -8,6 +8,8 @@ from zipgrove.jobs import directories as jobs
 from zipgrove.operators.aggregates import IntegrityError
 from zipgrove.operators.updates import apply_deliveries
 from zipgrove.plans import directories
+from zipgrove.plans.settlements import administrative_tree
+from zipgrove.plans.zips import smallest_zips
 
 # Every space in the lists matters.
 HOUSE_LISTS = [
@@ -45,6 +47,21 @@ def test_the_card_of_one_house_pushes_its_key_into_the_scans(village, settings):
     street = (1, 102, 6, 8, "310102", "ул", "Мира")
     assert bag(card) == bag([(*street, "Дом", "10", "Корпус", "А", "Строение", "3")])
     assert final_plan(card).count("LessThanOrEqual(objectid,102)") == 3
+    scans = [line for line in final_plan(card).splitlines() if "FileScan" in line]
+    of_objects = [scan for scan in scans if "objectid" in scan]
+    assert all("(objectid,102)" in scan or "EqualTo(objectid,6)" in scan for scan in of_objects)
+
+
+def test_each_large_input_is_shuffled_once(village, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Houses, zips and edges, then their join by parent, and five for the few address objects.
+    plan = final_plan(directories.house_directory(village, DAY))
+    assert plan.count("Exchange hashpartitioning(objectid") <= 3 + 5
+    assert plan.count("Exchange hashpartitioning(parentobjid") == 2
+
+    house_zips = smallest_zips(village.houses_params, DAY)
+    plan = final_plan(administrative_tree(village).at_parents(house_zips))
+    assert plan.count("Exchange hashpartitioning") == 3
 
 
 def test_naming_cities_overwrites_with_null_and_reports_rivals(spark, village, warehouse):
@@ -70,10 +87,14 @@ def test_a_refreshed_directory_equals_a_rebuilt_one(spark, village, warehouse):
     moved = zips({104: "310555"}, id=1, dump_date=later, delivery_id=1)
     deliveries = frame(spark, tables.HOUSES_PARAMS_DELTA, moved)
 
+    listed = frame(spark, tables.CITY_INDEXES, [{"code": 310555, "city_name": "Новая"}])
+    jobs.store_city_list(village.replacing(city_indexes=listed), warehouse)
     changes = jobs.refresh_house_directory(village, deliveries, warehouse, DAY, later)
     expected = [("removed", 101), ("removed", 102), ("added", 104)]
     assert bag(changes.select("status", "h_objectid")) == bag(expected)
     changed = village.replacing(houses_params=apply_deliveries(village.houses_params, deliveries))
     stored = warehouse.read(jobs.HOUSE_DIRECTORY).drop("city_name")
     assert bag(stored) == bag(directories.house_directory(changed, later))
+    named = warehouse.read(jobs.HOUSE_DIRECTORY).select("h_objectid", "city_name").dropna()
+    assert bag(named) == bag([(104, "Новая")])
     assert data_files(warehouse, jobs.HOUSE_DIRECTORY, region=77) == untouched

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 from tests.support import bag, edges, final_plan, registry_of
+from zipgrove.operators.similarity import candidate_pairs
 from zipgrove.plans.consistency import similar_street_names
 
 
@@ -24,7 +25,8 @@ def misspelt(rng, name):
 def test_all_close_pairs_are_found_at_every_length(spark):
     rng = random.Random(5)
     streets, expected = [], []
-    for parent, length in enumerate([1, 2, 3, 8, 20, 61, 62, 63, 64, 65, 66, 67, 130], 1):
+    lengths = [1, 2, 3, 8, 20, *range(22, 28), 61, 62, 63, 64, 65, 66, 67, 130]
+    for parent, length in enumerate(lengths, 1):
         stem = "".join(rng.choices("абв", k=length))
         names = sorted({stem, *[misspelt(rng, stem) for _ in range(12)]} - {""})
         streets += [(parent, name) for name in [*names, f" {stem.upper()} "]]
@@ -43,3 +45,12 @@ def test_all_close_pairs_are_found_at_every_length(spark):
     assert len(expected) > 200
     assert bag(found) == bag(expected)
     assert "Broadcast" not in final_plan(found)
+
+
+def test_long_names_that_share_a_third_are_not_all_paired(spark):
+    rng = random.Random(7)
+    third = "территория товарищества "
+    names = {third + "".join(rng.choices("абвгд", k=48)) for _ in range(10_000)}
+    close = min(names), min(names)[:-1] + "я"
+    texts = spark.createDataFrame([[name] for name in {*names, *close}], "text string")
+    assert set(bag(candidate_pairs(texts, texts, [], max_edits=2))) == {close, close[::-1]}

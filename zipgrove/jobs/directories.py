@@ -2,27 +2,45 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zipgrove import tables
 from zipgrove.codes import ZIP
 from zipgrove.functions.dates import as_of_date
 from zipgrove.jobs.findings import report_findings
+from zipgrove.jobs.importing import Mode, import_dump
 from zipgrove.jobs.progress import Progress
+from zipgrove.jobs.storage import create_tables
 from zipgrove.operators.aggregates import row_counts
 from zipgrove.operators.filters import in_regions, of_param_types
 from zipgrove.operators.updates import apply_deliveries, apply_row_changes, row_changes
 from zipgrove.plans import deltas, directories
 from zipgrove.registry import Registry
+from zipgrove.sources.dump import Dump
+from zipgrove.sources.files import Location
 from zipgrove.sources.warehouse import Warehouse, partitions_in
 from zipgrove.staging import scratch_scope, stage
 from zipgrove.tables import CITY_INDEXES, Table
 
+log = logging.getLogger(__name__)
+
 Regions = Sequence[int] | None
 
+RECIPE_TABLES = (
+    tables.ADDRESSOBJECTS,
+    tables.HOUSES,
+    tables.HOUSES_PARAMS,
+    tables.MUN_HIERARCHY,
+    tables.HOUSETYPES,
+    tables.ADDHOUSETYPES,
+)
+
 _ENTRY_DDL = (
     "region bigint, h_objectid bigint, addr_objectid bigint, level bigint, zip_code string, "
     "typename string, name string, housetype string, housenum string, addtype1 string, "
@@ -153,6 +171,28 @@ def rebuild_directories(
     return row_counts({table.name: warehouse.read(table) for table in built})
 
 
+def dump_to_directories(
+    folder: Location,
+    city_indexes: DataFrame,
+    warehouse: Warehouse,
+    regions: Regions = None,
+    day: date | None = None,
+) -> DataFrame:
+    """The whole recipe: import a full dump, build the four directory tables, and count their rows.
+
+    If the job is stopped, the next start with the same dump skips the finished stages.
+    """
+    dump = Dump(folder, RECIPE_TABLES, regions)
+    progress = Progress(warehouse, "dump_to_directories", day, dump=folder, regions=regions)
+    registry = Registry.from_warehouse(warehouse).replacing(city_indexes=city_indexes)
+    progress.once("create", lambda: create_tables(warehouse, RECIPE_TABLES, regions=[]))
+    progress.once("import", lambda: import_dump(dump, warehouse, Mode.REPLACE))
+    counts = rebuild_directories(registry, warehouse, progress.day, regions)
+    progress.close()
+    log.info("Rows of the directories: %s", dict(counts.collect()))
+    return counts
+
+
 @scratch_scope()
 def refresh_house_directory(
     registry: Registry,
@@ -164,8 +204,8 @@ def refresh_house_directory(
     """Move the stored directory on to a later day, given the attribute deliveries since.
 
     Only the houses whose zips can have changed are looked up again. The rows that came or went
-    are stored and returned, and only their regions are rewritten. Added rows have no city_name
-    until `name_cities` runs.
+    are stored and returned, and only their regions are rewritten. Added rows get their city_name
+    from the stored city list.
     """
     progress = Progress(warehouse, "refresh_house_directory", day, stored_day=stored_day)
 
@@ -180,9 +220,9 @@ def refresh_house_directory(
 
     progress.once(DIRECTORY_CHANGES.name, find_changes)
     changes = warehouse.read(DIRECTORY_CHANGES)
-    warehouse.rewrite(
-        HOUSE_DIRECTORY, lambda stored: apply_row_changes(stored, changes), partitions_in(changes)
-    )
+    with_city = partial(directories.attach_city, cities=warehouse.read(CITY_LIST))
+    updated = partial(apply_row_changes, changes=changes, complete=with_city)
+    warehouse.rewrite(HOUSE_DIRECTORY, updated, partitions_in(changes))
     progress.close()
     return changes
 

@@ -1,21 +1,39 @@
-"""Tracing the ancestors of requested objects."""
+"""Looking up the edges and the ancestors of requested objects."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from zipgrove.jobs.findings import report_findings
-from zipgrove.plans.lookups import object_lineage, unfinished_lineages
+from zipgrove.operators.joins import of_objects
+from zipgrove.plans.lookups import lineage_of, object_lineage, unfinished_lineages
 from zipgrove.registry import Registry
 from zipgrove.sources.warehouse import Warehouse
-from zipgrove.tables import Table
+from zipgrove.tables import ADM_HIERARCHY, Table
 
 UNFINISHED_LINEAGES = Table("unfinished_lineages", "region bigint, start_objectid bigint", None)
+EDGE_LOOKUP = Table("object_edge_lookup", ADM_HIERARCHY.ddl, None)
+
+
+def store_edges(registry: Registry, warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Store all administrative edges, past and present, of the objects on a request list."""
+    return warehouse.replace(EDGE_LOOKUP, of_objects(registry.adm_hierarchy, requests))
 
 
 def trace_lineages(registry: Registry, warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Return the `object_lineage` of some objects, and report those that exceed its depth limit."""
-    lineage = object_lineage(registry, requests)
+    return _reported(object_lineage(registry, requests), registry, warehouse)
+
+
+def trace_lineage(
+    registry: Registry, warehouse: Warehouse, region: int, objectid: int
+) -> DataFrame:
+    """`trace_lineages` for one object."""
+    lineage = lineage_of(registry, region, objectid)
+    return _reported(lineage, registry.in_regions([region]), warehouse)
+
+
+def _reported(lineage: DataFrame, registry: Registry, warehouse: Warehouse) -> DataFrame:
     unfinished = unfinished_lineages(lineage, registry)
     report_findings(warehouse, UNFINISHED_LINEAGES, unfinished, "objects with endless chains")
     return lineage

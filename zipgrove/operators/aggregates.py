@@ -44,6 +44,16 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).distinct()
 
 
+def distinct_per_object(rows: DataFrame) -> DataFrame:
+    """The different rows, left partitioned by object, so that a join on it needs no shuffle.
+
+    Use it on few columns, of which one object has few different values however many rows it has.
+    """
+    values = F.struct(*[column for column in rows.columns if column not in OBJECT_KEY])
+    gathered = rows.groupBy(*OBJECT_KEY).agg(F.collect_set(values).alias("values"))
+    return gathered.select(*OBJECT_KEY, F.inline("values"))
+
+
 def min_by_group(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """The smallest non-null value of each column per group. Text compares by code point."""
     return rows.groupBy(*keys).agg(*[F.min(column).alias(column) for column in columns])

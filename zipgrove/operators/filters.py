@@ -51,6 +51,11 @@ def lookup_object(
     return rows.where((F.col("region") == region) & F.col("objectid").between(objectid, last))
 
 
+def with_objectids(rows: DataFrame, objectids: Iterable[int]) -> DataFrame:
+    """The rows of a few objects, among rows of one region."""
+    return rows.where(F.col("objectid").isin(sorted(objectids)))
+
+
 def region_first(rows: DataFrame) -> DataFrame:
     """Move the region to the front, where results have it, from behind the id of a key."""
     return rows.select("region", *[column for column in rows.columns if column != "region"])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipgrove.operators.aggregates import count_rows, distinct_keys, min_by_group, union_all
@@ -102,6 +102,37 @@ def reachable_pairs(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return step.rows
 
 
+def nearest_sources(
+    sources: DataFrame, edges: DataFrame, scope: Sequence[str], kind: str, count: int
+) -> DataFrame:
+    """For each node and `kind`, the `count` nearest sources that it reaches, itself included.
+
+    `sources` are distinct nodes with their kind. Returns `source` and `distance`, where the smaller
+    source wins a tie. Each iteration doubles the reach and keeps only the nearest so far, so a
+    long chain never gives all its pairs. `edges` should be staged.
+    """
+    key = ["node", kind, *scope]
+    nearest_first = Window.partitionBy(*key).orderBy("distance", "source")
+    own = {"source": F.col("node"), "distance": F.lit(0).cast("bigint")}
+    step, reach = Step.first(sources.select(*key).withColumns(own)), 1
+    while step.pending:
+        if reach > 1:
+            doubled = _look_ahead(edges, edges, scope).select("node", *scope, "ahead.target")
+            edges = stage(doubled.distinct())
+        offers = _look_ahead(edges, step.rows, scope).select(
+            *["node", f"ahead.{kind}", *scope, "ahead.source"],
+            (F.col("ahead.distance") + reach).alias("distance"),
+        )
+        found = min_by_group(step.rows.unionByName(offers), [*key, "source"], "distance")
+        found = found.withColumn("place", F.row_number().over(nearest_first))
+        reach *= 2
+        # Whoever is on the way to a node's nearest source has it among its own nearest too. So
+        # if none lies at the edge of the reach, none lies beyond.
+        at_the_edge = F.col("distance") == reach - 1
+        step = step.then(found.where(F.col("place") <= count).drop("place"), at_the_edge)
+    return step.rows
+
+
 def walk_paths(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The `path` from each node in a graph where a node has one row and at most one target.
 

@@ -6,6 +6,7 @@ reduces them there, and iterates over the address objects alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -16,8 +17,14 @@ from pyspark.sql import functions as F
 
 from zipgrove.codes import OBJECT_KEY, PARENT_KEY
 from zipgrove.operators import graph
-from zipgrove.operators.aggregates import count_rows, distinct_keys, min_by_group, union_all
-from zipgrove.operators.filters import active_only, valid_on
+from zipgrove.operators.aggregates import (
+    count_rows,
+    distinct_keys,
+    distinct_per_object,
+    min_by_group,
+    union_all,
+)
+from zipgrove.operators.filters import active_only, valid_on, with_objectids
 from zipgrove.operators.joins import join_objects, join_parent, of_objects, with_keys_in
 from zipgrove.staging import Step, concurrently, stage, stage_all
 
@@ -37,6 +44,12 @@ def parents_of(edges: DataFrame) -> DataFrame:
     return edges.select("region", F.col("parentobjid").alias("objectid"))
 
 
+def parent_ids(edges: DataFrame, objectids: Iterable[int]) -> set[int]:
+    """The parents of a few objects, among the edges of one region."""
+    parents = with_objectids(edges, objectids).select("parentobjid").dropna().distinct()
+    return {row.parentobjid for row in parents.collect()}
+
+
 def as_graph(links: DataFrame) -> DataFrame:
     """Links under the column names of the `graph` module."""
     return links.withColumnsRenamed({"objectid": "node", "parentobjid": "target"})
@@ -129,24 +142,28 @@ class Tree:
     @cached_property
     def passable(self) -> DataFrame:
         """The links of passable objects; staged."""
-        return stage(of_objects(self.links, self.objects))
+        return stage(parent_links(of_objects(self.edges, self.objects)))
 
     def ancestry(self, wanted: DataFrame) -> DataFrame:
         """Each passable object with those passable objects at or above it that are `wanted`."""
         ancestors = as_ancestors(of_objects(self.passable, wanted))
         return stage(with_keys_in(ancestry(self.passable, self.passable), ancestors, ANCESTOR_KEY))
 
+    def at_parents(self, values: DataFrame) -> DataFrame:
+        """The least values of each parent's houses: the only step of a climb that has houses."""
+        columns = [column for column in values.columns if column not in OBJECT_KEY]
+        links = distinct_per_object(self.edges.select(*OBJECT_KEY, "parentobjid"))
+        return min_by_group(join_objects(links, values), PARENT_KEY, *columns)
+
     def propagate_up(self, values: DataFrame) -> DataFrame:
         """The least value that each passable object receives from the houses beneath it.
 
         `values` has one row per house: region, objectid and any number of value columns. An
         object that receives only nulls gets null; one that receives nothing gets no row.
         """
-        columns = [column for column in values.columns if column not in OBJECT_KEY]
-        at_parents = min_by_group(join_objects(self.links, values), PARENT_KEY, *columns)
         starts, passable = concurrently(
             values.sparkSession,
-            lambda: stage(at_parents.withColumnRenamed("parentobjid", "node")),
+            lambda: stage(self.at_parents(values).withColumnRenamed("parentobjid", "node")),
             lambda: self.passable,
         )
         received = graph.spread_min(starts, as_graph(passable), ["region"])

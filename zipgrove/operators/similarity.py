@@ -1,9 +1,10 @@
 """Finding texts a few edits apart, exactly, without comparing all pairs.
 
 Two texts within k edits become equal when at most k characters are deleted from each, so they meet
-in an equi-join on what is left. Texts meet there only if they are close, however much boilerplate
-they share. Long texts have too many such remainders and use the pigeonhole principle instead: cut
-into k + 1 pieces, a text keeps one piece intact, and that moves by at most k places.
+in an equi-join on what is left. Long texts have too many such remainders and use the pigeonhole
+principle instead: cut into k + 1 pieces, a text keeps one piece intact, and that moves by at most k
+places. Where many texts share a piece, it is cut out and what remains of them is treated the same
+way. So texts meet only in small groups or if they are close, whatever boilerplate they share.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zipgrove.staging import shuffle_tasks
+from zipgrove.operators.aggregates import union_all
+from zipgrove.operators.joins import join_lookup
+from zipgrove.staging import Step, shuffle_tasks
 
 # Texts up to this length get deletion keys.
-_SHORT = 64
+_SHORT = 24
+# Texts that share a piece are paired at once if either side has no more than this many.
+_FEW = 8
 
 
 def close_pairs(
@@ -27,54 +32,90 @@ def close_pairs(
     Both inputs have the scope columns and a column `text`, and their rows are distinct. An edit
     inserts, deletes or replaces one code point, and `distance` counts them.
     """
-    text = F.col("text")
-
-    def keyed(rows: DataFrame, name: str, slack: int) -> DataFrame:
-        short = F.when(F.length(text) <= _SHORT, _deletion_keys(text, max_edits))
-        long = F.when(F.length(text) > _SHORT - max_edits, _piece_keys(text, max_edits, slack))
-        keys = F.array_distinct(F.flatten(F.array_compact(F.array(short, long))))
-        spread = rows.repartition(shuffle_tasks(rows.sparkSession))
-        return spread.select(*scope, text.alias(name), F.explode_outer(keys).alias("key"))
-
-    # Spark sizes both sides as they were before the keys multiplied them. So the work is spread
-    # by hand, and a broadcast is ruled out.
-    met = keyed(left, "left_text", 0).join(
-        keyed(right, "right_text", max_edits).hint("merge"), ["key", *scope]
-    )
-    pairs = met.where(F.col("left_text") != F.col("right_text")).drop("key")
+    pairs = candidate_pairs(left, right, scope, max_edits)
     measured = pairs.withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
     return measured.where(F.col("distance") > 0).distinct()
 
 
-def _deletion_keys(text: Column, deletions: int, start: Column | None = None) -> Column:
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, scope: Sequence[str], max_edits: int
+) -> DataFrame:
+    """The pairs that `close_pairs` measures, with repeats."""
+    rest, is_left = F.col("rest"), F.col("is_left")
+    slack = F.when(is_left, 0).otherwise(max_edits)
+    is_short, is_long = F.length(rest) <= _SHORT + slack, F.length(rest) > _SHORT - slack
+    goes_on = F.col("crowded") & is_long
+
+    sides = [rows.withColumn("is_left", F.lit(n == 0)) for n, rows in enumerate([left, right])]
+    uncut = {"key": F.lit(0).cast("bigint"), "rest": F.col("text"), "crowded": F.lit(True)}
+    steps = [Step.first(union_all(sides).withColumns(uncut), goes_on)]
+    while steps[-1].pending:
+        cuts = F.inline_outer(_without_pieces(F.col("key"), rest, max_edits, slack))
+        pieces = _spread(steps[-1].rows.where(goes_on)).select(*scope, "text", "is_left", cuts)
+        steps.append(Step.first(_with_company(pieces, scope), goes_on))
+
+    rows = union_all(step.rows for step in steps)
+    deletions = F.array_distinct(_deletion_keys(F.col("key"), rest, max_edits))
+    short = _spread(rows.where(F.col("crowded") & is_short))
+    keyed = short.withColumn("key", F.explode_outer(deletions)).union(rows.where("NOT crowded"))
+    lefts = keyed.where(is_left).select(*scope, "key", F.col("text").alias("left_text"))
+    rights = keyed.where(~is_left).select(*scope, "key", F.col("text").alias("right_text"))
+    met = lefts.join(rights.hint("merge"), ["key", *scope])
+    return met.where(F.col("left_text") != F.col("right_text")).drop("key")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Spark sizes rows as they were before keys multiplied them, so the work is spread by hand."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession))
+
+
+def _with_company(pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The rows whose key a different text has too, and whether that key is `crowded`."""
+    fewest = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left")))
+    is_shared = (fewest > 0) & (F.min(F.xxhash64("text")) < F.max(F.xxhash64("text")))
+    keys = pieces.groupBy("key", *scope).agg(F.when(is_shared, fewest > _FEW).alias("crowded"))
+    shared = keys.dropna(subset="crowded").hint("merge")
+    return join_lookup(pieces, shared, ["key", *scope]).distinct()
+
+
+def _deletion_keys(
+    key: Column, text: Column, deletions: int, start: Column | None = None
+) -> Column:
     """Hashes of the text and of all that is left after up to so many deletions from `start` on."""
-    whole = F.array(F.xxhash64(text))
+    whole = F.array(F.xxhash64(key, text))
     if not deletions:
         return whole
     start = F.lit(1) if start is None else start
     places = F.when(start <= F.length(text), F.sequence(start, F.length(text)))
 
     def without(place: Column) -> Column:
-        return _deletion_keys(F.overlay(text, F.lit(""), place, 1), deletions - 1, place)
+        return _deletion_keys(key, F.overlay(text, F.lit(""), place, 1), deletions - 1, place)
 
     return F.coalesce(F.concat(whole, F.flatten(F.transform(places, without))), whole)
 
 
-def _piece_keys(text: Column, max_edits: int, slack: int) -> Column:
-    """Hashes of the pieces of any text that is within `slack` of this one in length and place."""
+def _without_pieces(key: Column, text: Column, max_edits: int, slack: Column) -> Column:
+    """For each piece of any text within `slack` in length and place: its key, and the rest."""
     pieces = max_edits + 1
-    offsets = F.sequence(F.lit(-slack), F.lit(slack))
+    offsets = F.sequence(-slack, slack)
 
-    def key(length: Column, piece: Column, shift: Column) -> Column:
+    def cut(length: Column, piece: Column, shift: Column) -> Column:
         first, last = (F.floor(length * bound / pieces).cast("int") for bound in (piece, piece + 1))
-        return F.xxhash64(length, piece, F.substring(text, first + shift + 1, last - first))
+        start, size = first + shift + 1, last - first
+        found = F.struct(
+            F.xxhash64(key, length, piece, F.substring(text, start, size)).alias("key"),
+            F.overlay(text, F.lit(""), start, size).alias("rest"),
+        )
+        edits = F.abs(shift) + F.abs(F.length(text) - length - shift)
+        return F.when((start > 0) & (last + shift <= F.length(text)) & (edits <= max_edits), found)
 
-    def keys_for(length: Column) -> Column:
+    def cuts_for(length: Column) -> Column:
         return F.flatten(
             F.transform(
                 F.sequence(F.lit(0), F.lit(max_edits)),
-                lambda piece: F.transform(offsets, lambda shift: key(length, piece, shift)),
+                lambda piece: F.transform(offsets, lambda shift: cut(length, piece, shift)),
             )
         )
 
-    return F.flatten(F.transform(offsets, lambda change: keys_for(F.length(text) + change)))
+    cuts = F.flatten(F.transform(offsets, lambda change: cuts_for(F.length(text) + change)))
+    return F.array_compact(cuts)

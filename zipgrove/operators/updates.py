@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +78,15 @@ def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return rows.select("*", row).join(unwanted.select(row), "row", "left_anti").drop("row")
 
 
-def apply_row_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply `row_changes` to a table that may have more columns. Applying them twice is safe."""
+def apply_row_changes(
+    stored: DataFrame,
+    changes: DataFrame,
+    complete: Callable[[DataFrame], DataFrame] = lambda added: added,
+) -> DataFrame:
+    """Apply `row_changes` to a table, whose further columns `complete` can fill in added rows.
+
+    Applying them twice is safe.
+    """
     kept = without_rows(stored, changes.drop("status"))
     added = changes.where(F.col("status") == "added").drop("status")
-    return kept.unionByName(added, allowMissingColumns=True)
+    return kept.unionByName(complete(added), allowMissingColumns=True)

@@ -17,9 +17,15 @@ from zipgrove.functions.text import (
     squeeze_spaces,
     tidy_separators,
 )
-from zipgrove.operators.aggregates import count_rows, distinct_keys, min_by_group, union_all
-from zipgrove.operators.filters import active_only, lookup_object, region_first
-from zipgrove.operators.hierarchy import parent_links, parents_of
+from zipgrove.operators.aggregates import (
+    count_rows,
+    distinct_keys,
+    distinct_per_object,
+    min_by_group,
+    union_all,
+)
+from zipgrove.operators.filters import active_only, lookup_object, region_first, with_objectids
+from zipgrove.operators.hierarchy import parent_ids, parent_links, parents_of
 from zipgrove.operators.joins import (
     decode_types,
     join_objects,
@@ -42,7 +48,7 @@ DIRECTORY_COLUMNS = (
     "housetype housenum addtype1 addnum1 addtype2 addnum2"
 ).split()
 
-# Selects the rows of the wanted houses from any table that has an objectid.
+# Selects the rows of the wanted objects from any table that has an objectid.
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -52,25 +58,43 @@ def house_directory(registry: Registry, day: date) -> DataFrame:
     Rows are distinct, and a house with two zips or two parents has a row for each. A house drops
     out if it has no zip row, or no parent with both an active edge and an active row.
     """
-    return _directory(registry, day, lambda rows: rows)
+    return _directory(registry, day, _all_rows, _all_rows)
 
 
 def house_cards(registry: Registry, day: date, requests: DataFrame) -> DataFrame:
     """The directory rows of the houses that `requests` names by region and objectid."""
     wanted = stage(distinct_keys(requests, OBJECT_KEY))
-    return _directory(registry, day, lambda rows: join_objects(rows, wanted, "left_semi"))
+    edges = join_objects(active_only(registry.mun_hierarchy), wanted, "left_semi")
+    parents = stage(parents_of(edges).distinct())
+    return _directory(
+        registry,
+        day,
+        lambda rows: join_objects(rows, wanted, "left_semi"),
+        lambda rows: join_objects(rows, parents, "left_semi"),
+    )
 
 
 def house_card(registry: Registry, day: date, region: int, objectid: int) -> DataFrame:
-    """The directory rows of one house. Its key is pushed down into every scan of houses."""
+    """The directory rows of one house. Its id or those of its parents reach every scan."""
+    registry = registry.in_regions([region])
+    parents = parent_ids(active_only(registry.mun_hierarchy), [objectid])
     return _directory(
-        registry.in_regions([region]), day, lambda rows: lookup_object(rows, region, objectid)
+        registry,
+        day,
+        lambda rows: lookup_object(rows, region, objectid),
+        lambda rows: with_objectids(rows, parents),
     )
 
 
-def _directory(registry: Registry, day: date, narrow: Narrowing) -> DataFrame:
-    """Every input is made distinct before it is joined, so repeated rows can't multiply and the
-    wide result needs no shuffle of its own.
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _directory(
+    registry: Registry, day: date, of_houses: Narrowing, of_parents: Narrowing
+) -> DataFrame:
+    """Every input is made distinct in the one shuffle that its join needs, so repeated rows can't
+    multiply and the wide result needs no shuffle of its own.
     """
     dictionaries = {
         "housetype": registry.housetypes,
@@ -78,22 +102,25 @@ def _directory(registry: Registry, day: date, narrow: Narrowing) -> DataFrame:
         "addtype2": registry.addhousetypes,
     }
     houses = active_only(registry.houses).select(*OBJECT_KEY, *HOUSE_COLUMNS)
-    per_house = [decode_types(houses, dictionaries).distinct(), *_zips_and_links(registry, day)]
-    entries = join_parent(reduce(join_objects, map(narrow, per_house)), _parents(registry))
+    placed = _placed(decode_types(houses, dictionaries), registry, day, of_houses)
+    entries = join_parent(placed, _parents(registry, of_parents))
     entries = entries.withColumnsRenamed({"objectid": "h_objectid", "parentobjid": "addr_objectid"})
     return entries.select(DIRECTORY_COLUMNS)
 
 
-def _zips_and_links(registry: Registry, day: date) -> list[DataFrame]:
-    zips = zip_rows(registry.houses_params, day).distinct()
-    return [zips, parent_links(active_only(registry.mun_hierarchy))]
+def _placed(houses: DataFrame, registry: Registry, day: date, narrow: Narrowing) -> DataFrame:
+    """Each different row of a house with each of its zips and each of its parents."""
+    links = active_only(registry.mun_hierarchy).select(*OBJECT_KEY, "parentobjid")
+    inputs = [houses, zip_rows(registry.houses_params, day), links]
+    return reduce(join_objects, [distinct_per_object(narrow(rows)) for rows in inputs])
 
 
-def _parents(registry: Registry) -> DataFrame:
+def _parents(registry: Registry, narrow: Narrowing) -> DataFrame:
     """The different active rows of the address objects that have an active municipal edge."""
-    objects = active_only(registry.addressobjects).select(*OBJECT_KEY, "level", "typename", "name")
-    with_edge = distinct_keys(active_only(registry.mun_hierarchy), OBJECT_KEY)
-    return join_objects(objects.distinct(), of_objects(with_edge, objects))
+    objects = narrow(active_only(registry.addressobjects))
+    with_edge = of_objects(narrow(active_only(registry.mun_hierarchy)), objects)
+    named = distinct_per_object(objects.select(*OBJECT_KEY, "level", "typename", "name"))
+    return join_objects(named, distinct_keys(with_edge, OBJECT_KEY))
 
 
 def street_zips_by_object(registry: Registry, day: date) -> DataFrame:
@@ -101,9 +128,9 @@ def street_zips_by_object(registry: Registry, day: date) -> DataFrame:
 
     This is the directory without its houses, and far cheaper to get.
     """
-    houses = distinct_keys(active_only(registry.houses), OBJECT_KEY)
-    placed = reduce(join_objects, [houses, *_zips_and_links(registry, day)])
-    streets = join_parent(distinct_keys(placed, [*PARENT_KEY, "zip_code"]), _parents(registry))
+    houses = active_only(registry.houses).select(*OBJECT_KEY, "isactive")
+    streets = distinct_keys(_placed(houses, registry, day, _all_rows), [*PARENT_KEY, "zip_code"])
+    streets = join_parent(streets, _parents(registry, _all_rows))
     streets = streets.withColumnRenamed("parentobjid", "addr_objectid")
     return streets.select("region", "addr_objectid", "level", "zip_code", "typename", "name")
 
@@ -164,6 +191,13 @@ def houses_by_street(directory: DataFrame, cities: DataFrame, tidy: bool = True)
     )
 
 
+def with_house_counts(lists: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add to `houses_by_street` the house_count of each list: how many different houses it has."""
+    street = F.struct("region", "zip_code", "typename", "name").alias("street")
+    counts = directory.groupBy(street).agg(F.count_distinct("h_objectid").alias("house_count"))
+    return lists.select("*", street).join(counts, "street").drop("street")
+
+
 def house_number_ranges(directory: DataFrame) -> DataFrame:
     """Each side of each street as runs of house numbers that share a zip.
 

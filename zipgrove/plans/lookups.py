@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from zipgrove import codes
 from zipgrove.codes import OBJECT_KEY
 from zipgrove.operators.aggregates import distinct_keys, pivot_params
-from zipgrove.operators.filters import active_only, at_levels, lookup_object, region_first
-from zipgrove.operators.hierarchy import ancestors
+from zipgrove.operators.filters import active_only, at_levels, region_first, with_objectids
+from zipgrove.operators.hierarchy import ancestors, parent_ids
 from zipgrove.operators.joins import join_objects, join_params_as_of, join_parent, label_nodes
 from zipgrove.registry import Registry
+from zipgrove.staging import Step, stage
+
+log = logging.getLogger(__name__)
 
 # Real chains are about eight long, so one that goes on beyond this depth runs in a loop.
 MAX_LINEAGE_DEPTH = 32
@@ -44,18 +48,34 @@ def object_lineage(
 def lineage_of(
     registry: Registry, region: int, objectid: int, max_depth: int = MAX_LINEAGE_DEPTH
 ) -> DataFrame:
-    """`object_lineage` for one object, reading its region only."""
+    """`object_lineage` for one object, with a warning if a chain runs past the depth limit.
+
+    Its ancestors are found a generation at a time, so that every scan is for known ids.
+    """
     registry = registry.in_regions([region])
-    request = lookup_object(registry.adm_hierarchy, region, objectid)
-    return object_lineage(registry, request, max_depth)
+    known, newest = set(), {objectid}
+    for _ in range(max_depth + 1):
+        known |= newest
+        newest = parent_ids(registry.adm_hierarchy, newest) - known
+        if not newest:
+            break
+    family = registry.replacing(
+        adm_hierarchy=stage(with_objectids(registry.adm_hierarchy, known)),
+        addressobjects=with_objectids(registry.addressobjects, known),
+    )
+    lineage = object_lineage(family, with_objectids(family.adm_hierarchy, [objectid]), max_depth)
+    if not unfinished_lineages(lineage, family, max_depth).isEmpty():
+        log.warning("A chain of %s/%s goes on beyond depth %s", region, objectid, max_depth)
+    return lineage
 
 
 def unfinished_lineages(
     lineage: DataFrame, registry: Registry, max_depth: int = MAX_LINEAGE_DEPTH
 ) -> DataFrame:
     """region and start_objectid of the objects with a chain that goes on beyond the limit."""
-    deepest = lineage.where(F.col("depth") == max_depth)
-    going_on = join_parent(deepest, distinct_keys(registry.adm_hierarchy, OBJECT_KEY), "left_semi")
+    deepest = Step.first(lineage.where(F.col("depth") == max_depth))
+    edges = registry.adm_hierarchy if deepest.pending else registry.adm_hierarchy.limit(0)
+    going_on = join_parent(deepest.rows, distinct_keys(edges, OBJECT_KEY), "left_semi")
     return distinct_keys(going_on, ["region", "start_objectid"])
 
 

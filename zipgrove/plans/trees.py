@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipgrove import codes, tables
@@ -41,7 +41,7 @@ from zipgrove.operators.joins import (
 )
 from zipgrove.plans.zips import known_zips, zip_rows
 from zipgrove.registry import Registry
-from zipgrove.staging import stage
+from zipgrove.staging import stage, stage_all
 
 HIERARCHIES = (tables.ADM_HIERARCHY, tables.MUN_HIERARCHY)
 _TREE = ["table_name", "region"]
@@ -77,6 +77,25 @@ def place_paths(registry: Registry) -> DataFrame:
     return paths.withColumnRenamed("node", "objectid")
 
 
+def street_settlements(registry: Registry) -> DataFrame:
+    """Each parent on a current administrative edge, with its `path` and its settlement_objectid.
+
+    That is the nearest city or settlement at or above it, if any. Unlike `place_paths`, the path
+    leads through objects that have no current row.
+    """
+    edges = stage(current_rows(registry.adm_hierarchy, "parentobjid"))
+    parents = stage(parents_of(edges).dropna().distinct())
+    objects = current_rows(registry.addressobjects, "typename", "name", "level")
+    nodes = join_objects(join_objects(parents, of_objects(edges, parents), "left"), objects, "left")
+    settlements = F.filter("path", lambda place: place["level"].isin(codes.CITY, codes.SETTLEMENT))
+    return graph.walk_paths(as_graph(nodes), ["region"]).select(
+        "region",
+        F.col("node").alias("objectid"),
+        "path",
+        F.get(settlements, 0)["node"].alias("settlement_objectid"),
+    )
+
+
 def full_addresses(registry: Registry) -> DataFrame:
     """Each active house's address from the top down; it is complete if it starts at a region."""
     houses = join_objects(
@@ -187,16 +206,16 @@ def inherited_attributes(
 
     edges = active_only(registry.adm_hierarchy)
     offered = usable(registry.addr_obj_params).select(*attribute, "startdate", "id", "value")
-    sources = as_ancestors(greatest_by(offered, attribute, ["startdate", "id"]))
-    above = ancestry(of_objects(parent_links(edges), parents_of(edges)), offered)
-    source = F.struct((F.col("distance") + 1).alias("distance"), "ancestor_objectid", "value")
-    # The second nearest is for a house on a loop, whose nearest source may be the house itself.
-    nearest = (
-        join_lookup(above, sources, ANCESTOR_KEY)
-        .withColumn("place", F.row_number().over(Window.partitionBy(*attribute).orderBy(source)))
-        .where(F.col("place") <= 2)
-        .select("region", F.col("objectid").alias("parentobjid"), "typeid", source.alias("source"))
+    values, links = stage_all(
+        greatest_by(offered, attribute, ["startdate", "id"]),
+        parent_links(of_objects(edges, parents_of(edges))),
     )
+    # The second nearest is for a house on a loop, whose nearest source may be the house itself.
+    above = graph.nearest_sources(as_graph(values), as_graph(links), ["region"], "typeid", count=2)
+    above = above.withColumnsRenamed({"node": "parentobjid", "source": "ancestor_objectid"})
+    source = F.struct((F.col("distance") + 1).alias("distance"), "ancestor_objectid", "value")
+    nearest = join_lookup(above, as_ancestors(values), [*ANCESTOR_KEY, "typeid"])
+    nearest = nearest.select(*PARENT_KEY, "typeid", source.alias("source"))
     placed = join_objects(lacking, parent_links(edges), "left")
     offers = join_lookup(placed, nearest, [*PARENT_KEY, "typeid"], "left").withColumn(
         "source", F.when(F.col("source.ancestor_objectid") != F.col("objectid"), F.col("source"))
