@@ -18,13 +18,33 @@ def test_strays_are_ranked_and_divided_streets_are_spared(spark):
         adm_hierarchy=edges([(1, 0), (11, 1), (12, 1), (170, None), (171, 12), *streets]),
         addressobjects=[{"objectid": n, "level": 6 if n == 1 else 8} for n in (1, 11, 12)],
     )
+    # The settlement has its zip from object 171, which has no house row and so is no suspect.
     expected = [
-        (1, 1, 121, 12, 1, "100000", "200003", True),
+        (1, 1, 121, 12, 1, "100000", "200003", False),
         (1, 2, 122, 12, 1, "200001", "200003", False),
     ]
     assert bag(suspect_zips(registry, DAY).drop("score")) == bag(expected)
 
 
+def test_a_stray_alone_on_its_street_ranks_first(spark):
+    # House 300 stands alone on street 12. House 301 has the smallest zip, but its street is closed.
+    by_house = dict.fromkeys([*range(100, 300), 302], "200003") | {300: "100000", 301: "099999"}
+    streets = [(house, {300: 12, 301: 13, 302: 13}.get(house, 11)) for house in by_house]
+    places = [{"objectid": n, "level": 8, "isactive": int(n != 13)} for n in (11, 12, 13)]
+    registry = registry_of(
+        spark,
+        houses=[{"objectid": house} for house in [*by_house, 400]],
+        houses_params=zips(by_house | {400: "099999"}),
+        adm_hierarchy=edges([(1, 0), (11, 1), (12, 1), (13, 1), (400, 2), *streets]),
+        addressobjects=[{"objectid": 1, "level": 6}, *places],
+    )
+    expected = [
+        (1, 1, 300, 12, 1, "100000", "200003", True),
+        (1, 2, 301, 13, 1, "099999", "200003", False),
+    ]
+    assert bag(suspect_zips(registry, DAY).drop("score")) == bag(expected)
+
+
 def test_planted_zips_are_found_and_few_other_houses_are_accused(spark, data_dir):
     registry = Registry.from_parquet(spark, f"{data_dir}/sf0.1")
     # For this test, one house in two hundred gets a made-up zip that starts with three nines.

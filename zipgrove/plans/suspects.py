@@ -2,7 +2,8 @@
 
 How likely a zip is for a house is estimated from the other houses of its street. A street with few
 houses borrows from its settlement, and the settlement from its region. A zip is suspect if the
-street's commonest zip is many times likelier, which spares streets that are really divided.
+commonest zip of its street or of its settlement is many times likelier. That spares streets that
+are really divided, and still catches a house that stands alone on its street.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zipgrove.codes import OBJECT_KEY, PARENT_KEY, SETTLEMENT
+from zipgrove.codes import OBJECT_KEY, PARENT_KEY
 from zipgrove.operators.aggregates import count_rows, current_rows, distinct_keys
 from zipgrove.operators.filters import active_only
 from zipgrove.operators.joins import broadcast_if_small, join_lookup, join_objects, join_parent
 from zipgrove.operators.ordering import GroupOrder
-from zipgrove.plans.trees import place_paths
+from zipgrove.plans.settlements import settlement_zips
+from zipgrove.plans.trees import street_settlements
 from zipgrove.plans.zips import well_formed_zips
 from zipgrove.registry import Registry
 from zipgrove.staging import stage
@@ -26,31 +28,33 @@ from zipgrove.staging import stage
 # The wider area counts as this many houses in the estimate for a narrower one.
 BORROWED_HOUSES = 2.0
 
-_SETTLEMENT_KEY = ["region", "settlement_objectid"]
+# A street outside any settlement is an area of its own.
+_AREA_KEY = ["area", "region"]
 
 
 def suspect_zips(registry: Registry, day: date, min_odds: float = 20.0) -> DataFrame:
     """The active houses whose expected_zip is at least `min_odds` times likelier than their own.
 
     score is the natural logarithm of those odds, and rank_no orders each region's houses by it.
-    sets_settlement_zip marks a zip that is the smallest in its settlement, and so stands for it.
+    sets_settlement_zip marks a zip that `settlement_zips` gives to the house's settlement.
     """
     houses = join_objects(
         distinct_keys(active_only(registry.houses), OBJECT_KEY),
         well_formed_zips(registry.houses_params, day),
     )
     houses = stage(join_objects(houses, current_rows(registry.adm_hierarchy, "parentobjid")))
-    nearest = F.get(F.filter("path", lambda place: place.level <= SETTLEMENT), 0)
-    settlements = place_paths(registry).select(
-        *OBJECT_KEY, nearest["node"].alias("settlement_objectid")
-    )
     counts = houses.dropna().groupBy(*PARENT_KEY, "zip_code").agg(count_rows("houses"))
-    # A street outside any settlement stands in for its own.
-    counts = join_parent(counts, settlements, "left").withColumn(
-        "settlement_objectid", F.coalesce("settlement_objectid", "parentobjid")
-    )
+    counts = join_parent(counts, street_settlements(registry).drop("path"))
+    counts = stage(counts.withColumn("area", F.coalesce("settlement_objectid", "parentobjid")))
 
-    odd_zips = _scored(stage(counts)).where(F.col("score") >= math.log(min_odds))
+    rolled_up = settlement_zips(registry, day).select(
+        "region", F.col("objectid").alias("area"), F.col("zip_code").alias("area_zip")
+    )
+    is_inside = F.col("settlement_objectid").isNotNull()
+    odd_zips = _scored(counts).where(F.col("score") >= math.log(min_odds))
+    odd_zips = join_lookup(odd_zips, rolled_up, _AREA_KEY, "left").withColumn(
+        "sets_settlement_zip", is_inside & F.col("zip_code").eqNullSafe(F.col("area_zip"))
+    )
     suspects = stage(join_lookup(houses, odd_zips, [*PARENT_KEY, "zip_code"]))
     worst_first = GroupOrder.measure(suspects, ["region"], [-F.col("score"), "objectid"])
     return worst_first.with_row_number(suspects, "rank_no").select(
@@ -69,37 +73,34 @@ def suspect_zips(registry: Registry, day: date, min_odds: float = 20.0) -> DataF
 def _scored(counts: DataFrame) -> DataFrame:
     """Score each zip of each street, given how many houses have it there."""
     houses = F.sum("houses")
-    commonest_first = F.struct(-F.col("houses"), -F.col("settlement_zip_houses"), "zip_code")
 
-    def add(rows: DataFrame, keys: list[str], **figures: Column) -> DataFrame:
-        totals = counts.groupBy(*keys).agg(*[value.alias(name) for name, value in figures.items()])
-        return join_lookup(rows, totals, keys)
+    def add(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return join_lookup(rows, counts.groupBy(*keys).agg(houses.alias(name)), keys)
 
     regions = stage(counts.groupBy("region").agg(houses.alias("region_houses")))
     rows = join_lookup(counts, broadcast_if_small(regions), ["region"])
-    rows = add(rows, ["region", "zip_code"], region_zip_houses=houses)
-    rows = add(rows, _SETTLEMENT_KEY, settlement_houses=houses, settlement_zip=F.min("zip_code"))
-    rows = stage(add(rows, [*_SETTLEMENT_KEY, "zip_code"], settlement_zip_houses=houses))
-    evidence = F.struct("zip_code", "houses", "settlement_zip_houses", "region_zip_houses")
-    streets = rows.groupBy(*PARENT_KEY).agg(F.min_by(evidence, commonest_first).alias("expected"))
+    rows = add(rows, ["zip_code", "region"], "region_zip_houses")
+    rows = add(rows, _AREA_KEY, "area_houses")
+    rows = stage(add(rows, [*_AREA_KEY, "zip_code"], "area_zip_houses"))
 
-    def likelihood(zip_counts: Column, own: int) -> Column:
+    def likelihood(on_street: Column, own: int) -> Column:
         """Up to a factor that all zips of a street share; `own` takes the house itself out."""
-        in_region = (zip_counts.region_zip_houses - own + 1) / F.col("region_houses")
-        in_settlement = (zip_counts.settlement_zip_houses - own + BORROWED_HOUSES * in_region) / (
-            F.col("settlement_houses") - 1 + BORROWED_HOUSES
-        )
-        return zip_counts.houses - own + BORROWED_HOUSES * in_settlement
-
-    return (
-        join_lookup(rows, streets, PARENT_KEY)
-        .where(F.col("zip_code") != F.col("expected.zip_code"))
-        .select(
-            *PARENT_KEY,
-            "settlement_objectid",
-            "zip_code",
-            F.col("expected.zip_code").alias("expected_zip"),
-            F.log(likelihood(F.col("expected"), 0) / likelihood(evidence, 1)).alias("score"),
-            (F.col("zip_code") == F.col("settlement_zip")).alias("sets_settlement_zip"),
+        in_region = (F.col("region_zip_houses") - own + 1) / F.col("region_houses")
+        in_area = (F.col("area_zip_houses") - own + BORROWED_HOUSES * in_region) / (
+            F.col("area_houses") - 1 + BORROWED_HOUSES
         )
+        return on_street - own + BORROWED_HOUSES * in_area
+
+    def likeliest(keys: list[str], on_street: Column, name: str) -> DataFrame:
+        rival = F.struct((-likelihood(on_street, 0)).alias("negated"), "zip_code")
+        return rows.groupBy(*keys).agg(F.min(rival).alias(name))
+
+    rivalled = join_lookup(rows, likeliest(PARENT_KEY, F.col("houses"), "of_street"), PARENT_KEY)
+    rivalled = join_lookup(rivalled, likeliest(_AREA_KEY, F.lit(0), "of_area"), _AREA_KEY)
+    rivals = F.array("of_street", "of_area")
+    expected = F.array_min(F.filter(rivals, lambda rival: rival["zip_code"] != F.col("zip_code")))
+    return rivalled.select(
+        *[*PARENT_KEY, "settlement_objectid", "area", "zip_code"],
+        expected["zip_code"].alias("expected_zip"),
+        F.log(-expected["negated"] / likelihood(F.col("houses"), 1)).alias("score"),
     )
