@@ -1,11 +1,16 @@
+from functools import partial
+
 import pytest
 
-from tests.support import DAY, bag
+from tests.support import DAY, bag, edges, frame
 from tests.test_directories import STREET_LISTS
 from zipgrove import Warehouse, cli, tables
-from zipgrove.jobs.directories import STREETS_BY_ZIP
+from zipgrove.jobs.directories import STREETS_BY_ZIP, store_house_directory
+from zipgrove.jobs.lineage import EDGE_LOOKUP, UNFINISHED_LINEAGES
+from zipgrove.jobs.settlements import HOUSE_ZIPS, LOCALITY_ZIPS
 from zipgrove.sources.dump_writer import export_dump
 from zipgrove.sources.files import Location
+from zipgrove.staging import concurrently
 
 
 def test_regions_are_ranges_and_lists():
@@ -42,3 +47,55 @@ def test_a_query_can_be_written_to_parquet(spark, data_dir, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["query", "object_codes_preview", f"{data_dir}/sf0.01", "--output", output])
     assert spark.read.parquet(output).count() == 50
+
+
+@pytest.fixture(scope="module")
+def stored(spark, village, tmp_path_factory):
+    """A warehouse that holds the village, where object 900 is its own parent."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("commands")))
+    given = [*tables.REGIONAL_TABLES, tables.HOUSETYPES, tables.CITY_INDEXES]
+    concurrently(spark, *[partial(warehouse.append, table, village.read(table)) for table in given])
+    warehouse.append(tables.ADM_HIERARCHY, frame(spark, tables.ADM_HIERARCHY, edges([(900, 900)])))
+    return warehouse
+
+
+def run(warehouse, command, *options):
+    arguments = cli.parse_arguments([command, str(warehouse.location), *map(str, options)])
+    return cli.execute(warehouse.spark, arguments)
+
+
+def test_house_zips_can_be_staged_alone(stored):
+    run(stored, "stage-house-zips", "--day", DAY)
+    assert stored.read(HOUSE_ZIPS).count() == 9
+
+
+def test_locality_zips_can_be_built_alone(stored):
+    run(stored, "build-localities", "--day", DAY)
+    assert bag(stored.read(LOCALITY_ZIPS)) == bag([(1, "310101", "с", "Луговка", 6, 4)])
+
+
+def test_cities_can_be_named_in_some_regions(stored, village):
+    store_house_directory(village, stored, DAY)
+    named = run(stored, "name-cities", "--regions", "70-79").select("region", "city_name")
+    assert bag(named.distinct()) == bag([(1, None), (77, "Столица")])
+
+
+def test_edges_can_be_looked_up_for_one_object_a_range_or_a_list(spark, stored, tmp_path):
+    assert bag(run(stored, "edges", 1, 105).select("parentobjid")) == bag([[5], [6]])
+    assert run(stored, "edges", 77, 1, "--up-to", 6).count() == 2
+    requests = spark.createDataFrame([(77, 101), (77, 101), (2, 101)], ["region", "objectid"])
+    requests.write.parquet(str(tmp_path / "requests"))
+    run(stored, "store-edges", tmp_path / "requests")
+    assert bag(stored.read(EDGE_LOOKUP).select("region", "parentobjid")) == bag([(77, 6)])
+
+
+def test_a_lineage_that_runs_past_the_limit_is_reported(stored):
+    assert run(stored, "lineage", 1, 900).count() == 32
+    assert bag(stored.read(UNFINISHED_LINEAGES)) == bag([(1, 900)])
+
+
+def test_only_the_named_tables_are_emptied(stored):
+    run(stored, "empty-tables", "housetypes", "addr_obj_params")
+    assert stored.read(tables.HOUSETYPES).isEmpty()
+    assert stored.read(tables.ADDR_OBJ_PARAMS).isEmpty()
+    assert not stored.read(tables.HOUSES).isEmpty()

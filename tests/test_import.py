@@ -4,11 +4,14 @@ import re
 from datetime import date
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from tests.support import bag, data_files, frame, write_files, xml_text
+from tests.support import bag, data_files, duck, frame, write_files, xml_text
 from zipgrove.jobs import portions
 from zipgrove.jobs.importing import LOADED_FILES, QUARANTINE, Mode, import_dump
-from zipgrove.jobs.portions import PortionedImport
+from zipgrove.jobs.portions import EvenImport, PortionedImport, deal_evenly
+from zipgrove.queries import imports, imports_sql
 from zipgrove.sources.dump import Dump, conform, list_dump
 from zipgrove.sources.dump_writer import export_dump, unpack_files
 from zipgrove.sources.files import Location
@@ -80,6 +83,47 @@ def test_checked_imports_can_come_in_any_order_and_twice(dump_of, warehouse):
     assert data_files(warehouse, HOUSES_PARAMS, region=2) == untouched
 
 
+def test_a_delta_from_an_undated_folder_wins_or_is_refused(dump_of, warehouse):
+    full = {f"01/{NAME}.xml": params(1, 2, VALUE="full", UPDATEDATE="2030-01-01")}
+    import_dump(dump_of(full), warehouse, Mode.CHECKED)
+    delta = {"01/AS_HOUSES_PARAMS_20241001_a.xml": params(2, VALUE="delta")}
+    import_dump(dump_of(delta, "delta_xml"), warehouse, Mode.CHECKED)
+    stored = warehouse.read(HOUSES_PARAMS).select("value", "dump_date", "from_delta")
+    expected = [("full", date(2024, 10, 29), False), ("delta", date(2024, 10, 1), True)]
+    assert bag(stored) == bag(expected)
+
+    dateless = dump_of({"01/AS_HOUSES_PARAMS_20.xml": params(2)}, "inbox")
+    with pytest.raises(ValueError, match="named by a date"):
+        import_dump(dateless, warehouse, Mode.CHECKED)
+
+
+def test_a_last_tag_of_any_length_tells_whether_a_file_is_whole(dump_of):
+    whole = [params(1)[:-1] + " " * 3000 + ">", f'<PARAMS NOTE="{"x>" * 3000}" />' + "\n" * 9000]
+    cut_off = [params(1)[:-1] + " " * 3000, '<PARAMS NOTE="/>', "x" * 5000, " " * 5000]
+    files = {f"01/{NAME}_{n}.xml": text for n, text in enumerate(whole + cut_off)}
+    listed = dump_of(files).files().sort("path").collect()
+    assert [file.cut_off for file in listed] == [False] * len(whole) + [True] * len(cut_off)
+
+
+def test_names_that_look_like_globs_are_loaded(dump_of, warehouse):
+    files = {
+        f"01/{NAME}_{{a,b}}.xml": params(1),
+        "AS_HOUSE_TYPES_20241029_[1].xml": xml_text(HOUSETYPES, [{"ID": 1}]),
+        "AS_HOUSE_TYPES_20241029_{*?.xml": xml_text(HOUSETYPES, [{"ID": 2}]),
+    }
+    import_dump(dump_of(files, "dump [new]", [HOUSES_PARAMS, HOUSETYPES]), warehouse)
+    assert stored_ids(warehouse) == bag([(1, 1)])
+    assert bag(warehouse.read(HOUSETYPES).select("id")) == bag([[1], [2]])
+
+
+def test_unreadable_records_and_comments_around_records_are_quarantined(dump_of, warehouse):
+    inside = '<!-- fine --><PARAM ID="1" OBJECTID="9" VALUE="a & b" /><!-- old: <PARAM /> -->'
+    import_dump(dump_of({f"01/{NAME}.xml": f"<PARAMS>{inside}</PARAMS>"}), warehouse)
+    assert not stored_ids(warehouse)
+    quarantined = {row.record[:9] for row in warehouse.read(QUARANTINE).collect()}
+    assert quarantined == {"<PARAM ID", "<!-- old:", "<PARAM />"}
+
+
 def test_a_table_can_be_read_straight_from_a_dump(dump_of):
     dump = dump_of({f"07/{NAME}.xml": params(1, "x"), f"08/{NAME}.xml": params(2)[:-1]})
     assert bag(dump.read(HOUSES_PARAMS)) == bag([(7, 1, 9, *[None] * 7)])
@@ -127,6 +171,45 @@ def test_portions_survive_stops_and_show_whole_regions_only(dump_of, warehouse,
     assert committed < finished == data_files(warehouse, HOUSES_PARAMS)
 
 
+def test_portions_in_path_order_go_by_bytes(dump_of, warehouse):
+    files = {f"{n:02}/{NAME}.xml": params(*range(400 if n == 1 else 80)) for n in range(1, 7)}
+    PortionedImport(dump_of(files), warehouse, portions=2).run(stop_after=1)
+    assert stored_ids(warehouse) == bag((1, n) for n in range(400))
+
+
+@given(st.lists(st.integers(0, 10**6), max_size=40), st.integers(1, 9))
+def test_even_portions_differ_by_a_smallest_file_at_most(sizes, count):
+    dealt = deal_evenly(sizes, count)
+    held = [[size for size, to in zip(sizes, dealt) if to == n + 1] for n in range(count)]
+    assert sum(map(len, held)) == len(sizes)
+    heaviest = max(held, key=sum)
+    assert sum(heaviest) - min(map(sum, held)) <= min(filter(None, heaviest), default=0)
+
+
+def test_even_portions_add_their_rows_once_despite_a_crash(dump_of, warehouse, monkeypatch):
+    files = {f"01/{NAME}_{n}.xml": params(*[n] * size) for n, size in enumerate([60, 30, 30])}
+    files["AS_HOUSE_TYPES_2024_[1].xml"] = xml_text(HOUSETYPES, [{"ID": 1}])
+    dump = dump_of(files | {f"02/{NAME}.xml": ""}, tables=[HOUSES_PARAMS, HOUSETYPES])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(portions, "account_for", lambda *_: 1 / 0)
+        EvenImport(dump, warehouse, portions=2).run()
+
+    report = EvenImport(dump, warehouse, portions=2).run()
+    assert sorted(row.rows_loaded for row in report.collect()) == [60, 61]
+    assert stored_ids(warehouse) == bag([(1, 0)] * 60 + [(1, 1), (1, 2)] * 30)
+    assert warehouse.read(HOUSETYPES).count() == 1
+
+
+def test_even_portions_load_what_one_import_does(spark, tangled_dir):
+    files = imports.import_even_portions(spark, tangled_dir, portions=3)
+    expected = duck(tangled_dir).sql(
+        "SELECT table_name, sum(rows_read), sum(rows_loaded) "
+        f"FROM ({imports_sql.IMPORT_FULL_DUMP}) GROUP BY ALL"
+    )
+    totals = files.groupBy("table_name").sum("rows_read", "rows_loaded")
+    assert bag(totals) == bag(expected.fetchall())
+
+
 def test_many_tasks_share_a_single_line_file_without_loss(spark, warehouse, settings, tmp_path):
     values = [None, "", " 007 ", 'a<b>&"c"/>', "a\r\nb\tc", "ё😀\N{LINE SEPARATOR}", "&amp;"]
     fitting = [{"objectid": n, "value": values[n % 7], "region": 77 * (n > 9)} for n in range(700)]

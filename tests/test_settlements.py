@@ -79,6 +79,15 @@ def test_a_refresh_lets_zips_rise_and_leaves_unchanged_regions_alone(spark, vill
     assert data_files(warehouse, jobs.SETTLEMENT_ZIPS, region=77) == untouched
 
 
+def test_a_refresh_gives_new_settlements_their_codes(spark, village, warehouse):
+    table = jobs.SETTLEMENT_ZIPS
+    warehouse.append(table, spark.createDataFrame(SETTLEMENTS[:2], table.schema))
+    jobs.add_settlement_codes(village, warehouse, DAY)
+    jobs.refresh_settlement_zips(village, warehouse, DAY)
+    added = warehouse.read(table).where("objectid = 4").select("objectguid", "okato")
+    assert bag(added) == bag([(golden.GUID.lower(), "01202")])
+
+
 def test_the_recipe_resumes_after_its_finished_stages(spark, warehouse, tmp_path, monkeypatch):
     period = {"STARTDATE": "2020-01-01", "ENDDATE": "2020-12-31"}
     records = {
@@ -103,12 +112,13 @@ def test_the_recipe_resumes_after_its_finished_stages(spark, warehouse, tmp_path
     assert bag(stored.select("region", "name", "zip_code")) == bag([(5, "Село", "012300")])
 
 
-def test_a_lineage_forks_at_old_edges_and_old_names(village):
+def test_a_lineage_forks_at_old_edges_and_old_names(village, caplog):
     lineage = lookups.lineage_of(village, 1, 105)
     expected = [(1, 105), (1, 105), (2, 5), (2, 6), (3, 1), (3, 4), (3, 4), (4, 2), (5, 1)]
     assert bag(lineage.select("depth", "objectid")) == bag(expected)
     assert lookups.unfinished_lineages(lineage, village, max_depth=5).isEmpty()
 
     cut_short = lookups.lineage_of(village, 1, 105, max_depth=4)
+    assert caplog.text.count("goes on beyond depth") == 1
     assert bag(cut_short) == bag(lineage.where(F.col("depth") <= 4))
     assert bag(lookups.unfinished_lineages(cut_short, village, max_depth=4)) == bag([(1, 105)])

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from zipgrove import queries, tables
 from zipgrove.functions.dates import as_of_date
 from zipgrove.jobs import directories, importing, settlements, storage
-from zipgrove.jobs.portions import PortionedImport
+from zipgrove.jobs import lineage as lineage_jobs
+from zipgrove.jobs.portions import EvenImport, PortionedImport
+from zipgrove.operators.filters import lookup_object
 from zipgrove.plans import consistency, history, integrity, lookups, profiles, suspects, trees
 from zipgrove.plans.directories import house_card
 from zipgrove.plans.matching import match_addresses
@@ -73,7 +75,8 @@ def install(warehouse: Warehouse, _: Arguments) -> DataFrame:
 
 def load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Import an XML dump."""
-    return importing.import_dump(_dump(warehouse, args), warehouse, importing.Mode(args.mode))
+    mode = importing.Mode(args.mode)
+    return importing.import_dump(_dump(warehouse, args), warehouse, mode, args.dump_date)
 
 
 def load_portions(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -81,6 +84,22 @@ def load_portions(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return PortionedImport(_dump(warehouse, args), warehouse, args.portions).run(args.stop_after)
 
 
+def load_evenly(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Import a dump in portions of even size; start it again to go on after a stop."""
+    return EvenImport(_dump(warehouse, args), warehouse, args.portions).run(args.stop_after)
+
+
+def update(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Merge the delta in a folder of any name, and bring the settlement export up to date."""
+    folder = Location(warehouse.spark, args.dump)
+    return settlements.update_from_folder(folder, warehouse, args.day, args.dump_date)
+
+
+def empty_tables(warehouse: Warehouse, args: Arguments) -> None:
+    """Remove all rows of the named tables, which stay ready for a new import."""
+    storage.empty_tables(warehouse, args.tables)
+
+
 def load_cities(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Store a list of cities by zip, from a CSV file with the header code,zip_code,city_name."""
     reader = warehouse.spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
@@ -97,6 +116,16 @@ def cluster(warehouse: Warehouse, _: Arguments) -> None:
     storage.cluster_tables(warehouse)
 
 
+def stage_house_zips(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Store the zip of every house on a day."""
+    return settlements.store_house_zips(Registry.from_warehouse(warehouse), warehouse, args.day)
+
+
+def build_localities(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Store the zips of the settlements of level 6."""
+    return settlements.store_locality_zips(Registry.from_warehouse(warehouse), warehouse, args.day)
+
+
 def build_settlements(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Store every settlement's zip, GUID and classifier codes."""
     registry, day = Registry.from_warehouse(warehouse), as_of_date(args.day)
@@ -116,6 +145,30 @@ def build_directories(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return directories.rebuild_directories(registry, warehouse, args.day, args.regions)
 
 
+def dump_to_directories(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Import a full dump and build the directories, with the city list that was loaded before."""
+    folder, cities = Location(warehouse.spark, args.dump), warehouse.read(tables.CITY_INDEXES)
+    return directories.dump_to_directories(folder, cities, warehouse, args.regions, args.day)
+
+
+def name_cities(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Set the city names in the stored house directory from the loaded city list."""
+    cities = directories.store_city_list(Registry.from_warehouse(warehouse), warehouse)
+    return directories.name_cities(cities, warehouse, args.regions)
+
+
+def edges(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Show all administrative edges, past and present, of one object or a range of them."""
+    stored = Registry.from_warehouse(warehouse).adm_hierarchy
+    return lookup_object(stored, args.region, args.objectid, args.up_to)
+
+
+def store_edges(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Store the edges of the objects in a Parquet file with the columns region and objectid."""
+    requests = warehouse.spark.read.parquet(args.file)
+    return lineage_jobs.store_edges(Registry.from_warehouse(warehouse), warehouse, requests)
+
+
 def card(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Look up the directory entry of one house."""
     registry = Registry.from_warehouse(warehouse)
@@ -125,7 +178,7 @@ def card(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def lineage(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Show every chain of ancestors that one object ever had."""
     registry = Registry.from_warehouse(warehouse)
-    return lookups.lineage_of(registry, args.region, args.objectid).sort("depth")
+    return lineage_jobs.trace_lineage(registry, warehouse, args.region, args.objectid).sort("depth")
 
 
 def match(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -195,11 +248,14 @@ _OPTIONS = {
     "region": {"type": int},
     "objectid": {"type": int},
     "table": {"type": table_name},
+    "tables": {"type": table_name, "nargs": "+"},
     "report": {"choices": sorted(_REPORTS), "metavar": "report", "help": "%(choices)s"},
     "url": {"help": "JDBC URL"},
     "--tables": {"type": table_name, "nargs": "+", "default": tables.DUMP_TABLES},
     "--regions": {"type": region_list, "help": "such as 1-18,77; all by default"},
     "--day": {"type": date.fromisoformat, "help": "reporting day as yyyy-mm-dd; today by default"},
+    "--dump-date": {"type": date.fromisoformat, "help": "by default from folder or file names"},
+    "--up-to": {"type": int, "help": "last objectid of a range"},
     "--mode": {"choices": [mode.value for mode in importing.Mode], "default": "append"},
     "--portions": {"type": int, "default": 20},
     "--stop-after": {"type": int, "help": "commit only this many portions"},
@@ -208,14 +264,23 @@ _OPTIONS = {
 }
 _COMMANDS = {
     install: [],
-    load: ["dump", "--tables", "--regions", "--mode"],
+    load: ["dump", "--tables", "--regions", "--mode", "--dump-date"],
     load_portions: ["dump", "--tables", "--regions", "--portions", "--stop-after"],
+    load_evenly: ["dump", "--tables", "--regions", "--portions", "--stop-after"],
     load_cities: ["file"],
+    update: ["dump", "--day", "--dump-date"],
     watch: ["dump"],
     cluster: [],
+    empty_tables: ["tables"],
+    stage_house_zips: ["--day"],
+    build_localities: ["--day"],
     build_settlements: ["--day"],
     dump_to_settlements: ["dump", "--day"],
     build_directories: ["--day", "--regions"],
+    dump_to_directories: ["dump", "--day", "--regions"],
+    name_cities: ["--regions"],
+    edges: ["region", "objectid", "--up-to"],
+    store_edges: ["file"],
     card: ["region", "objectid", "--day"],
     lineage: ["region", "objectid"],
     match: ["file", "--day"],
@@ -249,15 +314,18 @@ def parse_arguments(argv: Sequence[str] | None) -> Arguments:
     return parser.parse_args(argv)
 
 
+def execute(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Run a parsed command, and return what it has to show."""
+    if args.command == "query":
+        return snapshot_queries()[args.name](spark, args.snapshot)
+    return args.run(Warehouse(spark, args.warehouse, args.namespace), args)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zipgrove").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master)
-    if args.command == "query":
-        result = snapshot_queries()[args.name](spark, args.snapshot)
-    else:
-        result = args.run(Warehouse(spark, args.warehouse, args.namespace), args)
+    result = execute(SparkSession.getActiveSession() or build_session(args.master), args)
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

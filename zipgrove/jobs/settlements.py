@@ -11,10 +11,11 @@ from zipgrove import tables
 from zipgrove.codes import OBJECT_KEY
 from zipgrove.functions.dates import as_of_date
 from zipgrove.jobs.findings import report_findings
-from zipgrove.jobs.importing import Mode, import_dump
+from zipgrove.jobs.importing import Mode, delivery_date, import_dump
 from zipgrove.jobs.progress import Progress
 from zipgrove.jobs.storage import create_tables
 from zipgrove.operators.aggregates import require_none
+from zipgrove.operators.updates import row_changes
 from zipgrove.plans import settlements, zips
 from zipgrove.registry import Registry
 from zipgrove.sources.dump import Dump
@@ -27,10 +28,16 @@ _HOUSE_ZIP_DDL = "region bigint, objectid bigint, value string, zip_count bigint
 _SETTLEMENT_DDL = (
     "region bigint, zip_code string, typename string, name string, level bigint, objectid bigint"
 )
+_CODE_DDL = "objectguid string, okato string, kladr string, oktmo string"
 
 HOUSE_ZIPS = Table("house_zips", _HOUSE_ZIP_DDL, None, order=("region", "objectid"))
 SETTLEMENT_ZIPS = Table("settlement_zips", _SETTLEMENT_DDL, key=("region", "objectid"))
 LOCALITY_ZIPS = Table("locality_zips", _SETTLEMENT_DDL, None, key=("region", "objectid"))
+SETTLEMENT_EXPORT = Table(
+    "settlement_export",
+    f"{_SETTLEMENT_DDL}, {_CODE_DDL}, changed_on date",
+    key=("region", "objectid"),
+)
 
 ZIP_CONFLICTS = Table("house_zip_conflicts", _HOUSE_ZIP_DDL, None)
 NAME_CONFLICTS = Table("name_conflicts", "region bigint, objectid bigint, variants bigint", None)
@@ -106,14 +113,13 @@ def add_settlement_codes(
     day = as_of_date(day)
     malformed = settlements.malformed_guids(warehouse.read(SETTLEMENT_ZIPS), registry)
     report_findings(warehouse, MALFORMED_GUIDS, malformed, "malformed GUIDs", strict)
-    warehouse.add_columns(
-        SETTLEMENT_ZIPS, "objectguid string, okato string, kladr string, oktmo string"
-    )
+    warehouse.add_columns(SETTLEMENT_ZIPS, _CODE_DDL)
+    return warehouse.rewrite(SETTLEMENT_ZIPS, lambda stored: _with_codes(stored, registry, day))
 
-    def with_codes(stored: DataFrame) -> DataFrame:
-        return settlements.attach_codes(settlements.attach_guid(stored, registry), registry, day)
 
-    return warehouse.rewrite(SETTLEMENT_ZIPS, with_codes)
+def _with_codes(rows: DataFrame, registry: Registry, day: date) -> DataFrame:
+    rows = rows.withColumn("objectguid", F.lit(None).cast("string"))
+    return settlements.attach_codes(settlements.attach_guid(rows, registry), registry, day)
 
 
 def refresh_settlement_zips(
@@ -122,14 +128,16 @@ def refresh_settlement_zips(
     """Bring the stored settlements up to date with a changed registry, and return the comparison.
 
     Periods start and end as days pass, so every region is computed, but only those that come out
-    differently are rewritten. GUIDs and codes that were added to the table stay.
+    differently are rewritten. If the table has GUIDs and codes, new rows get them too.
     """
-    new = stage(settlements.settlement_zips(registry, as_of_date(day)))
+    day = as_of_date(day)
+    new = stage(settlements.settlement_zips(registry, day))
     compared = stage(settlements.compare_settlement_zips(warehouse.read(SETTLEMENT_ZIPS), new))
 
     def updated(stored: DataFrame) -> DataFrame:
         added = [column for column in stored.columns if column not in new.columns]
-        return new.join(stored.select(*OBJECT_KEY, *added), OBJECT_KEY, "left")
+        rows = new.join(stored.select(*OBJECT_KEY, *added), OBJECT_KEY, "left")
+        return _with_codes(rows, registry, day) if "objectguid" in added else rows
 
     warehouse.rewrite(SETTLEMENT_ZIPS, updated, partitions_in(compared.where("differs")))
     return compared.drop("differs")
@@ -157,3 +165,33 @@ def dump_to_settlements(
     progress.once("codes", lambda: add_settlement_codes(registry, warehouse, progress.day))
     progress.close()
     return warehouse.read(SETTLEMENT_ZIPS)
+
+
+@scratch_scope()
+def update_from_folder(
+    folder: Location, warehouse: Warehouse, day: date | None = None, dump_date: date | None = None
+) -> DataFrame:
+    """The routine update: merge the delivery in a folder of any name, and update the export.
+
+    The folder's records replace the stored ones. SETTLEMENT_EXPORT is then worked out for the
+    regions that got records, and only rows that differ are changed, with the `delivery_date` as
+    changed_on. All regions are worked out for a new day, or if the last run did not finish.
+    """
+    dump, day = Dump(folder, tables.REGIONAL_TABLES), as_of_date(day)
+    dump_date = delivery_date(dump, dump_date)
+    marker = warehouse.location / f"_progress/{SETTLEMENT_EXPORT.name}.json"
+    was_current = marker.read_json() == {"current_on": str(day)}
+    marker.write_json({"current_on": None})
+
+    report = import_dump(dump, warehouse, Mode.UPDATE, dump_date)
+    matters = F.col("table_name").isin([table.name for table in RECIPE_TABLES])
+    folders = partitions_in(report.where(matters & (F.col("rows_loaded") > 0)), "folder")
+    regions = [*map(int, folders)] if was_current else None
+    if regions != []:
+        registry = Registry.from_warehouse(warehouse).in_regions(regions)
+        new = _with_codes(settlements.settlement_zips(registry, day), registry, day)
+        old = warehouse.read(SETTLEMENT_EXPORT, regions).drop("changed_on")
+        changes = stage(row_changes(old, new).withColumn("changed_on", F.lit(dump_date)))
+        warehouse.merge(SETTLEMENT_EXPORT, changes, deleted=F.col("status") == "removed")
+    marker.write_json({"current_on": str(day)})
+    return warehouse.read(SETTLEMENT_EXPORT)

@@ -54,3 +54,8 @@ def cluster_table(warehouse: Warehouse, table: Table) -> None:
 
 def cluster_tables(warehouse: Warehouse, tables: Sequence[Table] = REGIONAL_TABLES) -> None:
     concurrently(warehouse.spark, *[partial(cluster_table, warehouse, table) for table in tables])
+
+
+def empty_tables(warehouse: Warehouse, tables: Sequence[Table]) -> None:
+    """Remove all rows of some tables. They keep their columns, ready for a new import."""
+    concurrently(warehouse.spark, *[partial(warehouse.truncate, table) for table in set(tables)])

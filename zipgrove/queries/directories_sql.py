@@ -18,18 +18,17 @@ _LISTED = """(
 
 
 def _directory(zips: str) -> str:
-    def text(dictionary: str, column: str) -> str:
-        return f"(SELECT min(descr) FROM {dictionary} d WHERE d.id = house.{column}) AS {column}"
-
     return f"""
         SELECT DISTINCT region, objectid AS h_objectid, parentobjid AS addr_objectid, level,
-            zip_code, typename, name, {text("housetypes", "housetype")}, housenum,
-            {text("addhousetypes", "addtype1")}, addnum1,
-            {text("addhousetypes", "addtype2")}, addnum2
+            zip_code, typename, parent.name, kind.descr AS housetype, housenum,
+            kind1.descr AS addtype1, addnum1, kind2.descr AS addtype2, addnum2
         FROM {active("houses")} house
         JOIN {zips} USING (region, objectid)
         JOIN {_EDGES} USING (region, objectid)
-        JOIN {_PARENTS} USING (region, parentobjid)
+        JOIN {_PARENTS} parent USING (region, parentobjid)
+        LEFT JOIN housetypes kind ON kind.id = house.housetype
+        LEFT JOIN addhousetypes kind1 ON kind1.id = house.addtype1
+        LEFT JOIN addhousetypes kind2 ON kind2.id = house.addtype2
     """
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zipgrove import tables
+from zipgrove.jobs import directories, settlements
 from zipgrove.jobs.importing import QUARANTINE, Mode, check_dump, import_dump
-from zipgrove.jobs.portions import PortionedImport
-from zipgrove.jobs.settlements import SETTLEMENT_ZIPS, dump_to_settlements
+from zipgrove.jobs.portions import EvenImport, PortionedImport
 from zipgrove.operators.aggregates import union_labelled
+from zipgrove.plans.directories import with_house_counts
 from zipgrove.queries.snapshot import (
+    DAY_AFTER_DELTAS,
     FIRST_REGIONS,
     FULL_DUMP,
     REPORTING_DAY,
@@ -19,8 +22,10 @@ from zipgrove.queries.snapshot import (
     unpacked_dumps,
 )
 from zipgrove.registry import Registry
-from zipgrove.sources.dump import Dump, dump_folders, list_dump
-from zipgrove.staging import concurrently, stage
+from zipgrove.sources.dump import Dump, dump_date_of, dump_folders, list_dump
+from zipgrove.sources.dump_writer import unpack_files
+from zipgrove.sources.warehouse import partitions_in
+from zipgrove.staging import concurrently, scratch_folder, stage
 
 # With the first regions, these take every two-digit region folder.
 LATER_SHARDS = (range(19, 29), range(29, 39), [0, *range(39, 100)])
@@ -44,14 +49,14 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
 def import_full_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Load all sixteen tables from the full dump; files and rows per table and region folder."""
     registry, warehouse = open_snapshot(spark, folder)
-    with unpacked_dumps(registry) as root:
+    with unpacked_dumps(registry, tables.DUMP_TABLES) as root:
         return import_dump(Dump(root / FULL_DUMP), warehouse)
 
 
 def import_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ten dictionaries of the full dump, and return their rows under one another."""
     registry, warehouse = open_snapshot(spark, folder)
-    with unpacked_dumps(registry) as root:
+    with unpacked_dumps(registry, tables.DICTIONARIES) as root:
         import_dump(Dump(root / FULL_DUMP, tables.DICTIONARIES), warehouse)
     stored = {table.name: warehouse.read(table) for table in tables.DICTIONARIES}
     texts, dates = ["name", "shortname", "code", "descr"], ["updatedate", "startdate", "enddate"]
@@ -66,7 +71,7 @@ def import_region_shards(spark: SparkSession, folder: str) -> DataFrame:
     """
     registry, warehouse = open_snapshot(spark, folder)
     regional = [table for table in tables.REGIONAL_TABLES if table is not tables.HOUSES]
-    with unpacked_dumps(registry) as root:
+    with unpacked_dumps(registry, tables.DUMP_TABLES) as root:
         shards = [Dump(root / FULL_DUMP, [*regional, *tables.DICTIONARIES], FIRST_REGIONS)]
         shards += [Dump(root / FULL_DUMP, regional, regions) for regions in LATER_SHARDS]
         concurrently(spark, *[partial(import_dump, shard, warehouse) for shard in shards])
@@ -78,7 +83,7 @@ def import_houses(spark: SparkSession, folder: str) -> DataFrame:
     registry, warehouse = open_snapshot(spark, folder)
     warehouse.append(tables.HOUSES, registry.houses)
     warehouse.truncate(tables.HOUSES)
-    with unpacked_dumps(registry) as root:
+    with unpacked_dumps(registry, [tables.HOUSES]) as root:
         import_dump(Dump(root / FULL_DUMP, [tables.HOUSES]), warehouse)
     return warehouse.read(tables.HOUSES)
 
@@ -86,13 +91,22 @@ def import_houses(spark: SparkSession, folder: str) -> DataFrame:
 def import_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Load house attributes in three portions, stopping after the first and starting again."""
     registry, warehouse = open_snapshot(spark, folder)
-    with unpacked_dumps(registry) as root:
+    with unpacked_dumps(registry, [tables.HOUSES_PARAMS]) as root:
         dump = Dump(root / FULL_DUMP, [tables.HOUSES_PARAMS])
         PortionedImport(dump, warehouse, portions=3).run(stop_after=1)
         PortionedImport(dump, warehouse, portions=3).run()
     return warehouse.read(tables.HOUSES_PARAMS)
 
 
+def import_even_portions(spark: SparkSession, folder: str, portions: int = 7) -> DataFrame:
+    """Import the full dump in portions of even size; each file with its portion and its rows."""
+    registry, warehouse = open_snapshot(spark, folder)
+    with unpacked_dumps(registry, tables.DUMP_TABLES) as root:
+        job = EvenImport(Dump(root / FULL_DUMP), warehouse, portions)
+        job.run()
+    return job.files()
+
+
 def import_delta_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Load the full dump, merge in each delta, and tell which dump each stored row is from."""
     registry, warehouse = open_snapshot(spark, folder)
@@ -107,6 +121,37 @@ def import_delta_dumps(spark: SparkSession, folder: str) -> DataFrame:
 def dump_to_settlement_zips(spark: SparkSession, folder: str) -> DataFrame:
     """From the raw full dump to every settlement's zip and classifier codes."""
     registry, warehouse = open_snapshot(spark, folder)
-    with unpacked_dumps(registry) as root:
-        stored = dump_to_settlements(root / FULL_DUMP, warehouse, REPORTING_DAY)
-    return stored.select(*SETTLEMENT_ZIPS.columns, "okato", "oktmo", "kladr")
+    with unpacked_dumps(registry, settlements.RECIPE_TABLES) as root:
+        stored = settlements.dump_to_settlements(root / FULL_DUMP, warehouse, REPORTING_DAY)
+    return stored.select(*settlements.SETTLEMENT_ZIPS.columns, "okato", "oktmo", "kladr")
+
+
+def dump_to_directories(spark: SparkSession, folder: str) -> DataFrame:
+    """From the raw full dump to the four directories; each street's list and count of houses."""
+    registry, warehouse = open_snapshot(spark, folder)
+    with unpacked_dumps(registry, directories.RECIPE_TABLES) as root:
+        cities = registry.city_indexes
+        directories.dump_to_directories(root / FULL_DUMP, cities, warehouse, day=REPORTING_DAY)
+    lists = warehouse.read(directories.HOUSES_BY_STREET)
+    return with_house_counts(lists, warehouse.read(directories.HOUSE_DIRECTORY))
+
+
+def update_from_delta_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The settlement export after the full dump, and after each delta came in one fixed folder.
+
+    changed_on is the date of the last dump that added or changed a row.
+    """
+    registry, warehouse = open_snapshot(spark, folder)
+    with unpacked_dumps(registry, tables.REGIONAL_TABLES) as root:
+        settlements.update_from_folder(root / FULL_DUMP, warehouse, DAY_AFTER_DELTAS)
+
+    path = F.col("path")
+    deltas = registry.read(tables.DUMP_FILES).where(path.startswith("delta_"))
+    inbox = scratch_folder(spark) / "delta_xml"
+    for day in partitions_in(deltas.select(dump_date_of(path).alias("day")).dropna(), "day"):
+        name = f"delta_{day:%Y%m%d}/"
+        files = deltas.where(path.startswith(name))
+        unpack_files(files.withColumn("path", F.substr(path, F.lit(len(name) + 1))), inbox.make())
+        settlements.update_from_folder(inbox, warehouse, DAY_AFTER_DELTAS, day)
+        inbox.discard()
+    return warehouse.read(settlements.SETTLEMENT_EXPORT)

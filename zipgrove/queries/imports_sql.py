@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from zipgrove import tables
-from zipgrove.queries.settlements_sql import smallest_received
-from zipgrove.queries.snapshot import FULL_DUMP
+from zipgrove.jobs import directories, settlements
+from zipgrove.queries.directories_sql import HOUSE_DIRECTORY, HOUSES_BY_STREET
+from zipgrove.queries.settlements_sql import SETTLEMENT_EXPORT, smallest_received
+from zipgrove.queries.snapshot import DAY_AFTER_DELTAS, FULL_DUMP, REPORTING_DAY
 from zipgrove.queries.snapshot_sql import active, all_zips, attribute
 from zipgrove.tables import DumpTable, xml_attribute
 
@@ -61,8 +63,8 @@ _WITH_RECORDS = rf"""
 """
 
 
-def _sound(table: DumpTable) -> str:
-    """The typed rows that the full dump has for a table."""
+def _sound(table: DumpTable, records: str = f"(FROM records WHERE dump = '{FULL_DUMP}')") -> str:
+    """The typed rows of a table among some records, by default those of the full dump."""
     columns = ["region"] if table.regional else []
     for field in table.record_fields:
         text, kind = f"raw['{xml_attribute(field.name)}']", field.dataType.simpleString()
@@ -70,8 +72,8 @@ def _sound(table: DumpTable) -> str:
             text = f"replace(replace({text}, 'true', '1'), 'false', '0')"
         columns.append(f"TRY_CAST({text} AS {kind}) AS {field.name}")
     return f"""(
-        SELECT {", ".join(columns)} FROM records
-        WHERE table_name = '{table.name}' AND dump = '{FULL_DUMP}' AND faults = []
+        SELECT {", ".join(columns)} FROM {records}
+        WHERE table_name = '{table.name}' AND faults = []
     )"""
 
 
@@ -130,3 +132,40 @@ DUMP_TO_SETTLEMENT_ZIPS = f"""{_WITH_RECORDS}, params AS {_sound(tables.ADDR_OBJ
     LEFT JOIN {attribute("params", 7, "oktmo")} USING (region, objectid)
     LEFT JOIN {attribute("params", 10, "kladr")} USING (region, objectid)
 """
+
+DUMP_TO_DIRECTORIES = f"""{_WITH_RECORDS},
+    {", ".join(f"{table.name} AS {_sound(table)}" for table in directories.RECIPE_TABLES)},
+    counts AS (
+        SELECT (region, zip_code, typename, name) AS street, count(DISTINCT h_objectid) AS houses
+        FROM ({HOUSE_DIRECTORY}) GROUP BY ALL
+    )
+    SELECT lists.*, counts.houses AS house_count FROM ({HOUSES_BY_STREET}) lists
+    JOIN counts ON street IS NOT DISTINCT FROM (region, zip_code, typename, name)
+"""
+
+# The tables as they stand after each run lie side by side: run n has the regions from 100 * n on.
+UPDATE_FROM_DELTA_FOLDER = f"""{_WITH_RECORDS}, runs AS (
+        SELECT *, row_number() OVER (ORDER BY dump != '{FULL_DUMP}', dump_date) AS run
+        FROM (SELECT DISTINCT dump, dump_date FROM files)
+        WHERE dump = '{FULL_DUMP}' OR dump LIKE 'delta%'
+    ), stored AS MATERIALIZED (
+        SELECT table_name, 100 * upto.run + r.region AS region, raw, faults
+        FROM records r JOIN runs own USING (dump) JOIN runs upto ON upto.run >= own.run
+        WHERE regional AND faults = []
+        QUALIFY row_number() OVER (
+            PARTITION BY upto.run, table_name, r.region, raw['ID']::BIGINT
+            ORDER BY own.run DESC, TRY_CAST(raw['UPDATEDATE'] AS DATE) DESC NULLS LAST,
+                TRY_CAST(raw['ENDDATE'] AS DATE) DESC NULLS LAST, raw['OBJECTID']::BIGINT DESC
+        ) = 1
+    ), {", ".join(f"{t.name} AS {_sound(t, 'stored')}" for t in settlements.RECIPE_TABLES)},
+    exports AS MATERIALIZED (
+        SELECT region // 100 AS run, * REPLACE (region % 100 AS region)
+        FROM ({SETTLEMENT_EXPORT.replace(str(REPORTING_DAY), str(DAY_AFTER_DELTAS))})
+    ), changes AS (
+        SELECT region, objectid, arg_max(dump_date, run) AS changed_on
+        FROM (FROM exports EXCEPT SELECT * REPLACE (run + 1 AS run) FROM exports)
+        JOIN runs USING (run) GROUP BY ALL
+    )
+    SELECT * EXCLUDE (run) FROM exports JOIN changes USING (region, objectid)
+    WHERE run = (SELECT max(run) FROM runs)
+"""

@@ -6,18 +6,19 @@ after it, a user's city list, and raw dumps packed into the table ``dump_files``
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from zipgrove.registry import Registry
 from zipgrove.sources.dump_writer import unpack_files
 from zipgrove.sources.files import Location
 from zipgrove.sources.warehouse import Warehouse
 from zipgrove.staging import scratch_folder
-from zipgrove.tables import DUMP_FILES
+from zipgrove.tables import DUMP_FILES, DumpTable
 
 FULL_DUMP = "full_20241029"
 
@@ -40,9 +41,18 @@ def open_snapshot(spark: SparkSession, folder: str) -> tuple[Registry, Warehouse
 
 
 @contextmanager
-def unpacked_dumps(registry: Registry) -> Iterator[Location]:
-    """A snapshot's raw dumps as files in a folder on shared storage, until the block ends."""
+def unpacked_dumps(
+    registry: Registry, of_full_dump: Sequence[DumpTable] | None = None
+) -> Iterator[Location]:
+    """A snapshot's raw dumps as files in a folder on shared storage, until the block ends.
+
+    With `of_full_dump`, only that dump's files are unpacked whose names start like these tables'.
+    """
     files = registry.read(DUMP_FILES)
+    if of_full_dump is not None:
+        prefixes = "|".join(table.prefix for table in of_full_dump)
+        path = F.col("path")
+        files = files.where(path.startswith(f"{FULL_DUMP}/") & path.rlike(f"/({prefixes})_"))
     root = scratch_folder(files.sparkSession)
     try:
         (root / FULL_DUMP).ensure()
