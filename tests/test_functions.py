@@ -85,6 +85,25 @@ def test_attributes_of_any_length_are_unescaped_and_not_trimmed(check):
     check(lambda element: parse_attributes(element, ["ID", "VALUE"])["VALUE"], cases)
 
 
+@pytest.mark.parametrize("padding", [0, 1 << 20])
+def test_the_length_of_an_element_does_not_change_how_it_is_read(check, padding):
+    def value(written):
+        note = F.repeat(F.lit("x"), padding)
+        element = F.concat(F.lit('<P NOTE="'), note, F.lit('" ID="1" '), written, F.lit(" />"))
+        return parse_attributes(element, ["ID", "VALUE"])
+
+    sound = {
+        'VALUE="a]]>b"': "a]]>b",
+        'VALUE="a\tb\r\nc\n"': "a b c ",
+        'VALUE="&#9;&#x1F600;&#xFEFF;&amp;lt;&apos;"': "\t😀\N{ZERO WIDTH NO-BREAK SPACE}&lt;'",
+        """VALUE='say "ID=2"/>'""": 'say "ID=2"/>',
+    }
+    # These are corrupted on purpose.
+    malformed = ['VALUE="a & b"', 'VALUE="&#0;"', 'VALUE="open', "VALUE=bare", 'ID="2"']
+    cases = {written: ("1", text) for written, text in sound.items()}
+    check(value, cases | dict.fromkeys(malformed, (None, None)))
+
+
 def test_hours_and_days_are_those_of_utc(check):
     late = datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC)
     check(dates.utc_date, {late: date(1969, 12, 31)}, "timestamp")
@@ -99,18 +118,22 @@ def test_the_reporting_day_defaults_to_today():
 
 def test_typed_addresses_are_taken_apart(check):
     def parts(typed):
-        plain = addresses.without_zip_and_flat(addresses.spaced(typed))
-        house = addresses.house_part(plain)
-        words = addresses.name_words(addresses.without_house_part(plain, house))
-        return F.struct(words, addresses.house_number(house), addresses.house_additions(house))
+        words = addresses.words_of(typed)
+        rest = addresses.phrase(addresses.without_zip_and_flat(words))
+        return F.struct(addresses.typed_zip(words), rest)
 
     # Made-up addresses.
     cases = {
-        "310102, с. Луговка, ул.Мира, д.12А, кв. 5": (["луговка", "мира"], "12а", []),
-        "9-я Парковая 07/2 г Светлый": (["9я", "парковая", "светлыи"], "7/2", []),
-        "улица 8 Марта 8к2 стр. Б": (["8", "марта"], "8", ["2", "б"]),
-        "Mира 3 г. Ёлкино": (["мира", "елкино"], "3", []),
-        "Мира": (["мира"], "", []),
-        None: ([], "", []),
+        "310102, с. Луговка, ул.Мира, д.12А, кв. 5": ("310102", "луговка мира 12 а"),
+        "9-я Парковая 07/2 г Светлыи\N{COMBINING BREVE}": (None, "9 я парковая 07 2 светлый"),
+        "улица 8 Марта 8к2 стр. Б": (None, "8 марта 8 2 б"),
+        "Миpa 3 г. Ёлкино": (None, "мира 3 елкино"),
+        "Мира": (None, "мира"),
+        None: (None, ""),
     }
     check(parts, cases)
+
+
+def test_an_abbreviation_keeps_a_word_of_four_letters(check):
+    cases = {"8 марта": ["8 март"], "им мира": ["мира", "и мира"], "мир": []}
+    check(addresses.abbreviations, cases)

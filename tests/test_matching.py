@@ -1,5 +1,11 @@
-from tests.support import DAY, edges, registry_of, zips
+from pyspark.sql import functions as F
+
+from tests.support import DAY, bag, edges, registry_of, zips
+from tests.typed import typed_addresses
+from zipgrove import Registry
 from zipgrove.plans.matching import match_addresses
+from zipgrove.queries.lookups import match_free_text_addresses
+from zipgrove.staging import stage
 
 # objectid, parent, level, kind and name. All places and addresses here are made up.
 PLACES = [
@@ -13,6 +19,8 @@ PLACES = [
     (8, 4, 8, "пер", "Парковая"),
     (9, 5, 8, "ул", "Парковая"),
     (10, 10, 8, None, None),
+    (11, 4, 8, "ул", "Карла Маркса"),
+    (12, 5, 8, "ул", "Большая Садовая"),
 ]
 # objectid, parent, number and addition.
 HOUSES = [
@@ -24,6 +32,8 @@ HOUSES = [
     (106, 9, "1", None),
     (107, 4, "007", None),
     (108, 10, None, None),
+    (109, 11, "5", None),
+    (110, 12, "3", None),
 ]
 REQUESTS = {
     "Северная обл., Озерный район, село Луговка, улица Парковая, д. 1": ("matched", 101),
@@ -35,6 +45,14 @@ REQUESTS = {
     "Луговка, Парковая 12а корп.2": ("matched", 103),
     "Луговка, ул. Колхозная, 12А": ("matched", 102),
     "с. Луговка, дом 7": ("matched", 107),
+    "д. 007, с. Луговка": ("matched", 107),
+    "ул. К. Маркса, 5": ("matched", 109),
+    "Луговка, ул. Маркса, 5": ("matched", 109),
+    "Лугов., ул. Б. Садовая, 3": ("matched", 110),
+    "310106, Луговка, ул. Парковая, 1": ("matched", 106),
+    "999999, Луговка, ул. Парковая, 1": ("ambiguous", 101),
+    "Луговка, ул. Б. Сад., 3": ("unmatched", None),
+    "Горный район, Луговка, ул. Маркса, 5": ("unmatched", None),
     "Луговка, ул. Парковая, 7": ("unmatched", None),
     "Луговка, ул. Заводская, 1": ("unmatched", None),
     "": ("unmatched", None),
@@ -59,3 +77,19 @@ def test_typed_addresses_find_their_houses(spark):
     assert len(rows) == 2 * len(REQUESTS)
     assert {row.text: (row.status, row.objectid) for row in rows} == REQUESTS
     assert all(row.zip_code == (row.objectid and f"310{row.objectid}") for row in rows)
+
+
+def test_made_up_addresses_lead_back_to_their_houses(spark, data_dir):
+    registry = Registry.from_parquet(spark, f"{data_dir}/sf0.1")
+    matches = match_addresses(stage(typed_addresses(registry)), registry, DAY)
+    is_right = F.concat_ws("/", "region", "objectid") == F.col("request_id")
+    counts = bag(matches.select("status", is_right))
+    assert counts["matched", True] > 0.9 * counts.total()
+    assert counts["matched", False] < 0.01 * counts.total()
+
+
+def test_most_addresses_of_customers_are_matched(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    counts = bag(match_free_text_addresses(spark, folder).select("status"))
+    assert counts.total() == spark.read.parquet(f"{folder}/typed_addresses.parquet").count()
+    assert 0.1 < counts["unmatched",] / counts.total() < 0.25

@@ -11,13 +11,15 @@ from zipgrove.cli import snapshot_queries
 
 QUERIES = snapshot_queries()
 
-# Their results are estimates or proposals, which tests of their own check.
+# Their results are estimates, proposals or open to choice, which tests of their own check.
 WITHOUT_SQL = {
     "approx_attribute_profile",
     "approx_changed_houses",
     "approx_street_sizes",
     "audit_sample",
     "frequent_param_values",
+    "import_even_portions",
+    "match_free_text_addresses",
     "predict_house_types",
     "predict_missing_zips",
     "suspect_zips",

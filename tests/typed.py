@@ -1,28 +1,20 @@
-"""match_free_text_addresses: types out every active house's address, then lets the library match.
+"""Made-up typed addresses, one for every active house.
 
-The tables hold no typed addresses. Each made-up one varies by a hash of its house: abbreviations,
-case, order, a typo, a former street name, a flat, or no region and district.
+Each varies by a hash of its house: abbreviated kinds, case, order, a typo or an abbreviation in the
+street's name, a former name, a flat, or no region and district.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zipgrove.codes import CITY, OBJECT_KEY
 from zipgrove.functions.addresses import PLACE_KINDS
 from zipgrove.operators.aggregates import current_rows
 from zipgrove.operators.joins import join_objects, join_parent
-from zipgrove.plans.matching import match_addresses
 from zipgrove.plans.trees import place_paths
-from zipgrove.queries.snapshot import REPORTING_DAY
 from zipgrove.registry import Registry
-from zipgrove.staging import stage
-
-
-def match_free_text_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    registry = Registry.from_parquet(spark, sf_dir)
-    return match_addresses(stage(typed_addresses(registry)), registry, REPORTING_DAY)
 
 
 def typed_addresses(registry: Registry) -> DataFrame:
@@ -39,7 +31,9 @@ def typed_addresses(registry: Registry) -> DataFrame:
     street = F.get("path", 0)
     name = F.when(_one_in(4, "former"), F.col("first_name")).otherwise(street["name"])
     houses = houses.withColumn("street", name)
-    name = F.when(_one_in(3, "typo"), _mistyped(F.col("street"))).otherwise(F.col("street"))
+    cut_short = F.regexp_replace("street", r"(\p{L}{6})\p{L}+\z", "$1.")
+    name = F.when(_one_in(3, "typo"), _mistyped(F.col("street")))
+    name = name.when(_one_in(4, "abbreviation"), cut_short).otherwise(F.col("street"))
     above = F.filter(
         F.reverse(F.slice("path", 2, F.size("path"))),
         lambda place: (place.level >= CITY) | ~_one_in(3, "short"),

@@ -1,15 +1,23 @@
-"""Taking hand-typed addresses and registry names apart into comparable words and numbers."""
+"""Taking hand-typed addresses, names and house numbers apart into comparable words."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zipgrove.functions.text import or_empty
+from zipgrove.functions.binding import let
+from zipgrove.functions.text import is_well_formed_zip, or_empty
 
-# Letters that are confused in writing, and Latin letters that look like Cyrillic ones.
-_CONFUSED = "ёйabcehkmoptxy"
-_MEANT = "еиавсенкмортху"
+# ё, and the Latin letters that look like Cyrillic ones.
+_CONFUSED = "ёaceopx"
+_MEANT = "еасеорх"
+
+# Words that only say what kind of thing comes next.
+FILLERS = (
+    "россия г город д деревня с село п поселок х хутор снт гск мкр тер ул улица пер переулок "
+    "пр проезд ш шоссе наб набережная дом к корп корпус стр"
+).split()
+_FLAT = "кв"
 
 # Kinds of place: the registry's abbreviation, then other ways to write it.
 PLACE_KINDS = {
@@ -18,7 +26,7 @@ PLACE_KINDS = {
     "обл": ["область"],
     "р-н": ["район"],
     "г": ["гор", "город"],
-    "п": ["пос", "посёлок"],
+    "п": ["пос", "поселок"],
     "с": ["село"],
     "д": ["дер", "деревня"],
     "х": ["хут", "хутор"],
@@ -35,86 +43,68 @@ PLACE_KINDS = {
     "ш": ["шоссе"],
     "наб": ["набережная"],
 }
+_KIND_OF_SPELLING = {text: kind for kind, texts in PLACE_KINDS.items() for text in [kind, *texts]}
+KIND_WORDS = sorted({word for text in _KIND_OF_SPELLING for word in text.split("-")})
 
-# Words that introduce a house, an addition to its number, and a flat.
-_HOUSE = "(?:д|дом|зд|здание|влд|владение)"
-_ADDITION = "(?:к|кор|корп|корпус|стр|строение|фли|флигель|сек|секция|бло|блок)"
-_FLAT = "(?:кв|квартира|оф|офис)"
-
-# A lone letter belongs to the number before it, unless it abbreviates what follows it.
-_LETTER = rf"(?: (?!{_ADDITION} \w)\p{{L}}\b(?! (?!{_ADDITION}\b)\p{{L}}))"
-_HOUSE_PART = (
-    rf"(?U)(?:\b{_HOUSE} )?(?<![\w/])(\d+\b{_LETTER}?(?:/\d+)?)"
-    rf"((?:(?: ,)? {_ADDITION} (?:\d+\b{_LETTER}?|\p{{L}}\b))*)"
-)
-
+# An abbreviated name must keep a word of this many letters.
+_MIN_KEPT_LETTERS = 4
 
-def _fold(word: str) -> str:
-    return word.translate(str.maketrans(_CONFUSED, _MEANT)).replace("-", "")
 
+def _folded(text: Column | str) -> Column:
+    """Lower case without accents, й aside, and with look-alikes read as what they look like."""
+    composed = F.replace(F.lower(or_empty(text)), F.lit("и\N{COMBINING BREVE}"), F.lit("й"))
+    return F.translate(F.regexp_replace(composed, r"\p{M}", ""), _CONFUSED, _MEANT)
 
-_KIND_OF_WORD = {
-    _fold(word): kind for kind, words in PLACE_KINDS.items() for word in [kind, *words]
-}
 
+def words_of(text: Column | str) -> Column:
+    """The runs of letters and of digits, in order and without fillers: ``д.12А`` gives 12 and а."""
+    runs = F.regexp_extract_all(_folded(text), F.lit(r"\p{L}+|[0-9]+"), 0)
+    return F.filter(runs, lambda word: ~word.isin(FILLERS))
 
-def spaced(text: Column) -> Column:
-    """Folded words, numbers and commas between single spaces: ``Д.12А`` becomes ``д 12 а``.
 
-    A short ending after a hyphen stays with its stem, so that the ordinal ``9-я`` is no number.
-    """
-    steps = [
-        (r"\p{M}", ""),
-        (r"(?<=\p{L})(?=\d)|(?<=\d)(?=\p{L})", " "),
-        (r"(?U)(?<=\w)-(?=\p{L}{1,2}\b)", ""),
-        (r",", " , "),
-        (r"[^\p{L}\d/,]+", " "),
-        (r" ?/ ?", "/"),
-    ]
-    text = F.translate(F.lower(or_empty(text)), _CONFUSED, _MEANT)
-    for pattern, replacement in steps:
-        text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(text)
+def phrase(words: Column | str) -> Column:
+    return F.array_join(words, " ")
 
 
-def name_words(spaced_text: Column) -> Column:
-    """The different words of a text, without those for kinds of place."""
-    return F.array_except(F.split(spaced_text, " "), F.lit(["", ",", *_KIND_OF_WORD]))
+def place_kinds(text: Column | str) -> Column:
+    """The kinds of place that a text mentions, as the registry abbreviates them."""
+    kinds = F.create_map(*[F.lit(item) for pair in _KIND_OF_SPELLING.items() for item in pair])
+    spellings = F.regexp_extract_all(_folded(text), F.lit(r"\p{L}[\p{L}-]*"), 0)
+    return F.array_compact(F.transform(spellings, lambda spelling: kinds[spelling]))
 
 
-def place_kinds(spaced_text: Column) -> Column:
-    """The kinds of place that a text mentions, as the registry abbreviates them."""
-    kinds = F.create_map(*[F.lit(item) for pair in _KIND_OF_WORD.items() for item in pair])
-    return F.array_compact(F.transform(F.split(spaced_text, " "), lambda word: kinds[word]))
+def typed_zip(words: Column) -> Column:
+    """The first word of an address, if it has six digits."""
+    return F.when(is_well_formed_zip(F.get(words, 0)), F.get(words, 0))
 
 
-def number_key(spaced_text: Column) -> Column:
-    """A house number or addition without spaces and leading zeros."""
-    return F.regexp_replace(spaced_text, r"[ ,]|\A0+(?=\d)", "")
+def without_zip_and_flat(words: Column) -> Column:
+    rest = F.regexp_replace(phrase(words), rf"\A[0-9]{{6}}(?: |\z)| {_FLAT} \S+", "")
+    return F.array_remove(F.split(rest, " "), "")
 
 
-def without_zip_and_flat(spaced_text: Column) -> Column:
-    return F.regexp_replace(spaced_text, rf"(?U)\b(?:\d{{6}}|{_FLAT} \d+)\b", ",")
+def abbreviations(name: Column) -> Column:
+    """A `phrase` with one word of letters cut short or left out, in all ways that leave enough."""
 
+    def all_cuts(words: Column) -> Column:
+        def cuts(word: Column, place: Column) -> Column:
+            def cut_to(length: Column) -> Column:
+                before, after = F.slice(words, 1, place), F.slice(words, place + 2, F.size(words))
+                return F.concat_ws(" ", before, F.when(length > 0, F.left(word, length)), after)
 
-def house_part(spaced_text: Column) -> Column:
-    """The last number of an address, with its letter and additions; empty if there is none."""
-    numbers = F.regexp_extract_all(spaced_text, F.lit(_HOUSE_PART), 0)
-    return or_empty(F.try_element_at(numbers, F.lit(-1)))
+            lengths = F.when(word.rlike(r"\p{L}"), F.sequence(F.lit(0), F.length(word) - 1))
+            return F.transform(lengths, cut_to)
 
+        return F.flatten(F.array_compact(F.transform(words, cuts)))
 
-def without_house_part(spaced_text: Column, part: Column) -> Column:
-    """A text without the last place at which its `house_part` ends a word."""
-    text_back, part_back = (F.reverse(F.concat(text, F.lit(" "))) for text in (spaced_text, part))
-    start = F.length(text_back) - F.length(part_back) - F.instr(text_back, part_back) + 2
-    return F.overlay(spaced_text, F.lit(""), start, F.length(part))
+    shortened = let(F.split(name, " "), all_cuts)
+    return F.filter(shortened, lambda text: text.rlike(rf"\p{{L}}{{{_MIN_KEPT_LETTERS}}}"))
 
 
-def house_number(part: Column) -> Column:
-    return number_key(F.regexp_extract(part, _HOUSE_PART, 1))
+def with_letters_swapped(word: Column) -> Column:
+    """A word of two letters or more with each pair of neighbours exchanged in turn."""
 
+    def swapped(place: Column) -> Column:
+        return F.overlay(word, F.reverse(F.substring(word, place, 2)), place, 2)
 
-def house_additions(part: Column) -> Column:
-    """The numbers of the blocks or wings in a `house_part`, as an array of `number_key`."""
-    pieces = F.split(F.regexp_extract(part, _HOUSE_PART, 2), f" {_ADDITION} ")
-    return F.array_remove(F.transform(pieces, lambda piece: number_key(piece)), "")
+    return F.transform(F.sequence(F.lit(1), F.length(word) - 1), swapped)

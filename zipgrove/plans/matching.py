@@ -1,10 +1,9 @@
 """Matching hand-typed addresses to the registry's houses.
 
-Typed words are first corrected against the words of all names, once per different word. A street
-is then looked up by two words together, the rarest of its own name and of its settlement's, because
-a common street name alone would pair each request with thousands of streets. Work is shared on both
-sides: requests with the same words form one *phrase*, and streets that read the same all the way up
-share one *signature*.
+Each stretch of a request's words is looked up among all names, past ones included, and among their
+abbreviations, also with one typo corrected. The words after a name are then tried as a house
+number, and a name in the rest as the settlement. Houses that read alike are combined beforehand,
+so a common street name and number never pair a request with thousands of houses.
 """
 
 from __future__ import annotations
@@ -14,215 +13,232 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zipgrove.codes import OBJECT_KEY, SETTLEMENT
+from zipgrove.codes import OBJECT_KEY
 from zipgrove.functions import addresses
-from zipgrove.functions.addresses import name_words, number_key, place_kinds, spaced
-from zipgrove.operators.aggregates import count_rows, current_rows, distinct_keys, greatest_by
+from zipgrove.functions.addresses import KIND_WORDS, phrase, place_kinds, words_of
+from zipgrove.operators.aggregates import current_rows, distinct_keys, greatest_by, min_by_group
 from zipgrove.operators.joins import join_lookup, join_objects, join_parent, with_keys_in
 from zipgrove.operators.similarity import close_pairs
-from zipgrove.plans.trees import place_paths
+from zipgrove.plans.trees import street_settlements
 from zipgrove.plans.zips import known_zips
 from zipgrove.registry import Registry
 from zipgrove.staging import stage, stage_all
 
-# A corrected word must keep this share of its letters.
-MIN_SIMILARITY = 0.7
+# Only a word of this many letters may have a typo.
+MIN_TYPO_LETTERS = 5
 
-# What is left of a score if the street's name is a former one, if its kind was not typed, or if
-# the number fits only without its additions.
-FORMER_NAME = 0.98
-OTHER_KIND = 0.95
-OTHER_ADDITIONS = 0.9
+# What is left of a score for each flaw. Each weighs more than all that follow it together.
+OTHER_ZEROS = 0.7
+LOOSE_NAME = 0.85
+OTHER_ZIP = 0.95
+NO_ADDITIONS = 0.98
+OTHER_KIND = 0.99
+FORMER_NAME = 0.995
 
-_HOUSE_KEY = ["signature", "number", "additions"]
-_ANY_ADDITIONS = ["*"]
+# Stands in the index for a settlement or zip that the request does not give.
+_ANY = ""
+_ADDRESS = ["street", "number", "settlement", "zip", "with_area"]
 
 
-def match_addresses(
-    requests: DataFrame, registry: Registry, day: date, min_score: float = 0.6
-) -> DataFrame:
-    """One row per request (request_id, text) with the active house that it most likely means.
+def match_addresses(requests: DataFrame, registry: Registry, day: date) -> DataFrame:
+    """One row per request (request_id, text) with the active house that it fits best.
 
-    A request needs a house number, the street and the settlement; the region and district help.
-    score runs from 0 to 1. status is 'matched', 'ambiguous' if several `houses` fit equally well
+    A request gives a street and then a number, with or without additions. It may start with a zip
+    and add a flat, the settlement, and the areas that the street lies in. A name may be a former
+    one, and may have one abbreviated word or one typo. Fewer such loose names win, where leaving
+    the settlement out counts as one; then the typed zip decides.
+
+    score runs from 0 to 1. status is 'matched', 'ambiguous' if several houses fit equally well
     (the first is given), or 'unmatched' with null for region, objectid and zip_code.
     """
-    places, texts = stage_all(_places(registry), _parsed(requests))
-    names, phrases = stage_all(
-        _names(places, registry), distinct_keys(texts, ["phrase", "typed", "kinds"])
+    named = registry.addressobjects.select(*OBJECT_KEY, phrase(words_of("name")).alias("name"))
+    names, houses, texts = stage_all(
+        named.where(F.col("name") != "").distinct(), _houses(registry, day), _parsed(requests)
     )
-    streets = _candidate_streets(phrases, names).where(F.col("score") >= min_score)
-
-    exact = F.struct("additions", F.lit(1.0).alias("fit"))
-    loose = F.struct(F.lit(_ANY_ADDITIONS).alias("additions"), F.lit(OTHER_ADDITIONS).alias("fit"))
-    attempts = join_lookup(texts, streets, ["phrase"]).select(
-        "text", "signature", "number", "score", F.inline(F.array(exact, loose))
+    namings = stage(_namings(texts, stage(distinct_keys(names, ["name"]))))
+    numbered = join_parent(houses, names.withColumnRenamed("name", "street"))
+    attempts = _attempts(namings, texts, _most_words(houses, "number"))
+    attempts = stage(with_keys_in(attempts, numbered, ["street", "number"]))
+    index = _index(with_keys_in(numbered, attempts, ["street", "number"]), names, registry)
+
+    unexplained = F.array_except("others", F.coalesce("area", F.array()))
+    fits = (F.size(unexplained) == 0) & (F.col("is_settlement") | ~F.col("street_last"))
+    is_unplaced = (F.col("settlement") == _ANY) & ~F.col("is_settlement")
+    score = (
+        F.col("fit")
+        * F.pow(LOOSE_NAME, F.col("loose") + is_unplaced.cast("int"))
+        * _factor(F.col("zip") != F.col("typed_zip"), OTHER_ZIP)
+        * _factor(~F.arrays_overlap("kind", "kinds"), OTHER_KIND)
     )
     per_score = (
-        join_lookup(attempts, _houses(places, registry, day), _HOUSE_KEY)
-        .withColumn("score", F.round(F.col("score") * F.col("fit"), 6))
-        .where(F.col("score") >= min_score)
-        .groupBy("text", "score")
-        .agg(F.min("house").alias("house"), F.sum("houses").alias("houses"))
+        join_lookup(_readings(attempts, namings), index, _ADDRESS)
+        .where(fits)
+        .groupBy("text", F.round(score, 6).alias("score"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
     best = greatest_by(per_score, ["text"], ["score"])
-    status = F.when(F.col("houses") == 1, "matched").when(F.col("houses") > 1, "ambiguous")
+    is_single = F.col("first") == F.col("last")
+    status = F.when(is_single, "matched").when(~is_single, "ambiguous").otherwise("unmatched")
     return join_lookup(requests.select("request_id", "text"), best, ["text"], "left").select(
-        "request_id",
-        "text",
-        status.otherwise("unmatched").alias("status"),
-        "house.*",
-        "score",
-        F.coalesce("houses", F.lit(0)).alias("houses"),
+        "request_id", "text", status.alias("status"), "first.*", "score"
     )
 
 
+def _factor(flaw: Column, factor: float) -> Column:
+    return F.when(flaw, factor).otherwise(1.0)
+
+
+def _between(words: Column | str, start: Column, end: Column) -> Column:
+    return F.slice(words, start + 1, end - start)
+
+
+def _most_words(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.max(F.size(F.split(column, " ")))).first()[0] or 1
+
+
 def _parsed(requests: DataFrame) -> DataFrame:
-    """Each different text with its number and additions, and its phrase: kinds and typed words."""
-    plain, house, rest = F.col("plain"), F.col("house"), F.col("rest")
+    """Each different text with its typed_zip, the kinds of place it mentions, and its words."""
+    words = F.col("words")
     return (
         distinct_keys(requests, ["text"])
-        .withColumn("plain", addresses.without_zip_and_flat(spaced(F.col("text"))))
-        .withColumn("house", addresses.house_part(plain))
-        .withColumn("rest", addresses.without_house_part(plain, house))
+        .withColumn("words", words_of("text"))
         .select(
             "text",
-            addresses.house_number(house).alias("number"),
-            addresses.house_additions(house).alias("additions"),
-            F.sort_array(place_kinds(rest)).alias("kinds"),
-            F.sort_array(name_words(rest)).alias("typed"),
+            addresses.typed_zip(words).alias("typed_zip"),
+            place_kinds("text").alias("kinds"),
+            addresses.without_zip_and_flat(words).alias("words"),
         )
-        .withColumn("phrase", F.xxhash64("typed", "kinds"))
-    )
-
-
-def _places(registry: Registry) -> DataFrame:
-    """Each place with its signature and the words of its ancestors (context).
-
-    anchors holds the names of the ancestors up to its settlement. It is null for a settlement
-    itself and for a street outside any.
-    """
-    is_settlement = F.transform("path", lambda place: place["level"] <= SETTLEMENT)
-    places = place_paths(registry).select(
-        *OBJECT_KEY,
-        F.transform("path", lambda place: name_words(spaced(place["name"]))).alias("words"),
-        place_kinds(spaced(F.get("path.typename", 0))).alias("kind"),
-        F.array_position(is_settlement, True).cast("int").alias("settlement_at"),
-    )
-    steps_up = F.col("settlement_at") - 1
-    return places.select(
-        *OBJECT_KEY,
-        F.xxhash64("words", "settlement_at", "kind").alias("signature"),
-        F.get("words", 0).alias("current_words"),
-        F.array_distinct(F.flatten(F.slice("words", 2, F.size("words")))).alias("context"),
-        F.when(steps_up > 0, F.slice("words", 2, steps_up)).alias("anchors"),
     )
 
 
-def _names(places: DataFrame, registry: Registry) -> DataFrame:
-    """Each name that the places of a signature ever had, under each (key, anchor) pair of words."""
-    versions = distinct_keys(registry.addressobjects, [*OBJECT_KEY, "typename", "name"]).select(
-        *OBJECT_KEY,
-        name_words(spaced(F.col("name"))).alias("words"),
-        place_kinds(spaced(F.col("typename"))).alias("kind"),
+def _houses(registry: Registry, day: date) -> DataFrame:
+    """Each active house with its parent and zip, under each `number` for it, with its `fit`."""
+    houses = current_rows(registry.houses, "housenum", "addnum1", "addnum2")
+    houses = join_objects(houses, current_rows(registry.adm_hierarchy, "parentobjid"))
+    houses = join_objects(houses, known_zips(registry.houses_params, day), "left").withColumns(
+        {
+            "bare": phrase(words_of("housenum")),
+            "full": phrase(words_of(F.concat_ws(" ", "housenum", "addnum1", "addnum2"))),
+        }
     )
-    versions = stage(versions)
-    keys = stage(_rarest_words(versions))
-    names = join_lookup(versions, places, OBJECT_KEY).select(
-        "signature",
-        "words",
-        "kind",
-        "context",
-        (F.col("words") != F.col("current_words")).alias("former"),
-        F.explode(F.coalesce("anchors", F.array("words"))).alias("anchor_words"),
+    full, bare = F.col("full"), F.col("bare")
+    shorter = {NO_ADDITIONS: bare, OTHER_ZEROS: F.regexp_replace(full, r"\A0+(?=[0-9])", "")}
+    numbers = {1.0: full} | {fit: F.nullif(number, full) for fit, number in shorter.items()}
+    forms = [F.struct(numbers[fit].alias("number"), F.lit(fit).alias("fit")) for fit in numbers]
+    return (
+        houses.where(bare != "")
+        .select(*OBJECT_KEY, "parentobjid", "zip_code", F.inline(F.array(*forms)))
+        .dropna(subset="number")
     )
-    names = join_lookup(names.distinct(), keys, ["words"])
-    return join_lookup(names, keys.toDF("anchor_words", "anchor"), ["anchor_words"])
 
 
-def _rarest_words(names: DataFrame) -> DataFrame:
-    """For each different array of `words`, its `key`: the word that the fewest others have."""
-    uses = distinct_keys(names, ["words"]).withColumn("word", F.explode("words"))
-    uses = join_lookup(uses, uses.groupBy("word").agg(count_rows("names")), ["word"])
-    rarest_first = F.struct("names", -F.length("word"), "word")
-    return uses.groupBy("words").agg(F.min_by("word", rarest_first).alias("key"))
+def _corrections(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Each `typed` word with each word of a name, `meant`, that is one slip away."""
 
+    def long_words(rows: DataFrame, words: Column, letters: int) -> DataFrame:
+        found = rows.select(F.explode(words).alias("text"))
+        return found.where(F.col("text").rlike(rf"\p{{L}}{{{letters}}}")).distinct()
 
-def _houses(places: DataFrame, registry: Registry, day: date) -> DataFrame:
-    """How many houses have each signature, number and additions (or any), and the first of them."""
-    parts = ["housenum", "addnum1", "addnum2"]
-    houses = current_rows(registry.houses, *parts)
-    houses = join_objects(houses, current_rows(registry.adm_hierarchy, "parentobjid"))
-    houses = join_objects(houses, known_zips(registry.houses_params, day), "left")
-    number, *additions = (number_key(spaced(F.col(part))) for part in parts)
-    either = F.array(F.array_remove(F.array(*additions), ""), F.lit(_ANY_ADDITIONS))
-    return (
-        join_parent(houses, places.select(*OBJECT_KEY, "signature"))
-        .withColumn("number", number)
-        .withColumn("additions", F.explode_outer(either))
-        .groupBy(*_HOUSE_KEY)
-        .agg(F.min(F.struct("region", "objectid", "zip_code")).alias("house"), count_rows("houses"))
+    typed, known = stage_all(
+        long_words(texts, F.col("words"), MIN_TYPO_LETTERS - 1),
+        long_words(names, F.split("name", " "), MIN_TYPO_LETTERS),
+    )
+    edited = close_pairs(typed, known, [], max_edits=1).select("left_text", "right_text")
+    swaps = F.explode(addresses.with_letters_swapped(F.col("text"))).alias("text")
+    swapped = with_keys_in(typed.select(F.col("text").alias("typed"), swaps), known, ["text"])
+    return edited.union(swapped).toDF("typed", "meant")
+
+
+def _namings(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Each `name` that the words of a text from `start` to `end` stand for, and whether `loose`."""
+    place, meant = F.col("place"), F.col("meant")
+    words = texts.select("text", "words", F.posexplode("words").alias("place", "typed"))
+    mended = F.transform("words", lambda word, i: F.when(i == place, meant).otherwise(word))
+    corrected = join_lookup(words, _corrections(texts, names), ["typed"])
+
+    # Each stretch starts at a word as it was typed, or reaches back from a corrected one.
+    longest = _most_words(names, "name")
+    starts = F.explode(F.sequence(F.greatest(place - longest + 1, F.lit(0)), place))
+    ends = F.sequence(place + 1, F.least(F.col("start") + longest, F.size("words")))
+    stretches = (
+        words.select("text", "words", "place", place.alias("start"), F.lit(0).alias("typos"))
+        .union(corrected.select("text", mended, "place", starts, F.lit(1)))
+        .withColumn("end", F.explode(ends))
+        .withColumn("spelling", phrase(_between("words", F.col("start"), F.col("end"))))
     )
+    name = F.col("name")
+    spellings = names.select(name, name.alias("spelling"), F.lit(0).alias("cuts")).union(
+        names.select(name, F.explode_outer(addresses.abbreviations(name)), F.lit(1))
+    )
+    found = join_lookup(stretches.drop("words"), stage(spellings.dropna()), ["spelling"])
+    found = found.withColumn("loose", F.col("typos") + F.col("cuts")).where(F.col("loose") <= 1)
+    return min_by_group(found, ["text", "start", "end", "name"], "loose")
 
 
-def _readings(phrases: DataFrame, names: DataFrame) -> DataFrame:
-    """Per phrase, each `word` that a `typed_word` may stand for, and how `similar` the two are."""
-    words = phrases.select("phrase", F.explode("typed").alias("typed_word"))
-    known = names.select(F.explode(F.concat("words", "context")).alias("text")).distinct()
-    different = words.select(F.col("typed_word").alias("text")).distinct()
-    length = F.greatest(F.length("left_text"), F.length("right_text"))
-    # Two letters that changed places are two edits, but only one slip of the hand.
-    left, right = (F.sort_array(F.split(side, "")) for side in ("left_text", "right_text"))
-    slips = F.when(left == right, 1).otherwise(F.col("distance"))
-    corrections = close_pairs(different, known, [], max_edits=2).select(
-        F.col("left_text").alias("typed_word"),
-        F.col("right_text").alias("word"),
-        (1 - slips / length).alias("similar"),
+def _attempts(namings: DataFrame, texts: DataFrame, longest_number: int) -> DataFrame:
+    """Each naming as a `street` with each `number` beside it; both lie from `since` to `until`."""
+    start, end, size = F.col("start"), F.col("end"), F.size("words")
+    street_last = end == size
+    untils = F.sequence(F.least(end + 1, size), F.least(end + longest_number, size))
+    number = F.when(street_last, _between("words", F.lit(0), start))
+    return (
+        join_lookup(namings, texts, ["text"])
+        .withColumn("until", F.explode(untils))
+        .select(
+            *[*texts.columns, "loose", "until"],
+            F.when(street_last, 0).otherwise(start).alias("since"),
+            street_last.alias("street_last"),
+            F.col("name").alias("street"),
+            phrase(number.otherwise(_between("words", end, F.col("until")))).alias("number"),
+        )
     )
-    corrections = corrections.where(F.col("similar") >= MIN_SIMILARITY)
-    unchanged = words.select("*", F.col("typed_word").alias("word"), F.lit(1.0).alias("similar"))
-    return unchanged.unionByName(join_lookup(words, corrections, ["typed_word"]))
 
 
-def _candidate_streets(phrases: DataFrame, names: DataFrame) -> DataFrame:
-    """Each phrase with the signatures that it may mean, and their score."""
-    readings = stage(_readings(phrases, names))
+def _readings(attempts: DataFrame, namings: DataFrame) -> DataFrame:
+    """Each attempt as an address, with and without settlement and zip, and its `others` words."""
+    since, until, start, end = map(F.col, ["since", "until", "start", "end"])
+    places = namings.withColumnsRenamed({"name": "settlement", "loose": "loose_place"})
+    placed = attempts.join(places, "text").where((end <= since) | (start >= until))
+    placed = placed.withColumn("loose", F.col("loose") + F.col("loose_place")).drop("loose_place")
+    unplaced = attempts.withColumns({"settlement": F.lit(_ANY), "start": since, "end": since})
 
-    def words_used_as(role: str) -> DataFrame:
-        return with_keys_in(readings.select("phrase", F.col("word").alias(role)), names, [role])
+    def is_other(_: Column, place: Column) -> Column:
+        return ~place.between(since, until - 1) & ~place.between(start, end - 1)
 
-    reading = F.struct("typed_word", "word", "similar")
-    per_phrase = readings.groupBy("phrase").agg(F.collect_list(reading).alias("readings"))
     return (
-        words_used_as("key")
-        .join(words_used_as("anchor"), "phrase")
-        .join(names, ["key", "anchor"])
-        .join(per_phrase.join(phrases, "phrase"), "phrase")
-        .groupBy("phrase", "signature")
-        .agg(F.max(_score()).alias("score"))
+        placed.unionByName(unplaced)
+        .withColumn("others", F.array_except(F.filter("words", is_other), F.lit(KIND_WORDS)))
+        .withColumn("with_area", F.size("others") > 0)
+        .withColumn("zip", F.explode(F.array_compact(F.array(F.lit(_ANY), "typed_zip"))))
     )
 
 
-def _score() -> Column:
-    """The share of the typed words that a street and its ancestors explain, times the share of
-    the street's own name that was typed.
-    """
-
-    def share_read(words: str, side: str, readings: Column) -> Column:
-        def best(word: Column) -> Column:
-            matching = F.filter(readings, lambda reading: reading[side] == word)
-            return F.coalesce(F.array_max(matching["similar"]), F.lit(0.0))
-
-        total = F.aggregate(words, F.lit(0.0), lambda so_far, word: so_far + best(word))
-        return total / F.size(words)
+def _index(houses: DataFrame, names: DataFrame, registry: Registry) -> DataFrame:
+    """The `first` and `last` house of each address, with what a request's score depends on.
 
-    def names_the_place(reading: Column) -> Column:
-        word = reading["word"]
-        return F.array_contains("words", word) | F.array_contains("context", word)
+    The words of the `area` around a street are kept only for addresses with a settlement.
+    """
+    is_settlement = F.col("settlement_objectid").eqNullSafe(F.col("objectid"))
+    streets = street_settlements(registry).select(
+        *OBJECT_KEY,
+        is_settlement.alias("is_settlement"),
+        F.when(~is_settlement, F.col("settlement_objectid")).alias("settlement_objectid"),
+        phrase(words_of(F.get("path.name", 0))).alias("current_name"),
+        place_kinds(F.get("path.typename", 0)).alias("kind"),
+        words_of(phrase(F.slice("path.name", 2, F.size("path")))).alias("area"),
+    )
+    houses = stage(join_parent(houses, stage(streets)))
+    settlements = names.toDF("settlement_objectid", "region", "settlement")
+    placed = join_lookup(houses, settlements, ["settlement_objectid", "region"])
 
+    has_place = F.col("is_settlement") | (F.col("settlement") != _ANY)
+    house = F.struct("region", "objectid", "zip_code")
     return (
-        share_read("typed", "typed_word", F.filter("readings", names_the_place))
-        * share_read("words", "word", F.col("readings"))
-        * F.when(F.col("former"), FORMER_NAME).otherwise(1.0)
-        * F.when(F.arrays_overlap("kind", "kinds"), 1.0).otherwise(OTHER_KIND)
+        placed.unionByName(houses.withColumn("settlement", F.lit(_ANY)))
+        .withColumn("zip", F.explode(F.array_compact(F.array(F.lit(_ANY), "zip_code"))))
+        .withColumn("with_area", F.explode(F.array_distinct(F.array(F.lit(False), has_place))))
+        .withColumn("area", F.when(F.col("with_area"), F.col("area")))
+        .withColumn("fit", F.col("fit") * _factor(F.expr("street != current_name"), FORMER_NAME))
+        .groupBy(*_ADDRESS, "area", "kind", "is_settlement", "fit")
+        .agg(F.min(house).alias("first"), F.max(house).alias("last"))
     )

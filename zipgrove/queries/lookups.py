@@ -8,9 +8,10 @@ from zipgrove.jobs.lineage import trace_lineages
 from zipgrove.operators.joins import of_objects
 from zipgrove.operators.ordering import preview
 from zipgrove.plans import lookups
+from zipgrove.plans.matching import match_addresses
 from zipgrove.queries.snapshot import REPORTING_DAY, open_snapshot
 from zipgrove.registry import Registry
-from zipgrove.tables import ADM_HIERARCHY_DELTA
+from zipgrove.tables import ADM_HIERARCHY_DELTA, TYPED_ADDRESSES
 
 PREVIEW_ROWS = 50
 
@@ -19,7 +20,7 @@ def object_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Every chain of ancestors that the objects in the edge delta ever had.
 
     Objects with a chain that runs past the depth limit are reported. For a single object,
-    call `lookups.lineage_of`.
+    call `trace_lineage`.
     """
     registry, warehouse = open_snapshot(spark, folder)
     return trace_lineages(registry, warehouse, registry.read(ADM_HIERARCHY_DELTA))
@@ -47,3 +48,9 @@ def object_codes_preview(spark: SparkSession, folder: str) -> DataFrame:
 def house_attributes_wide(spark: SparkSession, folder: str) -> DataFrame:
     """One row per active house with its zip, classifier codes and cadastral number."""
     return lookups.house_attributes(Registry.from_parquet(spark, folder), REPORTING_DAY)
+
+
+def match_free_text_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each typed address with the house that it fits best, and that house's zip."""
+    registry = Registry.from_parquet(spark, folder)
+    return match_addresses(registry.read(TYPED_ADDRESSES), registry, REPORTING_DAY)

@@ -211,3 +211,6 @@ CITY_INDEXES = Table("city_indexes", "code bigint, zip_code string, city_name st
 
 # Dumps packed into a table, one row per file.
 DUMP_FILES = Table("dump_files", "path string, received_at timestamp, content string", None)
+
+# Addresses as customers type them.
+TYPED_ADDRESSES = Table("typed_addresses", "request_id bigint, text string", None)
