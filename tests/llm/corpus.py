@@ -37,7 +37,7 @@ def with_clashing_columns(rows):
 
 
 def documents(spark, rows):
-    """A table from (doc_id, text) or (doc_id, text, lang, source), with all the clashing columns."""
+    """A table from (doc_id, text) or (doc_id, text, lang, source), with clashing columns."""
     filled = [(*row, "en", "web")[:4] for row in rows]
     kinds = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
     table = pa.Table.from_pylist([dict(zip(kinds, row)) for row in filled], pa.schema(kinds))

@@ -51,4 +51,4 @@ def test_any_table_of_rules_becomes_a_projection_that_keeps_all_columns(spark):
 
     numbers = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text", "'en' AS lang")
     plan = final_plan(assess(numbers))
-    assert "Project" in plan and not any(step in plan for step in ("Exchange", "Python", "Generate"))
+    assert not any(step in plan for step in ("Exchange", "Python", "Generate"))

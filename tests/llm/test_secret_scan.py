@@ -16,6 +16,7 @@ from zipgrove.staging import stage
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP" * 2
+PATTERNS = [*(rule.pattern for rule in RULES), "a(bc?|[xy]{2}z)+(?:de){1,2}"]
 FORMATS = {
     "github": "ghp_" + "x" * 36,
     "google": "AIza" + "x" * 35,
@@ -97,7 +98,7 @@ def test_patterns_that_promise_no_trigram_scan_everything(pattern):
 
 
 @settings(deadline=None)
-@given(st.data(), st.sampled_from([rule.pattern for rule in RULES] + ["a(bc?|[xy]{2}z)+(?:de){1,2}"]))
+@given(st.data(), st.sampled_from(PATTERNS))
 def test_every_match_satisfies_its_query(data, pattern):
     text = data.draw(st.from_regex(re.compile(pattern, re.ASCII))).lower()
     assert any(all(part in text for part in clause) for clause in required_trigrams(pattern))

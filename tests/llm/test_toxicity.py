@@ -26,7 +26,7 @@ LABELS = "doc_id long, toxic int"
 def model(spark):
     rng = random.Random(11)
     insults = [rng.choice(INSULTS) if doc % 5 == 0 else "" for doc in range(400)]
-    rows = [(doc, f"you {prose(rng, 30)} {word} {prose(rng, 9)}") for doc, word in enumerate(insults)]
+    rows = list(enumerate(f"you {prose(rng, 30)} {word} {prose(rng, 9)}" for word in insults))
     labels = [(doc, int(bool(word))) for doc, word in enumerate(insults)]
     rows += [*enumerate(ODD_TEXTS, 400), rows[0], (None, "no id")]
     labels += [(400, 0), (401, 1), (402, None), (403, 7), (None, 1), (999, 1), labels[0]]

@@ -36,7 +36,8 @@ def test_hits_equal_brute_force(spark, scale):
 def test_fewer_rows_than_asked_for_are_all_returned(spark, count):
     vectors = {number: [number, -1] for number in range(count)}
     rows = table(spark, list(vectors.items()))
-    assert bag(PivotIndex.build(rows).search(rows, 20)) == bag(brute_force.top_k(vectors, vectors, 20))
+    hits = PivotIndex.build(rows).search(rows, 20)
+    assert bag(hits) == bag(brute_force.top_k(vectors, vectors, 20))
 
 
 def test_bounds_hold_and_rule_far_rings_out():

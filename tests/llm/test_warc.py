@@ -15,7 +15,7 @@ from zipgrove.sources.files import Location
 from zipgrove.staging import stage
 
 PAGES = "page_id long, url string, html string"
-HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024-10-30T00:00:00Z"}
+HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024-10-30"}
 RECORD = record_bytes(HEADERS, b"hello")
 
 
@@ -64,7 +64,8 @@ def test_damage_fails_the_job_or_becomes_a_row(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(frame(RECORD) + frame(RECORD)[:-2])
     folder = Location(spark, str(tmp_path))
     records = warc.read_archives(folder, strict=False).select("offset", "payload", "error")
-    assert bag(records) == bag([(0, b"hello", None), (len(frame(RECORD)), None, "frame is cut off")])
+    expected = [(0, b"hello", None), (len(frame(RECORD)), None, "frame is cut off")]
+    assert bag(records) == bag(expected)
     with pytest.raises(Exception, match="cut.warc.zst at byte"):
         warc.read_archives(folder).collect()
 
