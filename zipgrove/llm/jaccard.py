@@ -15,13 +15,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zipgrove.llm.frames import of_documents, settled, unique_texts, without_documents
 from zipgrove.llm.jaccard_tiles import LINKS, VISIT, screen, verify
-from zipgrove.llm.shingles import Similarity, signatures
+from zipgrove.llm.shingles import SHINGLES_PER_SPARE, Similarity, signatures
 from zipgrove.operators.aggregates import count_rows, min_by_group
 from zipgrove.operators.graph import connected_components
 from zipgrove.operators.joins import join_lookup
@@ -91,7 +91,9 @@ def _with_originals(sets: DataFrame) -> DataFrame:
 def _visits(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each document and each room where it has company, with its `earlier` rooms.
 
-    Rooms are divided by the binary order of magnitude of the set size. A document visits each
+    Partners share more tokens than they have spare, so each may give up half of the spare ones. A
+    document spends them on the rooms that the fewest tokens call it to, which are chance meetings.
+    Rooms are divided by the binary order of magnitude of the set size, and a document visits each
     division in which a smaller partner may be.
     """
     postings = prefixes.select("doc_id", "n_shingles", F.explode("lead").alias("token"))
@@ -101,11 +103,18 @@ def _visits(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     size = F.col("n_shingles")
     smallest_partner = F.greatest(F.floor(size * similarity.percent / 100), F.lit(1))
     magnitudes = F.sequence(F.floor(F.log2(smallest_partner)), F.floor(F.log2(size)))
+    spare = F.floor(smallest_partner / SHINGLES_PER_SPARE)
+    document, tokens = Window.partitionBy("doc_id"), F.sum(F.count("*"))
+    is_needed = (tokens.over(document) > spare) & (
+        2 * tokens.over(document.orderBy(F.count("*"), F.desc("host"))) > spare
+    )
     invited = stage(
         join_lookup(postings, hosts.hint("shuffle_hash"), ["token"])
+        .groupBy("doc_id", "n_shingles", "host")
+        .agg(is_needed.alias("is_needed"))
+        .where("is_needed")
         .withColumn("magnitude", F.explode(magnitudes))
         .select("doc_id", "n_shingles", F.xxhash64("host", "magnitude").alias("room"))
-        .distinct()
     )
     busy = invited.groupBy("room").count().where(F.col("count") > 1).select("room")
     return (

@@ -78,19 +78,20 @@ def _candidates(left: pa.RecordBatch, right: pa.RecordBatch, similarity: Similar
     if left is right:
         passing &= np.less(*both("doc_id"))
     passing &= overlaps(left["earlier"], right["earlier"]) == 0
-    remainder = similarity.least_overlap(np.maximum(*sizes)) - 1
     for order in range(similarity.orders):
         if passing.any():
-            shared = overlaps(_prefixes(left, order), _prefixes(right, order))
-            passing &= similarity.links(shared + remainder, *sizes)
+            prefixes = [_prefixes(side, order, similarity.orders) for side in (left, right)]
+            own, other = (prefix.value_lengths().to_numpy() for prefix in prefixes)
+            remainder = np.maximum(sizes[0] - own[:, None], sizes[1] - other)
+            passing &= similarity.links(overlaps(*prefixes) + remainder, *sizes)
     return passing
 
 
-def _prefixes(side: pa.RecordBatch, order: int) -> pa.ListArray:
+def _prefixes(side: pa.RecordBatch, order: int, orders: int) -> pa.ListArray:
     if order == 0:
         return side["lead"]
-    lengths = side["lead"].value_lengths().to_numpy()
     tokens, counts = elements(side["others"])
+    lengths = counts // (orders - 1)
     return lists(tokens[ranges(bounds_of(counts)[:-1] + (order - 1) * lengths, lengths)], lengths)
 
 

@@ -2,6 +2,8 @@
 
 Two sets with a Jaccard similarity of t or more share one of their first n - ceil(t * n) + 1
 elements, in whatever order all sets are sorted. Each order is thus a filter that loses no pair.
+With e spare elements added to both prefixes, they even share e + 1 (Wang, Li and Feng, "Can we
+beat the prefix filtering?", 2012).
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from zipgrove.llm.arrays import (
     text_slices,
 )
 
+# The first order's prefix has one spare token for every so many of the set.
+SHINGLES_PER_SPARE = 25
+
 _SIGNATURES = "doc_id long, n_shingles long, digest binary, lead array<long>, others array<int>"
 _COUNTER_BLOCKS = 64
 _COUNTS = "block int, counts binary"
@@ -131,8 +136,9 @@ def signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's doc_id, n_shingles, the `digest` of its set (null if empty), and its prefixes.
 
     All orders put common shingles last. Among equally rare ones, the first order prefers long
-    shingles and each other order follows a hash of its own. `lead` is the first order's prefix.
-    `others` holds the other prefixes in turn, cut to 32 bits, which can only add candidates.
+    shingles and each other order follows a hash of its own. `lead` is the first order's prefix
+    with its spare tokens. `others` holds the other prefixes in turn, cut to 32 bits, which can
+    only add candidates.
     """
     grades = texts.sparkSession.sparkContext.broadcast(commonness(texts, similarity))
     return texts.mapInArrow(partial(_sign, similarity=similarity, grades=grades), _SIGNATURES)
@@ -147,18 +153,16 @@ def _sign(batches: Batches, similarity: Similarity, grades: Broadcast) -> Batche
         keys |= grades.value[_counter_of(tokens, similarity.counters)].astype(np.uint64) << 60
 
         lengths = np.minimum(sizes - similarity.least_overlap(sizes) + 1, sizes)
-        prefixes = [
-            np.partition(keys[:, start:end], length - 1)[:, :length] if length else keys[:, :0]
-            for (start, end), length in zip(pairwise(bounds_of(sizes).tolist()), lengths.tolist())
-        ]
-        lead = np.concatenate([prefix[0] for prefix in prefixes])
-        others = np.concatenate([prefix[1:].ravel() for prefix in prefixes])
+        leads = np.minimum(lengths + sizes // SHINGLES_PER_SPARE, sizes)
+        ordered = [np.sort(keys[:, start:end]) for start, end in pairwise(bounds_of(sizes))]
+        lead = np.concatenate([own[0, :length] for own, length in zip(ordered, leads)])
+        others = np.concatenate([own[1:, :length].ravel() for own, length in zip(ordered, lengths)])
         digests = [hashlib.sha256(own).digest()[:16] if len(own) else None for own in sets]
         columns = {
             "doc_id": batch["doc_id"],
             "n_shingles": sizes,
             "digest": pa.array(digests, pa.binary()),
-            "lead": lists(lead.view(np.int64), lengths),
+            "lead": lists(lead.view(np.int64), leads),
             "others": lists(others.astype(np.int32), lengths * (similarity.orders - 1)),
         }
         yield pa.record_batch(columns)
