@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from zipgrove.functions.binding import let
 from zipgrove.llm.arrays import as_batch, bytes_of, fixed_binaries, opens_run, owners_of, ranges
-from zipgrove.llm.frames import let, settled, unique_texts, without_documents
+from zipgrove.llm.frames import settled, unique_texts, without_documents
 from zipgrove.llm.suffix_arrays import Layout
 from zipgrove.llm.suffix_index import SuffixIndex
 from zipgrove.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_lookup

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from zipgrove.functions.text import or_empty
 from zipgrove.llm.arrays import SLICE_BYTES, Batches
-from zipgrove.llm.frames import one_row_per_id, or_empty, settled
+from zipgrove.llm.frames import one_row_per_id, settled
 from zipgrove.llm.warc_format import ArchiveReader, DamagedArchive, dictionary_frame, record_bytes
 from zipgrove.operators.joins import join_lookup
 from zipgrove.sources.file_tasks import new_file, resolve
