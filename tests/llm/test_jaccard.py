@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import bag
+from zipgrove.llm import jaccard
 from zipgrove.llm.jaccard import drop_near_duplicates, jaccard_classes
 from zipgrove.llm.jaccard_tiles import overlaps
 from zipgrove.llm.shingles import Similarity, shingle_sets
@@ -42,6 +43,15 @@ def test_classes_and_links_equal_brute_force(spark, similarity, block_weight):
     assert bag(jaccard_classes(documents(spark, rows), similarity, block_weight)) == bag(expected)
 
 
+def test_a_tight_group_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    rng = random.Random(14)
+    template = prose(rng, 200)
+    rows = [(doc, f"{edited(rng, template, 1)} page{doc % 2900}") for doc in range(3000)]
+    monkeypatch.setattr(jaccard, "verify", lambda *_: 1 / 0)
+    classes = jaccard_classes(documents(spark, rows)).select("component_id", "n_links")
+    assert bag(classes) == bag([(0, 2999)] * 3000)
+
+
 def test_a_similarity_just_at_the_threshold_links_and_one_document_stays(spark):
     words = [f"w{n}" for n in range(104)]
     rows = [(3, " ".join(words)), (2, " ".join(words[:84])), (1, " ".join(words[21:])), (None, "")]

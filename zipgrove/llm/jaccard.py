@@ -6,8 +6,10 @@ The filter is that of Rong et al., "Efficient and Scalable Processing of String
 1. Documents with equal sets are reduced to one representative.
 2. A token that several prefixes of the first order share sends its documents to a *room*, named
    after the smallest of them. Near copies thus meet in a few rooms, not once per token.
-3. Rooms are cut into tiles of bounded size. There the prefixes of all orders must agree.
-4. Only the documents that still have a candidate get their texts, and are verified.
+3. In a crowded room, the documents close enough to its centre form a *clique*. They all link, and
+   are counted without being compared with each other.
+4. Rooms are cut into tiles of bounded size. There the prefixes of all orders must agree.
+5. Only the documents that still have a candidate get their texts, and are verified.
 """
 
 from __future__ import annotations
@@ -15,12 +17,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zipgrove.llm.frames import of_documents, settled, unique_texts, without_documents
-from zipgrove.llm.jaccard_tiles import LINKS, VISIT, screen, verify
+from zipgrove.llm.jaccard_tiles import LINKS, VISIT, find_clique, screen, verify
 from zipgrove.llm.shingles import SHINGLES_PER_SPARE, Similarity, signatures
 from zipgrove.operators.aggregates import count_rows, min_by_group
 from zipgrove.operators.graph import connected_components
@@ -51,17 +53,22 @@ def jaccard_classes(
     prefixes = without_documents(signed.drop("digest"), members.where(is_copy))
 
     visits = stage(_visits(prefixes, similarity))
+    copies = members.select("doc_id", "copies")
+    cliques = _cliques(visits, texts, copies, similarity, block_weight)
+    named = cliques.select("doc_id", F.col("target").alias("clique"))
+    visits = visits.join(named, "doc_id", "left").select(*VISIT)
+
     prefixes = signed.select("doc_id", "lead", "others")
     hopeful = _by_tile(
         visits, [prefixes], lambda tile: screen(tile, similarity), visits.schema, block_weight
     )
     hopeful = stage(hopeful.distinct())
-    payloads = [prefixes, texts, members.select("doc_id", "copies")]
+    payloads = [prefixes, texts, copies]
     links = stage(
         _by_tile(hopeful, payloads, lambda tile: verify(tile, similarity), LINKS, block_weight)
     )
 
-    linked = _components(links).withColumnRenamed("doc_id", "original")
+    linked = _components(links.unionByName(cliques)).withColumnRenamed("doc_id", "original")
     return join_lookup(members, linked, ["original"], "left").select(
         "doc_id",
         "n_shingles",
@@ -123,7 +130,40 @@ def _visits(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.sort_array(F.collect_list("room")).alias("rooms"))
         .select("*", F.posexplode("rooms").alias("place", "room"))
         .withColumn("earlier", F.slice("rooms", 1, F.col("place")))
-        .select(*VISIT)
+        .drop("rooms", "place")
+    )
+
+
+def _blocks(weight: Column, visits: Column, block_weight: int) -> Column:
+    return F.least(F.ceil(weight / block_weight), visits).cast("int")
+
+
+def _cliques(
+    visits: DataFrame,
+    texts: DataFrame,
+    copies: DataFrame,
+    similarity: Similarity,
+    block_weight: int,
+) -> DataFrame:
+    """Each member of a clique with its n_links there and, as `target`, the smallest member."""
+    needed = _blocks(F.sum(F.col("n_shingles") + _VISIT_WEIGHT), F.count("*"), block_weight)
+    rooms = Step.first(visits.groupBy("room").agg(needed.alias("blocks")).where("blocks > 1"))
+    if not rooms.pending:
+        return visits.sparkSession.createDataFrame([], LINKS).limit(0)
+
+    fullest = F.max(F.struct("blocks", "room")).alias("crowd")
+    crowded = join_lookup(visits, rooms.rows, ["room"])
+    crowded = stage(crowded.groupBy("doc_id", "n_shingles").agg(fullest))
+    found = stage(
+        crowded.join(of_documents(texts, crowded), "doc_id")
+        .withColumn("block", F.pmod(F.hash("doc_id"), "crowd.blocks"))
+        .groupBy("crowd", "block")
+        .applyInArrow(lambda block: find_clique(block, similarity), "doc_id long, centre binary")
+        .join(copies, "doc_id")
+    )
+    whole = found.groupBy("centre").agg(F.min("doc_id").alias("target"), F.sum("copies").alias("n"))
+    return join_lookup(found, whole, ["centre"]).select(
+        "doc_id", (F.col("n") - F.col("copies")).alias("n_links"), "target"
     )
 
 
@@ -138,18 +178,31 @@ def _by_tile(
 
     Small rooms share a hall of about one block. A larger hall is dealt into several blocks, and
     each pair of its blocks is a tile, so a huge group of near copies is spread over many tasks.
+    The hall's largest clique has blocks of its own, which don't face each other.
     """
     weight = F.sum(F.col("n_shingles") + _VISIT_WEIGHT)
     halls = 2 * (visits.agg(weight).first()[0] or 0) // block_weight + 1
     rows = visits.withColumn("hall", F.pmod("room", F.lit(halls)))
-    needed = F.least(F.ceil(weight / block_weight), F.count("*")).cast("int")
-    blocks = rows.groupBy("hall").agg(needed.alias("blocks"))
-    rows = join_lookup(rows, blocks, ["hall"])
+    needed = _blocks(weight, F.count("*"), block_weight).alias("blocks")
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("blocks", "clique")))
+    layouts = (
+        rows.groupBy("hall", "clique")
+        .agg(needed)
+        .groupBy("hall")
+        .agg(F.sum("blocks").cast("int").alias("blocks"), largest.alias("core"))
+    )
+    rows = join_lookup(rows, layouts, ["hall"])
     for payload in payloads:
         rows = rows.join(of_documents(payload, visits), "doc_id")
+
+    in_core = F.col("clique") == F.col("core.clique")
+    plain_blocks, lot = F.col("blocks") - F.coalesce("core.blocks", F.lit(0)), F.hash("doc_id")
+    block = F.when(in_core, plain_blocks + F.pmod(lot, "core.blocks"))
+    faced = F.when(in_core, plain_blocks).otherwise(F.col("blocks"))
     return (
-        rows.withColumn("block", F.pmod(F.hash("doc_id"), "blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        rows.where(faced > 0)
+        .withColumn("block", block.otherwise(F.pmod(lot, plain_blocks)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), faced - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
         .groupBy("hall", "low", "high")
         .applyInArrow(compare, schema)

@@ -1,17 +1,21 @@
 """The task side of the Jaccard join: one block of documents against another, as matrices.
 
-A tile's rows are visits of documents to rooms. A pair belongs to the first room that both visit.
+A tile's rows are visits of documents to rooms. A pair belongs to the first room that both visit,
+unless it is within one clique and so known to link.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from zipgrove.llm.arrays import as_batch, bounds_of, elements, lists, owners_of, portions, ranges
 from zipgrove.llm.shingles import Similarity, shingle_sets
 
-VISIT = ["doc_id", "n_shingles", "room", "earlier"]
+VISIT = ["doc_id", "n_shingles", "room", "earlier", "clique"]
 LINKS = "doc_id long, n_links long, target long"
 
 # An element that more pairs than this have in common goes into a matrix product instead.
@@ -20,6 +24,25 @@ _PAIRS_AT_ONCE = 1 << 20
 _COLUMNS_AT_ONCE = 1 << 12
 
 
+def find_clique(block: pa.Table, similarity: Similarity) -> pa.Table:
+    """The texts so near a `centre` that any two of them link, be they in this block or not.
+
+    The centre is the set of the shingles that most of the block has, so the blocks of one group
+    agree on it. Two sets overlap in at least the centre less what each lacks, and their union is
+    at most the centre and what each adds.
+    """
+    rows = as_batch(block)
+    tokens, sizes = elements(_sets(rows, similarity))
+    tokens, codes, holders = np.unique(tokens, return_inverse=True, return_counts=True)
+    is_central = 2 * holders > len(rows)
+    centre = tokens[is_central]
+    shared = np.bincount(owners_of(sizes)[is_central[codes]], minlength=len(rows))
+    lacking, added = len(centre) - shared, sizes - shared
+    is_near = 100 * (len(centre) - 2 * lacking) >= similarity.percent * (len(centre) + 2 * added)
+    name = pa.repeat(hashlib.sha256(centre).digest()[:16], len(rows))
+    return pa.table({"doc_id": rows["doc_id"], "centre": name}).filter(is_near)
+
+
 def screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """The visits that have a candidate, judged by sizes and prefixes alone."""
     left, right = _sides(tile)
@@ -77,6 +100,8 @@ def _candidates(left: pa.RecordBatch, right: pa.RecordBatch, similarity: Similar
     passing = np.equal(*both("room")) & similarity.links(np.minimum(*sizes), *sizes)
     if left is right:
         passing &= np.less(*both("doc_id"))
+    cliques = [pc.coalesce(side["clique"], side["doc_id"]).to_numpy() for side in (left, right)]
+    passing &= cliques[0][:, None] != cliques[1]
     passing &= overlaps(left["earlier"], right["earlier"]) == 0
     for order in range(similarity.orders):
         if passing.any():
