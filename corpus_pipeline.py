@@ -2,8 +2,8 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns of
 `documents`, and extra columns travel along. A null text is empty, so the first stage drops it, and
-an empty table stays empty. A repeated doc_id counts once from the mixture on, which drops rows
-without an id and may draw a document twice; the packing then holds it twice.
+an empty table stays empty. A repeated doc_id counts once from the second stage on. The mixture
+drops rows without an id and may draw a document twice; the packing then holds it twice.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zipgrove.llm import jaccard, mixing, quality, queries, secret_scan
+from zipgrove.llm import jaccard, mixing, packing, quality, queries, secret_scan
+from zipgrove.llm.tokenizing import Vocabulary
 from zipgrove.staging import scratch_folder, scratch_scope, write_and_read
 
 
@@ -36,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2048 tokens."""
-    return queries.pack_documents(docs)
+    """Place every piece of every document, with its token ids, in a sequence of 2048 tokens."""
+    pieces = packing.cut_into_pieces(docs, Vocabulary.load(spark))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
