@@ -14,7 +14,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, plain_ids):
     leaky = f"{prose(rng, 80)} password=not-a-real-one"
     texts = [*clean, leaky, clean[1], edited(rng, clean[2], 1), *ODD_TEXTS, "spam " * 200]
     rows = [(doc, text, "en", "src18" if doc == 60 else None) for doc, text in enumerate(texts)]
-    outputs = [documents(spark, [*rows, rows[5], (None, prose(rng, 90), None, None)])]
+    table = documents(spark, [*rows, rows[5], (None, prose(rng, 90), None, None)])
+    outputs = [table.selectExpr("*", "1 AS `odd.name`")]
     for _, apply in corpus_pipeline.STAGES:
         outputs.append(stage(apply(spark, outputs[-1], "")))
     given, good, distinct, redacted, mixed, packed = outputs
@@ -24,8 +25,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, plain_ids):
 
     assert all(table.columns == given.columns for table in outputs[:-1])
     assert ids(good) == Counter([*range(63), 5, None])
-    assert ids(distinct) == ids(redacted) == Counter([*range(61), 5, None])
-    (changed,) = redacted.exceptAll(distinct).collect()
+    assert ids(distinct) == ids(redacted) == Counter([*range(61), None])
+    (changed,) = set(redacted.collect()) - set(distinct.collect())
     assert changed.text.endswith("password=[REDACTED]") and changed.n_chars == len(changed.text)
     assert ids(mixed)[60] == 2 and set(bag(mixed)) < set(bag(redacted))
     tokens = Counter()

@@ -49,6 +49,6 @@ def test_any_table_of_rules_becomes_a_projection_that_keeps_all_columns(spark):
     assert keep_good(table, []).count() == 2
     assert assess(table.limit(0)).isEmpty()
 
-    numbers = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text", "'en' AS lang")
+    numbers = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
     plan = final_plan(assess(numbers))
     assert not any(step in plan for step in ("Exchange", "Python", "Generate"))

@@ -4,8 +4,8 @@ They share these rules, unless a docstring says otherwise:
 
 - A null text is an empty text, and an empty table gives an empty result.
 - Only the named columns are read, so further columns may have any name.
-- Where rows are compared with each other, an id names one row. Rows without an id take no part,
-  and of several rows with one id the greatest counts.
+- Ids are integers. Where rows are compared with each other, rows without an id take no part, and
+  of several rows with one id the greatest counts.
 """
 
 import sys

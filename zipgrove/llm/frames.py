@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zipgrove.functions.text import or_empty
+from zipgrove.operators.aggregates import greatest_by
 from zipgrove.operators.joins import broadcast_if_small
 from zipgrove.staging import scratch_folder, scratch_scope, shuffle_tasks, stage, write_and_read
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Drop the rows without an id, and keep the greatest of those that share one.
+def one_row_per_id(rows: DataFrame, key: str, rank: Sequence[Column] = ()) -> DataFrame:
+    """Drop the rows without an id. Of those that share one, keep the greatest, or that by `rank`.
 
     Only the ids are shuffled to find out that there is nothing to do.
     """
@@ -25,8 +26,7 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     ids, distinct = rows.agg(F.count(key), F.count_distinct(key)).first()
     if ids == distinct:
         return rows
-    others = F.struct(*[column for column in rows.columns if column != key])
-    return stage(rows.groupBy(key).agg(F.max(others).alias("row")).select(key, "row.*"))
+    return stage(greatest_by(rows, [key], rank or rows.columns))
 
 
 def unique_texts(documents: DataFrame) -> DataFrame:
@@ -34,6 +34,12 @@ def unique_texts(documents: DataFrame) -> DataFrame:
     return one_row_per_id(documents.select("doc_id", or_empty("text").alias("text")), "doc_id")
 
 
+def unique_documents(documents: DataFrame) -> DataFrame:
+    """One whole row for each doc_id: that with the text which `unique_texts` takes."""
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    return one_row_per_id(rows, "doc_id", [or_empty("row.text"), F.to_json("row")]).select("row.*")
+
+
 def of_documents(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose doc_id is in the staged `wanted`, which are not shuffled if that is small."""
     return rows.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")

@@ -21,7 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zipgrove.llm.frames import of_documents, settled, unique_texts, without_documents
+from zipgrove.llm.frames import (
+    of_documents,
+    settled,
+    unique_documents,
+    unique_texts,
+    without_documents,
+)
 from zipgrove.llm.jaccard_tiles import LINKS, VISIT, find_clique, screen, verify
 from zipgrove.llm.shingles import SHINGLES_PER_SPARE, Similarity, signatures
 from zipgrove.operators.aggregates import count_rows, min_by_group
@@ -78,12 +84,14 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each class, the rows with its smallest doc_id, with all their columns.
+    """One row of each class, that with the smallest doc_id, with all its columns.
 
     Rows without an id are compared with nothing and stay.
     """
     classes = jaccard_classes(documents, similarity)
-    return without_documents(documents, classes.where(F.col("doc_id") != F.col("component_id")))
+    later = classes.where(F.col("doc_id") != F.col("component_id"))
+    firsts = without_documents(unique_documents(documents), later)
+    return documents.where(F.isnull("doc_id")).unionByName(firsts)
 
 
 def _with_originals(sets: DataFrame) -> DataFrame:

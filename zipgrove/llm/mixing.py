@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zipgrove.llm.frames import one_row_per_id, settled, with_total_before
+from zipgrove.llm.frames import one_row_per_id, settled, unique_documents, with_total_before
 from zipgrove.operators.joins import broadcast_if_small
 from zipgrove.staging import stage
 
@@ -125,7 +125,7 @@ def mix(
 
 def drawn_documents(documents: DataFrame, draws: DataFrame) -> DataFrame:
     """Each document with all its columns, as many times as it was drawn."""
-    rows = one_row_per_id(documents.select("doc_id", F.struct("*").alias("document")), "doc_id")
+    rows = unique_documents(documents).select("doc_id", F.struct("*").alias("document"))
     return rows.join(broadcast_if_small(draws.select("doc_id")), "doc_id").select("document.*")
 
 

@@ -73,33 +73,35 @@ RULES = (
 
 
 def assess(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """For every row (doc_id, text, lang): its `text_counts`, its `failed_rules`, and `kept`.
+    """For every row (doc_id, text, maybe lang): its `text_counts`, `failed_rules` and `kept`.
 
     Each row is judged alone, whole and without a shuffle, so repeated rows and null ids stay as
     they are. A null or empty text has counts and ratios of 0.
     """
-    judged = documents.select("doc_id", _assessment(rules).alias("quality"))
+    judged = documents.select("doc_id", _assessment(documents, rules).alias("quality"))
     return judged.select("doc_id", "quality.*")
 
 
 def keep_good(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows that pass all rules, with all their columns."""
-    return documents.where(_assessment(rules)["kept"])
+    return documents.where(_assessment(documents, rules)["kept"])
 
 
-def _assessment(rules: Sequence[Rule]) -> Column:
+def _assessment(documents: DataFrame, rules: Sequence[Rule]) -> Column:
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
+
     def judged(counts: Column) -> Column:
-        names = [F.when(_fails(rule, counts), rule.name) for rule in rules]
+        names = [F.when(_fails(rule, counts, lang), rule.name) for rule in rules]
         failed = F.array_compact(F.array(*names).cast("array<string>"))
         return counts.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 
     return let(text_counts(or_empty("text")), judged)
 
 
-def _fails(rule: Rule, counts: Column) -> Column:
+def _fails(rule: Rule, counts: Column, lang: Column) -> Column:
     value = MEASURES[rule.measure](counts)
     outside = (value < F.lit(rule.least)) | (value > F.lit(rule.most))
-    return outside if rule.languages is None else outside & F.col("lang").isin(*rule.languages)
+    return outside if rule.languages is None else outside & lang.isin(*rule.languages)
 
 
 def text_counts(text: Column) -> Column:

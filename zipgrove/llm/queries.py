@@ -127,12 +127,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = packing.cut_into_pieces(documents, Vocabulary.load(documents.sparkSession))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens, one row per piece."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """Where each piece of each document goes among sequences of 2048 tokens, and its checksum."""
+    pieces = packing.cut_into_pieces(read_table(spark, folder, "documents"), Vocabulary.load(spark))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

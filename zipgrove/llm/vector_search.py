@@ -56,6 +56,7 @@ class PivotIndex:
 
     Rows are (vec_id, vector). Those with a null id, vector or component take no part. A repeated
     id counts once, with its greatest vector, and a short vector is read as ending in zeros.
+    A vector whose norm reaches 2 ** 31 is an error, since its scores would not fit into 64 bits.
     """
 
     pages: DataFrame
