@@ -24,11 +24,14 @@ BYTE_BPE = "byte_bpe_50k.json"
 _MAX_CACHE_BYTES = 64 << 20
 _WORDS_PER_CALL = 10_000
 
-# A word is cut off where an ASCII letter meets one of these characters.
-_WORD_ENDS = string.whitespace + '!"#$%&)*,.:;?'
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_ENDS_WORD = np.isin(np.arange(256), list(_WORD_ENDS.encode()))
-_PROBE = " ".join(f"It's of the{end}Cafe{end}{end} é9 x{end}\n" for end in _WORD_ENDS)
+# A text is cut before white space that follows something visible, and before one of these marks
+# that follows an ASCII letter.
+_MARKS = '!"#$%&)*,.:;?'
+_IS_SPACE, _IS_MARK, _IS_LETTER = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.whitespace, _MARKS, string.ascii_letters)
+)
+_PROBE = " ".join(f"It's a{end}Cafe{end}{end} é 9 x{end}\n" for end in string.whitespace + _MARKS)
 
 
 @dataclass(frozen=True)
@@ -103,7 +106,7 @@ class Encoder:
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            is_cut[1:-1] = _IS_LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
+            is_cut[_word_ends(data)] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
@@ -132,3 +135,11 @@ class Encoder:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([word.ids for word in encoded], pa.list_(pa.uint32()))
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Where UTF-8 text can be cut. No character of two bytes from U+00C0 on is white space."""
+    places = np.flatnonzero(data[2:] < ord("A")) + 2
+    here, last, lead = data[places], data[places - 1], data[places - 2]
+    is_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    return places[_IS_SPACE[here] & is_visible | _IS_MARK[here] & _IS_LETTER[last]]
