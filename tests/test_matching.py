@@ -53,6 +53,7 @@ REQUESTS = {
     "999999, Луговка, ул. Парковая, 1": ("ambiguous", 101),
     "Луговка, ул. Б. Сад., 3": ("unmatched", None),
     "Горный район, Луговка, ул. Маркса, 5": ("unmatched", None),
+    "Луговка, ул. Парковая, 1Б": ("unmatched", None),
     "Луговка, ул. Парковая, 7": ("unmatched", None),
     "Луговка, ул. Заводская, 1": ("unmatched", None),
     "": ("unmatched", None),

@@ -44,7 +44,8 @@ PLACE_KINDS = {
     "наб": ["набережная"],
 }
 _KIND_OF_SPELLING = {text: kind for kind, texts in PLACE_KINDS.items() for text in [kind, *texts]}
-KIND_WORDS = sorted({word for text in _KIND_OF_SPELLING for word in text.split("-")})
+KIND_WORDS = [text for text in _KIND_OF_SPELLING if "-" not in text]
+_HYPHENATED_KINDS = "|".join(text for text in _KIND_OF_SPELLING if "-" in text)
 
 # An abbreviated name must keep a word of this many letters.
 _MIN_KEPT_LETTERS = 4
@@ -58,7 +59,8 @@ def _folded(text: Column | str) -> Column:
 
 def words_of(text: Column | str) -> Column:
     """The runs of letters and of digits, in order and without fillers: ``д.12А`` gives 12 and а."""
-    runs = F.regexp_extract_all(_folded(text), F.lit(r"\p{L}+|[0-9]+"), 0)
+    plain = F.regexp_replace(_folded(text), rf"(?U)\b(?:{_HYPHENATED_KINDS})\b", " ")
+    runs = F.regexp_extract_all(plain, F.lit(r"\p{L}+|[0-9]+"), 0)
     return F.filter(runs, lambda word: ~word.isin(FILLERS))
 
 
