@@ -45,7 +45,7 @@ def base_secrets(text):
     )
     kinds = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in [*kinds, ("hex", "[0-9a-f]+", 0, 32)]
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -48,7 +48,7 @@ def test_secret_spans_match_brute_force(spark, folder):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [kinds[kind] for kind in ("assign", "access", "hex")]
         expected.append((doc, *counts, sha256(listed.encode()), listed))
-    assert bag(queries.secret_spans(spark, folder)) == bag(expected)
+    assert bag(queries.secret_spans(spark, folder).drop("secrets")) == bag(expected)
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, folder):

@@ -38,13 +38,16 @@ def ngram_jaccard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest for the base rules."""
+    """Each document's matches as kind:start:end, with counts and a digest for the base rules.
+
+    `secrets` lists the same spans without the key or other context that a match starts with.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def listed(spans: Column, start: str = "start") -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
         return F.array_join(texts, ",")
 
     base = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -54,6 +57,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        listed(F.col("spans"), "secret_start").alias("secrets"),
     )
 
 

@@ -17,7 +17,7 @@ from zipgrove.llm.trigrams import ANY_TEXT, required_trigrams, search, trigram_i
 from zipgrove.operators.joins import MAX_BROADCAST_BYTES
 from zipgrove.staging import Step
 
-_SPANS = "array<struct<start:int, rule:int, end:int, kind:string>>"
+_SPANS = "array<struct<start:int, rule:int, end:int, kind:string, secret_start:int>>"
 _UTF32_MARK = bytes.fromhex("0000feff")
 
 
@@ -66,11 +66,12 @@ RULES = (
 def find_secrets(
     documents: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """For every row, doc_id and its `spans` (start, rule, end, kind), by start and then by rule.
+    """For every row, doc_id and the `spans` of its matches, by start and then by rule.
 
-    Positions count code points from 0, and the end is exclusive. Spans of different rules may
-    overlap. Null and empty texts have none. Every row is scanned whole and gives one row, also if
-    its id is null or repeated. `index` is a stored `trigram_index` of these documents.
+    A span has start, rule (its number), end, kind and secret_start. Positions count code points
+    from 0, and the end is exclusive. Spans of different rules may overlap. Null and empty texts
+    have none. Every row is scanned whole and gives one row, also if its id is null or repeated.
+    `index` is a stored `trigram_index` of these documents.
     """
     return _with_spans(documents, rules, index).select("row.doc_id", "spans")
 
@@ -112,21 +113,23 @@ def _with_spans(
 def _spans(text: Column, rule: SecretRule, number: int) -> Column:
     """Spark tells no positions of matches, so they are summed up from the lengths of all pieces."""
 
-    def span(end: Column, secret: Column) -> Column:
+    def span(end: Column, match: Column) -> Column:
         fields = {
-            "start": end - F.length(secret),
+            "start": end - F.length(match["whole"]),
             "rule": F.lit(number),
             "end": end,
             "kind": F.lit(rule.kind),
+            "secret_start": end - F.length(match["secret"]),
         }
-        whole = F.struct(*[value.alias(name) for name, value in fields.items()])
-        return F.when(F.length(secret) >= rule.min_length, whole)
+        found = F.struct(*[value.alias(name) for name, value in fields.items()])
+        return F.when(F.length(match["secret"]) >= rule.min_length, found)
 
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
     secrets = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
     gaps = F.split(text, rule.pattern)
     strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-    return F.array_compact(F.zip_with(_scan(strides, lambda a, b: a + b), secrets, span))
+    both = F.arrays_zip(matches.alias("whole"), secrets.alias("secret"))
+    return F.array_compact(F.zip_with(_scan(strides, lambda a, b: a + b), both, span))
 
 
 def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -159,7 +162,11 @@ def _redacted(text: Column, spans: Column, marker: str) -> Column:
             return F.when(start <= span["start"], piece(start, span["start"]))
 
         rest = piece(F.array_max(covered), F.length(text))
-        return F.array_join(F.array_append(F.transform(spans, before), rest), marker)
+        return F.array_join(F.array_append(F.transform(secrets, before), rest), marker)
 
-    ends = _scan(spans["end"], F.greatest)
+    def secret_of(span: Column) -> Column:
+        return F.struct(span["secret_start"].alias("start"), span["end"].alias("end"))
+
+    secrets = F.sort_array(F.transform(spans, secret_of))
+    ends = _scan(secrets["end"], F.greatest)
     return let(F.encode(text, "UTF-32"), lambda wide: let(ends, lambda end: joined(wide, end)))
