@@ -82,7 +82,7 @@ def test_attributes_of_any_length_are_unescaped_and_not_trimmed(check):
         f"<P NOTE='{'x' * 600_000}' VALUE = '' />": "",
         f"<P NOTE='{'x' * 600_000}' VALUE=' ' />": " ",
     }
-    check(lambda element: parse_attributes(element, ["ID", "VALUE"])["VALUE"], cases)
+    check(lambda element: parse_attributes(element)["VALUE"], cases)
 
 
 @pytest.mark.parametrize("padding", [0, 1 << 20])
@@ -90,7 +90,8 @@ def test_the_length_of_an_element_does_not_change_how_it_is_read(check, padding)
     def value(written):
         note = F.repeat(F.lit("x"), padding)
         element = F.concat(F.lit('<P NOTE="'), note, F.lit('" ID="1" '), written, F.lit(" />"))
-        return parse_attributes(element, ["ID", "VALUE"])
+        found = parse_attributes(element)
+        return F.struct(found["ID"], found["VALUE"])
 
     sound = {
         'VALUE="a]]>b"': "a]]>b",

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,35 +30,45 @@ _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 _ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
 _UTF32_MARK = "0000FEFF"
 
-# An attribute's name and value, or else all that is left, with neither.
+# The next attribute's name and value, or else all that is left before the end, with neither.
 _ATTRIBUTE = (
-    r"""\s++([^\s="']++)\s*+=\s*+["']((?<=")[^"]*+(?=")|(?<=')[^']*+(?='))["']|(?s:.+)"""
+    r"\G(?:\A<[^\s/]++)?+(?!\s*+/>\z)"
+    r"""(?:\s++([^\s="']++)\s*+=\s*+["']((?<=")[^"]*+(?=")|(?<=')[^']*+(?='))["']|(?s:.+))"""
 )
+# Nearly all elements are written like this, with nothing to unescape, and can simply be split.
+_PLAIN_ELEMENT = r'\A<\w++(?: \w++="[^"&\t\n\r]*+")++ />\z'
 
 
-def parse_attributes(element: Column, names: Sequence[str]) -> Column:
-    """The named attributes of an empty XML element as a struct of unescaped, untrimmed texts.
+def parse_attributes(element: Column) -> Column:
+    """The attributes of an empty XML element as a map to unescaped, untrimmed texts.
 
-    Elements of any length are read alike. All attributes are null if the element is malformed,
-    repeats an attribute, or has a reference that XML does not define.
+    Elements of any length are read alike. The map is null if the element is malformed, repeats an
+    attribute, or has a reference that XML does not define.
     """
-    attributes = F.regexp_extract(element, r"(?s)\A<[^\s/]++(.*\S)?\s*+/>\z", 1)
 
     def by_name(found: Column) -> Column:
         keys, values = found["keys"], found["values"]
-        is_sound = F.size(F.array_except(keys, F.lit([""]))) == F.size(F.array_compact(values))
+        is_sound = F.size(F.array_except(keys, F.lit([""]))) == F.size(values)
         return F.when(is_sound, F.map_from_arrays(keys, values))
 
     def taken_apart(text: Column) -> Column:
         keys, values = (F.regexp_extract_all(text, F.lit(_ATTRIBUTE), group) for group in (1, 2))
-        is_plain = ~reduce(or_, [text.contains(character) for character in "&\t\n\r"])
-        values = F.when(is_plain, values).otherwise(F.transform(values, _unescaped))
-        return let(F.struct(keys.alias("keys"), values.alias("values")), by_name)
-
-    return let(
-        let(attributes, taken_apart),
-        lambda found: F.struct(*[found[name].alias(name) for name in names]),
-    )
+        values = F.array_compact(F.transform(values, _unescaped))
+        plain = F.when(text.rlike(_PLAIN_ELEMENT), let(F.split(text, '"'), _between_quotes))
+        return plain.otherwise(F.struct(keys.alias("keys"), values.alias("values")))
+
+    return let(let(element, taken_apart), by_name)
+
+
+def _between_quotes(pieces: Column) -> Column:
+    """The keys and values of a plain element that was split at its quotes."""
+
+    def key(place: Column) -> Column:
+        return F.substring_index(F.substring_index(pieces[place - 1], "=", 1), " ", -1)
+
+    places = F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(2))
+    values = F.transform(places, lambda place: pieces[place])
+    return F.struct(F.transform(places, key).alias("keys"), values.alias("values"))
 
 
 def _unescaped(value: Column) -> Column:

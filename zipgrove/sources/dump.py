@@ -177,7 +177,9 @@ def conform(tags: DataFrame, tables: Tables) -> DataFrame:
     """
     fields = {field.name: field for table in tables for field in table.record_fields}
     attributes = sorted({"ID", "OBJECTID", *map(xml_attribute, fields)})
-    parsed = _records(tags, tables).withColumn("raw", parse_attributes(F.col("record"), attributes))
+    parsed = _records(tags, tables).withColumn("raw", parse_attributes(F.col("record")))
+    wanted = [F.col("raw")[name].alias(name) for name in attributes]
+    parsed = parsed.withColumn("raw", F.struct(*wanted))
     typed = _compiled_apart(parsed).withColumns(
         {column: typed_value(_raw(column), field) for column, field in fields.items()}
     )
