@@ -14,7 +14,11 @@ from zipgrove.operators.aggregates import greatest_by
 from zipgrove.operators.joins import broadcast_if_small
 from zipgrove.staging import scratch_folder, scratch_scope, shuffle_tasks, stage, write_and_read
 
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What is staged no longer needs its shuffle files, and tasks slice their batches anyway.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def one_row_per_id(rows: DataFrame, key: str, rank: Sequence[Column] = ()) -> DataFrame:
@@ -73,14 +77,16 @@ def with_total_before(
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files at once; what is staged no longer needs them."""
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    """Use little disk and memory until the block ends. Results are the same either way."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -89,7 +95,7 @@ def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(operator)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         folder = scratch_folder(rows.sparkSession)
-        with scratch_scope(), freeing_shuffles(rows.sparkSession):
+        with scratch_scope(), _frugal(rows.sparkSession):
             return write_and_read(operator(rows, *args, **kwargs), folder)
 
     return run
