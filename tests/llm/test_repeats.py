@@ -5,6 +5,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import bag
+from zipgrove.llm import suffix_arrays
 from zipgrove.llm.frames import unique_texts
 from zipgrove.llm.repeats import remove_repeats, repeated_spans
 from zipgrove.llm.suffix_arrays import Layout
@@ -54,5 +55,14 @@ def test_levels_merge_geometrically_and_lose_no_match(spark, tmp_path):
     assert bag(spans) == bag((doc, *span) for doc, (own, _) in expected.items() for span in own)
 
 
+def test_long_texts_are_indexed_in_portions_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(suffix_arrays, "_WINDOWS_PER_PASS", 3001)
+    monkeypatch.setattr(suffix_arrays, "_ENTRIES_AT_ONCE", 70)
+    texts = repetitive_texts(2, 100)
+    cleaned = remove_repeats(documents(spark, texts.items()), batches=1).select("doc_id", "kept")
+    expected = brute_force.without_repeats(texts, 100)
+    assert dict(cleaned.collect()) == {doc: kept for doc, (_, kept) in expected.items()}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()

@@ -8,7 +8,7 @@ sorted by their first `head_bytes`, which the array keeps so that it can be scan
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,6 @@ from zipgrove.llm.arrays import (
     GOLDEN,
     Batches,
     binaries,
-    bounds_of,
     bytes_of,
     fixed_binaries,
     opens_run,
@@ -34,6 +33,8 @@ MATCHES = "doc_id long, start int, windows int, head_hash long"
 
 _ELECTION_BITS = 17
 _WINDOWS_AT_ONCE = 1 << 15
+_WINDOWS_PER_PASS = 5 << 20
+_ENTRIES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -65,37 +66,48 @@ def build_parcels(batches: Batches, layout: Layout) -> Batches:
     Their matches only ride along, dealt evenly.
     """
     for batch in text_slices(batches):
-        suffixes, matched = _collapsed(_elected_suffixes(batch, layout))
-        shards = (_head_hashes(suffixes) % layout.shards).view(np.int64)
-        used, counts = np.unique(shards, return_counts=True)
-        riders = np.linspace(0, len(matched), len(used) + 1).round().astype(np.int64)
-        runs = suffixes[np.argsort(shards, kind="stable")]
-        parcels = {"suffixes": (runs, bounds_of(counts)), "matched": (matched, riders)}
-        columns = {
-            name: binaries(entries.view(np.uint8), bounds * entries.itemsize).cast(pa.binary())
-            for name, (entries, bounds) in parcels.items()
-        }
-        yield pa.record_batch({"shard": used, **columns})
-
-
-def _elected_suffixes(batch: pa.RecordBatch, layout: Layout) -> np.ndarray:
-    data, bounds = bytes_of(batch["text"])
-    total = len(data) - layout.match_bytes + 1
-    if total <= 0:
-        return np.zeros(0, layout.entry)
-    positions, firsts = _elections(data, total, layout.match_bytes - layout.head_bytes + 1)
-
-    # The texts were taken as one, so windows that reach into a neighbour must go.
-    owners = np.searchsorted(bounds, positions, "right") - 1
-    ends = np.minimum(np.append(firsts[1:], total), bounds[owners + 1] - layout.match_bytes + 1)
-    firsts = np.maximum(firsts, bounds[owners])
-    suffixes = np.zeros(len(positions), layout.entry)
-    heads = sliding_window_view(data, layout.head_bytes)[positions]
-    suffixes["head"] = heads.view(layout.entry["head"]).ravel()
-    suffixes["doc_id"] = batch["doc_id"].to_numpy()[owners]
-    suffixes["position"] = positions - bounds[owners]
-    suffixes["lead"], suffixes["windows"] = positions - firsts, ends - firsts
-    return suffixes[ends > firsts]
+        for elected in _elected_suffixes(batch, layout):
+            suffixes, matched = _collapsed(elected)
+            lots = scramble((matched["doc_id"] + (matched["position"] >> 12)).view(np.uint64))
+            loads = {
+                "suffixes": (suffixes, _head_hashes(suffixes) % layout.shards),
+                "matched": (matched, lots % layout.shards),
+            }
+            used = np.union1d(*(shards for _, shards in loads.values()))
+            parcels = {name: _per_shard(*load, used) for name, load in loads.items()}
+            yield pa.record_batch({"shard": used.view(np.int64), **parcels})
+
+
+def _per_shard(entries: np.ndarray, shards: np.ndarray, used: np.ndarray) -> pa.Array:
+    """For each used shard, the bytes of its entries in their order."""
+    order = np.argsort(shards, kind="stable")
+    bounds = np.append(np.searchsorted(shards[order], used), len(entries))
+    return binaries(entries[order].view(np.uint8), bounds * entries.itemsize).cast(pa.binary())
+
+
+def _elected_suffixes(batch: pa.RecordBatch, layout: Layout) -> Iterator[np.ndarray]:
+    """The entries of some texts, in bounded portions: a periodic text can elect every suffix."""
+    all_data, all_bounds = bytes_of(batch["text"])
+    last_bytes = layout.match_bytes - 1
+    for offset in range(0, len(all_data) - last_bytes, _WINDOWS_PER_PASS):
+        data = all_data[offset : offset + _WINDOWS_PER_PASS + last_bytes]
+        bounds, total = all_bounds - offset, len(data) - last_bytes
+        positions, firsts = _elections(data, total, layout.match_bytes - layout.head_bytes + 1)
+
+        # The texts were taken as one, so windows that reach into a neighbour must go.
+        owners = np.searchsorted(bounds, positions, "right") - 1
+        ends = np.minimum(np.append(firsts[1:], total), bounds[owners + 1] - last_bytes)
+        firsts = np.maximum(firsts, bounds[owners])
+        sound = np.flatnonzero(ends > firsts)
+        for part in np.array_split(sound, len(sound) // _ENTRIES_AT_ONCE + 1):
+            suffixes = np.zeros(len(part), layout.entry)
+            heads = sliding_window_view(data, layout.head_bytes)[positions[part]]
+            suffixes["head"] = heads.view(layout.entry["head"]).ravel()
+            suffixes["doc_id"] = batch["doc_id"].to_numpy()[owners[part]]
+            suffixes["position"] = positions[part] - bounds[owners[part]]
+            suffixes["lead"] = positions[part] - firsts[part]
+            suffixes["windows"] = ends[part] - firsts[part]
+            yield suffixes
 
 
 def _elections(data: np.ndarray, windows: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
