@@ -131,11 +131,13 @@ def _visits(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("magnitude", F.explode(magnitudes))
         .select("doc_id", "n_shingles", F.xxhash64("host", "magnitude").alias("room"))
     )
-    busy = invited.groupBy("room").count().where(F.col("count") > 1).select("room")
+    # Rooms are named anew after their visitors, so that the same company meets only once.
+    company = F.when(F.count("*") > 1, F.bit_xor(F.xxhash64("doc_id"))).alias("company")
+    busy = invited.groupBy("room").agg(company).dropna()
     return (
         join_lookup(invited, busy, ["room"])
         .groupBy("doc_id", "n_shingles")
-        .agg(F.sort_array(F.collect_list("room")).alias("rooms"))
+        .agg(F.sort_array(F.collect_set("company")).alias("rooms"))
         .select("*", F.posexplode("rooms").alias("place", "room"))
         .withColumn("earlier", F.slice("rooms", 1, F.col("place")))
         .drop("rooms", "place")
