@@ -65,6 +65,7 @@ _LEET_COST, _SPACER_COST, _STRETCH_COST, _LITERAL_COST = 1.5, 1.5, 3.0, 6.0
 _SMOOTHING = 5.0
 _UNSEEN_PROBABILITY = 1e-3
 _CACHE_ENTRIES = 200_000
+_MAX_CACHED_LENGTH = 40
 
 _WORD_START = " " * (GRAM_LENGTH - 1)
 _DOUBLED = "|".join(letter * 2 for letter in string.ascii_lowercase)
@@ -133,7 +134,7 @@ class Decoder:
                 self._grams[gram[start:]] += count
                 self._contexts[gram[start:-1]] += count
         self._extend = lru_cache(_CACHE_ENTRIES)(self._extend)
-        self.decode = lru_cache(_CACHE_ENTRIES)(self.decode)
+        self._remembered = lru_cache(_CACHE_ENTRIES)(self._best_reading)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Whole texts in lower case and with single spaces, their disguised words restored."""
@@ -163,10 +164,13 @@ class Decoder:
         core = stretch.lstrip(_OPENING).rstrip(_CLOSING)
         if not re.search(r"[^\W\d_]", core):
             return stretch
+        read = self._remembered if len(core) <= _MAX_CACHED_LENGTH else self._best_reading
+        return stretch.replace(core, read(core), 1)
 
+    def _best_reading(self, stretch: str) -> str:
         # For each context that a path can end in: the cheapest one, as a list linked backwards.
         paths = {_WORD_START: (0.0, None)}
-        for readings in [*_lattice(core), [(" ", 0.0)]]:
+        for readings in [*_lattice(stretch), [(" ", 0.0)]]:
             extended = {}
             for context, (cost, path) in paths.items():
                 for reading, channel_cost in readings:
@@ -180,7 +184,7 @@ class Decoder:
         while path:
             path, reading = path
             chosen.append(reading)
-        return stretch.replace(core, "".join(reversed(chosen)), 1)
+        return "".join(reversed(chosen))
 
     def _extend(self, context: str, reading: str) -> tuple[str, float]:
         """The context after a reading, and its cost. Anything but a letter ends the word."""
