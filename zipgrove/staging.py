@@ -11,7 +11,6 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from functools import partial
-from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -42,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    own = Location(spark, f"{Path(tempfile.gettempdir()).as_uri()}/zipgrove-{uuid.uuid4().hex}")
+    own = Location(spark, f"file:{tempfile.gettempdir()}/zipgrove-{uuid.uuid4().hex}")
     context.setCheckpointDir(str(own.make_temporary()))
     return context.getCheckpointDir()
 
