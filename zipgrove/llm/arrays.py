@@ -59,7 +59,15 @@ def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Batches:
     """Cut batches between rows, so that each has about `limit` bytes in its column text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from (batch[rows] for rows in portions(sizes, limit))
+        for rows in portions(sizes, limit):
+            yield batch[rows]
+            release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. Spark keeps Python workers alive, and with them what they hoard."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

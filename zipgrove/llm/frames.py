@@ -17,7 +17,7 @@ from zipgrove.staging import scratch_folder, scratch_scope, shuffle_tasks, stage
 # What is staged no longer needs its shuffle files, and tasks slice their batches anyway.
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -77,7 +77,7 @@ def with_total_before(
 
 
 @contextmanager
-def _frugal(spark: SparkSession) -> Iterator[None]:
+def frugal(spark: SparkSession) -> Iterator[None]:
     """Use little disk and memory until the block ends. Results are the same either way."""
     before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
@@ -95,7 +95,7 @@ def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(operator)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         folder = scratch_folder(rows.sparkSession)
-        with scratch_scope(), _frugal(rows.sparkSession):
+        with scratch_scope(), frugal(rows.sparkSession):
             return write_and_read(operator(rows, *args, **kwargs), folder)
 
     return run

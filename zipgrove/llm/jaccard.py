@@ -36,8 +36,8 @@ from zipgrove.operators.joins import join_lookup
 from zipgrove.staging import Step, stage
 
 # A block holds about this many shingles, where each visit counts for some more than it has.
-BLOCK_WEIGHT = 400_000
-_VISIT_WEIGHT = 400
+BLOCK_WEIGHT = 200_000
+_VISIT_WEIGHT = 300
 
 
 @settled

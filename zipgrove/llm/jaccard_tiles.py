@@ -12,7 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from zipgrove.llm.arrays import as_batch, bounds_of, elements, lists, owners_of, portions, ranges
+from zipgrove.llm.arrays import (
+    as_batch,
+    bounds_of,
+    elements,
+    lists,
+    owners_of,
+    portions,
+    ranges,
+    release_memory,
+)
 from zipgrove.llm.shingles import Similarity, shingle_sets
 
 VISIT = ["doc_id", "n_shingles", "room", "earlier", "clique"]
@@ -69,6 +78,7 @@ def verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     n_links = np.zeros(len(ids), np.int64)
     np.add.at(n_links, nodes, np.concatenate(counts))
     rows, columns = np.nonzero(linked)
+    release_memory()
     roots = _smallest_reachable(len(ids), nodes[rows], nodes[len(left) + columns])
     return pa.table({"doc_id": ids, "n_links": n_links, "target": ids[roots]}).filter(n_links > 0)
 

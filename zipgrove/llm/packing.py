@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipgrove.llm.arrays import Batches, binaries, owners_of, ranges, text_slices
-from zipgrove.llm.frames import with_total_before
+from zipgrove.llm.frames import frugal, with_total_before
 from zipgrove.llm.packing_plan import Pattern, plan_sequences
-from zipgrove.llm.tokenizing import Vocabulary
+from zipgrove.llm.tokenizing import ENCODE_BYTES, Vocabulary
 from zipgrove.staging import stage
 
 SEQUENCE_TOKENS = 2048
@@ -37,7 +37,7 @@ def cut_into_pieces(
 
 
 def _cut(batches: Batches, vocabulary: Vocabulary, capacity: int, end_id: int) -> Batches:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, ENCODE_BYTES):
         ids, bounds = vocabulary.encoder().encode(batch["text"])
         ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
         bounds = bounds + np.arange(len(bounds))
@@ -63,7 +63,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int = 0) -> D
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "piece").alias("draw")
     length = F.col("length").cast("bigint").alias("length")
-    rows = stage(pieces.select(length, draw, F.struct("*").alias("row")))
+    with frugal(pieces.sparkSession):
+        rows = stage(pieces.select(length, draw, F.struct("*").alias("row")))
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid).count().collect())
     if None in histogram:

@@ -35,6 +35,8 @@ from zipgrove.llm.arrays import (
 # The first order's prefix has one spare token for every so many of the set.
 SHINGLES_PER_SPARE = 25
 
+# Shingles take some thirty times the memory of their text.
+_SLICE_BYTES = 1 << 20
 _SIGNATURES = "doc_id long, n_shingles long, digest binary, lead array<long>, others array<int>"
 _COUNTER_BLOCKS = 64
 _COUNTS = "block int, counts binary"
@@ -108,9 +110,9 @@ def commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
 
 def _count(batches: Batches, similarity: Similarity) -> Batches:
     counts = np.zeros(similarity.counters, np.float32)
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         tokens = np.concatenate(shingle_sets(batch["text"], similarity.shingle_words))
-        counts += np.bincount(_counter_of(tokens, len(counts)), minlength=len(counts))
+        np.add.at(counts, _counter_of(tokens, len(counts)), np.float32(1))
     if counts.any():
         yield _counts_batch(dict(enumerate(counts.reshape(_COUNTER_BLOCKS, -1))))
 
@@ -145,7 +147,7 @@ def signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sign(batches: Batches, similarity: Similarity, grades: Broadcast) -> Batches:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         tokens, sizes = np.concatenate(sets), np.array([len(tokens) for tokens in sets])
         keys = np.stack([tokens, *(scramble(tokens + n) for n in range(1, similarity.orders))])

@@ -16,13 +16,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from zipgrove.llm.arrays import SLICE_BYTES, binaries, bounds_of, bytes_of, portions
+from zipgrove.llm.arrays import binaries, bounds_of, bytes_of, text_slices
 
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
 
-_MAX_CACHE_BYTES = 64 << 20
-_WORDS_PER_CALL = 10_000
+# An encoder is given this much text at a time.
+ENCODE_BYTES = 2 << 20
+
+_MAX_CACHE_BYTES = 32 << 20
+_WORDS_PER_CALL = 2000
 
 # A text is cut before white space that follows something visible, and before one of these marks
 # that follows an ASCII letter.
@@ -63,8 +66,8 @@ class Vocabulary:
 
         @F.arrow_udf("bigint")
         def count_tokens(texts: pa.Array) -> pa.Array:
-            sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-            counts = [self.encoder().count(texts[rows]) for rows in portions(sizes, SLICE_BYTES)]
+            slices = text_slices([pa.record_batch({"text": texts})], ENCODE_BYTES)
+            counts = [self.encoder().count(batch["text"]) for batch in slices]
             return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
         return count_tokens(text)
