@@ -72,7 +72,7 @@ class PivotIndex:
         pivots = _fit_pivots(_matrix(sample["vector"].combine_chunks(), width or 1), wanted)
         keyed = stage(_keyed(vectors, pivots, np.arange(len(pivots))))
         paginate = partial(_paginate, width=pivots.shape[1], page_rows=page_rows)
-        return cls(stage(_in_key_order(keyed).mapInArrow(paginate, _PAGES)), pivots)
+        return cls(stage(_in_key_order(keyed, page_rows).mapInArrow(paginate, _PAGES)), pivots)
 
     def search(self, queries: DataFrame, k: int, skip_own: bool = True) -> DataFrame:
         """Each query's k best rows, or all if fewer: query_id, rank (from 1), vec_id and score.
@@ -89,7 +89,8 @@ class PivotIndex:
         searcher = _Searcher(spark.sparkContext.broadcast((self.pivots, extents)), k, skip_own)
 
         keyed = stage(_keyed(_usable(queries), self.pivots, extents[:, 0].astype(np.int64)))
-        blocks = stage(_in_key_order(keyed).mapInArrow(searcher.form_blocks, _BLOCKS))
+        in_order = _in_key_order(keyed, _BLOCK_QUERIES)
+        blocks = stage(in_order.mapInArrow(searcher.form_blocks, _BLOCKS))
         fullest = F.min(F.struct(-F.col("size"), "first_id"))["first_id"].alias("first_id")
         seeds = self.pages.groupBy("pivot").agg(fullest)
         seeds = self.pages.join(F.broadcast(seeds), ["pivot", "first_id"])
@@ -119,9 +120,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(vectors.where(F.forall("vector", lambda x: x.isNotNull())), "vec_id")
 
 
-def _in_key_order(keyed: DataFrame) -> DataFrame:
+def _in_key_order(keyed: DataFrame, run_rows: int) -> DataFrame:
+    """Sort staged rows, in no more tasks than can each fill a few runs."""
     key = ["pivot", "distance", "vec_id"]
-    return keyed.repartitionByRange(*key).sortWithinPartitions(*key)
+    tasks = keyed.count() // (2 * run_rows) + 1
+    return keyed.repartitionByRange(*key).coalesce(tasks).sortWithinPartitions(*key)
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
