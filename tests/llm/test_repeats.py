@@ -55,6 +55,23 @@ def test_levels_merge_geometrically_and_lose_no_match(spark, tmp_path):
     assert bag(spans) == bag((doc, *span) for doc, (own, _) in expected.items() for span in own)
 
 
+def test_shards_split_as_the_index_grows_and_older_levels_still_match(spark, tmp_path):
+    rng = random.Random(9)
+    passages = [prose(rng, 30) for _ in range(120)]
+    texts = {doc: " ".join(rng.sample(passages, 2)) for doc in range(100)}
+    folder, shapes = Location(spark, str(tmp_path)), []
+    for ids in (range(25), range(25, 35), range(35, 100)):
+        index = SuffixIndex(folder, Layout(shards=3), shard_bytes=4000)
+        index.add(str(ids), documents(spark, [(doc, texts[doc]) for doc in ids]))
+        assert sum(index.level_sizes) <= 4000 * index.layout.shards
+        shapes.append((index.layout.shards, len(index.level_sizes)))
+    assert shapes == [(3, 1), (6, 2), (12, 1)]
+
+    spans = repeated_spans(unique_texts(documents(spark, texts.items())), index.matches(), 100)
+    expected = brute_force.without_repeats(texts, 100)
+    assert bag(spans) == bag((doc, *span) for doc, (own, _) in expected.items() for span in own)
+
+
 def test_long_texts_are_indexed_in_portions_without_loss(spark, monkeypatch):
     monkeypatch.setattr(suffix_arrays, "_WINDOWS_PER_PASS", 3001)
     monkeypatch.setattr(suffix_arrays, "_ENTRIES_AT_ONCE", 70)

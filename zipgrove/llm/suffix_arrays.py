@@ -39,7 +39,7 @@ _ENTRIES_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class Layout:
-    """What all arrays of an index have in common. A suffix's head decides its shard."""
+    """How an index keeps its arrays. A suffix's head decides its shard."""
 
     shards: int
     match_bytes: int = 100
@@ -59,6 +59,18 @@ class Layout:
         return np.dtype([("head", f"S{self.head_bytes}"), *numbers])
 
 
+@dataclass(frozen=True)
+class Level:
+    """A stored array, with a file for each shard that the index had when it was written."""
+
+    folder: str
+    shards: int
+
+    def file_of(self, shard: int) -> str:
+        """Shards only ever split, so all of a later shard lies in one file."""
+        return f"{shard % self.shards:08d}.parquet"
+
+
 def build_parcels(batches: Batches, layout: Layout) -> Batches:
     """Sort the suffixes of each slice of texts, and send every shard its sorted run.
 
@@ -156,7 +168,7 @@ def _head_hashes(suffixes: np.ndarray) -> np.ndarray:
 
 
 def scan_and_merge(
-    parcels: pa.Table, layout: Layout, kept: Sequence[str], absorbed: Sequence[str], target: str
+    parcels: pa.Table, layout: Layout, kept: Sequence[Level], absorbed: Sequence[Level], target: str
 ) -> pa.Table:
     """Scan one shard of a batch along that shard of every level, and return the matches.
 
@@ -167,20 +179,21 @@ def scan_and_merge(
     def unpacked(column: str) -> np.ndarray:
         return bytes_of(parcels[column].combine_chunks())[0].view(layout.entry)
 
-    file = f"{parcels['shard'][0].as_py():08d}.parquet"
+    shard = parcels["shard"][0].as_py()
     new, among_new = _collapsed(unpacked("suffixes"))
     heads = np.ascontiguousarray(new["head"])
     matched, merged, is_known = [unpacked("matched"), among_new], [], np.zeros(len(new), bool)
-    for folder in [*kept, *absorbed]:
-        level = _read(folder, file, layout)
+    for stored in [*kept, *absorbed]:
+        level = _read(stored, shard, layout)
         places = np.searchsorted(np.ascontiguousarray(level["head"]), heads)
         inside = np.flatnonzero(places < len(level))
         hits = inside[level["head"][places[inside]] == heads[inside]]
         is_known[hits] = True
         matched.append(level[places[hits]])
-        if folder in absorbed:
+        if stored in absorbed:
             level["windows"][places[hits]] = 0
             merged.append(level)
+    file = Level(target, layout.shards).file_of(shard)
     _write(target, file, _in_order(np.concatenate([*merged, new[~is_known]])), layout)
 
     found = np.concatenate([*matched, new[is_known]])
@@ -201,13 +214,15 @@ def _write(folder: str, file: str, suffixes: np.ndarray, layout: Layout) -> None
         pq.write_table(table, stream, compression="zstd", use_dictionary=False)
 
 
-def _read(folder: str, file: str, layout: Layout) -> np.ndarray:
-    filesystem, root = resolve(folder)
-    with filesystem.open_input_file(f"{root}/{file}") as stream:
+def _read(level: Level, shard: int, layout: Layout) -> np.ndarray:
+    filesystem, root = resolve(level.folder)
+    with filesystem.open_input_file(f"{root}/{level.file_of(shard)}") as stream:
         table = pq.ParquetFile(stream).read(use_threads=False)
     suffixes = np.zeros(len(table), layout.entry)
     if len(table):
         suffixes["head"] = bytes_of(table["head"].combine_chunks())[0].view(layout.entry["head"])
         for name in layout.entry.names[1:]:
             suffixes[name] = table[name].to_numpy()
-    return suffixes
+    if level.shards == layout.shards:
+        return suffixes
+    return suffixes[_head_hashes(suffixes) % layout.shards == shard]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 
 from zipgrove.llm.commits import CommitLog
 from zipgrove.llm.frames import unique_texts
-from zipgrove.llm.suffix_arrays import MATCHES, PARCELS, Layout, build_parcels, scan_and_merge
+from zipgrove.llm.suffix_arrays import (
+    MATCHES,
+    PARCELS,
+    Layout,
+    Level,
+    build_parcels,
+    scan_and_merge,
+)
 from zipgrove.sources.files import Location, literal_glob
 from zipgrove.staging import scratch_scope
 
+# The most text that one shard stands for, which bounds the memory of a task.
+MAX_SHARD_BYTES = 32 << 20
+
 # Two levels count as equal in size, and merge, unless the older is this much larger.
 _GROWTH = 1.5
 
@@ -21,21 +31,26 @@ _GROWTH = 1.5
 class SuffixIndex:
     """Suffix arrays of all batches so far, in levels of geometrically falling size.
 
-    All levels are sharded alike, so only a new batch's suffixes are ever shuffled. The layout is
-    fixed by the first batch; give it a shard for every 10 to 50 MB of text that will be added.
+    All levels are sharded by the same hash, so only a new batch's suffixes are ever shuffled.
+    `layout` is what a new index starts with. Its shards double whenever each would stand for more
+    than `shard_bytes` of text, and older levels are read as they lie until they merge anyway.
     Merged levels are removed if this object wrote them, and otherwise only no longer used.
     """
 
-    def __init__(self, folder: Location, layout: Layout):
+    def __init__(self, folder: Location, layout: Layout, shard_bytes: int = MAX_SHARD_BYTES):
         self._log = CommitLog(folder)
         self._initial = {"layout": asdict(layout), "levels": [], "matches": []}
         self._written: dict[str, Location] = {}
-        self.layout = Layout(**self._state["layout"])
+        self._shard_bytes = shard_bytes
 
     @property
     def _state(self) -> dict:
         return self._log.state(self._initial)
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(**self._state["layout"])
+
     @property
     def level_sizes(self) -> list[int]:
         """The bytes of text behind each level, oldest first."""
@@ -48,6 +63,7 @@ class SuffixIndex:
             return False
         texts = unique_texts(documents)
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        layout = self._layout_for(sum(self.level_sizes) + size)
         kept, absorbed = list(self._state["levels"]), []
         while kept and kept[-1]["bytes"] <= _GROWTH * size:
             absorbed.append(kept.pop())
@@ -57,21 +73,22 @@ class SuffixIndex:
         level, matches = self._log.new_folder("level"), self._log.new_folder("matches")
         scan = partial(
             scan_and_merge,
-            layout=self.layout,
-            kept=[f"{root}/{old['name']}" for old in kept],
-            absorbed=[f"{root}/{old['name']}" for old in absorbed],
+            layout=layout,
+            kept=[Level(f"{root}/{old['name']}", old["shards"]) for old in kept],
+            absorbed=[Level(f"{root}/{old['name']}", old["shards"]) for old in absorbed],
             target=str(level),
         )
-        every_shard = root.spark.range(self.layout.shards).toDF("shard")
+        every_shard = root.spark.range(layout.shards).toDF("shard")
         (
-            texts.mapInArrow(partial(build_parcels, layout=self.layout), PARCELS)
+            texts.mapInArrow(partial(build_parcels, layout=layout), PARCELS)
             .unionByName(every_shard, allowMissingColumns=True)
             .groupBy("shard")
             .applyInArrow(lambda parcels: scan(parcels), MATCHES)
             .write.parquet(str(matches), mode="append")
         )
         changes = {
-            "levels": [*kept, {"name": level.name, "bytes": size}],
+            "layout": asdict(layout),
+            "levels": [*kept, {"name": level.name, "bytes": size, "shards": layout.shards}],
             "matches": [*self._state["matches"], matches.name],
         }
         self._log.commit(batch_id, self._state | changes)
@@ -82,6 +99,11 @@ class SuffixIndex:
                 self._written.pop(old["name"]).discard()
         return True
 
+    def _layout_for(self, text_bytes: int) -> Layout:
+        layout = self.layout
+        doublings = (max(text_bytes - 1, 0) // (layout.shards * self._shard_bytes)).bit_length()
+        return replace(layout, shards=layout.shards << doublings)
+
     def matches(self) -> DataFrame:
         """The runs of `windows` from `start` whose elected suffix shares its head with another.
 
