@@ -70,6 +70,43 @@ def test_damage_fails_the_job_or_becomes_a_row(spark, tmp_path):
         warc.read_archives(folder).collect()
 
 
+def large_archive(middle):
+    """Records with compressed, raw and run-length blocks, and something else in their middle."""
+    rng, dictionary = random.Random(3), RECORD * 3
+    payloads = [prose(rng, rng.randrange(900)).encode() for _ in range(200)]
+    payloads[20:20] = [rng.randbytes(150_000), bytes(400_000), b""]
+    trained = zstandard.ZstdCompressionDict(dictionary)
+    frames = [frame(record_bytes(HEADERS, payload), trained) for payload in payloads]
+    return b"".join([dictionary_frame(dictionary), *frames[:150], middle, *frames[150:]])
+
+
+def stored_frame(content):
+    """A frame of one raw block, in which the content stands as it is."""
+    return b"\x28\xb5\x2f\xfd\x00\x58" + (len(content) << 3 | 1).to_bytes(3, "little") + content
+
+
+def test_large_archives_are_read_in_parts_just_as_in_one_go(spark, tmp_path):
+    archives = {
+        "sound": large_archive(b"\x50\x2a\x4d\x18\x01\0\0\0x"),
+        "nested": large_archive(stored_frame(record_bytes(HEADERS, frame(RECORD) * 300))),
+        "damaged": large_archive(b"junk" * 6000 + frame(RECORD)[:-1] + b"?")[:-9],
+        "empty": b"",
+    }
+    expected = []
+    for name, content in archives.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(content)
+        in_one_go = ArchiveReader(io.BytesIO(content), 1 << 20)
+        expected += [(name, record.offset, record.payload, record.error) for record in in_one_go]
+    name = F.regexp_extract("path", r"(\w+)\.warc", 1)
+    records = warc.read_archives(Location(spark, str(tmp_path)), strict=False, split_bytes=10_000)
+    assert bag(records.select(name, "offset", "payload", "error")) == bag(expected)
+
+    parts = warc.archive_parts(spark.read.load(str(tmp_path), "binaryFile"), 10_000, 1 << 20)
+    counts = dict(parts.groupBy(name).count().collect())
+    assert all(counts[name] > len(archives[name]) // 10_000 for name in ("sound", "damaged"))
+    assert 1 < counts["nested"] < counts["sound"]
+
+
 def test_a_dictionary_is_loaded_whether_or_not_it_is_compressed():
     content = RECORD * 3
     record = frame(RECORD, zstandard.ZstdCompressionDict(content))

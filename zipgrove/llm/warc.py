@@ -6,6 +6,7 @@ import hashlib
 import string
 import uuid
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -14,7 +15,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,6 +43,7 @@ _SAMPLE_BYTES = 8 << 10
 _DICTIONARY_BYTES = 64 << 10
 _ROWS_AT_ONCE = 256
 
+_CROSSINGS = "path string, length long, start long, end long, entry long, exit long"
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -154,9 +156,12 @@ def _write_archive(batches: Batches, base: str, render, dictionary: bytes) -> Ba
 
 
 def read_archives(
-    folder: Location, strict: bool = True, max_record_bytes: int = 256 << 20
+    folder: Location,
+    strict: bool = True,
+    max_record_bytes: int = 256 << 20,
+    split_bytes: int = 128 << 20,
 ) -> DataFrame:
-    """The records of all archives beneath a folder, each archive streamed by one task.
+    """The records of all archives beneath a folder, streamed in parts of about `split_bytes`.
 
     Returns path, offset (of the frame), record_type, record_id, target_uri, refers_to, all
     `headers` by lower-case name, the payload and an error. Frame checksums, mandatory headers,
@@ -165,11 +170,10 @@ def read_archives(
     """
     options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
     files = folder.spark.read.load(literal_glob(str(folder)), "binaryFile", **options)
-    tasks = min(max(files.count(), 1), 16 * shuffle_tasks(folder.spark))
+    parts = archive_parts(files, split_bytes, max_record_bytes)
     read = partial(_read_archives, strict=strict, max_record_bytes=max_record_bytes)
-    paths = files.select("path").repartitionByRange(tasks, "path")
     headers = F.col("headers")
-    return paths.mapInArrow(read, from_arrow_schema(_RECORDS)).select(
+    return parts.mapInArrow(read, from_arrow_schema(_RECORDS)).select(
         "path",
         "offset",
         headers["warc-type"].alias("record_type"),
@@ -180,6 +184,50 @@ def read_archives(
     )
 
 
+def archive_parts(files: DataFrame, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """Cut archives (path, length) between frames into parts (path, start, end), dealt over tasks.
+
+    Each byte range guesses its first record and follows the frames from there. A guess is proven
+    if the frames of all earlier ranges lead to it. At a wrong one, which takes an archive within
+    a payload, the rest of that file stays one part.
+    """
+    length, start = F.col("length"), F.col("start")
+    starts = F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(split_bytes))
+    splits = files.select("path", "length", F.explode(starts).alias("start"))
+    splits = splits.withColumn("end", F.least(start + split_bytes, length))
+    count, last_start = splits.agg(F.count("*"), F.max(start)).first()
+    tasks = min(max(count, 1), 16 * shuffle_tasks(files.sparkSession))
+    splits = splits.repartitionByRange(tasks, "path", "start")
+    if not last_start:
+        return splits.drop("length")
+
+    in_order = Window.partitionBy("path").orderBy("start")
+    end = F.coalesce(F.lead("entry").over(in_order), length)
+    return (
+        stage(splits.mapInArrow(partial(_cross, max_record_bytes=max_record_bytes), _CROSSINGS))
+        .withColumn("is_reached", F.lag("exit", default=0).over(in_order) == F.col("entry"))
+        .withColumn("is_proven", F.min("is_reached").over(in_order))
+        .where("is_proven")
+        .select("path", F.col("entry"), end.alias("end"))
+        .withColumnRenamed("entry", "start")
+        .repartitionByRange(tasks, "path", "start")
+    )
+
+
+@contextmanager
+def _opened(path: str, max_record_bytes: int) -> Iterator[ArchiveReader]:
+    filesystem, file = resolve(path)
+    with filesystem.open_input_file(file) as stream:
+        yield ArchiveReader(stream, max_record_bytes)
+
+
+def _cross(batches: Batches, max_record_bytes: int) -> Batches:
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        with _opened(split["path"], max_record_bytes) as reader:
+            split["entry"], split["exit"] = reader.crossing(split["start"], split["end"])
+        yield pa.RecordBatch.from_pylist([split])
+
+
 def _read_archives(batches: Batches, strict: bool, max_record_bytes: int) -> Batches:
     rows, size = [], 0
     for row in _records(batches, max_record_bytes):
@@ -194,11 +242,10 @@ def _read_archives(batches: Batches, strict: bool, max_record_bytes: int) -> Bat
 
 
 def _records(batches: Batches, max_record_bytes: int) -> Iterator[dict]:
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        filesystem, file = resolve(path)
-        with filesystem.open_input_file(file) as stream:
-            for record in ArchiveReader(stream, max_record_bytes):
-                yield {"path": path, **vars(record)}
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        with _opened(part["path"], max_record_bytes) as reader:
+            for record in reader.between(part["start"], part["end"]):
+                yield {"path": part["path"], **vars(record)}
 
 
 def page_id_of(headers: Column) -> Column:

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import BinaryIO
 
@@ -20,6 +22,11 @@ _FRAME_MAGIC = struct.pack("<I", 0xFD2FB528)
 _DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
 _SKIPPABLE_MAGICS = {struct.pack("<I", 0x184D2A50 + number) for number in range(16)}
 
+# From RFC 8878: sizes in bytes, the flag for a checksum, and the block that repeats one byte.
+_MAX_FRAME_HEADER, _BLOCK_HEADER, _CHECKSUM = 18, 3, 4
+_CHECKSUM_FLAG = 0b100
+_RUN_LENGTH_BLOCK = 1
+
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
 _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):(.*)", re.DOTALL)
@@ -96,17 +103,23 @@ def _base32(digest: bytes) -> str:
 
 
 class ArchiveReader:
-    """Streams the records of one file. After damage it goes on at the next frame."""
+    """Streams the records of a file or a part of it. After damage it goes on at the next frame."""
 
     def __init__(self, file: BinaryIO, max_record_bytes: int):
         self._file = file
+        self._size = file.seek(0, os.SEEK_END)
         self._max_record_bytes = max_record_bytes
         self._decompressor = zstandard.ZstdDecompressor()
         self._buffer, self._buffered_from = b"", 0
 
     def __iter__(self) -> Iterator[Record]:
-        offset = 0
-        while magic := self._bytes(offset, 4):
+        return self.between(0, self._size)
+
+    def between(self, offset: int, end: int) -> Iterator[Record]:
+        """The records from the frame at `offset` to the last one that starts before `end`."""
+        if offset:
+            self._load_dictionary()
+        while offset < end and (magic := self._bytes(offset, 4)):
             following = None
             try:
                 if magic in _SKIPPABLE_MAGICS:
@@ -118,8 +131,27 @@ class ArchiveReader:
                 yield Record(offset, error=str(damage))
             offset = following or self._next_frame(offset + 1)
 
+    def crossing(self, start: int, end: int) -> tuple[int, int]:
+        """Where a byte range's first record seems to be, and the first beyond it if that is so.
+
+        It is a guess, since a payload can hold an archive. The frames between are not decoded.
+        """
+        self._load_dictionary()
+        offset = entry = self._next_record(start) if start else 0
+        while offset < min(end, self._size):
+            offset = self._frame_end(offset)
+        return entry, self._next_record(offset)
+
+    def _load_dictionary(self) -> None:
+        """Any damage to it is reported by whoever reads the file's beginning."""
+        if self._bytes(0, 4) == _DICTIONARY_MAGIC:
+            with suppress(DamagedArchive, zstandard.ZstdError):
+                self._skippable_frame(0, _DICTIONARY_MAGIC)
+
     def _bytes(self, offset: int, count: int) -> bytes:
         """Up to `count` bytes of the file, which is read in large pieces."""
+        if (count := min(count, self._size - offset)) <= 0:
+            return b""
         start = offset - self._buffered_from
         if start < 0 or start + count > len(self._buffer):
             self._file.seek(offset)
@@ -151,6 +183,29 @@ class ArchiveReader:
                 raise DamagedArchive(f"record of over {self._max_record_bytes} bytes")
         return bytes(content), offset - len(decoder.unused_data)
 
+    def _frame_end(self, offset: int) -> int:
+        """Where a frame ends, by the sizes that it and its blocks state."""
+        header = self._bytes(offset, _MAX_FRAME_HEADER)
+        if header[:4] in _SKIPPABLE_MAGICS:
+            return offset + 8 + int.from_bytes(header[4:8], "little")
+        if header[:4] != _FRAME_MAGIC or len(header) < _MAX_FRAME_HEADER:
+            return self._next_frame(offset + 1)
+        offset, is_last = offset + zstandard.frame_header_size(header), False
+        while offset < self._size and not is_last:
+            block = int.from_bytes(self._bytes(offset, _BLOCK_HEADER), "little")
+            is_last, kind, size = block & 1, block >> 1 & 3, block >> 3
+            offset += _BLOCK_HEADER + (1 if kind == _RUN_LENGTH_BLOCK else size)
+        return offset + (_CHECKSUM if header[4] & _CHECKSUM_FLAG else 0)
+
+    def _next_record(self, offset: int) -> int:
+        """The first frame from an offset on that holds a sound record, or else the file's end."""
+        while (offset := self._next_frame(offset)) < self._size:
+            with suppress(DamagedArchive, zstandard.ZstdError):
+                parse_record(self._frame(offset)[0])
+                return offset
+            offset += 1
+        return self._size
+
     def _next_frame(self, offset: int) -> int:
         while len(piece := self._bytes(offset, _FEED_BYTES)) >= len(_FRAME_MAGIC):
             if (found := piece.find(_FRAME_MAGIC)) >= 0:
