@@ -32,6 +32,15 @@ def test_hits_equal_brute_force(spark, scale):
     assert bag(hits) == bag(brute_force.top_k(vectors, queries, 10))
 
 
+def test_floors_that_rise_from_page_to_page_lose_no_tie(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    vectors = clustered(random.Random(6), 4)
+    queries = dict([*vectors.items()][::9])
+    index = PivotIndex.build(table(spark, list(vectors.items())), page_rows=16)
+    hits = index.search(table(spark, list(queries.items())), k=25)
+    assert bag(hits) == bag(brute_force.top_k(vectors, queries, 25))
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_rows_than_asked_for_are_all_returned(spark, count):
     vectors = {number: [number, -1] for number in range(count)}

@@ -11,7 +11,8 @@ import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,8 @@ class PivotIndex:
 
         Ties go to the smaller vec_id. With `skip_own`, the row with the query's id is no candidate.
         Queries travel in blocks. One page of its nearest pivot gives a query a floor for its k-th
-        score, and it then meets only the pages that can reach that floor.
+        score, and it then meets only the pages that can reach that floor. The floor rises as a
+        task takes the block from page to page.
         """
         spark = queries.sparkSession
         extents = self.pages.groupBy("pivot").agg(F.min("inner"), F.max("outer"), F.max("norm"))
@@ -103,7 +105,10 @@ class PivotIndex:
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
     def _meetings(self, blocks: DataFrame) -> DataFrame:
-        """Each block with each page of its pivot. A pivot with many pages gets many lanes."""
+        """Each block with each page of its pivot. A pivot with many pages gets many lanes.
+
+        A merge join takes one block through all pages of a lane before it turns to the next.
+        """
         tasks = shuffle_tasks(blocks.sparkSession)
         needed = F.ceil(F.count("*") * tasks / max(self.pages.count(), tasks)).cast("int")
         lanes = F.broadcast(self.pages.groupBy("pivot").agg(needed.alias("lanes")))
@@ -112,7 +117,8 @@ class PivotIndex:
         key = ["pivot", "lane"]
         pages = self.pages.join(lanes, "pivot").withColumn("lane", own_lane).drop("lanes")
         blocks = blocks.join(lanes, "pivot").withColumn("lane", every_lane).drop("lanes")
-        return blocks.repartition(tasks, *key).join(pages.repartition(tasks, *key), key)
+        pages = pages.repartition(tasks, *key).hint("merge")
+        return blocks.repartition(tasks, *key).join(pages, key)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -257,10 +263,8 @@ class _Searcher:
     def route(self, batches: Batches) -> Batches:
         """Set the floors from a first page, and send each pivot the queries that it may serve."""
         pivots, extents = self.directory.value
-        for block, (rows, ids, scores, ranks) in self._expand_all(batches):
-            _, queries, floors, floor_ids = block
-            last = ranks == self.k - 1
-            floors[rows[last]], floor_ids[rows[last]] = scores[last], ids[last]
+        for block, _ in self._expand_all(batches):
+            _, queries, floors, _ = block
             for pivot, (inner, outer, norm) in zip(extents[:, 0].astype(int), extents[:, 1:]):
                 due = score_bounds(queries, pivots[pivot], inner, outer, norm)[:, 0] >= floors
                 if not due.any():
@@ -277,20 +281,40 @@ class _Searcher:
                 yield pa.RecordBatch.from_pylist([row])
 
     def gather(self, batches: Batches) -> Batches:
-        for (query_ids, *_), (rows, ids, scores, _) in self._expand_all(batches):
+        for (query_ids, *_), (rows, ids, scores) in self._expand_all(batches):
             yield pa.record_batch({"query_id": query_ids[rows], "vec_id": ids, "score": scores})
 
-    def _expand_all(self, batches: Batches) -> Iterator[tuple[list, tuple]]:
-        pivots, _ = self.directory.value
-        for batch in batches:
-            for pivot, packed, page in zip(batch["pivot"], batch["block"], batch["page"]):
-                block = _unpack(packed)
-                yield block, self._expand(block, _unpack(page), pivots[pivot.as_py()])
+    def _expand_all(self, batches: Batches) -> Iterator[tuple[list, np.ndarray]]:
+        """Each block with its raised floors, and its best hits in all the pages it meets in a row.
 
-    def _expand(self, block: list, page: list, pivot: np.ndarray) -> tuple[np.ndarray, ...]:
+        So a query leaves k hits for a whole lane of pages, rather than k for each page.
+        """
+        pivots, _ = self.directory.value
+        meetings = (
+            meeting
+            for batch in batches
+            for meeting in zip(batch["block"], batch["page"], batch["pivot"].to_pylist())
+        )
+        for packed, own in groupby(meetings, itemgetter(0)):
+            block, hits = _unpack(packed), np.zeros((3, 0), np.int64)
+            for _, page, pivot in own:
+                found = self._expand(block, _unpack(page), pivots[pivot])
+                hits = self._keep_best(block, np.hstack([hits, found]))
+            yield block, hits
+
+    def _keep_best(self, block: list, hits: np.ndarray) -> np.ndarray:
+        """Each query's k best hits. The last of them becomes its floor in the block."""
+        *_, floors, floor_ids = block
+        rows, ids, scores = hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+        ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        last = ranks == self.k - 1
+        floors[rows[last]], floor_ids[rows[last]] = scores[last], ids[last]
+        return hits[:, ranks < self.k]
+
+    def _expand(self, block: list, page: list, pivot: np.ndarray) -> np.ndarray:
         """Visit a page's rings, the most promising first, until no bound reaches a query's floor.
 
-        Returns each query's k best hits as (row in the block, vec_id, score, rank from 0).
+        Returns the hits that may be among a query's k best, as (row in the block, vec_id, score).
         """
         query_ids, queries, given_floors, floor_ids = block
         ids, vectors, distances, norms = page
@@ -315,7 +339,4 @@ class _Searcher:
 
         rows, found, scores = hits = np.concatenate(hits, axis=1)
         wins_ties = (scores > given_floors[rows]) | (found <= floor_ids[rows])
-        rows, found, scores = hits = hits[:, (scores >= floors[rows]) & wins_ties]
-        hits = hits[:, np.lexsort((found, -scores, rows))]
-        ranks = np.arange(len(rows)) - np.searchsorted(hits[0], hits[0])
-        return *hits[:, ranks < self.k], ranks[ranks < self.k]
+        return hits[:, (scores >= floors[rows]) & wins_ties]
