@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag
@@ -10,6 +11,7 @@ from zipgrove.llm.commits import CommitLog
 from zipgrove.llm.token_ledger import TokenLedger
 from zipgrove.llm.tokenizing import BYTE_BPE, WORD_BPE, Vocabulary
 from zipgrove.sources.files import Location
+from zipgrove.streaming.feeds import drain
 
 
 @pytest.fixture
@@ -59,6 +61,23 @@ def test_a_batch_counts_once_whether_it_is_repeated_or_dies(spark, folder, monke
     assert TokenLedger(folder).totals().isEmpty()
 
 
+def test_a_stream_that_dies_after_a_commit_books_no_batch_twice(spark, folder, monkeypatch):
+    schema = "doc_id long, source string, lang string, text string, deleted boolean"
+    words, inbox, commit = Vocabulary.load(spark), f"{folder}/inbox", CommitLog.commit
+
+    def deliver(*changes):
+        spark.createDataFrame(changes, schema).coalesce(1).write.parquet(inbox, mode="append")
+        stream = spark.readStream.schema(schema).parquet(inbox)
+        drain(TokenLedger(folder).follow("crawl", stream, words))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by zero"):
+        patch.setattr(CommitLog, "commit", lambda *arguments: commit(*arguments) or 1 / 0)
+        deliver((1, "web", "en", "one two", False), (2, "web", "en", "three", None))
+    deliver((1, "news", "en", "one two three", False), (2, None, None, None, True))
+    assert bag(TokenLedger(folder).totals()) == bag([("news", "en", words.version, 1, 13, 3)])
+    assert len(folder.glob("commits/*.json", folders=False)) == 2
+
+
 def test_the_log_refuses_a_stale_writer_and_skips_a_half_written_commit(folder, tmp_path):
     first, second = CommitLog(folder), CommitLog(folder)
     first.commit("a", {"n": 1})

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from zipgrove.llm.commits import CommitLog
 from zipgrove.llm.frames import of_documents, one_row_per_id
@@ -58,6 +59,18 @@ class TokenLedger:
         is_replaced = F.col("tokenizer") == tokenizer.version
         return self._book(batch_id, _as_changes(documents), [tokenizer], is_replaced)
 
+    def follow(self, name: str, changes: DataFrame, *tokenizers: Vocabulary) -> DataStreamWriter:
+        """A job that `apply`s each batch of a stream, with its checkpoint in the ledger's folder.
+
+        A batch that Spark delivers again after a failure has the same number, and so counts once.
+        """
+
+        def book(batch: DataFrame, number: int) -> None:
+            self.apply(f"{name}/{number}", batch, *tokenizers)
+
+        checkpoint = f"{self._log.folder}/checkpoints/{name}"
+        return changes.writeStream.foreachBatch(book).option("checkpointLocation", checkpoint)
+
     def totals(self) -> DataFrame:
         """The amounts of each group that has documents."""
         return self._read("totals", _TOTALS)
