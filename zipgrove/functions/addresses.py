@@ -103,6 +103,15 @@ def abbreviations(name: Column) -> Column:
     return F.filter(shortened, lambda text: text.rlike(rf"\p{{L}}{{{_MIN_KEPT_LETTERS}}}"))
 
 
+def beginnings(words: Column) -> Column:
+    """The different ways in which some words begin, from one letter to a whole word."""
+
+    def of_word(word: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(word)), lambda n: F.left(word, n))
+
+    return F.array_distinct(F.flatten(F.transform(words, of_word)))
+
+
 def with_letters_swapped(word: Column) -> Column:
     """A word of two letters or more with each pair of neighbours exchanged in turn."""
 

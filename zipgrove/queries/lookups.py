@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zipgrove.jobs.lineage import trace_lineages
 from zipgrove.operators.joins import of_objects
 from zipgrove.operators.ordering import preview
-from zipgrove.plans import lookups
+from zipgrove.plans import lookups, suggestions
 from zipgrove.plans.matching import match_addresses
 from zipgrove.queries.snapshot import REPORTING_DAY, open_snapshot
 from zipgrove.registry import Registry
@@ -54,3 +54,8 @@ def match_free_text_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Each typed address with the house that it fits best, and that house's zip."""
     registry = Registry.from_parquet(spark, folder)
     return match_addresses(registry.read(TYPED_ADDRESSES), registry, REPORTING_DAY)
+
+
+def street_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each place and each typed beginning of a word, the ten largest streets that fit it."""
+    return suggestions.street_suggestions(Registry.from_parquet(spark, folder))

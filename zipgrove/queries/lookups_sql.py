@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from zipgrove.queries.snapshot_sql import active, attribute, valid
+from zipgrove.functions.addresses import FILLERS
+from zipgrove.queries.snapshot_sql import active, attribute, current, valid
 
 OBJECT_EDGE_LOOKUP = """
     SELECT * FROM adm_hierarchy SEMI JOIN adm_hierarchy_delta USING (region, objectid)
@@ -41,3 +42,30 @@ HOUSE_ATTRIBUTES_WIDE = f"""
     LEFT JOIN {attribute("houses_params", 8, "cadastral")} USING (region, objectid)
     LEFT JOIN {attribute("houses_params", 10, "kladr")} USING (region, objectid)
 """
+
+STREET_SUGGESTIONS = rf"""
+    WITH size AS (
+        SELECT region, parentobjid AS objectid, count(*) AS houses
+        FROM {current("adm_hierarchy")} SEMI JOIN {active("houses")} USING (region, objectid)
+        GROUP BY region, parentobjid
+    ), street AS (
+        SELECT region, objectid, parentobjid, typename, name, coalesce(houses, 0) AS house_count,
+            regexp_replace(replace(lower(name), 'и' || chr(774), 'й'), '\pM', '', 'g')
+                .translate('ёaceopx', 'еасеорх')
+                .regexp_replace('(^|\PL)(р-н|пр-д|пр-кт|пр-т|б-р)(\PL|$)', ' ', 'g')
+                .regexp_extract_all('\pL+|[0-9]+') AS words
+        FROM {current("addressobjects")} JOIN {current("adm_hierarchy")} USING (region, objectid)
+        LEFT JOIN size USING (region, objectid)
+        WHERE level = 8
+    ), offer AS (
+        SELECT DISTINCT street.*, left(word, letters) AS typed
+        FROM street, unnest(words) AS w(word), unnest(range(1, length(word) + 1)) AS n(letters)
+        WHERE word NOT IN {tuple(FILLERS)}
+    )
+    SELECT region, parentobjid, typed,
+        row_number() OVER (
+            PARTITION BY region, parentobjid, typed ORDER BY house_count DESC, objectid
+        ) AS rank_no,
+        objectid, typename, name, house_count
+    FROM offer QUALIFY rank_no <= 10
+"""
