@@ -1,10 +1,12 @@
 """The insulting and disguised texts here are made up for these tests."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from zipgrove.llm.language import Language
 from zipgrove.llm.toxicity import ToxicityModel
 
 INSULTS = ["nitwit", "dolt", "buffoon", "useless"]
@@ -51,6 +53,30 @@ def test_disguised_insults_score_high_wherever_they_stand(spark, model):
     assert all(row.terms[0].startswith("nitw") for row in scored if row.doc_id == 0)
 
 
+def test_a_rare_word_is_restored_among_very_many_commoner_grams(spark):
+    # Made-up junk with over 500,000 distinct 4-grams, each commoner than those of the insult.
+    rng, letters = random.Random(13), [chr(0x4E00 + number) for number in range(200)]
+    junk = " ".join("".join(rng.choices(letters, k=20)) for _ in range(30_000))
+    corpus = documents(spark, enumerate([junk, junk, "dolt"]))
+    model = ToxicityModel.fit(corpus, spark.createDataFrame([], LABELS))
+    assert model.restore(documents(spark, [(1, "d*lt do1t")])).first().text == "dolt dolt"
+
+
+def test_the_size_of_the_cache_changes_no_text(spark):
+    rng = random.Random(14)
+    corpus = documents(spark, enumerate(f"{prose(rng, 40)} {word}" for word in INSULTS * 20))
+    texts = [*DISGUISES, *ODD_TEXTS, prose(rng, 300), "x1" * 2_000]
+    rows = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "d0lt")])
+
+    def restored(**sizes):
+        language = Language.fit(corpus, **sizes)
+        assert language.is_all_cached == (not sizes)
+        return Counter(language.restore(rows.select("doc_id", "text")).collect())
+
+    expected = restored()
+    assert restored(cached_grams=300) == expected
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([], LABELS))
     assert model.score(documents(spark, [])).isEmpty()

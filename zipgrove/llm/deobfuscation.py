@@ -9,10 +9,10 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,8 @@ _CACHE_ENTRIES = 200_000
 _MAX_CACHED_LENGTH = 40
 
 _WORD_START = " " * (GRAM_LENGTH - 1)
+# No word has this character. A context followed by it stands for all grams with that context.
+_ANY = "_"
 _DOUBLED = "|".join(letter * 2 for letter in string.ascii_lowercase)
 _SUSPICIOUS = "|".join(
     [
@@ -96,15 +98,21 @@ def letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pc.utf8_trim(words.cast(pa.string()), _OUTER_MARKS), codes, counts
 
 
-def count_grams(documents: DataFrame, max_grams: int = 500_000) -> dict[str, int]:
-    """Count the character n-grams in the words of all texts; spaces mark a word's ends.
+def count_grams(documents: DataFrame) -> DataFrame:
+    """Count every character n-gram and context in the words of all texts, as (gram, n).
 
-    The model is broadcast, so it keeps the `max_grams` most frequent and smooths over the rest.
+    Grams have up to `GRAM_LENGTH` characters, and spaces mark a word's ends.
     """
     counted = documents.select("text").mapInArrow(_grams, "gram string, n long")
-    totals = counted.groupBy("gram").agg(F.sum("n").alias("n"))
-    kept = totals.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
-    return dict(zip(kept["gram"].to_pylist(), kept["n"].to_pylist(), strict=True))
+    longest = counted.groupBy("gram").agg(F.sum("n").alias("n"))
+    context = F.concat(F.substring("gram", 1, GRAM_LENGTH - 1), F.lit(_ANY))
+    endings = [
+        F.substring(whole, start + 1, GRAM_LENGTH)
+        for whole in (F.col("gram"), context)
+        for start in range(GRAM_LENGTH)
+    ]
+    all_lengths = longest.select(F.explode(F.array(*endings)).alias("gram"), "n")
+    return all_lengths.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _grams(batches: Batches) -> Batches:
@@ -124,41 +132,18 @@ def _grams(batches: Batches) -> Batches:
             yield pa.record_batch({"gram": pa.array(spelled, pa.string()), "n": counts})
 
 
+class NotCached(LookupError):
+    """A count is needed that only the table of all counts can give."""
+
+
 class Decoder:
-    """Restores texts under the smoothed language model of some n-gram counts."""
-
-    def __init__(self, grams: Mapping[str, int]):
-        self._grams, self._contexts = Counter(), Counter()
-        for gram, count in grams.items():
-            for start in range(GRAM_LENGTH):
-                self._grams[gram[start:]] += count
-                self._contexts[gram[start:-1]] += count
+    """Reads stretches under the smoothed language model of the counts from `count_grams`."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
         self._extend = lru_cache(_CACHE_ENTRIES)(self._extend)
         self._remembered = lru_cache(_CACHE_ENTRIES)(self._best_reading)
 
-    def restore(self, texts: pa.Array) -> pa.Array:
-        """Whole texts in lower case and with single spaces, their disguised words restored."""
-        words, codes, counts = split_words(pc.utf8_lower(texts))
-        owners = owners_of(counts)
-        is_suspicious = pc.match_substring_regex(words, _SUSPICIOUS)
-        decoded = [self.decode(word) for word in words.filter(is_suspicious).to_pylist()]
-        restored = pc.replace_with_mask(words, is_suspicious, pa.array(decoded, words.type))
-
-        # A run of lone characters is decoded as one stretch, which takes the place of its first.
-        is_lone = pc.match_substring_regex(words, _LONE_CHARACTER).to_numpy(zero_copy_only=False)
-        is_lone = is_lone[codes]
-        starts = np.flatnonzero(opens_run(is_lone) | opens_run(owners))
-        ends = np.append(starts[1:], len(codes))[: len(starts)]
-        is_spaced = is_lone[starts] & (ends - starts >= _MIN_SPACED_LETTERS)
-        stays, stretches = np.ones(len(codes), bool), []
-        for start, end in zip(starts[is_spaced], ends[is_spaced], strict=True):
-            stretches.append(self.decode(" ".join(words.take(codes[start:end]).to_pylist())))
-            codes[start], stays[start + 1 : end] = len(words) + len(stretches) - 1, False
-
-        pieces = pa.concat_arrays([restored, pa.array(stretches, words.type)]).take(codes[stays])
-        per_text = lists(pieces, np.bincount(owners[stays], minlength=len(texts)))
-        return pc.binary_join(per_text, pa.scalar(" ", words.type))
-
     def decode(self, stretch: str) -> str:
         """The likeliest reading of a stretch. Numbers and outer punctuation stay as they are."""
         core = stretch.lstrip(_OPENING).rstrip(_CLOSING)
@@ -200,8 +185,102 @@ class Decoder:
 
     def _probability(self, context: str, character: str) -> float:
         shorter = self._probability(context[1:], character) if context else _UNSEEN_PROBABILITY
-        seen = self._grams[context + character] + _SMOOTHING * shorter
-        return seen / (self._contexts[context] + _SMOOTHING)
+        seen = self._count(context + character) + _SMOOTHING * shorter
+        return seen / (self._count(context + _ANY) + _SMOOTHING)
+
+
+class Words(NamedTuple):
+    """Some texts, as `split_words` gives them.
+
+    An edit puts a `reading` in place of a `stretch`: the `size` words from `start` in text `owner`.
+    """
+
+    distinct: pa.Array
+    codes: np.ndarray
+    counts: np.ndarray
+
+    def stretches(self, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """The runs of words at some places, which are counted through all texts."""
+        return _joined(self.distinct.take(self.codes[ranges(starts, sizes)]), sizes)
+
+    def edits(self, starts: np.ndarray, sizes: np.ndarray, **columns) -> pa.RecordBatch:
+        owners = owners_of(self.counts)[starts]
+        places = {"owner": owners, "start": starts - bounds_of(self.counts)[owners], "size": sizes}
+        return pa.record_batch(places | {"stretch": self.stretches(starts, sizes)} | columns)
+
+    def edited(self, edits: pa.RecordBatch) -> Words:
+        """The words after some edits. Of those that overlap, the one with most `gain` is made."""
+        owners, starts, sizes, gains = (
+            edits[name].to_numpy() for name in ("owner", "start", "size", "gain")
+        )
+        starts = starts + bounds_of(self.counts)[owners]
+        order = np.lexsort((sizes, starts, -gains))
+        taken, is_made = bytearray(len(self.codes)), np.zeros(len(edits), bool)
+        for edit, start, size in np.column_stack([order, starts[order], sizes[order]]).tolist():
+            if 1 not in taken[start : start + size]:
+                taken[start : start + size], is_made[edit] = b"\1" * size, True
+        owners, starts, sizes = owners[is_made], starts[is_made], sizes[is_made]
+
+        readings = edits["reading"].filter(is_made).dictionary_encode()
+        codes = self.codes.copy()
+        codes[starts] = len(self.distinct) + readings.indices.to_numpy()
+        return Words(
+            pa.concat_arrays([self.distinct, readings.dictionary.cast(self.distinct.type)]),
+            np.delete(codes, ranges(starts + 1, sizes - 1)),
+            self.counts - np.bincount(owners, sizes - 1, len(self.counts)).astype(np.int64),
+        )
+
+    def texts(self) -> pa.Array:
+        return _joined(self.distinct.take(self.codes), self.counts)
+
+
+def disguises(words: Words, decoder: Decoder) -> pa.RecordBatch:
+    """The edits that restore disguised words and runs of lone characters.
+
+    The reading is null where the decoder lacks a count.
+    """
+
+    def read(stretches: pa.Array) -> pa.Array:
+        readings = []
+        for stretch in stretches.to_pylist():
+            try:
+                readings.append(decoder.decode(stretch))
+            except NotCached:
+                readings.append(None)
+        return pa.array(readings, stretches.type)
+
+    distinct, codes, _ = words
+    is_suspicious = _matches(distinct, _SUSPICIOUS)
+    restored = pc.replace_with_mask(distinct, is_suspicious, read(distinct.filter(is_suspicious)))
+    differs = pc.not_equal(distinct, restored).fill_null(True).to_numpy(zero_copy_only=False)[codes]
+    starts, sizes = _spaced_letters(words)
+    differs[ranges(starts, sizes)] = False
+    singles = np.flatnonzero(differs)
+    readings = [read(words.stretches(starts, sizes)), restored.take(codes[singles])]
+    starts, sizes = np.append(starts, singles), np.append(sizes, np.ones_like(singles))
+    return words.edits(starts, sizes, reading=pa.concat_arrays(readings), gain=np.ones(len(starts)))
+
+
+def read_disguise(decoder: Decoder, stretch: str) -> tuple[str, float]:
+    """The reading and gain for one stretch of `disguises`. None overlap, so all gain the same."""
+    return decoder.decode(stretch), 1.0
+
+
+def _spaced_letters(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the runs of lone characters that are decoded as one stretch."""
+    is_lone = _matches(words.distinct, _LONE_CHARACTER)[words.codes]
+    starts = np.flatnonzero(opens_run(is_lone) | opens_run(owners_of(words.counts)))
+    sizes = np.diff(starts, append=len(is_lone))
+    is_spaced = is_lone[starts] & (sizes >= _MIN_SPACED_LETTERS)
+    return starts[is_spaced], sizes[is_spaced]
+
+
+def _matches(words: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+
+
+def _joined(words: pa.Array, counts: np.ndarray, spacer: str = " ") -> pa.Array:
+    return pc.binary_join(lists(words, counts), pa.scalar(spacer, words.type))
 
 
 def _lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:

@@ -11,13 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipgrove.llm.arrays import Batches, elements, lists, opens_run, owners_of, text_slices
-from zipgrove.llm.deobfuscation import Decoder, count_grams, letter_words
+from zipgrove.llm.deobfuscation import letter_words
 from zipgrove.llm.frames import one_row_per_id, unique_texts
+from zipgrove.llm.language import Language
 from zipgrove.staging import scratch_scope, stage
 
 _STEM_LENGTHS = range(4, 9)
@@ -33,13 +33,12 @@ _FITTING_PASSES = 100
 class ToxicityModel:
     """A character language model for restoring texts, and the weights of toxic terms."""
 
-    language: Broadcast
+    language: Language
     terms: pa.Array
     weights: np.ndarray
     base_weight: float
 
     @classmethod
-    @scratch_scope()
     def fit(
         cls,
         documents: DataFrame,
@@ -53,26 +52,19 @@ class ToxicityModel:
         Labels other than 0 and 1 are ignored, and of several for one document 1 wins. Without
         toxic examples, every score is 0.
         """
-        language = documents.sparkSession.sparkContext.broadcast({"grams": count_grams(documents)})
-        known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-        drawn = one_row_per_id(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-        labelled = unique_texts(documents).join(F.broadcast(drawn), "doc_id")
-        examples = stage(_restored(labelled.select("toxic", "text"), language))
-        terms = _telling_terms(examples, max_terms)
-
-        def list_terms(batches: Batches) -> Batches:
-            for batch in text_slices(batches):
-                texts, found, _ = _occurrences(batch["text"], terms)
-                per_text = lists(found.astype(np.int32), np.bincount(texts, minlength=len(batch)))
-                yield pa.record_batch({"toxic": batch["toxic"], "terms": per_text})
-
-        listed = examples.mapInArrow(list_terms, "toxic int, terms array<int>")
-        patterns = listed.groupBy("toxic", "terms").count().toArrow()
-        return cls(language, terms, *_fit_weights(patterns, len(terms)))
+        language = Language.fit(documents)
+        with scratch_scope():
+            known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
+            shuffled = one_row_per_id(known, "doc_id").orderBy(F.xxhash64("doc_id"))
+            drawn = F.broadcast(shuffled.limit(max_examples))
+            labelled = unique_texts(documents).join(drawn, "doc_id")
+            examples = stage(language.restore(labelled.select("toxic", "text")))
+            terms = _telling_terms(examples, max_terms)
+            return cls(language, terms, *_fit_weights(_patterns(examples, terms), len(terms)))
 
     def restore(self, documents: DataFrame) -> DataFrame:
         """Each row's doc_id and its text as the model reads it."""
-        return _restored(documents.select("doc_id", "text"), self.language)
+        return self.language.restore(documents.select("doc_id", "text"))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For every row: doc_id, a `score` from 0 to 1, and the `terms` behind it, strongest first.
@@ -80,11 +72,11 @@ class ToxicityModel:
         Only the whole text counts. Null and empty texts get the score of a text without any term.
         Rows with a null or repeated id are scored like all others.
         """
-        language, terms, weights, base = self.language, self.terms, self.weights, self.base_weight
+        terms, weights, base = self.terms, self.weights, self.base_weight
 
         def score_texts(batches: Batches) -> Batches:
-            for batch in text_slices(batches):
-                texts, found, _ = _occurrences(_decoder(language).restore(batch["text"]), terms)
+            for batch in batches:
+                texts, found, _ = _occurrences(batch["text"], terms)
                 total = base + np.bincount(texts, weights[found], len(batch))
                 order = np.lexsort((-weights[found], texts))
                 order = order[weights[found[order]] >= 0.1]
@@ -93,24 +85,8 @@ class ToxicityModel:
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "terms": named})
 
         texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-        return texts.mapInArrow(score_texts, "doc_id long, score double, terms array<string>")
-
-
-def _decoder(language: Broadcast) -> Decoder:
-    """This process's decoder. It stays with the broadcast, so later tasks share its caches."""
-    held = language.value
-    if "decoder" not in held:
-        held["decoder"] = Decoder(held["grams"])
-    return held["decoder"]
-
-
-def _restored(rows: DataFrame, language: Broadcast) -> DataFrame:
-    def restore(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            restored = _decoder(language).restore(batch["text"])
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", restored)
-
-    return rows.mapInArrow(restore, rows.schema)
+        schema = "doc_id long, score double, terms array<string>"
+        return self.language.map_restored(texts, score_texts, schema)
 
 
 def _occurrences(
@@ -169,6 +145,19 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     return pa.array([row.term for row in chosen.collect()], pa.string())
 
 
+def _patterns(examples: DataFrame, terms: pa.Array) -> pa.Table:
+    """How many examples have each label and set of terms."""
+
+    def list_terms(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            texts, found, _ = _occurrences(batch["text"], terms)
+            per_text = lists(found.astype(np.int32), np.bincount(texts, minlength=len(batch)))
+            yield pa.record_batch({"toxic": batch["toxic"], "terms": per_text})
+
+    listed = examples.mapInArrow(list_terms, "toxic int, terms array<int>")
+    return listed.groupBy("toxic", "terms").count().toArrow()
+
+
 def _fit_weights(patterns: pa.Table, terms: int) -> tuple[np.ndarray, float]:
     """Fit P(toxic) = 1 - exp(-base - weights of the terms present) by expectation maximization.
 
