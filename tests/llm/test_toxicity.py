@@ -20,6 +20,13 @@ DISGUISES = {
     "dooooolt bufffoooon": "dolt buffoon",
     "n 1 t w 1 t": "nitwit",
     "d*lt": "dolt",
+    "you nit wit!": "you nitwit!",
+    "(do lt)": "(dolt)",
+    "the d o lt of": "the dolt of",
+    "buff oon's us el es s": "buffoon's useless",
+    "n1t w1t": "nitwit",
+    "niitwiit": "nitwit",
+    "doolt": "dolt",
 }
 LABELS = "doc_id long, toxic int"
 
@@ -53,6 +60,20 @@ def test_disguised_insults_score_high_wherever_they_stand(spark, model):
     assert all(row.terms[0].startswith("nitw") for row in scored if row.doc_id == 0)
 
 
+def test_stretched_and_cut_words_of_any_alphabet_are_restored(spark):
+    corpus = documents(spark, enumerate(["so blöd ist der дурак nicht"] * 50))
+    model = ToxicityModel.fit(corpus, spark.createDataFrame([], LABELS))
+    cases = {"blöööd": "blöd", "дуурак": "дурак", "bl öd": "blöd", "so bl": "so bl", "öd": "öd"}
+    restored = model.restore(documents(spark, enumerate(cases)).coalesce(1)).sort("doc_id")
+    assert [row.text for row in restored.collect()] == list(cases.values())
+
+
+def test_a_usual_spelling_stays_beside_a_commoner_shorter_one(spark):
+    corpus = documents(spark, enumerate(["as into"] * 500 + ["in to"] * 300 + ["ass"] * 10))
+    restored = Language.fit(corpus).restore(documents(spark, [(1, "ass in to")]))
+    assert restored.first().text == "ass in to"
+
+
 def test_a_rare_word_is_restored_among_very_many_commoner_grams(spark):
     # Made-up junk with over 500,000 distinct 4-grams, each commoner than those of the insult.
     rng, letters = random.Random(13), [chr(0x4E00 + number) for number in range(200)]
@@ -75,6 +96,7 @@ def test_the_size_of_the_cache_changes_no_text(spark):
 
     expected = restored()
     assert restored(cached_grams=300) == expected
+    assert restored(cached_words=3, filter_cells=1) == expected
 
 
 def test_without_examples_nothing_is_toxic(spark):

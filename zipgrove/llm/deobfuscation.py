@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import re
-import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -60,7 +59,10 @@ SPACERS = " *-._~"
 
 # The channel, as negative log-probabilities: of a disguised letter, an added spacer, a stretched
 # letter, and a digit or symbol that is meant as it stands.
-_LEET_COST, _SPACER_COST, _STRETCH_COST, _LITERAL_COST = 1.5, 1.5, 3.0, 6.0
+_LEET_COST, SPACER_COST, _STRETCH_COST, _LITERAL_COST = 1.5, 1.5, 3.0, 6.0
+# Doubled letters and spaces are common in honest text. Where nothing else hints at a disguise,
+# taking them for one costs this much more, so that a word like "worthless" keeps its spelling.
+UNHINTED_COST = 3.0
 # How many observations the shorter context is worth when it smooths a longer one.
 _SMOOTHING = 5.0
 _UNSEEN_PROBABILITY = 1e-3
@@ -70,16 +72,14 @@ _MAX_CACHED_LENGTH = 40
 _WORD_START = " " * (GRAM_LENGTH - 1)
 # No word has this character. A context followed by it stands for all grams with that context.
 _ANY = "_"
-_DOUBLED = "|".join(letter * 2 for letter in string.ascii_lowercase)
 _SUSPICIOUS = "|".join(
     [
         r"\pL[0-9!$*+@|._~-]+[\pL0-9]",
         r"[0-9!$+@|][*._~-]?\pL",
         r"""\pL[0-9$+@]{1,2}[!"'),.:;?]*$""",
-        *(letter * 3 for letter in string.ascii_lowercase),
-        f"({_DOUBLED}){{2}}",
     ]
 )
+_HINT = re.compile(rf"[{re.escape(''.join(LEETSPEAK) + SPACERS)}]|(.)\1(\1|(.)\3)")
 _LONE_CHARACTER = r"""^["'(]?[\pL0-9!$@][!"'),.:;?]*$"""
 _MIN_SPACED_LETTERS = 3
 _OPENING, _CLOSING = "\"'(", "!\"'),.:;?"
@@ -98,12 +98,31 @@ def letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pc.utf8_trim(words.cast(pa.string()), _OUTER_MARKS), codes, counts
 
 
-def count_grams(documents: DataFrame) -> DataFrame:
-    """Count every character n-gram and context in the words of all texts, as (gram, n).
+def count_words(documents: DataFrame) -> DataFrame:
+    """Count the words of all texts in lower case, as (text, n)."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            words, codes, _ = letter_words(pc.utf8_lower(batch["text"]))
+            yield pa.record_batch({"text": words, "n": np.bincount(codes, minlength=len(words))})
+
+    counted = documents.select("text").mapInArrow(count, "text string, n long")
+    return counted.where(F.col("text") != "").groupBy("text").agg(F.sum("n").alias("n"))
+
+
+def count_grams(words: DataFrame) -> DataFrame:
+    """Count every character n-gram and context in the result of `count_words`, as (gram, n).
 
     Grams have up to `GRAM_LENGTH` characters, and spaces mark a word's ends.
     """
-    counted = documents.select("text").mapInArrow(_grams, "gram string, n long")
+
+    def count(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            grams, codes, owners = _grams(batch["text"])
+            counts = np.bincount(codes, batch["n"].to_numpy()[owners]).astype(np.int64)
+            yield pa.record_batch({"gram": pa.array(grams, pa.string()), "n": counts})
+
+    counted = words.mapInArrow(count, "gram string, n long")
     longest = counted.groupBy("gram").agg(F.sum("n").alias("n"))
     context = F.concat(F.substring("gram", 1, GRAM_LENGTH - 1), F.lit(_ANY))
     endings = [
@@ -115,21 +134,16 @@ def count_grams(documents: DataFrame) -> DataFrame:
     return all_lengths.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _grams(batches: Batches) -> Batches:
-    for batch in text_slices(batches):
-        words, codes, _ = letter_words(pc.utf8_lower(batch["text"]))
-        lengths = pc.utf8_length(words).to_numpy()
-        joined = _WORD_START.join(["", *words.to_numpy(zero_copy_only=False), " "])
-        characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        per_word = np.where(lengths > 0, lengths + 1, 0)
-        starts = ranges(bounds_of(lengths + len(_WORD_START))[:-1], per_word)
-        windows = sliding_window_view(characters, GRAM_LENGTH)[starts]
-        grams = fixed_binaries(windows, 4 * GRAM_LENGTH).dictionary_encode()
-        uses = np.repeat(np.bincount(codes, minlength=len(words)), per_word)
-        counts = np.bincount(grams.indices.to_numpy(), uses).astype(np.int64)
-        if len(counts):
-            spelled = bytes_of(grams.dictionary)[0].view(f"<U{GRAM_LENGTH}")
-            yield pa.record_batch({"gram": pa.array(spelled, pa.string()), "n": counts})
+def _grams(words: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct longest grams of some words, and for every use its number and its word."""
+    lengths = pc.utf8_length(words).to_numpy()
+    joined = _WORD_START.join(["", *words.to_numpy(zero_copy_only=False), " "])
+    characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    starts = ranges(bounds_of(lengths + len(_WORD_START))[:-1], lengths + 1)
+    windows = sliding_window_view(characters, GRAM_LENGTH)[starts]
+    grams = fixed_binaries(windows, 4 * GRAM_LENGTH).dictionary_encode()
+    spelled = bytes_of(grams.dictionary)[0].view(f"<U{GRAM_LENGTH}")
+    return spelled.tolist(), grams.indices.to_numpy(), owners_of(lengths + 1)
 
 
 class NotCached(LookupError):
@@ -152,6 +166,21 @@ class Decoder:
         read = self._remembered if len(core) <= _MAX_CACHED_LENGTH else self._best_reading
         return stretch.replace(core, read(core), 1)
 
+    def cost(self, words: str) -> float:
+        """The negative log-probability of some words as they stand."""
+        return self._extend(_WORD_START, f"{words} ")[1]
+
+    def costs(self, words: pa.Array) -> np.ndarray:
+        """The `cost` of each of many single words, or NaN where a count is not cached."""
+        grams, codes, owners = _grams(words)
+        costs = []
+        for gram in grams:
+            try:
+                costs.append(self._extend(gram[:-1], gram[-1])[1])
+            except NotCached:
+                costs.append(math.nan)
+        return np.bincount(owners, np.array(costs)[codes], len(words))
+
     def _best_reading(self, stretch: str) -> str:
         # For each context that a path can end in: the cheapest one, as a list linked backwards.
         paths = {_WORD_START: (0.0, None)}
@@ -193,6 +222,7 @@ class Words(NamedTuple):
     """Some texts, as `split_words` gives them.
 
     An edit puts a `reading` in place of a `stretch`: the `size` words from `start` in text `owner`.
+    If it has a `word`, it holds only if the corpus knows the word with that key.
     """
 
     distinct: pa.Array
@@ -201,12 +231,28 @@ class Words(NamedTuple):
 
     def stretches(self, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
         """The runs of words at some places, which are counted through all texts."""
-        return _joined(self.distinct.take(self.codes[ranges(starts, sizes)]), sizes)
-
-    def edits(self, starts: np.ndarray, sizes: np.ndarray, **columns) -> pa.RecordBatch:
+        return joined_words(self.distinct.take(self.codes[ranges(starts, sizes)]), sizes)
+
+    def edits(
+        self,
+        starts: np.ndarray,
+        sizes: np.ndarray,
+        readings: pa.Array,
+        gains: np.ndarray,
+        words: pa.Array | None = None,
+    ) -> pa.RecordBatch:
         owners = owners_of(self.counts)[starts]
-        places = {"owner": owners, "start": starts - bounds_of(self.counts)[owners], "size": sizes}
-        return pa.record_batch(places | {"stretch": self.stretches(starts, sizes)} | columns)
+        return pa.record_batch(
+            {
+                "owner": owners,
+                "start": starts - bounds_of(self.counts)[owners],
+                "size": sizes,
+                "stretch": self.stretches(starts, sizes),
+                "reading": readings,
+                "gain": gains,
+                "word": pa.nulls(len(starts), pa.int64()) if words is None else words,
+            }
+        )
 
     def edited(self, edits: pa.RecordBatch) -> Words:
         """The words after some edits. Of those that overlap, the one with most `gain` is made."""
@@ -231,7 +277,7 @@ class Words(NamedTuple):
         )
 
     def texts(self) -> pa.Array:
-        return _joined(self.distinct.take(self.codes), self.counts)
+        return joined_words(self.distinct.take(self.codes), self.counts)
 
 
 def disguises(words: Words, decoder: Decoder) -> pa.RecordBatch:
@@ -250,7 +296,7 @@ def disguises(words: Words, decoder: Decoder) -> pa.RecordBatch:
         return pa.array(readings, stretches.type)
 
     distinct, codes, _ = words
-    is_suspicious = _matches(distinct, _SUSPICIOUS)
+    is_suspicious = _matches(distinct, _SUSPICIOUS) | _repeats_a_letter(distinct)
     restored = pc.replace_with_mask(distinct, is_suspicious, read(distinct.filter(is_suspicious)))
     differs = pc.not_equal(distinct, restored).fill_null(True).to_numpy(zero_copy_only=False)[codes]
     starts, sizes = _spaced_letters(words)
@@ -258,7 +304,7 @@ def disguises(words: Words, decoder: Decoder) -> pa.RecordBatch:
     singles = np.flatnonzero(differs)
     readings = [read(words.stretches(starts, sizes)), restored.take(codes[singles])]
     starts, sizes = np.append(starts, singles), np.append(sizes, np.ones_like(singles))
-    return words.edits(starts, sizes, reading=pa.concat_arrays(readings), gain=np.ones(len(starts)))
+    return words.edits(starts, sizes, pa.concat_arrays(readings), np.ones(len(starts)))
 
 
 def read_disguise(decoder: Decoder, stretch: str) -> tuple[str, float]:
@@ -275,25 +321,36 @@ def _spaced_letters(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts[is_spaced], sizes[is_spaced]
 
 
+def _repeats_a_letter(words: pa.Array) -> np.ndarray:
+    """Whether each word has a letter, of any alphabet, twice in a row."""
+    joined = " ".join(words.to_numpy(zero_copy_only=False))
+    characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    repeats = np.flatnonzero(~opens_run(characters))
+    repeats = repeats[np.strings.isalpha(characters[repeats].view("<U1"))]
+    owners = owners_of(pc.utf8_length(words).to_numpy() + 1)
+    return np.bincount(owners[repeats], minlength=len(words)) > 0
+
+
 def _matches(words: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
 
 
-def _joined(words: pa.Array, counts: np.ndarray, spacer: str = " ") -> pa.Array:
+def joined_words(words: pa.Array, counts: np.ndarray, spacer: str = " ") -> pa.Array:
     return pc.binary_join(lists(words, counts), pa.scalar(spacer, words.type))
 
 
 def _lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of equal characters, what may have been meant and at what cost."""
+    stretch_cost = _STRETCH_COST + (0.0 if _HINT.search(stretch) else UNHINTED_COST)
     for character, run in groupby(stretch):
         times = sum(1 for _ in run)
         is_plain = character.isalpha() or character == " "
         readings = [(character * times, 0.0 if is_plain else _LITERAL_COST)]
         if character in SPACERS:
-            readings.append(("", _SPACER_COST))
+            readings.append(("", SPACER_COST))
         for letter in character if character.isalpha() else LEETSPEAK.get(character, ""):
             for meant in range(1, min(times, 2) + 1):
-                cost = _LEET_COST * (letter != character) + _STRETCH_COST * (meant < times)
+                cost = _LEET_COST * (letter != character) + stretch_cost * (meant < times)
                 if cost:
                     readings.append((letter * meant, cost))
         yield readings

@@ -1,7 +1,7 @@
 """The character language model of a whole corpus, and restoring tables of texts with it.
 
-All counts stay in a table, and the most frequent are broadcast as a cache. A stretch that needs
-others gets them by a join, so the size of the cache changes the speed but never a result.
+All grams and words stay in tables, and the most frequent are broadcast as a cache. A stretch that
+needs others gets them by a join, so the size of the cache changes the speed but never a result.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -24,15 +25,19 @@ from zipgrove.llm.deobfuscation import (
     NotCached,
     Words,
     count_grams,
+    count_words,
     disguises,
     read_disguise,
 )
+from zipgrove.llm.fragments import Vocabulary, bloom_filter, fragments, keyed, read_fragments
 from zipgrove.llm.frames import settled
-from zipgrove.staging import stage
+from zipgrove.staging import stage, stage_all
 
 CACHED_GRAMS = 500_000
+# Each of these takes 8 bytes in every Python worker.
+CACHED_WORDS = FILTER_CELLS = 1 << 22
 
-_EDITS = "owner long, start long, size long, stretch string, reading string, gain double"
+_EDITS = "owner long, start long, size long, stretch string, reading string, gain double, word long"
 
 
 @dataclass
@@ -41,6 +46,7 @@ class _Cache:
 
     grams: dict[str, int]
     has_all_grams: bool
+    vocabulary: Vocabulary
 
     @cached_property
     def decoder(self) -> Decoder:
@@ -63,7 +69,10 @@ class _Pass(NamedTuple):
     read: Callable[[Decoder, str], tuple[str, float]]
 
 
-_PASSES = [_Pass(lambda words, cache: disguises(words, cache.decoder), read_disguise)]
+_JOIN = _Pass(lambda words, held: fragments(words, held.decoder, held.vocabulary), read_fragments)
+_DECODE = _Pass(lambda words, held: disguises(words, held.decoder), read_disguise)
+# Plain fragments are joined before decoding can mistake them, and disguised ones after it.
+_PASSES = [_JOIN, _DECODE, _JOIN]
 
 
 @dataclass(frozen=True)
@@ -71,17 +80,31 @@ class Language:
     """The staged counts of a corpus, and their cache."""
 
     grams: DataFrame
+    words: DataFrame
     cache: Broadcast
     is_all_cached: bool
 
     @classmethod
-    def fit(cls, documents: DataFrame, cached_grams: int = CACHED_GRAMS) -> Language:
-        grams = stage(count_grams(documents))
-        frequent = grams.orderBy(F.desc("n"), "gram").limit(cached_grams).toArrow().to_pydict()
-        counts = dict(zip(frequent["gram"], frequent["n"], strict=True))
-        has_all_grams = len(counts) == grams.count()
-        held = {"grams": counts, "has_all_grams": has_all_grams}
-        return cls(grams, documents.sparkSession.sparkContext.broadcast(held), has_all_grams)
+    def fit(
+        cls,
+        documents: DataFrame,
+        cached_grams: int = CACHED_GRAMS,
+        cached_words: int = CACHED_WORDS,
+        filter_cells: int = FILTER_CELLS,
+    ) -> Language:
+        """Count all texts. The three sizes bound the broadcast and affect only the speed."""
+        spelled = settled(count_words)(documents)
+        grams, words = stage_all(count_grams(spelled), keyed(spelled))
+        counts, has_all_grams = _most_frequent(grams, cached_grams, "gram", "n")
+        keys, has_all_words = _most_frequent(words, cached_words, "word")
+        known = np.sort(keys["word"].to_numpy().view(np.uint64))
+        held = {
+            "grams": dict(zip(counts["gram"].to_pylist(), counts["n"].to_pylist(), strict=True)),
+            "has_all_grams": has_all_grams,
+            "vocabulary": (bloom_filter(spelled, filter_cells), known, has_all_words),
+        }
+        cache = documents.sparkSession.sparkContext.broadcast(held)
+        return cls(grams, words, cache, has_all_grams and has_all_words)
 
     def restore(self, rows: DataFrame) -> DataFrame:
         """The rows with each text in lower case, with single spaces and its disguises undone."""
@@ -106,11 +129,19 @@ class Language:
         return rows.mapInArrow(lambda batches: function(restore(batches)), schema)
 
 
+def _most_frequent(counts: DataFrame, size: int, *columns: str) -> tuple[pa.Table, bool]:
+    """At most `size` of the rows with the greatest n, and whether these are all rows."""
+    is_all = counts.count() <= size
+    frequent = counts if is_all else counts.orderBy(F.desc("n")).limit(size)
+    return frequent.select(*columns).toArrow(), is_all
+
+
 def _opened(cache: Broadcast) -> _Cache:
     """This process's cache. Only plain data is broadcast, as executors may lack the package."""
     held = cache.value
     if "opened" not in held:
-        held["opened"] = _Cache(**held)
+        vocabulary = Vocabulary(*held["vocabulary"])
+        held["opened"] = _Cache(held["grams"], held["has_all_grams"], vocabulary)
     return held["opened"]
 
 
@@ -146,6 +177,8 @@ def _after_pass(rows: DataFrame, language: Language, how: _Pass) -> DataFrame:
             yield _with_texts(batch.drop_columns("edits"), _words(batch).edited(edits))
 
     found = stage(rows.select("owner", "text").mapInArrow(find, _EDITS))
+    confirmed = found.where(F.col("word").isNotNull()).join(language.words, "word", "left_semi")
+    found = found.where(F.col("word").isNull()).unionByName(confirmed)
     unread = found.where(F.col("reading").isNull()).drop("reading", "gain")
     readings = _readings(stage(unread.select("stretch").distinct()), language, how)
     edits = found.where(F.col("reading").isNotNull()).unionByName(
@@ -172,9 +205,10 @@ def _readings(stretches: DataFrame, language: Language, how: _Pass) -> DataFrame
             yield batch.append_column("grams", pa.array(asked, pa.list_(pa.string())))
 
     def read(batches: Batches) -> Batches:
+        held = _opened(cache)
         for batch in batches:
             results = [
-                how.read(_opened(cache).decoder_with(dict(counts.as_py() or []).get), stretch.as_py())
+                how.read(held.decoder_with(dict(counts.as_py() or []).get), stretch.as_py())
                 for stretch, counts in zip(batch["stretch"], batch["counts"], strict=True)
             ]
             kinds = pa.struct({"reading": pa.string(), "gain": pa.float64()})
