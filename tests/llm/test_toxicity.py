@@ -1,6 +1,7 @@
 """The insulting and disguised texts here are made up for these tests."""
 
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -99,6 +100,18 @@ def test_the_size_of_the_cache_changes_no_text(spark):
     assert restored(cached_words=3, filter_cells=1) == expected
 
 
+def test_a_rare_insult_counts_among_very_many_surer_terms(spark):
+    # Made-up words that give over 20,000 terms, each with more evidence than the insult.
+    rng = random.Random(15)
+    abuse = " ".join("".join(rng.sample(string.ascii_lowercase, 9)) for _ in range(4_000))
+    texts = [abuse] * 5 + ["dolt"] * 4 + ["fine"] * 100
+    labels = [(doc, int(text != "fine")) for doc, text in enumerate(texts)]
+    corpus = documents(spark, enumerate(texts))
+    model = ToxicityModel.fit(corpus, spark.createDataFrame(labels, LABELS))
+    assert len(model.terms) > 20_000
+    assert model.score(documents(spark, [(1, "dolt")])).first().score >= 0.7
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([], LABELS))
     assert model.score(documents(spark, [])).isEmpty()

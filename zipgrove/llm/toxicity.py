@@ -44,13 +44,12 @@ class ToxicityModel:
         documents: DataFrame,
         labels: DataFrame,
         max_examples: int = 200_000,
-        max_terms: int = 20_000,
     ) -> ToxicityModel:
         """Learn the language from all texts, and the lexicon from labels (doc_id, toxic).
 
         Of more than `max_examples` labelled documents, that many are drawn by a hash of the id.
         Labels other than 0 and 1 are ignored, and of several for one document 1 wins. Without
-        toxic examples, every score is 0.
+        toxic examples, every score is 0. Every term with enough support and evidence gets a weight.
         """
         language = Language.fit(documents)
         with scratch_scope():
@@ -59,7 +58,7 @@ class ToxicityModel:
             drawn = F.broadcast(shuffled.limit(max_examples))
             labelled = unique_texts(documents).join(drawn, "doc_id")
             examples = stage(language.restore(labelled.select("toxic", "text")))
-            terms = _telling_terms(examples, max_terms)
+            terms = _telling_terms(examples)
             return cls(language, terms, *_fit_weights(_patterns(examples, terms), len(terms)))
 
     def restore(self, documents: DataFrame) -> DataFrame:
@@ -125,8 +124,8 @@ def _count_terms(batches: Batches) -> Batches:
         yield pa.record_batch({"term": terms, "toxic": toxic, "seen": seen})
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose examples are most surely toxic more often than all examples are."""
+def _telling_terms(examples: DataFrame) -> pa.Array:
+    """All terms whose examples are surely toxic more often than all examples are."""
     total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     usual = (toxic_total + 0.5) / (total + 1)
     toxic, seen = F.sum("toxic"), F.sum("seen")
@@ -139,10 +138,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         .groupBy("term")
         .agg(F.when(is_raised, evidence).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("term", "ascending")])
     )
-    return pa.array([row.term for row in chosen.collect()], pa.string())
+    return chosen["term"].combine_chunks().cast(pa.string())
 
 
 def _patterns(examples: DataFrame, terms: pa.Array) -> pa.Table:
