@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests import golden, tangled
-from zipgrove import Registry, Warehouse, build_session
+from zipgrove import Registry, Warehouse, build_session, staging
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +61,17 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """All that is staged during the test, as pairs of the given rows and their number."""
+    seen, write_and_read = [], staging.write_and_read
+
+    def watched(rows, *args):
+        stored = write_and_read(rows, *args)
+        seen.append((rows, stored.count()))
+        return stored
+
+    monkeypatch.setattr(staging, "write_and_read", watched)
+    return seen

@@ -1,3 +1,5 @@
+from itertools import product
+
 from pyspark.sql import functions as F
 
 from tests.support import DAY, bag, edges, registry_of, zips
@@ -80,6 +82,23 @@ def test_typed_addresses_find_their_houses(spark):
     assert all(row.zip_code == (row.objectid and f"310{row.objectid}") for row in rows)
 
 
+def test_requests_are_not_paired_with_all_names_that_an_abbreviation_fits(spark, staged):
+    # Made-up streets that all begin alike, each with a house number 1.
+    names = dict(enumerate(map("".join, product(["Садов"], *["бвгджз"] * 3)), 1))
+    registry = registry_of(
+        spark,
+        addressobjects=[{"objectid": n, "level": 8, "name": name} for n, name in names.items()],
+        houses=[{"objectid": 1000 + n, "housenum": "1"} for n in names],
+        adm_hierarchy=edges((1000 + n, n) for n in names),
+    )
+    texts = [(flat, f"ул. Садов., 1, кв. {flat}") for flat in range(200)]
+    requests = spark.createDataFrame(texts, "request_id int, text string")
+
+    matches = match_addresses(requests, registry, DAY)
+    assert bag(matches.select("status", "objectid")) == {("ambiguous", 1001): len(texts)}
+    assert max(count for _, count in staged) < 10 * (len(names) + len(texts))
+
+
 def test_made_up_addresses_lead_back_to_their_houses(spark, data_dir):
     registry = Registry.from_parquet(spark, f"{data_dir}/sf0.1")
     matches = match_addresses(stage(typed_addresses(registry)), registry, DAY)

@@ -1,9 +1,12 @@
 """Matching hand-typed addresses to the registry's houses.
 
-Each stretch of a request's words is looked up among all names, past ones included, and among their
-abbreviations, also with one typo corrected. The words after a name are then tried as a house
-number, and a name in the rest as the settlement. Houses that read alike are combined beforehand,
-so a common street name and number never pair a request with thousands of houses.
+Stretches of a request's words are looked up among the spellings of all names, past ones included:
+in full or abbreviated, or with one typo corrected. A house number beside a name makes that the
+street, and a name in the rest the settlement.
+
+An abbreviation fits ever more names as the registry grows, so a request never meets the names
+themselves. Houses are filed under the spellings that requests use, and those that read alike are
+combined beforehand. Texts and spellings go by ids, so a long text is not copied with its readings.
 """
 
 from __future__ import annotations
@@ -13,16 +16,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zipgrove.codes import OBJECT_KEY
+from zipgrove.codes import CITY, OBJECT_KEY, SETTLEMENT
 from zipgrove.functions import addresses
 from zipgrove.functions.addresses import KIND_WORDS, phrase, place_kinds, words_of
-from zipgrove.operators.aggregates import current_rows, distinct_keys, greatest_by, min_by_group
-from zipgrove.operators.joins import join_lookup, join_objects, join_parent, with_keys_in
+from zipgrove.operators.aggregates import current_rows, distinct_keys, greatest_by
+from zipgrove.operators.filters import at_levels
+from zipgrove.operators.joins import (
+    join_lookup,
+    join_objects,
+    join_parent,
+    of_objects,
+    with_keys_in,
+)
 from zipgrove.operators.similarity import close_pairs
 from zipgrove.plans.trees import street_settlements
 from zipgrove.plans.zips import known_zips
 from zipgrove.registry import Registry
-from zipgrove.staging import stage, stage_all
+from zipgrove.staging import concurrently, stage, stage_all
 
 # Only a word of this many letters may have a typo.
 MIN_TYPO_LETTERS = 5
@@ -35,9 +45,12 @@ NO_ADDITIONS = 0.98
 OTHER_KIND = 0.99
 FORMER_NAME = 0.995
 
-# Stands in the index for a settlement or zip that the request does not give.
-_ANY = ""
-_ADDRESS = ["street", "number", "settlement", "zip", "with_area"]
+# These stand in the index for a settlement or zip that the request does not give.
+_ANY_PLACE = -1
+_ANY_ZIP = ""
+_NAMES = ["street", "settlement"]
+_PLACE = [*_NAMES, "with_area"]
+_ADDRESS = [*_PLACE, "number", "zip"]
 
 
 def match_addresses(requests: DataFrame, registry: Registry, day: date) -> DataFrame:
@@ -52,18 +65,28 @@ def match_addresses(requests: DataFrame, registry: Registry, day: date) -> DataF
     (the first is given), or 'unmatched' with null for region, objectid and zip_code.
     """
     named = registry.addressobjects.select(*OBJECT_KEY, phrase(words_of("name")).alias("name"))
-    names, houses, texts = stage_all(
-        named.where(F.col("name") != "").distinct(), _houses(registry, day), _parsed(requests)
+    named = named.where(F.col("name") != "").distinct()
+    (names, houses, texts), streets = concurrently(
+        requests.sparkSession,
+        lambda: stage_all(named, _houses(registry, day), _parsed(requests)),
+        lambda: stage(_streets(registry)),
+    )
+    spelt = stage(_spelt(names, registry))
+    spellings = spelt.groupBy("spelling", "cuts").agg(F.max("of_settlement").alias("of_settlement"))
+    spellings, numbers = stage_all(
+        _with_id(spellings, "spelling_id"), _typed_numbers(texts, houses)
     )
-    namings = stage(_namings(texts, stage(distinct_keys(names, ["name"]))))
-    numbered = join_parent(houses, names.withColumnRenamed("name", "street"))
-    attempts = _attempts(namings, texts, _most_words(houses, "number"))
-    attempts = stage(with_keys_in(attempts, numbered, ["street", "number"]))
-    index = _index(with_keys_in(numbered, attempts, ["street", "number"]), names, registry)
+    namings = stage(_namings(texts, spellings))
+    used = with_keys_in(spellings, _large(namings), ["spelling_id"])
+    used = join_lookup(spelt, _large(used), ["spelling", "cuts"]).select("name", "spelling_id")
+    places = _places(streets, stage(join_lookup(names, _large(used), ["name"])))
+    attempts = with_keys_in(_attempts(namings, numbers), _large(places), _NAMES)
+    readings = stage(_readings(attempts, texts))
+    index = _index(houses, streets, places, readings)
 
     unexplained = F.array_except("others", F.coalesce("area", F.array()))
     fits = (F.size(unexplained) == 0) & (F.col("is_settlement") | ~F.col("street_last"))
-    is_unplaced = (F.col("settlement") == _ANY) & ~F.col("is_settlement")
+    is_unplaced = (F.col("settlement") == _ANY_PLACE) & ~F.col("is_settlement")
     score = (
         F.col("fit")
         * F.pow(LOOSE_NAME, F.col("loose") + is_unplaced.cast("int"))
@@ -71,12 +94,13 @@ def match_addresses(requests: DataFrame, registry: Registry, day: date) -> DataF
         * _factor(~F.arrays_overlap("kind", "kinds"), OTHER_KIND)
     )
     per_score = (
-        join_lookup(_readings(attempts, namings), index, _ADDRESS)
+        join_lookup(_with_and_without_zip(readings, "typed_zip"), _large(index), _ADDRESS)
         .where(fits)
-        .groupBy("text", F.round(score, 6).alias("score"))
+        .groupBy("text_id", F.round(score, 6).alias("score"))
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
-    best = greatest_by(per_score, ["text"], ["score"])
+    best = greatest_by(per_score, ["text_id"], ["score"])
+    best = _large(best.join(_large(texts.select("text_id", "text")), "text_id"))
     is_single = F.col("first") == F.col("last")
     status = F.when(is_single, "matched").when(~is_single, "ambiguous").otherwise("unmatched")
     return join_lookup(requests.select("request_id", "text"), best, ["text"], "left").select(
@@ -84,6 +108,11 @@ def match_addresses(requests: DataFrame, registry: Registry, day: date) -> DataF
     )
 
 
+def _large(rows: DataFrame) -> DataFrame:
+    """Have a join with these rows shuffled. They pack so well that Spark takes them for small."""
+    return rows.hint("merge")
+
+
 def _factor(flaw: Column, factor: float) -> Column:
     return F.when(flaw, factor).otherwise(1.0)
 
@@ -92,8 +121,13 @@ def _between(words: Column | str, start: Column, end: Column) -> Column:
     return F.slice(words, start + 1, end - start)
 
 
-def _most_words(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.max(F.size(F.split(column, " ")))).first()[0] or 1
+def _with_id(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row its own id, none negative. The ids hold only once the rows are staged."""
+    return rows.withColumn(name, F.monotonically_increasing_id())
+
+
+def _with_and_without_zip(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn("zip", F.explode(F.array_compact(F.array(F.lit(_ANY_ZIP), column))))
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
@@ -108,6 +142,7 @@ def _parsed(requests: DataFrame) -> DataFrame:
             place_kinds("text").alias("kinds"),
             addresses.without_zip_and_flat(words).alias("words"),
         )
+        .transform(_with_id, "text_id")
     )
 
 
@@ -115,23 +150,46 @@ def _houses(registry: Registry, day: date) -> DataFrame:
     """Each active house with its parent and zip, under each `number` for it, with its `fit`."""
     houses = current_rows(registry.houses, "housenum", "addnum1", "addnum2")
     houses = join_objects(houses, current_rows(registry.adm_hierarchy, "parentobjid"))
-    houses = join_objects(houses, known_zips(registry.houses_params, day), "left").withColumns(
-        {
-            "bare": phrase(words_of("housenum")),
-            "full": phrase(words_of(F.concat_ws(" ", "housenum", "addnum1", "addnum2"))),
-        }
+    houses = join_objects(houses, known_zips(registry.houses_params, day), "left")
+    written = F.concat_ws(" ", "housenum", "addnum1", "addnum2").alias("written")
+    houses = stage(houses.select(*OBJECT_KEY, "parentobjid", "zip_code", "housenum", written))
+    different = distinct_keys(houses, ["written", "housenum"]).withColumns(
+        {"bare": phrase(words_of("housenum")), "full": phrase(words_of("written"))}
     )
     full, bare = F.col("full"), F.col("bare")
     shorter = {NO_ADDITIONS: bare, OTHER_ZEROS: F.regexp_replace(full, r"\A0+(?=[0-9])", "")}
     numbers = {1.0: full} | {fit: F.nullif(number, full) for fit, number in shorter.items()}
     forms = [F.struct(numbers[fit].alias("number"), F.lit(fit).alias("fit")) for fit in numbers]
-    return (
-        houses.where(bare != "")
-        .select(*OBJECT_KEY, "parentobjid", "zip_code", F.inline(F.array(*forms)))
-        .dropna(subset="number")
+    read = stage(different).where(bare != "")
+    read = read.select("written", "housenum", F.inline(F.array(*forms))).dropna(subset="number")
+    return join_lookup(houses, read, ["written", "housenum"]).drop("written", "housenum")
+
+
+def _streets(registry: Registry) -> DataFrame:
+    """Each parent of houses with its settlement, its kind and the words of the `area` around it."""
+    is_settlement = F.col("settlement_objectid").eqNullSafe(F.col("objectid"))
+    return street_settlements(registry).select(
+        *OBJECT_KEY,
+        is_settlement.alias("is_settlement"),
+        F.when(~is_settlement, F.col("settlement_objectid")).alias("settlement_objectid"),
+        phrase(words_of(F.get("path.name", 0))).alias("current_name"),
+        place_kinds(F.get("path.typename", 0)).alias("kind"),
+        words_of(phrase(F.slice("path.name", 2, F.size("path")))).alias("area"),
     )
 
 
+def _spelt(names: DataFrame, registry: Registry) -> DataFrame:
+    """Each name with each `spelling`, how many words that `cuts`, and whether `of_settlement`."""
+    settlements = at_levels(registry.addressobjects, [CITY, SETTLEMENT])
+    name, flag = F.col("name"), F.col("of_settlement")
+    marked = names.select(name, F.lit(False).alias("of_settlement"))
+    marked = marked.union(of_objects(names, _large(settlements)).select(name, F.lit(True)))
+    different = marked.groupBy(name).agg(F.max(flag).alias("of_settlement"))
+    shortened = F.explode_outer(F.array_distinct(addresses.abbreviations(name)))
+    in_full = different.select(name, flag, name.alias("spelling"), F.lit(0).alias("cuts"))
+    return in_full.union(different.select(name, flag, shortened, F.lit(1))).dropna()
+
+
 def _corrections(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Each `typed` word with each word of a name, `meant`, that is one slip away."""
 
@@ -149,96 +207,137 @@ def _corrections(texts: DataFrame, names: DataFrame) -> DataFrame:
     return edited.union(swapped).toDF("typed", "meant")
 
 
-def _namings(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """Each `name` that the words of a text from `start` to `end` stand for, and whether `loose`."""
-    place, meant = F.col("place"), F.col("meant")
-    words = texts.select("text", "words", F.posexplode("words").alias("place", "typed"))
-    mended = F.transform("words", lambda word, i: F.when(i == place, meant).otherwise(word))
-    corrected = join_lookup(words, _corrections(texts, names), ["typed"])
-
-    # Each stretch starts at a word as it was typed, or reaches back from a corrected one.
-    longest = _most_words(names, "name")
-    starts = F.explode(F.sequence(F.greatest(place - longest + 1, F.lit(0)), place))
-    ends = F.sequence(place + 1, F.least(F.col("start") + longest, F.size("words")))
-    stretches = (
-        words.select("text", "words", "place", place.alias("start"), F.lit(0).alias("typos"))
-        .union(corrected.select("text", mended, "place", starts, F.lit(1)))
-        .withColumn("end", F.explode(ends))
-        .withColumn("spelling", phrase(_between("words", F.col("start"), F.col("end"))))
-    )
-    name = F.col("name")
-    spellings = names.select(name, name.alias("spelling"), F.lit(0).alias("cuts")).union(
-        names.select(name, F.explode_outer(addresses.abbreviations(name)), F.lit(1))
-    )
-    found = join_lookup(stretches.drop("words"), stage(spellings.dropna()), ["spelling"])
-    found = found.withColumn("loose", F.col("typos") + F.col("cuts")).where(F.col("loose") <= 1)
-    return min_by_group(found, ["text", "start", "end", "name"], "loose")
+def _openings(phrases: DataFrame, column: str) -> DataFrame:
+    """The first `word` of each phrase, and the phrase's `length` in words."""
+    words = F.split(column, " ")
+    return phrases.select(words[0].alias("word"), F.size(words).alias("length"))
 
 
-def _attempts(namings: DataFrame, texts: DataFrame, longest_number: int) -> DataFrame:
-    """Each naming as a `street` with each `number` beside it; both lie from `since` to `until`."""
-    start, end, size = F.col("start"), F.col("end"), F.size("words")
-    street_last = end == size
-    untils = F.sequence(F.least(end + 1, size), F.least(end + longest_number, size))
-    number = F.when(street_last, _between("words", F.lit(0), start))
+def _stretches(texts: DataFrame, openings: DataFrame) -> DataFrame:
+    """Each `stretch` of a text, from `start` to `end`, that begins and measures like a phrase."""
+    start, end = F.col("start"), F.col("end")
+    lengths = openings.groupBy("word").agg(F.collect_set("length").alias("lengths"))
+    words = texts.select("text_id", F.posexplode("words").alias("start", "word"))
     return (
-        join_lookup(namings, texts, ["text"])
-        .withColumn("until", F.explode(untils))
+        join_lookup(words, _large(lengths), ["word"])
+        .join(_large(texts), "text_id")
+        .withColumn("end", F.explode(F.transform("lengths", lambda length: start + length)))
+        .where(end <= F.size("words"))
         .select(
-            *[*texts.columns, "loose", "until"],
-            F.when(street_last, 0).otherwise(start).alias("since"),
-            street_last.alias("street_last"),
-            F.col("name").alias("street"),
-            phrase(number.otherwise(_between("words", end, F.col("until")))).alias("number"),
+            *["text_id", start, end],
+            (end == F.size("words")).alias("is_last"),
+            phrase(_between("words", start, end)).alias("stretch"),
         )
     )
 
 
-def _readings(attempts: DataFrame, namings: DataFrame) -> DataFrame:
-    """Each attempt as an address, with and without settlement and zip, and its `others` words."""
+def _typed_numbers(texts: DataFrame, houses: DataFrame) -> DataFrame:
+    """Each stretch of a text, from `number_start` to `number_end`, that is a house's `number`."""
+    known = stage(distinct_keys(houses, ["number"]))
+    typed = _stretches(texts, _openings(known, "number")).drop("is_last")
+    typed = typed.toDF("text_id", "number_start", "number_end", "number")
+    return with_keys_in(typed, known, ["number"])
+
+
+def _namings(texts: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each spelling_id that a text's words from `start` to `end` stand for, and whether `loose`."""
+    names = spellings.where(F.col("cuts") == 0).select(F.col("spelling").alias("name"))
+    corrections = stage(_corrections(texts, names))
+    openings = _openings(names, "name").toDF("meant", "length").distinct()
+    mistyped = join_lookup(corrections, _large(openings), ["meant"]).select("typed", "length")
+    stretches = stage(_stretches(texts, _openings(spellings, "spelling").union(mistyped)))
+
+    stretch, place, meant = F.col("stretch"), F.col("place"), F.col("meant")
+    different, words = distinct_keys(stretches, ["stretch"]), F.split(stretch, " ")
+    typed = different.select(stretch, F.posexplode(words).alias("place", "typed"))
+    mended = F.transform(words, lambda word, i: F.when(i == place, meant).otherwise(word))
+    corrected = join_lookup(typed, _large(corrections), ["typed"])
+    tried = different.select(stretch, stretch.alias("spelling"), F.lit(0).alias("typos"))
+    tried = tried.union(corrected.select(stretch, phrase(mended), F.lit(1)))
+    found = (
+        join_lookup(tried, _large(spellings), ["spelling"])
+        .withColumn("loose", F.col("typos") + F.col("cuts"))
+        .where(F.col("loose") <= 1)
+        .select(stretch, "spelling_id", "of_settlement", "loose")
+    )
+    return join_lookup(stretches, _large(found), ["stretch"]).drop("stretch")
+
+
+def _attempts(namings: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Each naming as a `street` with a `number` beside it, with each `settlement` and with none.
+
+    Street and number lie from `since` to `until`, and the settlement from `start` to `end`.
+    """
+    since, until, start, end = map(F.col, ["since", "until", "start", "end"])
+    leads = F.col("is_last") & (F.col("number_start") == 0) & (F.col("number_end") == start)
+    numbered = namings.join(_large(numbers), "text_id")
+    numbered = numbered.where(leads | (F.col("number_start") == end)).select(
+        *["text_id", "number", "loose", "of_settlement"],
+        F.col("spelling_id").alias("street"),
+        F.col("is_last").alias("street_last"),
+        F.least(start, "number_start").alias("since"),
+        F.greatest(end, "number_end").alias("until"),
+    )
+    places = namings.withColumnsRenamed({"spelling_id": "settlement", "loose": "loose_place"})
+    placed = numbered.join(_large(places.where("of_settlement").drop("of_settlement")), "text_id")
+    placed = placed.where((end <= since) | (start >= until))
+    placed = placed.withColumn("loose", F.col("loose") + F.col("loose_place"))
+    unplaced = numbered.withColumns({"settlement": F.lit(_ANY_PLACE), "start": since, "end": since})
+    return placed.select(unplaced.columns).union(unplaced)
+
+
+def _readings(attempts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each attempt with its text's typed_zip and kinds, and the `others` among its words.
+
+    Other words can only be an area, so an attempt that has some needs a settlement.
+    """
     since, until, start, end = map(F.col, ["since", "until", "start", "end"])
-    places = namings.withColumnsRenamed({"name": "settlement", "loose": "loose_place"})
-    placed = attempts.join(places, "text").where((end <= since) | (start >= until))
-    placed = placed.withColumn("loose", F.col("loose") + F.col("loose_place")).drop("loose_place")
-    unplaced = attempts.withColumns({"settlement": F.lit(_ANY), "start": since, "end": since})
 
     def is_other(_: Column, place: Column) -> Column:
         return ~place.between(since, until - 1) & ~place.between(start, end - 1)
 
+    may_have_place = F.col("of_settlement") | (F.col("settlement") != _ANY_PLACE)
     return (
-        placed.unionByName(unplaced)
+        join_lookup(attempts, _large(texts), ["text_id"])
         .withColumn("others", F.array_except(F.filter("words", is_other), F.lit(KIND_WORDS)))
         .withColumn("with_area", F.size("others") > 0)
-        .withColumn("zip", F.explode(F.array_compact(F.array(F.lit(_ANY), "typed_zip"))))
+        .where(may_have_place | ~F.col("with_area"))
+        .drop("text", "words", "since", "until", "start", "end", "of_settlement")
     )
 
 
-def _index(houses: DataFrame, names: DataFrame, registry: Registry) -> DataFrame:
-    """The `first` and `last` house of each address, with what a request's score depends on.
+def _places(streets: DataFrame, names: DataFrame) -> DataFrame:
+    """Each street under each spelling_id of it, with each of its `settlement` and with none."""
+    named = join_objects(streets, _large(names)).select(
+        *[*OBJECT_KEY, "is_settlement", "settlement_objectid"],
+        F.col("spelling_id").alias("street"),
+        (F.col("name") != F.col("current_name")).alias("is_former"),
+    )
+    settlements = names.select(*OBJECT_KEY, "spelling_id")
+    settlements = settlements.toDF("settlement_objectid", "region", "settlement")
+    placed = join_lookup(named, _large(settlements), ["settlement_objectid", "region"])
+    unplaced = named.withColumn("settlement", F.lit(_ANY_PLACE))
+    return placed.unionByName(unplaced).drop("settlement_objectid")
+
+
+def _index(
+    houses: DataFrame, streets: DataFrame, places: DataFrame, readings: DataFrame
+) -> DataFrame:
+    """The `first` and `last` house of each address that is read, with what a score depends on.
 
     The words of the `area` around a street are kept only for addresses with a settlement.
     """
-    is_settlement = F.col("settlement_objectid").eqNullSafe(F.col("objectid"))
-    streets = street_settlements(registry).select(
-        *OBJECT_KEY,
-        is_settlement.alias("is_settlement"),
-        F.when(~is_settlement, F.col("settlement_objectid")).alias("settlement_objectid"),
-        phrase(words_of(F.get("path.name", 0))).alias("current_name"),
-        place_kinds(F.get("path.typename", 0)).alias("kind"),
-        words_of(phrase(F.slice("path.name", 2, F.size("path")))).alias("area"),
-    )
-    houses = stage(join_parent(houses, stage(streets)))
-    settlements = names.toDF("settlement_objectid", "region", "settlement")
-    placed = join_lookup(houses, settlements, ["settlement_objectid", "region"])
-
-    has_place = F.col("is_settlement") | (F.col("settlement") != _ANY)
+    has_place = F.col("is_settlement") | (F.col("settlement") != _ANY_PLACE)
+    with_area = F.explode(F.array_distinct(F.array(F.lit(False), has_place)))
+    places = places.withColumn("with_area", with_area).drop("is_settlement")
+    filed = join_parent(_large(houses), with_keys_in(places, _large(readings), _PLACE))
+    filed = with_keys_in(filed, _large(readings), [*_PLACE, "number"])
     house = F.struct("region", "objectid", "zip_code")
     return (
-        placed.unionByName(houses.withColumn("settlement", F.lit(_ANY)))
-        .withColumn("zip", F.explode(F.array_compact(F.array(F.lit(_ANY), "zip_code"))))
-        .withColumn("with_area", F.explode(F.array_distinct(F.array(F.lit(False), has_place))))
+        join_parent(filed, _large(streets))
+        .transform(_with_and_without_zip, "zip_code")
         .withColumn("area", F.when(F.col("with_area"), F.col("area")))
-        .withColumn("fit", F.col("fit") * _factor(F.expr("street != current_name"), FORMER_NAME))
+        .withColumn("fit", F.col("fit") * _factor(F.col("is_former"), FORMER_NAME))
         .groupBy(*_ADDRESS, "area", "kind", "is_settlement", "fit")
         .agg(F.min(house).alias("first"), F.max(house).alias("last"))
     )
