@@ -8,6 +8,7 @@ from xml.sax.saxutils import escape
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from zipgrove import Registry, tables
@@ -116,3 +117,21 @@ def final_plan(rows):
     """Run a DataFrame and return the physical plan that it ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def broadcasts(rows):
+    """Whether Spark plans to broadcast anything for a DataFrame."""
+    return "BroadcastExchange" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def most_tasks_in_a_stage(spark, action):
+    """Run an action, and return the number of tasks in its widest stage."""
+    context = spark.sparkContext
+
+    def next_stage():
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    first = next_stage()
+    action()
+    stages = map(context.statusTracker().getStageInfo, range(first, next_stage()))
+    return max(stage.numTasks for stage in stages if stage)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from tests.support import bag
+from tests.support import bag, broadcasts
 from zipgrove.operators import graph
 from zipgrove.staging import stage
 
@@ -158,3 +158,12 @@ def test_chain_ends(spark, pointers):
 def test_chain_ends_when_one_chain_takes_up_the_whole_graph(spark, size):
     chain = {node: node + 1 for node in range(size - 1)}
     check_chain_ends(spark, [{**chain, size - 1: last} for last in [None, *range(size)]])
+
+
+def test_spreading_sends_no_part_of_the_graph_through_the_driver(spark, staged):
+    columns = "region bigint, node bigint"
+    links = spark.createDataFrame([(1, n, n + 1) for n in range(9)], f"{columns}, target bigint")
+    values = spark.createDataFrame([(1, 0, 7)], f"{columns}, value bigint")
+    reached = graph.spread_min(stage(values), stage(links), ["region"])
+    assert bag(reached.select("node", "value")) == bag((n, 7) for n in range(10))
+    assert not any(broadcasts(rows) for rows, _ in staged)

@@ -42,6 +42,8 @@ def spread_min(values: DataFrame, edges: DataFrame, scope: Sequence[str]) -> Dat
     `values` has one row per starting node and any number of value columns. Taking the minimum at
     every hop keeps each step no larger than the graph. In a deep graph, shortcuts of doubling
     length bring the passes down to the logarithm of the depth. Both inputs should be staged.
+
+    Both sides of each join are about as large as the graph, so neither is ever broadcast.
     """
     key = ["node", *scope]
     columns = [column for column in values.columns if column not in key]
@@ -52,7 +54,8 @@ def spread_min(values: DataFrame, edges: DataFrame, scope: Sequence[str]) -> Dat
     while step.pending:
         frontier, routes = step.rows.where(improved), edges
         if passes >= _PLAIN_PASSES:
-            jumps = stage(_look_ahead(jumps, jumps, scope).select(*key, "ahead.target"))
+            doubled = _look_ahead(jumps.hint("merge"), jumps, scope)
+            jumps = stage(doubled.select(*key, "ahead.target"))
             frontier, routes = step.rows, edges.unionByName(jumps)
         step = step.then(_spread_pass(step.rows, frontier, routes, scope, columns), improved)
         passes += 1
@@ -70,7 +73,7 @@ def _spread_pass(
     key = ["node", *scope]
     offers = [state.select(*key, *columns, F.lit(True).alias("moved"))]
     for hop in range(1, _HOPS_PER_PASS + 1):
-        arrived = frontier.join(edges, key).withColumn("node", F.col("target"))
+        arrived = frontier.join(edges.hint("merge"), key).withColumn("node", F.col("target"))
         frontier = min_by_group(arrived.dropna(subset="node"), key, *columns)
         offers.append(frontier.withColumn("moved", F.lit(hop < _HOPS_PER_PASS)))
 

@@ -25,7 +25,13 @@ from zipgrove.operators.aggregates import (
     union_all,
 )
 from zipgrove.operators.filters import active_only, valid_on, with_objectids
-from zipgrove.operators.joins import join_objects, join_parent, of_objects, with_keys_in
+from zipgrove.operators.joins import (
+    join_objects,
+    join_parent,
+    of_objects,
+    shuffle_if_many,
+    with_keys_in,
+)
 from zipgrove.staging import Step, concurrently, stage, stage_all
 
 ANCESTOR_KEY = ["ancestor_objectid", "region"]
@@ -142,7 +148,8 @@ class Tree:
     @cached_property
     def passable(self) -> DataFrame:
         """The links of passable objects; staged."""
-        return stage(parent_links(of_objects(self.edges, self.objects)))
+        edges = shuffle_if_many(self.edges, self.objects.count())
+        return stage(parent_links(of_objects(edges, self.objects)))
 
     def ancestry(self, wanted: DataFrame) -> DataFrame:
         """Each passable object with those passable objects at or above it that are `wanted`."""
@@ -167,7 +174,7 @@ class Tree:
             lambda: self.passable,
         )
         received = graph.spread_min(starts, as_graph(passable), ["region"])
-        return of_objects(received.withColumnRenamed("node", "objectid"), passable)
+        return of_objects(received.withColumnRenamed("node", "objectid"), passable.hint("merge"))
 
 
 def ancestors(edges: DataFrame, starts: DataFrame, max_depth: int) -> DataFrame:

@@ -17,6 +17,7 @@ from zipgrove.operators.aggregates import distinct_keys
 from zipgrove.operators.filters import of_param_types, valid_on
 
 MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_KEYS = 100_000
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -27,6 +28,14 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def shuffle_if_many(rows: DataFrame, keys: int) -> DataFrame:
+    """Have the next join of these rows shuffled if it is with too many keys to broadcast.
+
+    Spark goes by the size of Parquet files, in which keys take a fraction of their size in memory.
+    """
+    return rows.hint("merge") if keys > MAX_BROADCAST_KEYS else rows
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -112,7 +112,8 @@ def settlement_zip_origins(registry: Registry, day: date) -> DataFrame:
         F.min(F.when(is_well_formed_zip(zip_code), zip_code)).alias("well_formed_zip"),
     )
     tree = administrative_tree(registry)
-    reached = of_objects(tree.propagate_up(per_house), at_levels(tree.objects, SETTLEMENT_LEVELS))
+    settlements = at_levels(tree.objects, SETTLEMENT_LEVELS)
+    reached = of_objects(tree.propagate_up(per_house), settlements.hint("merge"))
     return reached.select("region", "objectid", "origin.*", "well_formed_zip")
 
 
