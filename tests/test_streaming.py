@@ -2,16 +2,29 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, bag, duck, final_plan, frame, local_path, write_files, xml_text
+from tests.support import (
+    DAY,
+    bag,
+    duck,
+    final_plan,
+    frame,
+    local_path,
+    most_tasks_in_a_stage,
+    write_files,
+    write_snapshot,
+    xml_text,
+)
 from zipgrove import Registry, Warehouse
 from zipgrove.jobs.importing import QUARANTINE
-from zipgrove.queries import streams_sql
+from zipgrove.queries import streams, streams_sql
 from zipgrove.queries.snapshot import DAY_AFTER_DELTAS
+from zipgrove.session import MANY_FILES_SETTINGS
 from zipgrove.sources.files import Location
 from zipgrove.staging import concurrently
 from zipgrove.streaming import deliveries, monitoring, zips
@@ -99,6 +112,27 @@ def test_watching_dumps_sets_bad_input_aside_once(spark, warehouse, tmp_path):
     assert {row.path[-5] for row in warehouse.read(CUT_OFF_FILES).collect()} == {"b", "c"}
 
 
+def test_arriving_files_do_not_cost_a_task_each(spark, tmp_path):
+    count = 100 + 10 * spark.sparkContext.defaultParallelism
+    files = [
+        {
+            "path": f"full_20241029/01/AS_HOUSES_PARAMS_2024_{n}.xml",
+            "received_at": datetime(2024, 10, 29, tzinfo=UTC),
+            "content": xml_text(HOUSES_PARAMS, [{"ID": n, "OBJECTID": n}]),
+        }
+        for n in range(count)
+    ]
+    folder = write_snapshot(tmp_path, {"dump_files": files})
+    before = [*map(spark.conf.get, MANY_FILES_SETTINGS)]
+
+    def load():
+        stored = streams.stream_dump_import(spark, folder)
+        assert bag(stored) == bag([("houses_params", 1, count, 0, None)])
+
+    assert most_tasks_in_a_stage(spark, load) < count / 3
+    assert [*map(spark.conf.get, MANY_FILES_SETTINGS)] == before
+
+
 def test_no_job_that_joins_keeps_state_in_its_checkpoint(after_a_bumpy_feed):
     with_state = local_path(after_a_bumpy_feed.location).glob("_checkpoints/*/state")
     totals = {monitoring.HOURLY_LOAD.name, monitoring.LOAD_SLOTS.name}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, data_files, final_plan, frame, local_path, zips
+from tests.support import bag, broadcasts, data_files, final_plan, frame, local_path, zips
 from zipgrove import Warehouse, staging
 from zipgrove.jobs import maintenance, storage
 from zipgrove.sources.files import Location
@@ -194,3 +194,17 @@ def test_staging_uses_the_shared_folder_and_frees_it_after_a_scope(spark, settin
         assert staging.stage(spark.range(3)).count() == 3
         assert local_path(staging.scratch_folder(spark)).parent == tmp_path
     assert not list(tmp_path.iterdir())
+
+
+def test_a_large_merge_sends_no_keys_through_the_driver(spark, filled, monkeypatch):
+    seen, swap = [], filled._swap
+
+    def watched_swap(table, rows, *args, **kwargs):
+        seen.append(broadcasts(rows))
+        swap(table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(filled, "_swap", watched_swap)
+    changes = spark.range(150_000).selectExpr("1L AS region", "id", "'new' AS note")
+    merged = filled.merge(NOTES, staging.stage(changes), rank=["note"])
+    assert bag(merged.groupBy("note").count()) == bag([("new", 150_000), ("c", 1), ("d", 1)])
+    assert seen == [False]

@@ -23,7 +23,7 @@ from zipgrove.plans import consistency, history, integrity, lookups, profiles, s
 from zipgrove.plans.directories import house_card
 from zipgrove.plans.matching import match_addresses
 from zipgrove.registry import Registry
-from zipgrove.session import build_session
+from zipgrove.session import build_session, many_files
 from zipgrove.sources.dump import Dump
 from zipgrove.sources.dump_writer import export_dump
 from zipgrove.sources.files import Location
@@ -108,7 +108,8 @@ def load_cities(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def watch(warehouse: Warehouse, args: Arguments) -> None:
     """Merge the files that have arrived in a folder of dumps since the last time."""
-    drain(watch_dumps(Location(warehouse.spark, args.dump), warehouse))
+    with many_files(warehouse.spark):
+        drain(watch_dumps(Location(warehouse.spark, args.dump), warehouse))
 
 
 def cluster(warehouse: Warehouse, _: Arguments) -> None:

@@ -172,7 +172,8 @@ def account_for(files: DataFrame, records: DataFrame, warehouse: Warehouse, load
     counts = records.groupBy(F.col("file").alias("path")).agg(
         count_rows("rows_read"), F.count_if(F.col("fault").isNull()).alias("rows_loaded")
     )
-    per_file = files.join(counts, "path", "left").fillna(0, ["rows_read", "rows_loaded"])
+    per_file = files.join(counts.hint("merge"), "path", "left")
+    per_file = per_file.fillna(0, ["rows_read", "rows_loaded"])
 
     def enter(table: Table, rows: DataFrame) -> None:
         warehouse.replace(table, rows.withColumn("load_id", F.lit(load)), [load])

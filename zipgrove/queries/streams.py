@@ -16,6 +16,7 @@ from zipgrove import tables
 from zipgrove.operators.aggregates import count_rows, union_labelled
 from zipgrove.queries.snapshot import DAY_AFTER_DELTAS, open_snapshot
 from zipgrove.registry import Registry
+from zipgrove.session import many_files
 from zipgrove.sources.dump_writer import unpack_files
 from zipgrove.staging import scratch_folder
 from zipgrove.streaming import deliveries, monitoring, zips
@@ -33,7 +34,8 @@ def stream_dump_import(spark: SparkSession, folder: str) -> DataFrame:
     job = watch_dumps(root, warehouse)
     for wave in in_arrival_order(registry.read(tables.DUMP_FILES), WAVES):
         unpack_files(wave, root)
-        drain(job)
+        with many_files(spark):
+            drain(job)
     columns = ["region", "from_delta", "updatedate"]
     stored = {table.name: warehouse.read(table).select(columns) for table in tables.REGIONAL_TABLES}
     return union_labelled(stored).groupBy("table_name", "region").agg(

@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# For dumps that come in very many small files.
+MANY_FILES_SETTINGS = {
+    # The region folders of twenty dumps are listed sooner without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    # By default, each file that a scan names is looked up by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # By default, a task reads at most 32 files, however small they are.
+    "spark.sql.files.openCostInBytes": "128k",
+}
+
 # These only make jobs faster. Results are the same in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +35,10 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+_lock = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_set_aside: dict[SparkSession, dict[str, str]] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,3 +48,28 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def many_files(spark: SparkSession) -> Iterator[None]:
+    """Apply the `MANY_FILES_SETTINGS` until the session's last such block ends."""
+    with _lock:
+        if not _open_blocks[spark]:
+            _set_aside[spark] = _exchange(spark, MANY_FILES_SETTINGS)
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _exchange(spark, _set_aside.pop(spark))
+
+
+def _exchange(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Change settings, and return what they were."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before

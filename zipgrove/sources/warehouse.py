@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from zipgrove.operators.filters import project_to
-from zipgrove.operators.joins import with_keys_in, without_keys_in
+from zipgrove.operators.joins import shuffle_if_many, with_keys_in, without_keys_in
 from zipgrove.operators.ordering import in_even_ranges
 from zipgrove.operators.updates import merge_ranked
 from zipgrove.sources.files import Location, literal_glob
@@ -172,10 +172,12 @@ class Warehouse:
         if touched == []:
             return self.read(table)
         self._finish_pending(table, touched)
-        files = self._files_with_keys(table, changes, touched)
+        count = changes.count()
+        files = self._files_with_keys(table, shuffle_if_many(changes, count), touched)
         folder = self._folders[table.name]
         paths = [literal_glob(f"{folder}/{file}") for file in files]
         stored = self.spark.read.schema(schema).option("basePath", str(folder)).parquet(*paths)
+        stored = shuffle_if_many(stored, count)
         if rank:
             merged = merge_ranked(stored, project_to(changes, schema), table.key, rank)
         else:

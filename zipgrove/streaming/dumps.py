@@ -22,6 +22,7 @@ from zipgrove.sources.dump import (
 )
 from zipgrove.sources.files import Location
 from zipgrove.sources.warehouse import Warehouse
+from zipgrove.staging import stage
 from zipgrove.streaming.feeds import for_each_batch
 from zipgrove.tables import REGIONAL_TABLES, DumpTable, Table
 
@@ -43,6 +44,8 @@ def watch_dumps(
     A file is read once, so it must be moved into place only when it is complete. Rejected records
     go to the quarantine, and CUT_OFF_FILES lists the files that loaded nothing. Dumps are ranked
     by the dates in their folders' names, so an undated folder is passed over with a warning.
+
+    If files come by the thousand, run the job within `session.many_files`.
     """
     dated = {str(folder) for folder in dump_folders(root)}
     for folder in {path[:-3] for path in root.glob("*/[0-9][0-9]", folders=True)} - dated:
@@ -50,11 +53,13 @@ def watch_dumps(
 
     def merge(records: DataFrame, number: int) -> None:
         # The stream passes over empty files, so the folder is listed; only new files are opened.
-        new = without_keys_in(find_files(root, tables), warehouse.read(WATCHED_FILES), ["path"])
+        found = find_files(root, tables).hint("merge")
+        new = without_keys_in(found, warehouse.read(WATCHED_FILES), ["path"])
         warehouse.append(WATCHED_FILES, with_cut_off(new, root).hint("rebalance"))
         files = warehouse.read(WATCHED_FILES)
         report_findings(warehouse, CUT_OFF_FILES, files.where("cut_off"), "cut-off files")
-        arrived = with_keys_in(files, records.select(F.col("file").alias("path")), ["path"])
+        in_batch = records.select(F.col("file").alias("path"))
+        arrived = stage(with_keys_in(files.hint("merge"), in_batch, ["path"]))
         whole = of_whole_files(records, files)
         store_records(arrived, whole, warehouse, f"watch-{number}", tables, Mode.CHECKED)
 
