@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.support import bag, data_files, duck, frame, write_files, xml_text
+from tests.support import bag, data_files, duck, frame, most_tasks_in_a_stage, write_files, xml_text
 from zipgrove.jobs import portions
 from zipgrove.jobs.importing import LOADED_FILES, QUARANTINE, Mode, import_dump
 from zipgrove.jobs.portions import EvenImport, PortionedImport, deal_evenly
@@ -200,6 +200,14 @@ def test_even_portions_add_their_rows_once_despite_a_crash(dump_of, warehouse, m
     assert warehouse.read(HOUSETYPES).count() == 1
 
 
+def test_small_files_of_a_portion_share_tasks_and_stored_files(spark, dump_of, warehouse):
+    count = 100 + 10 * spark.sparkContext.defaultParallelism
+    dump = dump_of({f"0{n % 2}/{NAME}_{n}.xml": params(n) for n in range(count)})
+    assert most_tasks_in_a_stage(spark, EvenImport(dump, warehouse, portions=1).run) < count / 3
+    assert stored_ids(warehouse) == bag((n % 2, n) for n in range(count))
+    assert len(data_files(warehouse, HOUSES_PARAMS)) == 2
+
+
 def test_even_portions_load_what_one_import_does(spark, tangled_dir):
     files = imports.import_even_portions(spark, tangled_dir, portions=3)
     expected = duck(tangled_dir).sql(

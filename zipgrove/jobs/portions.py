@@ -18,6 +18,7 @@ from zipgrove.jobs.importing import LOADED_FILES, account_for, load_id, load_rep
 from zipgrove.jobs.progress import Progress
 from zipgrove.operators.aggregates import count_rows
 from zipgrove.operators.ordering import GroupOrder
+from zipgrove.session import many_files
 from zipgrove.sources.dump import Dump, sound_rows
 from zipgrove.sources.warehouse import Warehouse, partitions_in
 from zipgrove.staging import concurrently, scratch_scope, stage
@@ -155,7 +156,8 @@ class EvenImport:
         progress.once("plan", self._assign_files)
         still_open = [number for number, load in self._loads.items() if not progress.is_done(load)]
         for number in still_open[:stop_after]:
-            progress.once(self._loads[number], partial(self._commit, number))
+            with many_files(self.warehouse.spark):
+                progress.once(self._loads[number], partial(self._commit, number))
         totals = [F.sum(name).alias(name) for name in ("size_bytes", "rows_read", "rows_loaded")]
         report = self.files().groupBy("portion").agg(count_rows("files"), *totals).sort("portion")
         for portion in report.collect():
@@ -193,7 +195,8 @@ class EvenImport:
         records = stage_records(self.dump.tags_of(whole), files, self.dump.tables)
 
         def store(table: DumpTable) -> None:
-            warehouse.append(table, sound_rows(records, table), gather=False, load=load)
+            # Each task has read files of many regions, and would write a small file for each.
+            warehouse.append(table, sound_rows(records, table), gather=True, load=load)
 
         concurrently(warehouse.spark, *[partial(store, table) for table in self._delivered(files)])
         account_for(files, records, warehouse, load)
